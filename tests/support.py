@@ -73,6 +73,10 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 def _same(left: Any, right: Any) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
+    if isinstance(left, dict) and isinstance(right, dict):
+        return _same(list(left.items()), list(right.items()))
+    if isinstance(left, list | tuple) and isinstance(right, list | tuple):
+        return len(left) == len(right) and all(map(_same, left, right))
     return left == right
 
 
@@ -83,7 +87,7 @@ def assert_rows(actual: DataFrame | pa.Table | list[tuple], expected: DataFrame
         for side in (actual, expected)
     )
     for left, right in zip(actual, expected):
-        assert left == right or (len(left) == len(right) and all(map(_same, left, right))), f"{left} != {right}"
+        assert left == right or _same(left, right), f"{left} != {right}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
@@ -99,3 +103,13 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 def money(value: float | str) -> Decimal:
     """An amount with two decimals."""
     return Decimal(str(value)).quantize(Decimal("0.01"))
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def failing(df: DataFrame) -> DataFrame:
+    """Like ``df``, but the tasks that compute it fail, as if the cluster were lost during a write."""
+    return df.where("raise_error('the cluster failed' || rand()) IS NULL")

@@ -8,6 +8,7 @@ zeros, so equal alerts have the same JSON text whatever way they were written.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.operators.frames import join_lookup
 from tillmark.sources.documents import DOCUMENT_KEY, has_content
 from tillmark.sources.payloads import decode
 
@@ -21,7 +22,8 @@ MOST_ALERT_KEYS = 20_480
 def active_vendor_users(vendor_users: DataFrame, sales: DataFrame) -> DataFrame:
     """The distinct users who are the own staff of a vendor that occurs in ``sales``."""
     staff = vendor_users.where("vendor_flag = 'Y' AND user_id IS NOT NULL")
-    return staff.join(sales.select("vendor_id").distinct(), "vendor_id", "left_semi").select("user_id").distinct()
+    selling = join_lookup(staff, sales.select("vendor_id").distinct(), ["vendor_id"], "left_semi")
+    return selling.select("user_id").distinct()
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
@@ -142,8 +144,8 @@ def unambiguous(alerts: DataFrame) -> DataFrame:
     conflicts = conflicted_skus(alerts)
     tally = conflicts.selectExpr("struct(count(*) AS skus, count(sku_id) AS known)").scalar()
     return (
-        alerts.join(conflicts, "sku_id", "left_anti")
+        join_lookup(alerts, conflicts, ["sku_id"], "left_anti")
         .withColumn("_conflicts", tally)
         .where("_conflicts.skus = 0 OR (sku_id IS NOT NULL AND _conflicts.known = _conflicts.skus)")
-        .select(*alerts.columns)
+        .drop("_conflicts")
     )

@@ -7,7 +7,7 @@ store takes part in a SKU's anomaly when it moves the same way in the same week.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.operators.frames import without_nan
+from tillmark.operators.frames import join_lookup, without_nan
 
 ANOMALY_KEY = ["week_end", "week_index", "sku_id"]
 _MOVEMENT = [*ANOMALY_KEY, "increase"]
@@ -28,7 +28,8 @@ def _weighted_stores(sku_findings: DataFrame, store_findings: DataFrame, *by: st
     """Store ``deviation`` per anomaly and ``by``, as summed over all pairs of findings without forming them."""
     repeats = sku_findings.groupBy(*_MOVEMENT).count()
     moved = store_findings.groupBy(*_MOVEMENT, *by).agg(F.sum("store_deviation").alias("deviation"))
-    return moved.join(repeats, _MOVEMENT).groupBy(*ANOMALY_KEY, *by).agg(F.expr("sum(count * deviation) AS deviation"))
+    weighted = join_lookup(moved, repeats, _MOVEMENT)
+    return weighted.groupBy(*ANOMALY_KEY, *by).agg(F.expr("sum(count * deviation) AS deviation"))
 
 
 def store_contributions(anomalies: DataFrame, min_weeks: int = 2) -> DataFrame:
@@ -38,8 +39,8 @@ def store_contributions(anomalies: DataFrame, min_weeks: int = 2) -> DataFrame:
     store rows in one task.
     """
     sku_findings, store_findings = _findings(anomalies, min_weeks)
-    totals = _weighted_stores(sku_findings, store_findings)
-    return store_findings.join(sku_findings.join(totals, ANOMALY_KEY), _MOVEMENT).selectExpr(
+    totalled = join_lookup(sku_findings, _weighted_stores(sku_findings, store_findings), ANOMALY_KEY)
+    return store_findings.join(totalled, _MOVEMENT).selectExpr(
         *ANOMALY_KEY,
         "store_id",
         "sku_units",

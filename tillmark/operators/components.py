@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.operators.frames import join_lookup
 from tillmark.sources.scratch import staged
 
 EDGES_PER_TASK = 1_000_000
@@ -26,7 +27,7 @@ def links_by_shared_value(members: DataFrame, node: str, value: Sequence[str]) -
     Each node is linked to the value's lowest node, so n nodes give n - 1 edges and not all pairs.
     """
     hubs = members.groupBy(*value).agg(F.min(node).alias("src"), F.max(node).alias("_highest"))
-    spokes = members.select(*value, F.col(node).alias("dst")).join(hubs.where("src < _highest"), list(value))
+    spokes = join_lookup(members.select(*value, F.col(node).alias("dst")), hubs.where("src < _highest"), value)
     return spokes.where("src < dst").select("src", "dst").distinct()
 
 
@@ -89,4 +90,4 @@ def with_component_facts(
     """Add to each row of ``nodes`` aggregates over its component. A node without edges stands alone."""
     roots = component_roots(edges, edges_per_task).toDF(node, "_root")
     rooted = nodes.join(roots, node, "left").withColumn("_root", F.coalesce("_root", node))
-    return rooted.join(rooted.groupBy("_root").agg(*facts), "_root").drop("_root")
+    return join_lookup(rooted, rooted.groupBy("_root").agg(*facts), ["_root"]).drop("_root")

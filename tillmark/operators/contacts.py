@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.numbers import drawn
-from tillmark.operators.frames import union_all
+from tillmark.operators.frames import cast_columns, join_lookup, union_all
 from tillmark.operators.quality import unmatched
 from tillmark.operators.tracking import MOTION_FEATURES, POSITION, POSITION_HISTORY, SAMPLE_KEY, distinct_samples
 
@@ -67,7 +67,7 @@ def attach_players(rows: DataFrame, samples: DataFrame, columns: Sequence[str],
         own = samples.selectExpr(
             "play", "step", f"entity_id AS entity_{n}", *(f"{name} AS p{n}_{name}" for name in columns)
         )
-        rows = rows.join(own, ["play", f"entity_{n}", "step"], "left")
+        rows = join_lookup(rows, own, ["play", f"entity_{n}", "step"], "left")
     return rows
 
 
@@ -117,7 +117,7 @@ def fill_template(template: DataFrame, predictions: Sequence[DataFrame]) -> Data
     Where an id repeats, the earliest source wins, and within a source the lowest value.
     """
     stacked = union_all(
-        source.selectExpr("contact_id", "INT(contact) AS contact", f"{number} AS source")
+        cast_columns(source, {"contact": "int"}).selectExpr("contact_id", "contact", f"{number} AS source")
         for number, source in enumerate(predictions)
     )
     chosen = stacked.dropna().groupBy("contact_id").agg(F.expr("min(struct(source, contact)).contact AS contact"))

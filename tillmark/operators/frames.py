@@ -24,12 +24,22 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on columns of the same name, null matching null as it does in ``groupBy``."""
+    """Join on columns of the same name, null matching null as it does in ``groupBy``. Hot keys get split."""
     partners = {key: f"_right_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in partners.items()))
     return left.join(right.withColumnsRenamed(partners), condition, how).drop(*partners.values())
 
 
+def join_lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An ordinary equi-join, for when one key may hold a large share of ``facts``.
+
+    Spark splits a hot partition among many tasks only if both sides come straight from the join's own
+    shuffle. A table that was just aggregated by ``keys`` would skip that shuffle, which leaves the hot key
+    in a single task. A null-safe comparison hashes differently, so both sides are always shuffled anew.
+    """
+    return join_null_safe(facts, table.dropna(subset=list(keys)), keys, how)
+
+
 def lookup(df: DataFrame, columns: Sequence[str], /, **wanted: Any) -> DataFrame:
     """``columns`` of all rows that have the wanted values, repeats included."""
     for column, value in wanted.items():

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.geo import great_circle_m, has_position, unit_vector
+from tillmark.operators.frames import join_lookup, spread
 from tillmark.operators.ranking import first_per_key
 
 # Level 0 is one cell. Each level divides the axes by four, down to cells a millimetre wide.
@@ -78,14 +79,14 @@ def nearest_site(points: DataFrame, point_id: str, sites: DataFrame, site_id: st
     top, *lower = levels = _useful_levels(sites)
 
     top_boxes = _boxes(sites, site_id, top).agg(F.collect_list("box")).scalar()
-    located = points.where(has_position()).select(point_id, "lon", "lat")
+    located = spread(points.where(has_position()).select(point_id, "lon", "lat"), point_id)
     # No two points of the unit sphere are further apart than 2.
     candidates = located.withColumns(unit_vector() | {"reach": F.lit(2.0), "boxes": top_boxes})
     candidates = _within_reach(candidates, point_id)
     for level in lower:
         # A cell has at most 4 x 4 x 4 children.
         children = _boxes(sites, site_id, level).groupBy("cell").agg(F.collect_list("box").alias("boxes"))
-        candidates = _within_reach(candidates.join(children, "cell"), point_id)
+        candidates = _within_reach(join_lookup(candidates, children, ["cell"]), point_id)
 
     leaves = sites.select(_cell(levels[-1]), site_id, "lon", "lat").toDF("cell", site_id, "site_lon", "site_lat")
     distance = great_circle_m("lon", "lat", "site_lon", "site_lat").alias("distance_m")

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.text import NOT_AVAILABLE
 from tillmark.operators.components import links_by_shared_value, with_component_facts
-from tillmark.operators.frames import join_null_safe
+from tillmark.operators.frames import join_lookup, join_null_safe
 from tillmark.operators.ranking import ascending, descending, first_per_key, latest_per_key
 
 
-def current_descriptions(products: DataFrame) -> DataFrame:
-    """One description per SKU: that of its newest version, and the lowest among equally new ones."""
-    order = descending("created_date") + ascending("description")
-    return first_per_key(products, ["sku_id"], order).select("sku_id", "description")
+def with_descriptions(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Add each SKU's ``description``: that of its newest version, and the lowest among equally new ones."""
+    current = first_per_key(products, ["sku_id"], descending("created_date") + ascending("description"))
+    return join_lookup(rows, current.select("sku_id", "description"), ["sku_id"], "left")
 
 
 def latest_versions(products: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.statistics import correlation
+from tillmark.operators.frames import join_lookup
 from tillmark.operators.promotions import DAY_KEY, SHELF, has_money, sales_after
 from tillmark.operators.quality import side_by_side
 
@@ -34,12 +35,15 @@ def weekly_coverage(matched: DataFrame) -> DataFrame:
 
     A week without a promotion has null, not 0, for the promoted stores and their share.
     """
-    # One row per store and promotion first: the three distinct counts then expand up to 7 times fewer rows.
-    offers = matched.where("sku_id IS NOT NULL").select(*SKU_WEEK, "store_id", "promo_id").distinct()
-    counts = offers.groupBy(*SKU_WEEK).agg(
-        F.expr("count(DISTINCT promo_id) AS distinct_promos"),
-        F.expr("count(DISTINCT store_id) AS total_stores"),
-        F.expr("nullif(count(DISTINCT store_id) FILTER (WHERE promo_id IS NOT NULL), 0) AS promoted_stores"),
+    # Three distinct counts would triple the rows. Here only the few promoted ones give a second row.
+    members = matched.where("sku_id IS NOT NULL").selectExpr(
+        *SKU_WEEK, "promo_flag", "stack(2, true, store_id, false, promo_id) AS (is_store, id)"
+    )
+    once = members.where("is_store OR id IS NOT NULL").groupBy(*SKU_WEEK, "is_store", "id")
+    counts = once.agg(F.max("promo_flag").alias("promoted")).groupBy(*SKU_WEEK).agg(
+        F.expr("count_if(NOT is_store) AS distinct_promos"),
+        F.expr("count_if(is_store AND id IS NOT NULL) AS total_stores"),
+        F.expr("nullif(count_if(is_store AND promoted = 1), 0) AS promoted_stores"),
     )
     return counts.withColumn("promo_store_ratio", F.try_divide("promoted_stores", "total_stores"))
 
@@ -55,8 +59,7 @@ def combine(matched: DataFrame, alerts: DataFrame, correlations: DataFrame) -> D
         .join(alerted, SKU_WEEK, "left")
         .join(correlations.select("sku_id", "correlation"), "sku_id", "left")
     )
-    added = [column for column in week_facts.columns if column not in SKU_WEEK]
-    return matched.join(week_facts, SKU_WEEK, "left").selectExpr(*matched.columns, *added)
+    return join_lookup(matched, week_facts, SKU_WEEK, "left")
 
 
 def weekly_effect(combined: DataFrame) -> DataFrame:

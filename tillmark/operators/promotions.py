@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.dates import week_ending
 from tillmark.operators.frames import without_nan
 from tillmark.operators.periods import join_periods, resolve_overlaps
-from tillmark.operators.products import current_descriptions
+from tillmark.operators.products import with_descriptions
 from tillmark.operators.ranking import ascending, descending, first_per_key
 
 SHELF = ["sku_id", "store_id"]
@@ -92,7 +92,7 @@ def promotion_timeline(promotions: DataFrame, *, details: bool = False) -> DataF
 
 def described_timeline(promotions: DataFrame, products: DataFrame) -> DataFrame:
     """The timeline with every promotion column and the SKU's current description."""
-    return promotion_timeline(promotions, details=True).join(current_descriptions(products), "sku_id", "left")
+    return with_descriptions(promotion_timeline(promotions, details=True), products)
 
 
 def attach_promotions(sales: DataFrame, timeline: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.text import quoted
-from tillmark.operators.frames import union_all, without_nan
+from tillmark.operators.frames import join_lookup, union_all, without_nan
 
 
 class CheckFailed(RuntimeError):
@@ -48,7 +48,7 @@ def key_multiplicity(df: DataFrame, keys: Sequence[str], **distinct: str) -> Dat
 
 def unmatched(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``df`` that have no partner in ``other``."""
-    return df.join(other.select(*keys).distinct(), list(keys), "left_anti").select(*df.columns)
+    return join_lookup(df, other.select(*keys).distinct(), keys, "left_anti")
 
 
 def side_by_side(by: Sequence[str], *stages: tuple[DataFrame, Mapping[str, str]]) -> DataFrame:

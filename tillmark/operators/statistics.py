@@ -116,7 +116,7 @@ def describe(df: DataFrame, columns: Sequence[str], quantiles: Mapping[str, floa
         above = f"max(value) FILTER (WHERE weight_before <= ceil{position})"
         return F.expr(f"{below} + ({above} - {below}) * ({position} - floor{position}) AS {name}")
 
-    described = histogram.join(totals, "column_name").groupBy(*totals.columns).agg(
+    described = join_null_safe(histogram, totals, ["column_name"]).groupBy(*totals.columns).agg(
         F.expr("sqrt(try_divide(sum(n * pow(value - mean_value, 2)), value_count - 1)) AS std_dev"),
         F.expr("min(value) AS min_value"),
         *(quantile(name, share) for name, share in quantiles.items()),

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators import promotions
-from tillmark.operators.products import current_descriptions
+from tillmark.operators.products import with_descriptions
 from tillmark.operators.promotions import DAY_KEY, MATCHED_COLUMNS
 from tillmark.operators.statistics import draw_keys
 from tillmark.plans import job
@@ -81,7 +81,7 @@ def sales_with_promotions_lossless(spark: SparkSession, data_dir: str, *, cutoff
     """
     timeline = promotions.promotion_timeline(promotions.not_deleted(read_promotions(spark, data_dir, cutoff)))
     attached = promotions.attach_promotions(read_sales(spark, data_dir, cutoff), timeline)
-    described = attached.join(current_descriptions(read_table(spark, data_dir, "products")), "sku_id", "left")
+    described = with_descriptions(attached, read_table(spark, data_dir, "products"))
     sale = ["vendor_id", "week_end", "description", "amount", "units"]
     return described.select(*DAY_KEY, *sale, "promo_id", "markdown_pct", "promo_flag")
 

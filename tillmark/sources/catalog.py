@@ -78,17 +78,20 @@ def has_expired(table: Table, now: datetime | None = None) -> bool:
     return expires is not None and datetime.fromisoformat(expires) <= (now or datetime.now(UTC))
 
 
-def save_query(spark: SparkSession, name: str, sql: str, arguments: Mapping[str, str] | None = None) -> None:
+def save_query(
+    spark: SparkSession, name: str, sql: str, arguments: Mapping[str, str], *, shared: bool = False
+) -> None:
     """Create or replace a named query. ``arguments`` maps the names that ``sql`` uses to their SQL types.
 
-    A bare name lasts for the session. ``database.name`` is stored in the catalog for everyone.
+    The query lasts for the session. A ``shared`` one is stored in the current database for everyone, and
+    may only read tables that are in the catalog too.
     """
-    scope = "" if "." in name else "TEMPORARY"
-    signature = ", ".join(f"{quoted(argument)} {kind}" for argument, kind in (arguments or {}).items())
-    spark.sql(f"CREATE OR REPLACE {scope} FUNCTION {_dotted(name)}({signature}) RETURNS TABLE RETURN {sql}")
+    scope = "" if shared else "TEMPORARY"
+    signature = ", ".join(f"{quoted(argument)} {kind}" for argument, kind in arguments.items())
+    spark.sql(f"CREATE OR REPLACE {scope} FUNCTION {quoted(name)}({signature}) RETURNS TABLE RETURN {sql}")
 
 
 def call_query(spark: SparkSession, name: str, /, **values: Any) -> DataFrame:
     """Call a saved query. Spark refuses a call with a missing or unknown argument."""
     passed = ", ".join(f"{quoted(argument)} => ?" for argument in values)
-    return spark.sql(f"SELECT * FROM {_dotted(name)}({passed})", args=list(values.values()))
+    return spark.sql(f"SELECT * FROM {quoted(name)}({passed})", args=list(values.values()))

@@ -21,7 +21,8 @@ _WRITING = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-_READING = {**_DIALECT, **STRICT_READING, "mode": "FAILFAST"}
+# Without an escape for the escape, the parser uses NUL as one and drops it from quoted text.
+_READING = {**_DIALECT, **STRICT_READING, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
 # Spark reads "" as null unless null has another name. These two code points are reserved as non-text.
 _UNUSED_TEXT = chr(0xFDD0) + chr(0xFFFF)
 
@@ -50,6 +51,15 @@ def read_csv(
     return (reader.schema(schema) if schema else reader.option("inferSchema", True)).csv(path)
 
 
+def read_back(spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:
+    """Read what ``write_csv`` wrote, value for value, even under headers that differ only in case."""
+    names = schema.names
+    if len({name.lower() for name in names}) < len(names):
+        schema = StructType([StructField(f"_{index}", column.dataType) for index, column in enumerate(schema)])
+    reader = spark.read.options(**_READING, multiLine=True, nullValue=_UNUSED_TEXT)
+    return reader.schema(schema).csv(folders).toDF(*names)
+
+
 def clean_names(names: Sequence[str]) -> list[str]:
     """Turn each run of characters other than letters and digits into one underscore.
 

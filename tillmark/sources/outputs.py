@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from tillmark.functions.text import quoted
 from tillmark.sources import filesystem
-from tillmark.sources.csv_files import read_csv, write_csv
+from tillmark.sources.csv_files import read_back, write_csv
 from tillmark.sources.inputs import STRICT_READING
 
 Audit = Callable[[DataFrame], None]
@@ -209,4 +209,4 @@ class CsvExport(Table):
         write_csv(df, folder)
 
     def _read_files(self, folders: list[str], schema: StructType) -> DataFrame:
-        return read_csv(self.spark, folders, schema, keep_empty_text=True)
+        return read_back(self.spark, folders, schema)

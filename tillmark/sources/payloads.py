@@ -34,18 +34,16 @@ def _read_literal(text: str) -> Any:
 
 
 def _as_json_value(value: Any) -> Any:
-    """Give equal values one JSON form, also those that JSON has no notation for."""
+    """Keep huge numbers out of exponent form, and turn what JSON has no notation for into text."""
     if value is None or isinstance(value, str | int):
         return value
     if isinstance(value, float) and math.isfinite(value):
         return int(value) if abs(value) >= 1e16 else value
     if isinstance(value, dict):
         return {str(key): _as_json_value(item) for key, item in value.items()}
-    if isinstance(value, list | tuple):
+    if isinstance(value, list):
         return [_as_json_value(item) for item in value]
-    if isinstance(value, set):
-        return sorted(map(_as_json_value, value), key=repr)
-    return {"literal": repr(value)}
+    return f"{{{', '.join(sorted(map(repr, value)))}}}" if isinstance(value, set) else repr(value)
 
 
 def to_json_text(payload: str) -> str | None:

@@ -32,6 +32,12 @@ class Batch:
         if self._is_new_to(table):
             table.append(rows, batch=self.number)
 
+    def append_new(self, table: Table, rows: DataFrame, key: list[str]) -> None:
+        """Append the rows whose key, which must determine their partition, the table doesn't have yet."""
+        if table.exists():
+            rows = rows.join(table.read(table.partitions_of(rows)), key, "left_anti")
+        self.append(table, rows)
+
     def upsert(self, table: Table, changes: DataFrame, merge: Merge) -> None:
         """``Table.upsert``, once."""
         if self._is_new_to(table):

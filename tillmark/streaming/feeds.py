@@ -9,10 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillmark.operators import alerts, promotions, tracking
 from tillmark.operators.assortment import newest_prices
+from tillmark.operators.frames import join_lookup
 from tillmark.operators.promotions import SHELF
 from tillmark.operators.tracking import TRAJECTORY
 from tillmark.plans.defaults import CUTOFF
 from tillmark.session import in_parallel
+from tillmark.sources.documents import DOCUMENT_KEY
 from tillmark.sources.outputs import Table, by_hash, by_month
 from tillmark.sources.scratch import staged
 from tillmark.sources.workspace import Workspace
@@ -37,24 +39,19 @@ class Feed(NamedTuple):
 def feed_alerts(documents: DataFrame, workspace: Workspace, *, interval: str | None = None) -> Feed:
     """Append the alerts of arriving documents to ``live_alerts``, each once however often it is delivered.
 
-    Unreadable documents are logged in ``live_alert_rejects``. Equal alerts have the same week, so a batch
+    Unreadable documents are kept in ``live_alert_rejects``. Equal alerts have the same week, so a batch
     is compared only with the stored alerts of its own months.
     """
     table = workspace.table("live_alerts", by_month("alert_week"))
     rejects = workspace.table("live_alert_rejects")
 
-    def add_new(batch: Batch, flat: DataFrame) -> None:
-        if table.exists():
-            flat = flat.join(table.read(table.partitions_of(flat)), "record", "left_anti")
-        batch.append(table, flat)
-
     def apply(batch: Batch) -> None:
         parsed = alerts.parse_documents(batch.rows).persist()
         try:
             in_parallel(
                 workspace.spark,
-                lambda: add_new(batch, alerts.flatten(parsed)),
-                lambda: batch.append(rejects, alerts.rejected_documents(parsed)),
+                lambda: batch.append_new(table, alerts.flatten(parsed), ["record"]),
+                lambda: batch.append_new(rejects, alerts.rejected_documents(parsed), DOCUMENT_KEY),
             )
         finally:
             parsed.unpersist()
@@ -121,8 +118,8 @@ def feed_motion_features(
 
     def recompute(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         touched = arrived.select(*TRAJECTORY).distinct()
-        history = stored.join(touched, TRAJECTORY, "left_semi")
-        untouched = stored.join(touched, TRAJECTORY, "left_anti")
+        history = join_lookup(stored, touched, TRAJECTORY, "left_semi")
+        untouched = join_lookup(stored, touched, TRAJECTORY, "left_anti")
         return untouched.unionByName(tracking.motion_features(history.unionByName(arrived)))
 
     def apply(batch: Batch) -> None:
