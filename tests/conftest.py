@@ -3,7 +3,7 @@
 import pytest
 
 from tests.hostile import hostile_tables
-from tests.support import sample_dir, write_tables
+from tests.support import MANY_TASKS, sample_dir, write_tables
 from tillmark.session import build_session
 
 
@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -40,13 +40,8 @@ def configure(spark):
 
 @pytest.fixture
 def many_tasks(configure):
-    """Make tiny inputs run as large ones do: shuffled joins, and partitions that aren't merged."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    """Make tiny inputs run as large ones do."""
+    configure(MANY_TASKS)
 
 
 @pytest.fixture(scope="session")

@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 
 from tillmark.sources.inputs import SCHEMAS, table_path
 
+# Joins are shuffled and small partitions aren't merged, as with large tables.
+MANY_TASKS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def sample_dir(name: str) -> str:
     """One of the folders of sample tables."""

@@ -82,6 +82,21 @@ def test_holdout_quality_and_report(spark, sample_data, rules, tmp_path, job, mo
         assert list(reported.mcc) == [pytest.approx(reached)] * 4
 
 
+def test_gain_and_misses_follow_from_the_holdout_scores(spark, sample_data):
+    scored = models.contact_tree_holdout(spark, sample_data).toPandas()
+    gain = models.contact_model_gain(spark, sample_data, model="tree").toPandas()
+    assert set(gain.kind) == {"pair", "ground"}
+    for point in gain.itertuples():
+        rows = scored[scored.kind == point.kind]
+        taken = rows.probability >= float(point.probability) - 0.00005
+        assert point.rows_taken == taken.sum() and point.contact_gain == taken[rows.contact == 1].mean()
+        assert point.mcc == pytest.approx(0 if taken.all() else mcc(taken, rows.contact))
+
+    misses = models.contact_model_misses(spark, sample_data, model="tree").toPandas()
+    assert sorted(misses.contact_id) == sorted(scored.query("contact == 1 and predicted == 0").contact_id)
+    assert misses.jersey_1.notna().any() and misses[misses.entity_2 == "G"].jersey_2.isna().all()
+
+
 def test_nothing_is_learned_from_the_holdout(spark):
     same_everywhere = (f"DOUBLE(id % 13) AS {name}" for name in contacts.FEATURES["ground"])
     rows = spark.range(2000).selectExpr("STRING(id) AS contact_id", "INT(id % 13 < 3) AS contact", *same_everywhere)

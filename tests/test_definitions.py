@@ -1,47 +1,58 @@
 """Every job with an exact result gives what its plain SQL definition gives, by a plan that scales."""
 
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import assert_matches_sql, plan_of
+from tests.support import MANY_TASKS, assert_matches_sql, plan_of
 from tillmark.cli import JOBS
 from tillmark.plans.definitions import defined_names, definition
 
-DEFINED_JOBS = [name for name in defined_names() if name in JOBS]
+# The data to run on, by its fixture, and the session settings to run with.
+SETUPS = {
+    "sample_data": {},
+    "hostile_data": MANY_TASKS | {"spark.sql.session.timeZone": "America/Los_Angeles"},
+    "empty_data": {},
+}
 
 # Physical operators that pair all rows or call Python row by row.
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The plans of everything that a job writes on its way."""
-    plans, start_writing = [], DataFrameWriter.__init__
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons as futures. Small jobs mostly wait, so several run at once, in sessions of their own."""
+    written_plans, start_writing = defaultdict(list), DataFrameWriter.__init__
 
     def record(writer, df):
-        plans.append(plan_of(df))
+        written_plans[df.sparkSession].append(plan_of(df))
         start_writing(writer, df)
 
-    monkeypatch.setattr(DataFrameWriter, "__init__", record)
-    return plans
-
-
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_on_sample_tables(spark, sample_data, name):
-    assert_matches_sql(JOBS[name](spark, sample_data), sample_data, definition(name))
-
-
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_on_hostile_tables_in_another_time_zone(spark, hostile_data, many_tasks, configure, written_plans, name):
-    configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
-    result = JOBS[name](spark, hostile_data)
-    assert_matches_sql(result, hostile_data, definition(name))
-    assert [node for plan in [*written_plans, plan_of(result)] for node in UNSCALABLE if node in plan] == []
-
-
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_on_empty_tables(spark, empty_data, name):
-    assert_matches_sql(JOBS[name](spark, empty_data), empty_data, definition(name))
+    def compare(session, name, data_dir):
+        result = JOBS[name](session, data_dir)
+        assert_matches_sql(result, data_dir, definition(name))
+        return [*written_plans.pop(session, []), plan_of(result)]
+
+    def start(name, setup):
+        session = spark.newSession()
+        for setting, value in SETUPS[setup].items():
+            session.conf.set(setting, value)
+        return pool.submit(compare, session, name, request.getfixturevalue(setup))
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        patch.setattr(DataFrameWriter, "__init__", record)
+        yield {(case["name"], case["setup"]): start(**case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in defined_names() if name in JOBS])
+@pytest.mark.parametrize("setup", SETUPS)
+def test_the_job_matches_its_definition(comparisons, name, setup):
+    plans = comparisons[name, setup].result()
+    assert [node for plan in plans for node in UNSCALABLE if node in plan] == []
 
 
 def test_every_definition_belongs_to_a_job_or_serves_one():

@@ -9,7 +9,7 @@ from tests.support import assert_rows, failing, frame, rows_of, write_tables
 from tillmark import cli
 from tillmark.operators.pricing import with_price_endings
 from tillmark.plans.assortment.pricing import add_price_endings
-from tillmark.plans.sales.reports import net_gross_sales
+from tillmark.plans.sales.reports import net_gross_sales, parent_vendor_ranking, yoy_by_sku
 from tillmark.plans.tables import scripts, transfers
 from tillmark.sources.inputs import read_table
 from tillmark.sources.outputs import CsvExport, Table
@@ -125,6 +125,17 @@ def test_in_january_the_past_month_is_december(spark, tmp_path):
     assert_rows(totals, [("previous_month", 100, 110), ("month_number", 200, 220)])
 
 
+def test_rankings_can_stop_at_the_top(spark, tmp_path):
+    rows = [dict.fromkeys(["sku_id", "vendor_id", "amount", "units"], n) for n in (1, 2, 3)]
+    data_dir = write_tables(
+        tmp_path,
+        daily_sales=[row | {"sale_date": "2020-06-01", "ly_units": 1} for row in rows],
+        vendor_users=[{"vendor_id": n, "parent_id": n} for n in (1, 2, 3)],
+    )
+    assert rows_of(yoy_by_sku(spark, data_dir, top=2), "place", "sku_id") == [(1, 3), (2, 2)]
+    assert rows_of(parent_vendor_ranking(spark, data_dir, top=2), "sales_rank", "parent_id") == [(1, 3), (2, 2)]
+
+
 def test_the_command_line_passes_typed_options_and_saves_the_result(spark, hostile_data, tmp_path):
     options = ["--as-of", "2022-12-12", "--count", "3", "--to-parquet", str(tmp_path / "out")]
     cli.main(["most_expensive_skus", hostile_data, *options])

@@ -81,9 +81,10 @@ def flatten(parsed: DataFrame) -> DataFrame:
     """
     envelope = ", ".join(f"'{key}', CAST({key} AS VARIANT)" for key in ENVELOPE)
     alerts = (
-        parsed.selectExpr(*ENVELOPE, "explode(alerts) AS alert")
-        .selectExpr(*ENVELOPE, "CAST(alert AS MAP<STRING, VARIANT>) AS own")
-        .selectExpr(f"map_concat(map_filter(map({envelope}), (key, _) -> own[key] IS NULL), own) AS fields")
+        parsed.selectExpr(f"map({envelope}) AS envelope", "alerts")
+        .selectExpr("envelope", "explode(alerts) AS alert")
+        .selectExpr("envelope", "CAST(alert AS MAP<STRING, VARIANT>) AS own")
+        .selectExpr("map_concat(map_filter(envelope, (key, _) -> own[key] IS NULL), own) AS fields")
         .selectExpr(
             _typed("alert_week", "DATE", text=r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
             _typed("user_id", "STRING", text=""),

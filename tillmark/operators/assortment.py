@@ -38,6 +38,25 @@ def price_spread(assortment: DataFrame) -> DataFrame:
     return spread.selectExpr("*", "distinct_prices > 1 AS varies")
 
 
+def pricing_scope(assortment: DataFrame, stores: DataFrame) -> DataFrame:
+    """Per SKU, the widest area within which it has one price: 'chain', 'division', 'market' or 'store'.
+
+    Only prices in stores with a known market and division are compared.
+    """
+    places = stores.select("store_id", "division_id", "market_id").dropna()
+    ranges = assortment.dropna(subset=["sku_id", "price"]).join(places, "store_id")
+    ranges = ranges.selectExpr("*", "price AS min_price", "price AS max_price", "0 AS varying_levels")
+    # Prices that vary inside an area vary inside all areas above it, so counting those levels tells the lowest.
+    for area in (["division_id", "market_id"], ["division_id"], []):
+        ranges = ranges.groupBy("sku_id", *area).agg(
+            F.expr("min(min_price) AS min_price"),
+            F.expr("max(max_price) AS max_price"),
+            F.expr("max(varying_levels) + INT(min(min_price) < max(max_price)) AS varying_levels"),
+        )
+    scope = "elt(varying_levels + 1, 'chain', 'division', 'market', 'store') AS priced_by"
+    return ranges.selectExpr("sku_id", scope, "min_price", "max_price")
+
+
 def most_expensive(assortment: DataFrame, count: int = 10) -> DataFrame:
     """The SKUs with the highest price in any store."""
     prices = assortment.groupBy("sku_id").agg(F.max("price").alias("price"))

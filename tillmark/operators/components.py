@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tillmark.operators.frames import join_lookup
 from tillmark.sources.scratch import staged
 
-EDGES_PER_TASK = 1_000_000
+# What one task holds in memory: some tens of megabytes.
+EDGES_PER_TASK = 250_000
 
 
 def links_by_shared_value(members: DataFrame, node: str, value: Sequence[str]) -> DataFrame:

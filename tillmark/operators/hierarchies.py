@@ -1,10 +1,12 @@
 """The product, store and vendor hierarchies, each kept as one column per level."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.operators.frames import join_lookup
 from tillmark.operators.ranking import ascending, descending, with_size_rank
 
 # The level columns of each hierarchy, bottom up.
@@ -29,6 +31,17 @@ def level_sizes(table: DataFrame, hierarchy: str, levels: Sequence[str]) -> Data
     return one_row.select(F.lit(hierarchy).alias("hierarchy"), F.inline("sizes"))
 
 
+def level_links(table: DataFrame, hierarchy: str, levels: Sequence[str]) -> DataFrame:
+    """The distinct links from each level's members to the level above, with each member's number of ``parents``."""
+    steps = ", ".join(f"'{lower}', {lower}, '{upper}', {upper}" for lower, upper in pairwise(levels))
+    links = table.selectExpr(
+        f"'{hierarchy}' AS hierarchy",
+        f"stack({len(levels) - 1}, {steps}) AS (level_name, member_id, parent_level, parent_id)",
+    )
+    links, member = links.dropna().distinct(), ["level_name", "member_id"]
+    return join_lookup(links, links.groupBy(*member).agg(F.count("*").alias("parents")), member)
+
+
 def market_sizes(stores: DataFrame) -> DataFrame:
     """Each market's number of stores and its rank by that number."""
     markets = stores.groupBy("market_id", "market_name").agg(F.count_distinct("store_id").alias("store_count"))

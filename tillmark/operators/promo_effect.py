@@ -48,17 +48,14 @@ def weekly_coverage(matched: DataFrame) -> DataFrame:
     return counts.withColumn("promo_store_ratio", F.try_divide("promoted_stores", "total_stores"))
 
 
-def combine(matched: DataFrame, alerts: DataFrame, correlations: DataFrame) -> DataFrame:
+def combine(matched: DataFrame, coverage: DataFrame, alerts: DataFrame, correlations: DataFrame) -> DataFrame:
     """Add to every matched row its week's coverage, an alert flag of 1 or null, and its SKU's correlation.
 
     These are gathered per SKU and week first, so the daily rows take part in one join and can't multiply.
     """
     alerted = alerts.selectExpr("sku_id", "alert_week AS week_end", "1 AS alert_flag").distinct()
-    week_facts = (
-        weekly_coverage(matched)
-        .join(alerted, SKU_WEEK, "left")
-        .join(correlations.select("sku_id", "correlation"), "sku_id", "left")
-    )
+    per_sku = correlations.select("sku_id", "correlation")
+    week_facts = coverage.join(alerted, SKU_WEEK, "left").join(per_sku, "sku_id", "left")
     return join_lookup(matched, week_facts, SKU_WEEK, "left")
 
 

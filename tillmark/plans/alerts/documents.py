@@ -14,13 +14,16 @@ from tillmark.sources.scratch import staged
 from tillmark.sources.workspace import Workspace
 
 
-def _parse(spark: SparkSession, data_dir: str, documents_csv: str | None = None) -> DataFrame:
-    if documents_csv:
-        documents = read_csv(spark, documents_csv, SCHEMAS["alert_documents"], keep_empty_text=True)
-    else:
-        documents = read_table(spark, data_dir, "alert_documents")
+def parse(stored_documents: DataFrame) -> DataFrame:
+    """Parse documents that are read from files, on all cores even when the files are few."""
     # Equal payloads land together, where they are decoded once.
-    return alerts.parse_documents(spread(documents, "payload"))
+    return alerts.parse_documents(spread(stored_documents, "payload"))
+
+
+def _read_parsed(spark: SparkSession, data_dir: str, documents_csv: str | None = None) -> DataFrame:
+    if documents_csv:
+        return parse(read_csv(spark, documents_csv, SCHEMAS["alert_documents"], keep_empty_text=True))
+    return parse(read_table(spark, data_dir, "alert_documents"))
 
 
 @job
@@ -33,7 +36,7 @@ def alert_flatten(
     table ``flat_alert_rejects``.
     """
     workspace = Workspace(spark, out_dir)
-    parsed = staged(_parse(spark, data_dir, documents_csv))
+    parsed = staged(_read_parsed(spark, data_dir, documents_csv))
     flat, _ = in_parallel(
         spark,
         lambda: workspace.table("flat_alerts").replace(alerts.flatten(parsed)),
@@ -46,17 +49,17 @@ def alert_flatten(
 @job
 def alert_payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which documents are 'ok', 'empty' or 'rejected', with their stated and their real alert count."""
-    return alerts.document_statuses(_parse(spark, data_dir))
+    return alerts.document_statuses(_read_parsed(spark, data_dir))
 
 
 @job
 def alert_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the columns of the alert table: which keys occur in alerts, and how often they are filled."""
-    return alerts.key_census(staged(_parse(spark, data_dir)))
+    return alerts.key_census(staged(_read_parsed(spark, data_dir)))
 
 
 @job
 def alert_key_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether week, user and SKU identify an alert, by counting each such key's rows and deviations."""
-    flat = alerts.flatten(_parse(spark, data_dir))
+    flat = alerts.flatten(_read_parsed(spark, data_dir))
     return key_multiplicity(flat, ["alert_week", "user_id", "sku_id"], distinct_deviations="deviation_pct")

@@ -2,18 +2,19 @@
 
 from dataclasses import dataclass
 from datetime import date
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.functions.dates import trailing_weeks
 from tillmark.operators import alerts
 from tillmark.operators.alerts import ALERT_COLUMNS
-from tillmark.operators.frames import spread
+from tillmark.operators.quality import unmatched
 from tillmark.plans import job
+from tillmark.plans.alerts.documents import parse
 from tillmark.plans.defaults import AS_OF, CUTOFF
 from tillmark.plans.promotions.matching import read_matched
-from tillmark.sources.documents import DocumentStore, document_keys, exported_store
+from tillmark.session import in_parallel
+from tillmark.sources.documents import DOCUMENT_KEY, DocumentStore, document_keys, exported_store, has_content
 from tillmark.sources.inputs import read_table
 from tillmark.sources.scratch import staged
 from tillmark.sources.workspace import Run, Workspace
@@ -34,7 +35,7 @@ def _download(data_dir: str, users: DataFrame, as_of: date, store: DocumentStore
 def compute_alerts(spark: SparkSession, data_dir: str, matched: DataFrame, as_of: date) -> DataFrame:
     """The rows of the alert table, for jobs that need them but none of the files on the way."""
     documents = staged(_download(data_dir, _users(spark, data_dir, matched), as_of))
-    return staged(alerts.flatten(alerts.parse_documents(spread(documents, "payload"))).drop("record"))
+    return staged(alerts.flatten(parse(documents)).drop("record"))
 
 
 @dataclass
@@ -60,13 +61,16 @@ class AlertIngest:
 
     def alerts(self) -> DataFrame:
         """The table of distinct alerts. Unreadable documents go to the table ``rejected_documents``."""
-
-        @cache
-        def parsed() -> DataFrame:
-            return staged(alerts.parse_documents(spread(self.documents(), "payload")))
-
-        self.run.stage(self.workspace.table("rejected_documents"), lambda: alerts.rejected_documents(parsed()))
-        return self.run.stage(self.workspace.table("alerts"), lambda: alerts.flatten(parsed()))
+        table, rejects = self.workspace.table("alerts"), self.workspace.table("rejected_documents")
+        if self.run.finished(table) and self.run.finished(rejects):
+            return table.read()
+        parsed = staged(parse(self.documents()))
+        flat, _ = in_parallel(
+            self.workspace.spark,
+            lambda: self.run.stage(table, lambda: alerts.flatten(parsed)),
+            lambda: self.run.stage(rejects, lambda: alerts.rejected_documents(parsed)),
+        )
+        return flat
 
 
 def _ingest(
@@ -134,3 +138,10 @@ def unambiguous_alerts(
 ) -> DataFrame:
     """The ingested alerts without those of any SKU that was given conflicting deviations in some week."""
     return alerts.unambiguous(compute_alerts(spark, data_dir, read_matched(spark, data_dir, cutoff), as_of))
+
+
+@job
+def alert_lookup_gaps(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, as_of: date = AS_OF) -> DataFrame:
+    """List the users and weeks for which the download finds no document, to tell quiet weeks from lost ones."""
+    keys = document_keys(_users(spark, data_dir, read_matched(spark, data_dir, cutoff)), trailing_weeks(as_of))
+    return unmatched(keys, read_table(spark, data_dir, "alert_documents").where(has_content()), DOCUMENT_KEY)

@@ -45,6 +45,13 @@ def current_price_spread(spark: SparkSession, data_dir: str, *, as_of: date = AS
     return assortment.price_spread(assortment.active_on(_read(spark, data_dir), as_of))
 
 
+@job
+def regional_pricing(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Tell whether each active SKU has one price in the whole chain, per division, per market or per store."""
+    current = assortment.active_on(_read(spark, data_dir), as_of)
+    return assortment.pricing_scope(current, read_table(spark, data_dir, "stores"))
+
+
 @job
 def most_expensive_skus(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, count: int = 10) -> DataFrame:
     """Find the most expensive SKUs on sale, each by its highest price in any store."""

@@ -23,6 +23,15 @@ def hierarchy_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def hierarchy_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List who belongs to whom in all three hierarchies. A member with two parents counts twice in roll-ups."""
+    return union_all(
+        hierarchies.level_links(read_table(spark, data_dir, table), name, levels)
+        for name, (table, levels) in _HIERARCHIES.items()
+    )
+
+
 @job
 def stores_per_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stores of each market, closed ones included, and rank the markets by size."""

@@ -56,6 +56,17 @@ def promotion_lift(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF)
     return promo_effect.lift(read_matched(spark, data_dir, cutoff))
 
 
+def _fit_markdowns(spark: SparkSession, data_dir: str, cutoff: date, below: float) -> tuple[DataFrame, DataFrame]:
+    """The lines of amount and units on markdown, and the rows that they were fitted to with their fitted values."""
+    targets = ["amount", "units"]
+    promoted = read_promoted(spark, data_dir, cutoff).where(f"markdown_pct > 0 AND markdown_pct < {below}")
+    rows = staged(promoted.select(*DAY_KEY, "markdown_pct", *targets))
+    lines = staged(statistics.fit_lines(rows, "markdown_pct", targets))
+    for target in targets:
+        rows = statistics.with_fitted(rows, lines, "markdown_pct", target).drop("slope", "intercept")
+    return lines, rows
+
+
 @job
 def markdown_regression(
     spark: SparkSession,
@@ -69,16 +80,19 @@ def markdown_regression(
 
     Returns the two lines, and stores each row's fitted values in the table ``markdown_fitted_values``.
     """
-    targets = ["amount", "units"]
-    promoted = read_promoted(spark, data_dir, cutoff).where(f"markdown_pct > 0 AND markdown_pct < {below}")
-    rows = staged(promoted.select(*DAY_KEY, "markdown_pct", *targets))
-    lines = staged(statistics.fit_lines(rows, "markdown_pct", targets))
-    for target in targets:
-        rows = statistics.with_fitted(rows, lines, "markdown_pct", target).drop("slope", "intercept")
-    Workspace(spark, out_dir).table("markdown_fitted_values").replace(rows)
+    lines, fitted = _fit_markdowns(spark, data_dir, cutoff, below)
+    Workspace(spark, out_dir).table("markdown_fitted_values").replace(fitted)
     return lines
 
 
+@job
+def markdown_fitted_values(
+    spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, below: float = CLEARANCE_MARKDOWN
+) -> DataFrame:
+    """Put beside each sale with a real price cut the amount and units that its markdown alone would predict."""
+    return _fit_markdowns(spark, data_dir, cutoff, below)[1]
+
+
 @job
 def sku_markdown_regression(
     spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, below: float = CLEARANCE_MARKDOWN

@@ -45,19 +45,17 @@ class _Stages:
             lambda: read_matched(self.spark, self.data_dir, self.cutoff, details=True),
         )
 
-    def correlations(self, matched: DataFrame) -> DataFrame:
-        return self.run.stage(self.workspace.table(CORRELATION_TABLE), lambda: promo_effect.sku_correlation(matched))
-
-    def alerts(self, matched: DataFrame) -> DataFrame:
-        return AlertIngest(self.data_dir, self.workspace, self.run, matched, self.as_of).alerts()
-
     def combined(self, matched: DataFrame) -> DataFrame:
-        alerts, correlations = in_parallel(
-            self.spark, lambda: self.alerts(matched), lambda: self.correlations(matched)
+        stage, table = self.run.stage, self.workspace.table
+        coverage, alerts, correlations = in_parallel(
+            self.spark,
+            lambda: stage(table("weekly_promo_coverage"), lambda: promo_effect.weekly_coverage(matched)),
+            AlertIngest(self.data_dir, self.workspace, self.run, matched, self.as_of).alerts,
+            lambda: stage(table(CORRELATION_TABLE), lambda: promo_effect.sku_correlation(matched)),
         )
-        return self.run.stage(
-            self.workspace.table("sales_promo_alerts"),
-            lambda: promo_effect.combine(matched, unambiguous(alerts), correlations),
+        return stage(
+            table("sales_promo_alerts"),
+            lambda: promo_effect.combine(matched, coverage, unambiguous(alerts), correlations),
             audit=lambda written: require_same("combining", matched, written, "count(*)", *_TOTALS),
         )
 
@@ -82,8 +80,8 @@ def promo_alert_effect(
     """From raw sales, promotions and alert documents to one row per SKU and week, classed by both.
 
     An alert in a promotion week is probably no anomaly, the more so when the SKU's sales correlate with
-    promotions. Stores the matched sales, correlation, alert, combined and weekly tables. Started again
-    with the same ``out_dir`` it continues from the finished ones; a new ``run_id`` rebuilds them all.
+    promotions. Stores the matched sales, coverage, correlation, alert, combined and weekly tables. Started
+    again with the same ``out_dir`` it continues from the finished ones; a new ``run_id`` rebuilds them all.
     """
     stages = _Stages(spark, data_dir, out_dir, cutoff, as_of, run_id)
     return stages.weekly(stages.combined(stages.matched()))
@@ -137,7 +135,8 @@ def alerts_explained_by_promotions(
     """Tell for each SKU what share of its alert weeks had a promotion, beside that share for all its weeks."""
     matched = staged(read_matched(spark, data_dir, cutoff).drop("sale_date", "units", "return_units"))
     alerts = unambiguous(compute_alerts(spark, data_dir, matched, as_of))
-    combined = promo_effect.combine(matched, alerts, promo_effect.sku_correlation(matched))
+    coverage, correlations = promo_effect.weekly_coverage(matched), promo_effect.sku_correlation(matched)
+    combined = promo_effect.combine(matched, coverage, alerts, correlations)
     return promo_effect.explained_alerts(promo_effect.weekly_effect(combined))
 
 

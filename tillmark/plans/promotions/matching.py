@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators import promotions
+from tillmark.operators.frames import join_lookup
 from tillmark.operators.products import with_descriptions
-from tillmark.operators.promotions import DAY_KEY, MATCHED_COLUMNS
+from tillmark.operators.promotions import DAY_KEY
 from tillmark.operators.statistics import draw_keys
 from tillmark.plans import job
 from tillmark.plans.defaults import CUTOFF
@@ -101,9 +102,9 @@ def promo_sample_extract(
     The draw comes first, so only the drawn SKUs' sales are matched in full.
     """
     drawn = staged(draw_keys(read_matched_keys(spark, data_dir, cutoff), "sku_id", skus, seed))
-    sales = read_sales(spark, data_dir, cutoff).join(drawn, "sku_id", "left_semi")
-    offers = read_promotions(spark, data_dir, cutoff).join(drawn, "sku_id", "left_semi")
+    sales = join_lookup(read_sales(spark, data_dir, cutoff), drawn, ["sku_id"], "left_semi")
+    offers = join_lookup(read_promotions(spark, data_dir, cutoff), drawn, ["sku_id"], "left_semi")
     timeline = promotions.described_timeline(offers, read_table(spark, data_dir, "products"))
-    sample = promotions.match_sales(sales, timeline).join(drawn, "sku_id").select(*MATCHED_COLUMNS, "draw_rank")
+    sample = join_lookup(promotions.match_sales(sales, timeline), drawn, ["sku_id"])
     extract = Workspace(spark, out_dir).csv("promo_sample").replace(sample)
     return extract.select(*DAY_KEY, "draw_rank", "amount", "units", "promo_id", "markdown_pct")

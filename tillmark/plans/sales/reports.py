@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.functions.dates import within_days
 from tillmark.operators import sales, statistics
+from tillmark.operators.assortment import active_on
 from tillmark.operators.profiling import date_grain
 from tillmark.operators.promotions import sales_after
+from tillmark.operators.quality import side_by_side
+from tillmark.operators.ranking import ascending, descending, top_rows
 from tillmark.plans import job
 from tillmark.plans.defaults import AS_OF, SEASON_END, SEASON_START, YEAR_START
 from tillmark.sources.inputs import read_table
@@ -34,6 +37,18 @@ def sold_since(spark: SparkSession, data_dir: str, *, first_day: date = YEAR_STA
     return sales.sold_since(read_table(spark, data_dir, "daily_sales"), first_day)
 
 
+@job
+def sku_counts(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Count the SKUs that have sold this year, that any of this year's runs shows promoted, and that are active."""
+    new_year, runs = as_of.replace(month=1, day=1), read_table(spark, data_dir, "assortment")
+    selections = {
+        "sold_skus": sales.sold_since(_season(spark, data_dir, new_year, as_of), new_year),
+        "promoted_skus": runs.where(within_days("run_ts", new_year, as_of)).where("assorted AND promoted"),
+        "active_skus": active_on(runs, as_of),
+    }
+    return side_by_side([], *((rows, {name: "count(DISTINCT sku_id)"}) for name, rows in selections.items()))
+
+
 @job
 def sales_variability(spark: SparkSession, data_dir: str, *, after: date = YEAR_START, count: int = 10) -> DataFrame:
     """Find the SKUs whose units per day and store vary most."""
@@ -47,18 +62,27 @@ def net_gross_sales(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF)
 
 
 @job
-def parent_vendor_ranking(spark: SparkSession, data_dir: str, *, year: int = SEASON_START.year) -> DataFrame:
-    """Rank all parent vendors by their net sales in a year. Unmapped sales go to the null parent."""
+def parent_vendor_ranking(
+    spark: SparkSession, data_dir: str, *, year: int = SEASON_START.year, top: int | None = None
+) -> DataFrame:
+    """Rank all parent vendors, or the ``top`` ones, by net sales in a year. Unmapped sales go to the null parent."""
     vendors = read_table(spark, data_dir, "vendor_users")
-    return sales.rank_parent_vendors(read_table(spark, data_dir, "daily_sales"), vendors, year)
+    ranked = sales.rank_parent_vendors(read_table(spark, data_dir, "daily_sales"), vendors, year)
+    return ranked if top is None else ranked.where(f"sales_rank <= {top}")
 
 
 @job
 def yoy_by_sku(
-    spark: SparkSession, data_dir: str, *, first_day: date = SEASON_START, last_day: date = SEASON_END
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_day: date = SEASON_START,
+    last_day: date = SEASON_END,
+    top: int | None = None,
 ) -> DataFrame:
-    """Compare each SKU's units in a season with the year before."""
-    return sales.unit_growth_by_sku(_season(spark, data_dir, first_day, last_day))
+    """Compare each SKU's units in a season with the year before; with ``top``, only the fastest growing."""
+    skus = sales.unit_growth_by_sku(_season(spark, data_dir, first_day, last_day))
+    return skus if top is None else top_rows(skus, descending("growth") + ascending("sku_id"), top)
 
 
 @job

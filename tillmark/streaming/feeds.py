@@ -20,8 +20,10 @@ from tillmark.sources.scratch import staged
 from tillmark.sources.workspace import Workspace
 from tillmark.streaming.batches import Batch, start
 
-# The more buckets, the less a small batch rewrites. A table keeps the number that it was created with.
-BUCKETS = 8
+# A table keeps the number of buckets that it was created with. A nightly run changes most prices, so many
+# buckets would spare nothing there. Samples come from the few games being played, so they spare nearly all.
+PRICE_BUCKETS = 8
+GAME_BUCKETS = 4096
 
 
 class Feed(NamedTuple):
@@ -83,7 +85,7 @@ def feed_weekly_sales(
 
 
 def feed_prices(
-    assortment: DataFrame, workspace: Workspace, *, buckets: int = BUCKETS, interval: str | None = None
+    assortment: DataFrame, workspace: Workspace, *, buckets: int = PRICE_BUCKETS, interval: str | None = None
 ) -> Feed:
     """Keep the newest price and status of every SKU and store in ``live_prices``.
 
@@ -107,14 +109,14 @@ def feed_prices(
 
 
 def feed_motion_features(
-    samples: DataFrame, workspace: Workspace, *, buckets: int = BUCKETS, interval: str | None = None
+    samples: DataFrame, workspace: Workspace, *, buckets: int = GAME_BUCKETS, interval: str | None = None
 ) -> Feed:
     """Keep the 18 motion features of every sample in ``live_motion_features``.
 
     The features include the measures themselves, so the trajectories that a batch touches are computed
     again from the table and the batch. That is how a late sample corrects the two after it.
     """
-    table = workspace.table("live_motion_features", by_hash(["play"], buckets))
+    table = workspace.table("live_motion_features", by_hash(["substring_index(play, '_', 1)"], buckets))
 
     def recompute(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         touched = arrived.select(*TRAJECTORY).distinct()

@@ -13,6 +13,7 @@ from tillmark.sources.inputs import read_table, table_path
 from tillmark.sources.workspace import Workspace
 from tillmark.streaming import feeds
 from tillmark.streaming.batches import read_stream
+from tillmark.streaming.feeds import GAME_BUCKETS, PRICE_BUCKETS
 
 
 def _follow(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -39,7 +40,7 @@ def follow_daily_sales(
 
 @job
 def follow_assortment(
-    spark: SparkSession, data_dir: str, *, out_dir: str, buckets: int = feeds.BUCKETS, interval: str | None = None
+    spark: SparkSession, data_dir: str, *, out_dir: str, buckets: int = PRICE_BUCKETS, interval: str | None = None
 ) -> DataFrame:
     """Keep the newest price and status of every SKU and store while assortment runs arrive."""
     runs = _follow(spark, data_dir, "assortment")
@@ -48,7 +49,7 @@ def follow_assortment(
 
 @job
 def follow_tracking(
-    spark: SparkSession, data_dir: str, *, out_dir: str, buckets: int = feeds.BUCKETS, interval: str | None = None
+    spark: SparkSession, data_dir: str, *, out_dir: str, buckets: int = GAME_BUCKETS, interval: str | None = None
 ) -> DataFrame:
     """Keep every player's motion features current while samples arrive, out of order and at times twice."""
     samples = _follow(spark, data_dir, "tracking")
