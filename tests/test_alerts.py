@@ -87,8 +87,16 @@ def test_each_payload_passes_through_python_once(spark):
     ("key", "readable", "unreadable"),
     [
         ("sku_id", {"-7": -7, "'007'": 7}, ["7.0", "True", "'-7'", "' 7'", "'7\\n'", "'٧'", str(2**63), f"'{2**63}'"]),
-        ("deviation_pct", {"2": 2.0, "0.30000000000000004": 0.1 + 0.2, "1e300": 1e300}, ["'2'", "True", "1e999", "9" * 400]),
-        ("alert_week", {"'2020-02-29'": date(2020, 2, 29)}, ["'2021-02-29'", "'2020-2-9'", "'2020-02-29 '", "20200229"]),
+        (
+            "deviation_pct",
+            {"2": 2.0, "0.30000000000000004": 0.1 + 0.2, "1e300": 1e300},
+            ["'2'", "True", "1e999", "9" * 400],
+        ),
+        (
+            "alert_week",
+            {"'2020-02-29'": date(2020, 2, 29)},
+            ["'2021-02-29'", "'2020-2-9'", "'2020-02-29 '", "20200229"],
+        ),
         ("user_id", {"' x'": " x", "''": ""}, ["7", "['x']"]),
         ("notification_count", {"0": 0}, ["'3'", "3.5", str(2**31)]),
     ],
@@ -105,7 +113,7 @@ def test_alerts_are_equal_by_value_whatever_their_notation_or_document(spark):
         "{'sku_id': 1, 'n': [{'a': 5, 'b': 1e16}], 'user_id': '00'}",
         "{'user_id': '00', 'n': [{'b': 10000000000000000, 'a': 5.0}], 'sku_id': 1.0, 'alert_week': '2022-03-06'}",
     ]
-    different = ["{'sku_id': 2}", "{'sku_id': '2'}", "{'sku_id': 2, 'x': None}", "{'sku_id': 2, 'x': 1}", "{'sku_id': 2, 'x': True}"]
+    different = ["{'sku_id': 2}", "{'sku_id': '2'}", *(repr({"sku_id": 2, "x": x}) for x in (None, 1, True))]
     as_json = '{"sales_alert": [{"n": [{"a": 0.5e1, "b": 1.0E16}], "sku_id": 1}], "notification_count": 1}'
     flat = alerts.flatten(parse(spark, [as_json, holding(*same, *different, *different)]))
     assert rows_of(flat, "user_id", "sku_id") == [("00", 1)] + [("01", 2)] * len(different)

@@ -31,8 +31,8 @@ def test_latest_per_key_keeps_ties_and_groups_without_a_date(spark):
 def test_ranks_over_many_partitions_equal_counting(spark, by_size):
     dice = random.Random(0)
     values = [dice.choice([None, 7, dice.randrange(60)]) for _ in range(300)]
-    table = frame(spark, "v long", zip(values))
-    ranked = ranking.with_size_rank(table, "v", "r") if by_size else ranking.with_rank(table, ranking.descending("v"), "r")
+    table, order = frame(spark, "v long", zip(values)), ranking.descending("v")
+    ranked = ranking.with_size_rank(table, "v", "r") if by_size else ranking.with_rank(table, order, "r")
     higher = [sum(other is not None and (v is None or other > v) for other in values) for v in values]
     assert_rows(ranked, [(v, 1 + count) for v, count in zip(values, higher)])
 

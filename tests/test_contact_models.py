@@ -14,6 +14,8 @@ from tillmark.plans.contacts import features, models, submission
 from tillmark.plans.definitions import definition, self_contained
 from tillmark.sources.workspace import Workspace
 
+PLANTED_FEATURES = ["a", "b", "c"]
+
 RULES_SQL = """
 -- uses: pair_features, ground_features
 SELECT contact_id, 'pair' AS kind, contact AS label, coalesce(dist < 1, false) AS rule FROM pair_features
@@ -33,13 +35,14 @@ def mcc(one, other):
 
 def planted(spark):
     """Rows labelled 1 when ``a`` is low, whose features are at times null, NaN or infinite."""
-    return spark.range(1500).selectExpr(
+    rows = spark.range(1500).selectExpr(
         "id",
         "IF(id % 50 = 0, NULL, DOUBLE(id % 97)) AS a",
         "CASE id % 7 WHEN 0 THEN DOUBLE('NaN') WHEN 1 THEN DOUBLE('-Infinity') ELSE sin(id) END AS b",
         "DOUBLE(NULL) AS c",
         "INT(id % 50 <> 0 AND id % 97 < 15) AS y",
     )
+    return classifiers.pack(rows, PLANTED_FEATURES)
 
 
 @pytest.mark.parametrize(
@@ -48,7 +51,7 @@ def planted(spark):
 )
 def test_every_classifier_learns_a_planted_rule_and_survives_saving(spark, tmp_path, make):
     rows, saved = planted(spark), Workspace(spark, tmp_path).model("m")
-    classifier = classifiers.train(make(), rows.where("id < 1000"), ["a", "b", "c"], "y", "id")
+    classifier = classifiers.train(make(), rows.where("id < 1000"), PLANTED_FEATURES, "y", "id")
     assert model_search.mcc_and_accuracy(classifier, rows.where("id >= 1000"), "y")[0] > 0.9
     classifier.save(saved)
     assert_rows(classifiers.Classifier.load(saved).score(rows), classifier.score(rows))
@@ -57,7 +60,7 @@ def test_every_classifier_learns_a_planted_rule_and_survives_saving(spark, tmp_p
 def test_the_order_of_the_rows_has_no_say_in_the_model(spark):
     rows = planted(spark).withColumn("y", F.expr("INT(y = 1 OR id % 11 = 0)"))
     one, other = (
-        classifiers.train(classifiers.random_forest(3, 3), arranged, ["a", "b"], "y", "id").score(rows)
+        classifiers.train(classifiers.random_forest(3, 3), arranged, PLANTED_FEATURES, "y", "id").score(rows)
         for arranged in (rows, rows.orderBy(F.rand(0)).repartition(7))
     )
     assert_rows(one, other)
@@ -100,7 +103,7 @@ def test_gain_and_misses_follow_from_the_holdout_scores(spark, sample_data):
 def test_nothing_is_learned_from_the_holdout(spark):
     same_everywhere = (f"DOUBLE(id % 13) AS {name}" for name in contacts.FEATURES["ground"])
     rows = spark.range(2000).selectExpr("STRING(id) AS contact_id", "INT(id % 13 < 3) AS contact", *same_everywhere)
-    rows = contacts.with_split(rows)
+    rows = contacts.with_split(classifiers.pack(rows, contacts.FEATURES["ground"]))
     flipped = rows.withColumn("contact", F.expr("IF(split = 'test', 1 - contact, contact)"))
     one, other = (models.score_holdout(classifiers.decision_tree(), "ground", side) for side in (rows, flipped))
     assert_rows(one.drop("contact"), other.drop("contact"))
@@ -133,7 +136,7 @@ def test_the_search_keeps_its_budget(spark):
     }
     rows, started = planted(spark), time.monotonic()
     limits = {"budget_s": 10, "trial_limit_s": 600, "at_once": 1}
-    trials = model_search.search(candidates, rows, rows, ["a", "b"], "y", "id", **limits)
+    trials = model_search.search(candidates, rows, rows, PLANTED_FEATURES, "y", "id", **limits)
     assert [trial.candidate for trial in trials if trial.classifier] == ["quick"]
     assert time.monotonic() - started < 30 and rows.count() == 1500
 

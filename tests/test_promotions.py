@@ -1,6 +1,7 @@
 """The rules of matching, and how the promotion jobs store, check and resume their work."""
 
 from datetime import date
+from math import nan
 
 import pytest
 
@@ -45,7 +46,7 @@ def test_the_rules_of_matching(spark, tmp_path):
             sale("2022-03-01", 8, amount=None, return_amount=0),
         ],
         promotions=[
-            *(promotion(id, "2022-03-01", "2022-03-01", cut) for id, cut in enumerate([None, float("nan"), 10, 30, 30])),
+            *(promotion(id, "2022-03-01", "2022-03-01", cut) for id, cut in enumerate([None, nan, 10, 30, 30])),
             promotion(5, "2022-02-01", "2022-04-01", sku=2, deleted=True),
             promotion(6, "2022-02-01", "2022-04-01", 50, sku=3, deleted=True),
             promotion(7, "2022-02-01", "2022-04-01", 5, sku=3),
@@ -58,7 +59,8 @@ def test_the_rules_of_matching(spark, tmp_path):
     unpromoted = [(sku, None, None) for sku in (5, 6, 7)]
     for _ in range(2):
         matched = matching.sales_with_promotions(spark, data_dir, out_dir=tmp_path / "out", view="matched")
-    for result in (matched, spark.table("matched"), Workspace(spark, tmp_path / "out").table(matching.MATCHED_TABLE).read()):
+    stored = Workspace(spark, tmp_path / "out").table(matching.MATCHED_TABLE)
+    for result in (matched, spark.table("matched"), stored.read()):
         assert rows_of(result, "sku_id", "promo_id", "description") == [
             (1, 3, "item 1"),
             (3, 7, None),
@@ -125,7 +127,8 @@ def test_a_stage_that_multiplies_rows_is_not_published(spark, tmp_path, monkeypa
 
 def test_merges_survive_a_stop_a_missed_day_and_a_repeat(spark, hostile_data, tmp_path, monkeypatch):
     def merge(day, **options):
-        return daily_merge.merge_sales_load(spark, hostile_data, out_dir=tmp_path, load_date=date(2022, 12, day), **options)
+        load_date = date(2022, 12, day)
+        return daily_merge.merge_sales_load(spark, hostile_data, out_dir=tmp_path, load_date=load_date, **options)
 
     assert merge(10).count() > 0
     with monkeypatch.context() as patch, pytest.raises(Exception, match="the cluster failed"):

@@ -76,7 +76,8 @@ def test_exact_quartiles_over_many_partitions_equal_numpy(spark, many_tasks):
 
     def summary(name, values):
         values = np.array([value for value in values if value is not None], dtype=float)
-        return name, len(values), *map(float, [values.mean(), values.std(ddof=1), *np.quantile(values, np.arange(5) / 4)])
+        figures = [values.mean(), values.std(ddof=1), *np.quantile(values, [0, 0.25, 0.5, 0.75, 1])]
+        return name, len(values), *map(float, figures)
 
     expected = [summary(name, values) for name, values in zip(["a.b", "ties"], zip(*rows))]
     expected += [("never", 0, *[None] * 7), ("once", 1, 4.0, None, *[4.0] * 5)]

@@ -15,7 +15,7 @@ from tillmark.plans.promotions.matching import sales_with_promotions_lossless
 from tillmark.sources.inputs import read_table, table_path
 from tillmark.sources.outputs import Output
 from tillmark.sources.workspace import Workspace
-from tillmark.streaming import jobs
+from tillmark.streaming import batches, jobs
 
 
 @pytest.fixture
@@ -76,3 +76,13 @@ def test_the_newest_price_wins_and_keyless_rows_are_set_aside(spark, hostile_dat
 def test_late_samples_correct_the_features_after_them(spark, hostile_data, follow):
     table = follow(jobs.follow_tracking, "tracking", "live_motion_features")
     assert_rows(table, motion_features(read_table(spark, hostile_data, "tracking")))
+
+
+def test_appended_batches_are_compacted_and_never_applied_twice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 3)
+    table = Workspace(spark, tmp_path).table("log")
+    for number in (0, 1, 1, 2, 2, 3):
+        batch = batches.Batch(spark.range(number, number + 1), number)
+        batch.append(table, batch.rows)
+    assert_rows(table.read(), spark.range(4))
+    assert len(table.folders()) == 2

@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -91,8 +92,8 @@ def test_the_daily_copy_retries_resumes_and_guards_its_destination(spark, hostil
     copy = Workspace(spark, tmp_path).table("copy")
 
     def run(**options):
-        places = {"out_dir": tmp_path, "destination": "copy", "export_dir": tmp_path / "files"}
-        return transfers.daily_copy_export(spark, hostile_data, source="promotions", retry_wait_s=0, **places, **options)
+        places = {"source": "promotions", "out_dir": tmp_path, "destination": "copy", "export_dir": tmp_path / "files"}
+        return transfers.daily_copy_export(spark, hostile_data, retry_wait_s=0, **places, **options)
 
     outages = _Outages(monkeypatch, Table, 7)
     with pytest.raises(OSError, match="connection"):
@@ -153,3 +154,4 @@ def test_every_job_explains_itself(name, capsys):
     with pytest.raises(SystemExit) as ending:
         cli.main([name, "--help"])
     assert ending.value.code == 0 and cli.JOBS[name].__doc__.split()[0] in capsys.readouterr().out
+    assert f"| `{name}` |" in (Path(__file__).parents[1] / "JOBS.md").read_text()

@@ -7,18 +7,20 @@ leaves a handful of cells per point at every level, however the sites cluster an
 point lies, and the number of levels grows with the logarithm of the number of sites.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.geo import great_circle_m, has_position, unit_vector
-from tillmark.operators.frames import join_lookup, spread
 from tillmark.operators.ranking import first_per_key
 
 # Level 0 is one cell. Each level divides the axes by four, down to cells a millimetre wide.
 _FINEST_LEVEL = 17
-_MOST_TOP_CELLS = 64
+_MOST_TOP_CELLS = 32
 _MOST_SITES_IN_CELL = 16
-# Slack for rounding in straight-line distances on the unit sphere: about six millimetres.
+# The search measures straight lines through the unit sphere. Its slack for rounding is about six millimetres.
+_DIAMETER = 2.0
 _SLACK = "1e-9"
 
 
@@ -27,9 +29,8 @@ def _cell(level: int | str) -> Column:
     return F.expr(f"named_struct({', '.join(axes)})")
 
 
-def _length(component: str) -> str:
-    """SQL for the length of a vector, given one component with ``#`` in place of the axis."""
-    return "sqrt(" + " + ".join(f"pow({component.replace('#', axis)}, 2)" for axis in "xyz") + ")"
+def _length(components: Iterable[str]) -> str:
+    return f"sqrt({' + '.join(f'pow({component}, 2)' for component in components)})"
 
 
 def _useful_levels(sites: DataFrame) -> range:
@@ -43,50 +44,43 @@ def _useful_levels(sites: DataFrame) -> range:
 
 
 def _boxes(sites: DataFrame, site_id: str, level: int) -> DataFrame:
-    """One ``box`` per occupied cell of a level, under the ``cell`` of the level above."""
+    """One ``box`` per occupied cell of a level, under the ``cell`` of the level above, which has up to 4 x 4 x 4."""
     facts = ", ".join(
         f"min({axis}) AS low_{axis}, max({axis}) AS high_{axis}, min_by({axis}, {site_id}) AS {axis}"
         for axis in "xyz"
     )
     placed = sites.withColumns({"cell": _cell(max(level - 1, 0)), "own_cell": _cell(level)})
-    return placed.groupBy("cell", "own_cell").agg(F.expr(f"struct(own_cell, {facts}) AS box"))
+    return placed.groupBy("cell", "own_cell").agg(F.expr(f"struct(own_cell, {facts}) AS box")).drop("own_cell")
 
 
 def _within_reach(candidates: DataFrame, point_id: str) -> DataFrame:
-    """Turn each point's arrays of ``boxes`` into one row for every ``cell`` that may hold its nearest site."""
-    to_known_site = _length("box.# - #")
-    to_box = _length("greatest(box.low_# - #, # - box.high_#, 0D)")
-    in_reach = f"{to_box} <= reach + {_SLACK}"
-    return (
-        candidates.withColumn("reach", F.expr(f"least(reach, array_min(transform(boxes, box -> {to_known_site})))"))
-        .withColumn("box", F.expr(f"explode(filter(boxes, box -> {in_reach}))"))
-        .drop("boxes")
-        .withColumn("reach", F.min("reach").over(Window.partitionBy(point_id)))
-        .where(in_reach)
-        .withColumn("cell", F.expr("box.own_cell"))
-        .drop("box")
-    )
+    """Of each point's rows, one per ``box``, keep those whose ``cell`` may hold its nearest site."""
+    to_known_site = _length(f"box.{axis} - {axis}" for axis in "xyz")
+    to_box = _length(f"greatest(box.low_{axis} - {axis}, {axis} - box.high_{axis}, 0D)" for axis in "xyz")
+    in_reach = f"gap <= reach + {_SLACK}"
+    measures = {"cell": "box.own_cell", "gap": to_box, "reach": f"least(reach, {to_known_site})"}
+    measured = candidates.withColumns({name: F.expr(sql) for name, sql in measures.items()}).drop("box")
+    closest = F.min("reach").over(Window.partitionBy(point_id))
+    return measured.where(in_reach).withColumn("reach", closest).where(in_reach)
 
 
 def nearest_site(points: DataFrame, point_id: str, sites: DataFrame, site_id: str) -> DataFrame:
     """For each point, the id of the closest site and ``distance_m`` to it. The lowest id wins a tie.
 
-    Both frames have ``lon`` and ``lat``, and point ids are unique. Points and sites without a position
+    Both frames have ``lon`` and ``lat``, and their ids are unique. Points and sites without a position
     are left out, and without any site there are no rows.
     """
     sites = sites.where(has_position()).groupBy("lon", "lat").agg(F.min(site_id).alias(site_id))
     sites = sites.withColumns(unit_vector())
     top, *lower = levels = _useful_levels(sites)
 
+    # Shuffled before they meet the top cells, points travel as one row each.
+    located = points.where(has_position()).select(point_id, "lon", "lat").repartition(point_id)
+    located = located.withColumns(unit_vector() | {"reach": F.lit(_DIAMETER)})
     top_boxes = _boxes(sites, site_id, top).agg(F.collect_list("box")).scalar()
-    located = spread(points.where(has_position()).select(point_id, "lon", "lat"), point_id)
-    # No two points of the unit sphere are further apart than 2.
-    candidates = located.withColumns(unit_vector() | {"reach": F.lit(2.0), "boxes": top_boxes})
-    candidates = _within_reach(candidates, point_id)
+    candidates = _within_reach(located.withColumn("box", F.explode(top_boxes)), point_id)
     for level in lower:
-        # A cell has at most 4 x 4 x 4 children.
-        children = _boxes(sites, site_id, level).groupBy("cell").agg(F.collect_list("box").alias("boxes"))
-        candidates = _within_reach(join_lookup(candidates, children, ["cell"]), point_id)
+        candidates = _within_reach(candidates.join(_boxes(sites, site_id, level), "cell"), point_id)
 
     leaves = sites.select(_cell(levels[-1]), site_id, "lon", "lat").toDF("cell", site_id, "site_lon", "site_lat")
     distance = great_circle_m("lon", "lat", "site_lon", "site_lat").alias("distance_m")

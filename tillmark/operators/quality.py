@@ -18,14 +18,14 @@ def control_totals(
 ) -> DataFrame:
     """One row with ``row_count``, the named exact distinct counts and ``sum_<column>`` to two decimals.
 
-    A distinct count may span several columns, and skips combinations that hold a null.
+    A distinct count may span several columns, and skips combinations that hold a null. Each one reads just
+    its own columns, which costs less than one aggregate that copies every wide row once per count.
     """
-    counts = (
-        f"count(DISTINCT {', '.join(map(quoted, columns))}) AS {quoted(name)}"
-        for name, columns in (distinct or {}).items()
-    )
-    totals = (f"CAST(sum({quoted(name)}) AS DECIMAL(28, 2)) AS {quoted('sum_' + name)}" for name in sums)
-    return without_nan(df).selectExpr("count(*) AS row_count", *counts, *totals)
+    df = without_nan(df)
+    totals = {f"sum_{name}": f"CAST(sum({quoted(name)}) AS DECIMAL(28, 2))" for name in sums}
+    counts = {name: f"count(DISTINCT {', '.join(map(quoted, columns))})" for name, columns in (distinct or {}).items()}
+    passes = [{"row_count": "count(*)"} | totals, *({name: count} for name, count in counts.items())]
+    return side_by_side([], *((df, figures) for figures in passes)).select("row_count", *map(quoted, counts | totals))
 
 
 def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -58,10 +58,10 @@ def side_by_side(by: Sequence[str], *stages: tuple[DataFrame, Mapping[str, str]]
     table lacks. Null keys line up like any other.
     """
     per_stage = union_all(
-        table.groupBy(*by).agg(*(F.expr(f"{sql} AS {name}") for name, sql in figures.items()))
+        table.groupBy(*by).agg(*(F.expr(f"{sql} AS {quoted(name)}") for name, sql in figures.items()))
         for table, figures in stages
     )
-    names = [name for _, figures in stages for name in figures]
+    names = [quoted(name) for _, figures in stages for name in figures]
     return per_stage.groupBy(*by).agg(*(F.expr(f"max({name}) AS {name}") for name in names))
 
 

@@ -10,6 +10,7 @@ from tillmark.operators.nearest import nearest_site
 from tillmark.sources.scratch import staged
 
 CLOSED_DIVISION = "CLOSED STORES"
+SEGMENT = ["low_lon", "low_lat", "high_lon", "high_lat"]
 
 
 def _assignments(tracts: DataFrame, stores: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def territory_map(tracts: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def border_segments(tracts: DataFrame) -> DataFrame:
-    """The straight pieces of each tract's outline, as their ``low`` and ``high`` end in either direction."""
+    """The straight pieces of each tract's outline, with the lower end first whichever way the ring runs."""
     rings = tracts.select("tract_id", F.explode(polygons()).alias("rings")).select(
         "tract_id", F.explode("rings").alias("ring")
     )
@@ -49,7 +50,8 @@ def border_segments(tracts: DataFrame) -> DataFrame:
         "tract_id", "inline(arrays_zip(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring)))) AS (a, b)"
     )
     real = steps.where(has_position("a.lon", "a.lat") & has_position("b.lon", "b.lat")).where("a <> b")
-    return real.selectExpr("tract_id", "least(a, b) AS low", "greatest(a, b) AS high")
+    ends = real.selectExpr("tract_id", "least(a, b) AS low", "greatest(a, b) AS high")
+    return ends.select("tract_id", "low.*", "high.*").toDF("tract_id", *SEGMENT)
 
 
 def contiguous_areas(tracts: DataFrame, stores: DataFrame) -> DataFrame:
@@ -59,7 +61,7 @@ def contiguous_areas(tracts: DataFrame, stores: DataFrame) -> DataFrame:
     """
     offices = staged(_offices(tracts, stores))
     borders = border_segments(tracts).join(offices, "tract_id")
-    neighbours = links_by_shared_value(borders, "tract_id", ["office_id", "low", "high"])
+    neighbours = links_by_shared_value(borders, "tract_id", [*SEGMENT, "office_id"])
     return with_component_facts(
         tracts.select("tract_id").join(offices, "tract_id", "left"),
         "tract_id",

@@ -29,7 +29,7 @@ def _users(spark: SparkSession, data_dir: str, matched: DataFrame) -> DataFrame:
 
 def _download(data_dir: str, users: DataFrame, as_of: date, store: DocumentStore | None = None) -> DataFrame:
     store = store or exported_store(read_table(users.sparkSession, data_dir, "alert_documents"))
-    return store(document_keys(users, trailing_weeks(as_of)))
+    return store(users, trailing_weeks(as_of))
 
 
 def compute_alerts(spark: SparkSession, data_dir: str, matched: DataFrame, as_of: date) -> DataFrame:

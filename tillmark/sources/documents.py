@@ -1,6 +1,6 @@
 """The alert document store, which holds at most one document per user and week.
 
-A store is a function from keys (``alert_week``, ``user_id``) to the documents found under them.
+A store is a function from distinct users and a list of weeks to the documents that it has for them.
 There is one for a bulk export and one for a live service.
 """
 
@@ -16,7 +16,7 @@ from tillmark.sources.inputs import SCHEMAS
 
 DOCUMENT_KEY = ["alert_week", "user_id"]
 
-DocumentStore = Callable[[DataFrame], DataFrame]
+DocumentStore = Callable[[DataFrame, Sequence[date]], DataFrame]
 Lookup = Callable[[str, str], str | None]
 
 
@@ -27,17 +27,17 @@ def has_content() -> Column:
 
 def document_keys(users: DataFrame, weeks: Sequence[date]) -> DataFrame:
     """The key of each of the distinct ``users`` for each week."""
-    names = F.split(F.lit(" ".join(week.isoformat() for week in weeks)), " ")
-    return users.select(F.explode(F.array_remove(names, "")).alias("alert_week"), "user_id")
+    names = ", ".join(f"'{week.isoformat()}'" for week in weeks)
+    return users.selectExpr(f"explode(array({names})) AS alert_week", "user_id")
 
 
 def exported_store(export: DataFrame) -> DocumentStore:
     """A store that answers from a table of all documents, in which a document may repeat."""
 
-    def find(keys: DataFrame) -> DataFrame:
+    def find(users: DataFrame, weeks: Sequence[date]) -> DataFrame:
+        recent = export.where(F.col("alert_week").isin([week.isoformat() for week in weeks]) & has_content())
         # Both steps partition by the document key, so payloads are shuffled once, without their copies.
-        documents = export.where(has_content()).dropDuplicates(DOCUMENT_KEY)
-        return documents.join(keys, DOCUMENT_KEY, "left_semi")
+        return recent.dropDuplicates(DOCUMENT_KEY).join(document_keys(users, weeks), DOCUMENT_KEY, "left_semi")
 
     return find
 
@@ -55,8 +55,8 @@ def live_store(connect: Callable[[], Lookup], *, tasks: int = 32, threads: int =
             for keys in batches:
                 yield keys.assign(payload=list(pool.map(lookup, keys["user_id"], keys["alert_week"])))
 
-    def find(keys: DataFrame) -> DataFrame:
-        shares = keys.select(*DOCUMENT_KEY).repartition(tasks, *DOCUMENT_KEY)
+    def find(users: DataFrame, weeks: Sequence[date]) -> DataFrame:
+        shares = document_keys(users, weeks).repartition(tasks, *DOCUMENT_KEY)
         return shares.mapInPandas(download, SCHEMAS["alert_documents"]).where(has_content())
 
     return find

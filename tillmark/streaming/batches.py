@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillmark.sources.inputs import SCHEMAS, STRICT_READING
 from tillmark.sources.outputs import Merge, Table
 
+BATCHES_PER_COMPACTION = 25
+
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the schema of an input table."""
@@ -28,8 +30,10 @@ class Batch:
         return table.properties().get("batch") != self.number
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """``Table.append``, once."""
-        if self._is_new_to(table):
+        """``Table.append``, once. Now and then the small files of earlier batches are rewritten along with it."""
+        if (self.number + 1) % BATCHES_PER_COMPACTION == 0:
+            self.upsert(table, rows, lambda stored, arrived: stored.unionByName(arrived))
+        elif self._is_new_to(table):
             table.append(rows, batch=self.number)
 
     def append_new(self, table: Table, rows: DataFrame, key: list[str]) -> None:
