@@ -3,14 +3,16 @@
 from datetime import date
 from math import nan
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_rows, failing, money, plan_of, rows_of, run_sql, write_tables
+from tests.support import arrow_table, assert_rows, failing, money, plan_of, rows_of, run_sql, write_tables
 from tillmark.operators import promo_effect, promotions
 from tillmark.operators.quality import CheckFailed
 from tillmark.plans.anomalies.attribution import store_anomaly_contribution
 from tillmark.plans.definitions import definition
 from tillmark.plans.promotions import daily_merge, effect, matching
+from tillmark.sources.inputs import MissingColumnError, table_path
 from tillmark.sources.workspace import Workspace
 
 
@@ -118,6 +120,14 @@ def test_the_analysis_resumes_after_a_stop_and_rebuilds_when_its_input_changes(s
     assert run()[0][2] == 20 and versions() == [2, 2, 2, 2, 2]
 
 
+def test_a_missing_column_stops_the_analysis_before_its_first_stage(spark, tmp_path):
+    data_dir = four_weeks(tmp_path / "in")
+    pq.write_table(arrow_table("alert_week string, user_id string", []), table_path(data_dir, "alert_documents"))
+    with pytest.raises(MissingColumnError, match="payload"):
+        effect.promo_alert_effect(spark, data_dir, out_dir=tmp_path / "out")
+    assert not (tmp_path / "out").exists()
+
+
 def test_a_stage_that_multiplies_rows_is_not_published(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(promo_effect, "combine", lambda matched, *others: matched.union(matched))
     with pytest.raises(CheckFailed, match="from 4 to 8"):

@@ -120,6 +120,12 @@ def test_a_script_run_twice_leaves_the_same_table_under_its_name(spark, hostile_
     assert rows_of(spark.table("sku_totals")) == first and table.properties()["expires_at"] is None
 
 
+def test_a_script_sees_changed_input_despite_its_cached_table(spark, tmp_path):
+    for units in (1, 2):
+        data_dir = write_tables(tmp_path, daily_sales=[{"sale_date": "2022-05-01", "units": units}])
+        assert rows_of(scripts.sql_script_to_table(spark, data_dir), "units") == [(units,)]
+
+
 def test_in_january_the_past_month_is_december(spark, tmp_path):
     rows = [{"sale_date": f"{year}-12-31", "amount": 100, "return_amount": -10} for year in (2021, 2022)]
     totals = net_gross_sales(spark, write_tables(tmp_path, daily_sales=rows), as_of=date(2023, 1, 1))

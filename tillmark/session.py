@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One best seller can outweigh a whole shuffle, so splitting it is always worth an extra one.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A staged job or a stream's batch generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

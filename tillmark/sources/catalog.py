@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.functions.text import quoted
-from tillmark.sources.inputs import read_table
+from tillmark.sources.inputs import read_table, table_path
 from tillmark.sources.outputs import Table
 
 log = logging.getLogger(__name__)
@@ -22,8 +22,9 @@ def _dotted(name: str) -> str:
 
 
 def name_inputs(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> None:
-    """Let the session's SQL read input tables by their names."""
+    """Let the session's SQL read input tables by their names, as they are now and not as they were cached."""
     for table in tables:
+        spark.catalog.refreshByPath(table_path(data_dir, table))
         read_table(spark, data_dir, table).createOrReplaceTempView(table)
 
 

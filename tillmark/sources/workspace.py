@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark import __version__
 from tillmark.sources import filesystem
-from tillmark.sources.inputs import table_path
+from tillmark.sources.inputs import read_table, table_path
 from tillmark.sources.outputs import Audit, CsvExport, Output, Table
 from tillmark.sources.scratch import scratch_path
 
@@ -44,6 +44,9 @@ class Run:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, tables: Sequence[str], **arguments: Any):
+        # A broken input should stop the job now, and not hours later in the stage that reads it.
+        for table in tables:
+            read_table(spark, data_dir, table)
         inputs = [filesystem.fingerprint(spark, table_path(data_dir, table)) for table in sorted(tables)]
         identity = repr((__version__, inputs, sorted(arguments.items())))
         self.key = hashlib.sha256(identity.encode()).hexdigest()[:16]
