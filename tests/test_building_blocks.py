@@ -21,6 +21,22 @@ def test_first_per_key_drops_rows_before_the_shuffle(spark):
     assert "Partial" in plan_of(chosen).partition("Exchange")[2]
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_hot_key_is_split_when_its_group_figures_are_joined_back(spark, configure, how):
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.shuffle.partitions": "32",
+        }
+    )
+    rows = spark.range(0, 30_000, 1, 6).selectExpr("id", "IF(id % 3 = 0, -1, id) AS key")
+    joined = frames.join_lookup(rows, rows.groupBy("key").count(), ["key"], how)
+    assert Counter(rows_of(joined, "count")) == {(10_000,): 10_000, (1,): 20_000}
+    assert "skew=true" in plan_of(joined)
+
+
 def test_latest_per_key_keeps_ties_and_groups_without_a_date(spark):
     rows = [("a", 1), ("a", 2), ("a", 2), ("a", None), (None, None), (None, None)]
     latest = ranking.latest_per_key(frame(spark, "key string, day int", rows), ["key"], "day", F.count("*"))

@@ -157,6 +157,7 @@ def test_the_submission_covers_the_template_and_restarts_without_training(
     assert workspace.csv("submission_holdout_report").read().count() == 16
     monkeypatch.delattr(classifiers, "train")
     assert_rows(submission.contact_submission(spark, sample_data, out_dir=tmp_path), answers)
+    assert_rows(submission.score_contacts(spark, sample_data, out_dir=tmp_path), answers)
 
 
 def test_malformed_ids_are_reported_and_untracked_players_still_scored(spark, hostile_data, tmp_path):

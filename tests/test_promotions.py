@@ -11,9 +11,9 @@ from tillmark.operators import promo_effect, promotions
 from tillmark.operators.quality import CheckFailed
 from tillmark.plans.anomalies.attribution import store_anomaly_contribution
 from tillmark.plans.definitions import definition
-from tillmark.plans.promotions import daily_merge, effect, matching
+from tillmark.plans.promotions import analysis, daily_merge, effect, matching
 from tillmark.sources.inputs import MissingColumnError, table_path
-from tillmark.sources.workspace import Workspace
+from tillmark.sources.workspace import Run, Workspace
 
 
 def sale(day, sku=1, **more):
@@ -79,10 +79,27 @@ def test_the_rules_of_matching(spark, tmp_path):
 
 
 def test_analyses_read_no_promotion_texts_and_push_the_cutoff_down(spark, sample_data):
-    plan = plan_of(matching.read_matched(spark, sample_data, date(2022, 1, 1)))
+    plan = plan_of(matching.MatchedSales(spark, sample_data, date(2022, 1, 1)).rows())
     assert "long_desc" not in plan and "GreaterThan(sale_date,2022-01-01)" in plan
 
 
+def test_analyses_read_the_stored_match_only_while_it_is_theirs(spark, hostile_data, tmp_path):
+    matching.sales_with_promotions(spark, hostile_data, out_dir=tmp_path, run_id="nightly")
+    for job in (analysis.promotion_lift, analysis.sku_markdown_regression, effect.weekly_promo_coverage):
+        result = job(spark, hostile_data, out_dir=tmp_path)
+        assert all(matching.MATCHED_TABLE in file for file in result.inputFiles())
+        assert_rows(result, run_sql(hostile_data, definition(job.__name__)))
+    other_cutoff = analysis.promotion_lift(spark, hostile_data, out_dir=tmp_path, cutoff=date(2022, 1, 9))
+    assert not any(matching.MATCHED_TABLE in file for file in other_cutoff.inputFiles())
+
+
+def test_a_new_run_id_rebuilds_a_table_that_is_up_to_date(spark, tmp_path):
+    data_dir, table = four_weeks(tmp_path / "in"), Workspace(spark, tmp_path).table("numbers")
+    for run_id, version in (("", 1), ("", 1), ("again", 2), ("again", 2), ("", 2)):
+        Run(spark, data_dir, ["daily_sales"], run_id).stage(table, lambda: spark.range(1))
+        assert table.current().number == version
+
+
 def test_a_sample_holds_all_rows_and_columns_of_the_first_skus_drawn(spark, hostile_data, tmp_path):
     sample = matching.promo_sample_extract(spark, hostile_data, out_dir=tmp_path, skus=3)
     assert_rows(sample, run_sql(hostile_data, f"FROM ({definition('promo_sample_extract')}) WHERE draw_rank <= 3"))

@@ -102,6 +102,7 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_changes(spark, tmp_path)
     table.upsert(rows(("2022-02-05", 5), (None, 2)), add)
     table.upsert(rows(), add)
     assert [folder.rpartition("=")[2] for folder in before & set(table.folders())] == ["202201"]
+    assert set(table.unused_folders()) & before == before - set(table.folders())
     assert_rows(table.read(), rows(("2022-01-05", 1), ("2022-02-05", 6), ("2022-02-06", 1), (None, 3)))
     with pytest.raises(ValueError, match="partitioned by"):
         Table(spark, tmp_path, "n").upsert(rows(), add)

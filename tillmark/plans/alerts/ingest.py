@@ -12,7 +12,7 @@ from tillmark.operators.quality import unmatched
 from tillmark.plans import job
 from tillmark.plans.alerts.documents import parse
 from tillmark.plans.defaults import AS_OF, CUTOFF
-from tillmark.plans.promotions.matching import read_matched
+from tillmark.plans.promotions.matching import MatchedSales
 from tillmark.session import in_parallel
 from tillmark.sources.documents import DOCUMENT_KEY, DocumentStore, document_keys, exported_store, has_content
 from tillmark.sources.inputs import read_table
@@ -82,8 +82,9 @@ def _ingest(
     run_id: str,
     store: DocumentStore | None,
 ) -> AlertIngest:
-    run = Run(spark, data_dir, USER_INPUTS if store else INGEST_INPUTS, cutoff=cutoff, as_of=as_of, run_id=run_id)
-    return AlertIngest(data_dir, Workspace(spark, out_dir), run, read_matched(spark, data_dir, cutoff), as_of, store)
+    run = Run(spark, data_dir, USER_INPUTS if store else INGEST_INPUTS, run_id, cutoff=cutoff, as_of=as_of)
+    matched = MatchedSales(spark, data_dir, cutoff, out_dir).rows()
+    return AlertIngest(data_dir, Workspace(spark, out_dir), run, matched, as_of, store)
 
 
 @job
@@ -91,7 +92,7 @@ def active_vendor_users(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Export as CSV the portal users of vendors that have matched sales: those whose alerts are downloaded."""
-    users = _users(spark, data_dir, read_matched(spark, data_dir, cutoff))
+    users = _users(spark, data_dir, MatchedSales(spark, data_dir, cutoff, out_dir).rows())
     return Workspace(spark, out_dir).csv("active_vendor_users").replace(users)
 
 
@@ -134,14 +135,18 @@ def alert_ingest(
 
 @job
 def unambiguous_alerts(
-    spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutoff: date = CUTOFF, as_of: date = AS_OF
 ) -> DataFrame:
     """The ingested alerts without those of any SKU that was given conflicting deviations in some week."""
-    return alerts.unambiguous(compute_alerts(spark, data_dir, read_matched(spark, data_dir, cutoff), as_of))
+    matched = MatchedSales(spark, data_dir, cutoff, out_dir).rows()
+    return alerts.unambiguous(compute_alerts(spark, data_dir, matched, as_of))
 
 
 @job
-def alert_lookup_gaps(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, as_of: date = AS_OF) -> DataFrame:
+def alert_lookup_gaps(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutoff: date = CUTOFF, as_of: date = AS_OF
+) -> DataFrame:
     """List the users and weeks for which the download finds no document, to tell quiet weeks from lost ones."""
-    keys = document_keys(_users(spark, data_dir, read_matched(spark, data_dir, cutoff)), trailing_weeks(as_of))
+    users = _users(spark, data_dir, MatchedSales(spark, data_dir, cutoff, out_dir).rows())
+    keys = document_keys(users, trailing_weeks(as_of))
     return unmatched(keys, read_table(spark, data_dir, "alert_documents").where(has_content()), DOCUMENT_KEY)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.operators import anomalies
 from tillmark.plans import job
 from tillmark.plans.defaults import CUTOFF
-from tillmark.plans.promotions.matching import read_matched_keys
+from tillmark.plans.promotions.matching import MatchedSales
 from tillmark.sources.inputs import read_table
 from tillmark.sources.workspace import Workspace
 
@@ -33,8 +33,8 @@ def store_anomaly_contribution(
 
 @job
 def anomalies_explained_by_promotions(
-    spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, min_weeks: int = 2
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutoff: date = CUTOFF, min_weeks: int = 2
 ) -> DataFrame:
     """Tell for each lasting SKU anomaly how much of it comes from stores that ran a promotion that week."""
-    promoted = read_matched_keys(spark, data_dir, cutoff).where("promo_id IS NOT NULL")
+    promoted = MatchedSales(spark, data_dir, cutoff, out_dir).keys().where("promo_id IS NOT NULL")
     return anomalies.promoted_contributions(read_table(spark, data_dir, "anomalies"), promoted, min_weeks)

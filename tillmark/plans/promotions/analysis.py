@@ -1,4 +1,7 @@
-"""Jobs that ask whether promotions and markdowns move sales. All of them use every matched row."""
+"""Jobs that ask whether promotions and markdowns move sales. All of them use every matched row.
+
+Given the ``out_dir`` in which the matched sales are stored, they read that table instead of matching again.
+"""
 
 from datetime import date
 
@@ -10,7 +13,7 @@ from tillmark.operators.promotions import DAY_KEY
 from tillmark.operators.sales import stores_with_most_skus
 from tillmark.plans import job
 from tillmark.plans.defaults import CUTOFF
-from tillmark.plans.promotions.matching import read_matched, read_matched_keys, read_promoted
+from tillmark.plans.promotions.matching import MatchedSales
 from tillmark.sources.scratch import staged
 from tillmark.sources.workspace import Workspace
 
@@ -22,45 +25,56 @@ _ROUNDING = 1e-9
 
 
 @job
-def promo_overview(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF) -> DataFrame:
+def promo_overview(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
     """Summarise how much of the matched sales is promoted, and how many SKUs sell both with and without."""
-    return promo_effect.overview(read_matched(spark, data_dir, cutoff))
+    return promo_effect.overview(MatchedSales(spark, data_dir, cutoff, out_dir).rows())
 
 
 @job
-def top_stores_by_skus(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, count: int = 10) -> DataFrame:
+def top_stores_by_skus(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutoff: date = CUTOFF, count: int = 10
+) -> DataFrame:
     """Find the stores with the most different SKUs in the matched sales, such as a web store."""
-    return stores_with_most_skus(read_matched_keys(spark, data_dir, cutoff), count)
+    return stores_with_most_skus(MatchedSales(spark, data_dir, cutoff, out_dir).keys(), count)
 
 
 @job
-def promo_sales_t_test(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF) -> DataFrame:
+def promo_sales_t_test(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
     """Test whether a store's daily amount differs between promoted and unpromoted rows, over all SKUs."""
-    return statistics.t_test(read_matched(spark, data_dir, cutoff), "amount", F.expr("promo_flag = 1"), _SAMPLES)
+    matched = MatchedSales(spark, data_dir, cutoff, out_dir).rows()
+    return statistics.t_test(matched, "amount", F.expr("promo_flag = 1"), _SAMPLES)
 
 
 @job
-def sku_promo_t_tests(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF) -> DataFrame:
+def sku_promo_t_tests(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
     """Test for every SKU with both kinds of days whether it sells differently on promotion.
 
     The p-values are not corrected for the number of tests.
     """
-    matched = read_matched(spark, data_dir, cutoff)
+    matched = MatchedSales(spark, data_dir, cutoff, out_dir).rows()
     tests = statistics.t_test(matched, "amount", F.expr("promo_flag = 1"), _SAMPLES, by=["sku_id"])
     return tests.where("promoted_rows > 0 AND unpromoted_rows > 0")
 
 
 @job
-def promotion_lift(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF) -> DataFrame:
+def promotion_lift(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
     """Compare each promotion's sales with the same SKUs' unpromoted days in the same stores; 1 is no effect."""
-    return promo_effect.lift(read_matched(spark, data_dir, cutoff))
+    return promo_effect.lift(MatchedSales(spark, data_dir, cutoff, out_dir).rows())
 
 
-def _fit_markdowns(spark: SparkSession, data_dir: str, cutoff: date, below: float) -> tuple[DataFrame, DataFrame]:
+def _fit_markdowns(promoted: DataFrame, below: float) -> tuple[DataFrame, DataFrame]:
     """The lines of amount and units on markdown, and the rows that they were fitted to with their fitted values."""
     targets = ["amount", "units"]
-    promoted = read_promoted(spark, data_dir, cutoff).where(f"markdown_pct > 0 AND markdown_pct < {below}")
-    rows = staged(promoted.select(*DAY_KEY, "markdown_pct", *targets))
+    real_cuts = promoted.where(f"markdown_pct > 0 AND markdown_pct < {below}")
+    rows = staged(real_cuts.select(*DAY_KEY, "markdown_pct", *targets))
     lines = staged(statistics.fit_lines(rows, "markdown_pct", targets))
     for target in targets:
         rows = statistics.with_fitted(rows, lines, "markdown_pct", target).drop("slope", "intercept")
@@ -80,42 +94,60 @@ def markdown_regression(
 
     Returns the two lines, and stores each row's fitted values in the table ``markdown_fitted_values``.
     """
-    lines, fitted = _fit_markdowns(spark, data_dir, cutoff, below)
+    lines, fitted = _fit_markdowns(MatchedSales(spark, data_dir, cutoff, out_dir).promoted(), below)
     Workspace(spark, out_dir).table("markdown_fitted_values").replace(fitted)
     return lines
 
 
 @job
 def markdown_fitted_values(
-    spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, below: float = CLEARANCE_MARKDOWN
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    cutoff: date = CUTOFF,
+    below: float = CLEARANCE_MARKDOWN,
 ) -> DataFrame:
     """Put beside each sale with a real price cut the amount and units that its markdown alone would predict."""
-    return _fit_markdowns(spark, data_dir, cutoff, below)[1]
+    return _fit_markdowns(MatchedSales(spark, data_dir, cutoff, out_dir).promoted(), below)[1]
 
 
 @job
 def sku_markdown_regression(
-    spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, below: float = CLEARANCE_MARKDOWN
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    cutoff: date = CUTOFF,
+    below: float = CLEARANCE_MARKDOWN,
 ) -> DataFrame:
     """Fit a line of units on markdown for every SKU, markups included, and give each sale its fitted units."""
-    promoted = read_promoted(spark, data_dir, cutoff).where(f"units IS NOT NULL AND markdown_pct < {below}")
-    rows = promoted.select(*DAY_KEY, "markdown_pct", "units")
+    promoted = MatchedSales(spark, data_dir, cutoff, out_dir).promoted()
+    rows = promoted.where(f"units IS NOT NULL AND markdown_pct < {below}").select(*DAY_KEY, "markdown_pct", "units")
     lines = statistics.fit_lines(rows, "markdown_pct", ["units"], by=["sku_id"])
     return statistics.with_fitted(rows, lines, "markdown_pct", "units", by=["sku_id"])
 
 
 @job
-def markdown_correlation_matrix(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF) -> DataFrame:
+def markdown_correlation_matrix(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
     """Correlate markdown, amount and units with each other, for all matched rows and for promoted ones."""
     row_sets = {"all": F.lit(True), "promoted": F.expr("promo_flag = 1")}
-    matched = read_matched(spark, data_dir, cutoff)
+    matched = MatchedSales(spark, data_dir, cutoff, out_dir).rows()
     return statistics.correlation_matrix(matched, ["markdown_pct", "amount", "units"], row_sets)
 
 
 @job
 def markdown_sensitive_skus(
-    spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, min_correlation: float = 0.5
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    cutoff: date = CUTOFF,
+    min_correlation: float = 0.5,
 ) -> DataFrame:
     """Find the SKUs whose amount rises with the depth of the markdown."""
-    skus = statistics.correlation_by(read_promoted(spark, data_dir, cutoff), "markdown_pct", "amount", ["sku_id"])
+    promoted = MatchedSales(spark, data_dir, cutoff, out_dir).promoted()
+    skus = statistics.correlation_by(promoted, "markdown_pct", "amount", ["sku_id"])
     return skus.where(F.col("correlation") > min_correlation + _ROUNDING)

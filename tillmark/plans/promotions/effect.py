@@ -12,7 +12,7 @@ from tillmark.operators.quality import require_same
 from tillmark.plans import job
 from tillmark.plans.alerts.ingest import INGEST_INPUTS, AlertIngest, compute_alerts
 from tillmark.plans.defaults import AS_OF, CUTOFF
-from tillmark.plans.promotions.matching import MATCHED_TABLE, read_matched, read_matched_keys
+from tillmark.plans.promotions.matching import MatchedSales
 from tillmark.session import in_parallel
 from tillmark.sources.inputs import read_table
 from tillmark.sources.scratch import staged
@@ -36,14 +36,11 @@ class _Stages:
 
     def __post_init__(self) -> None:
         self.workspace = Workspace(self.spark, self.out_dir)
-        arguments = {"cutoff": self.cutoff, "as_of": self.as_of, "run_id": self.run_id}
-        self.run = Run(self.spark, self.data_dir, [*INGEST_INPUTS, "products"], **arguments)
+        inputs = [*INGEST_INPUTS, "products"]
+        self.run = Run(self.spark, self.data_dir, inputs, self.run_id, cutoff=self.cutoff, as_of=self.as_of)
 
     def matched(self) -> DataFrame:
-        return self.run.stage(
-            self.workspace.table(MATCHED_TABLE),
-            lambda: read_matched(self.spark, self.data_dir, self.cutoff, details=True),
-        )
+        return MatchedSales(self.spark, self.data_dir, self.cutoff, self.workspace.path).store(self.run_id)
 
     def combined(self, matched: DataFrame) -> DataFrame:
         stage, table = self.run.stage, self.workspace.table
@@ -130,10 +127,11 @@ def promo_stage_reconciliation(
 
 @job
 def alerts_explained_by_promotions(
-    spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutoff: date = CUTOFF, as_of: date = AS_OF
 ) -> DataFrame:
     """Tell for each SKU what share of its alert weeks had a promotion, beside that share for all its weeks."""
-    matched = staged(read_matched(spark, data_dir, cutoff).drop("sale_date", "units", "return_units"))
+    needed = ["sku_id", "store_id", "week_end", "vendor_id", "amount", "return_amount", "promo_id", "promo_flag"]
+    matched = staged(MatchedSales(spark, data_dir, cutoff, out_dir).rows().select(*needed))
     alerts = unambiguous(compute_alerts(spark, data_dir, matched, as_of))
     coverage, correlations = promo_effect.weekly_coverage(matched), promo_effect.sku_correlation(matched)
     combined = promo_effect.combine(matched, coverage, alerts, correlations)
@@ -145,11 +143,13 @@ def sku_promo_correlation(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Store for each SKU how closely its daily sales follow being on promotion; null if it never varies."""
-    correlations = promo_effect.sku_correlation(read_matched(spark, data_dir, cutoff))
+    correlations = promo_effect.sku_correlation(MatchedSales(spark, data_dir, cutoff, out_dir).rows())
     return Workspace(spark, out_dir).table(CORRELATION_TABLE).replace(correlations)
 
 
 @job
-def weekly_promo_coverage(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF) -> DataFrame:
+def weekly_promo_coverage(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
     """Count per SKU and week the promotions, and the share of selling stores that ran one."""
-    return promo_effect.weekly_coverage(read_matched_keys(spark, data_dir, cutoff))
+    return promo_effect.weekly_coverage(MatchedSales(spark, data_dir, cutoff, out_dir).keys())

@@ -1,5 +1,6 @@
 """Jobs that match sales to promotions."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,9 @@ from tillmark.operators.statistics import draw_keys
 from tillmark.plans import job
 from tillmark.plans.defaults import CUTOFF
 from tillmark.sources.inputs import read_table
+from tillmark.sources.outputs import Table
 from tillmark.sources.scratch import staged
-from tillmark.sources.workspace import Workspace
+from tillmark.sources.workspace import Run, Workspace
 
 MATCHED_TABLE = "sales_with_promotions"
 
@@ -36,21 +38,55 @@ def read_timeline(spark: SparkSession, data_dir: str, cutoff: date, *, details:
     return promotions.promotion_timeline(eligible)
 
 
-def read_matched(spark: SparkSession, data_dir: str, cutoff: date, *, details: bool = False) -> DataFrame:
-    """The matched sales. Without ``details`` the promotions' long texts are never read."""
-    timeline = read_timeline(spark, data_dir, cutoff, details=details)
-    return promotions.match_sales(read_sales(spark, data_dir, cutoff), timeline)
+@dataclass(frozen=True)
+class MatchedSales:
+    """The matched sales of a data folder, in whichever form is cheapest for what a job needs.
 
+    They are read from the table in ``out_dir`` if that is up to date. Otherwise they are computed from the
+    inputs, without the promotions' long texts.
+    """
+
+    spark: SparkSession
+    data_dir: str
+    cutoff: date
+    out_dir: str | None = None
+
+    def store(self, run_id: str = "") -> DataFrame:
+        """Bring the table, with all its columns, up to date and return it."""
+        return self._run(run_id).stage(
+            self._table(), lambda: promotions.match_sales(self._sales(), self._timeline(details=True))
+        )
+
+    def rows(self) -> DataFrame:
+        """One row per day, SKU and store."""
+        return self._stored() or promotions.match_sales(self._sales(), self._timeline())
+
+    def promoted(self) -> DataFrame:
+        """The promoted ones among ``rows``."""
+        if stored := self._stored():
+            return stored.where("promo_id IS NOT NULL")
+        return promotions.promoted_sales(self._sales(), self._timeline())
+
+    def keys(self) -> DataFrame:
+        """Key, week and promotion of ``rows``, perhaps with repeats: enough for any distinct count."""
+        return self._stored() or promotions.attach_promotions(self._sales().select(*DAY_KEY), self._timeline())
+
+    def _stored(self) -> DataFrame | None:
+        if self.out_dir and self._table().exists() and self._run().finished(self._table()):
+            return self._table().read()
+        return None
+
+    def _table(self) -> Table:
+        return Workspace(self.spark, self.out_dir).table(MATCHED_TABLE)
 
-def read_promoted(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
-    """The promoted rows of the matched sales."""
-    return promotions.promoted_sales(read_sales(spark, data_dir, cutoff), read_timeline(spark, data_dir, cutoff))
+    def _run(self, run_id: str = "") -> Run:
+        return Run(self.spark, self.data_dir, ["daily_sales", "promotions", "products"], run_id, cutoff=self.cutoff)
 
+    def _sales(self) -> DataFrame:
+        return read_sales(self.spark, self.data_dir, self.cutoff)
 
-def read_matched_keys(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
-    """Key, week and promotion of the matched sales, with repeats: enough for any ``distinct``, and cheaper."""
-    keys = read_sales(spark, data_dir, cutoff).select(*DAY_KEY)
-    return promotions.attach_promotions(keys, read_timeline(spark, data_dir, cutoff))
+    def _timeline(self, *, details: bool = False) -> DataFrame:
+        return read_timeline(self.spark, self.data_dir, self.cutoff, details=details)
 
 
 @job
@@ -61,14 +97,15 @@ def sales_with_promotions(
     out_dir: str | None = None,
     cutoff: date = CUTOFF,
     view: str = "matched_sales",
+    run_id: str = "",
 ) -> DataFrame:
     """Give each day's sales of a SKU in a store the deepest promotion that applied, and store the result.
 
-    This table is the base of the whole promotion analysis. It has one row per day, SKU and store, and
-    omits days that only deleted promotions covered. The session's SQL can read it as ``view``.
+    The table has one row per day, SKU and store, and omits days that only deleted promotions covered. It is
+    replaced when the inputs, the cutoff or the ``run_id`` have changed. The other promotion jobs start from
+    it when they are given the same ``out_dir``, and the session's SQL can read it as ``view``.
     """
-    table = Workspace(spark, out_dir).table(MATCHED_TABLE)
-    matched = table.replace(read_matched(spark, data_dir, cutoff, details=True))
+    matched = MatchedSales(spark, data_dir, cutoff, out_dir).store(run_id)
     matched.createOrReplaceTempView(view)
     return matched
 
@@ -101,7 +138,7 @@ def promo_sample_extract(
 
     The draw comes first, so only the drawn SKUs' sales are matched in full.
     """
-    drawn = staged(draw_keys(read_matched_keys(spark, data_dir, cutoff), "sku_id", skus, seed))
+    drawn = staged(draw_keys(MatchedSales(spark, data_dir, cutoff, out_dir).keys(), "sku_id", skus, seed))
     sales = join_lookup(read_sales(spark, data_dir, cutoff), drawn, ["sku_id"], "left_semi")
     offers = join_lookup(read_promotions(spark, data_dir, cutoff), drawn, ["sku_id"], "left_semi")
     timeline = promotions.described_timeline(offers, read_table(spark, data_dir, "products"))

@@ -16,7 +16,7 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -77,9 +77,13 @@ class Output:
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and abandoned writes, for a retention job to clear."""
         current = self.current()
-        used = {folder.partition("/")[0] for folder in current.folders}
-        names = filesystem.matching_names(self.spark, f"{self.path}/{'[0-9]' * 8}-*")
-        return [f"{self.path}/{name}" for name in names if name not in used and int(name[:8]) <= current.number]
+        in_use = {*current.folders, *(folder.partition("/")[0] for folder in current.folders)}
+        # A folder with a higher number may belong to a write that is still running.
+        writes = filesystem.matching_names(self.spark, f"{self.path}/{'[0-9]' * 8}-*")
+        folders = [name for name in writes if int(name[:8]) <= current.number]
+        for name in in_use.intersection(folders):
+            folders += self._partition_folders(name)
+        return [f"{self.path}/{folder}" for folder in sorted(set(folders) - in_use)]
 
     def save(self, write: Callable[[str], None], **properties: Any) -> None:
         """Have ``write`` fill a new folder, then make that the current version."""
@@ -91,6 +95,10 @@ class Output:
     def _new_folder(self, previous: Version) -> str:
         return f"{previous.number + 1:08d}-{uuid4().hex[:8]}"
 
+    def _partition_folders(self, folder: str) -> list[str]:
+        names = filesystem.matching_names(self.spark, f"{self.path}/{folder}/{_PARTITION}=*")
+        return [f"{folder}/{name}" for name in names]
+
     def _publish(self, previous: Version, folders: list[str], properties: dict[str, Any]) -> None:
         version = Version(previous.number + 1, folders, properties)
         note = f"{self.path}/_notes/{version.number:08d}.json"
@@ -156,7 +164,7 @@ class Table(Output):
         """The partitions that the rows of ``df`` belong in."""
         return [row[0] for row in df.select(self._partition_number()).distinct().collect()]
 
-    def _partition_number(self):
+    def _partition_number(self) -> Column:
         return F.expr(f"coalesce(BIGINT({self.partition or 0}), -1)")
 
     def _folders_of(self, version: Version, partitions: Iterable[int]) -> list[str]:
@@ -185,7 +193,7 @@ class Table(Output):
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
         numbered = df.withColumn(_PARTITION, self._partition_number()).hint("rebalance", _PARTITION)
         numbered.write.partitionBy(_PARTITION).parquet(target)
-        return [f"{folder}/{name}" for name in filesystem.matching_names(self.spark, f"{target}/{_PARTITION}=*")]
+        return self._partition_folders(folder)
 
     def _load(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:

@@ -37,28 +37,31 @@ class Workspace:
 
 
 class Run:
-    """What identifies one run of a job with several stages: its inputs as they are now, and its arguments.
+    """What a job's stored results are made from: its input tables as they are now, and its arguments.
 
-    Each stage's output is published with the run's key. Starting the job again skips the stages that
-    bear that key, and builds everything anew once an input or an argument has changed.
+    Each stage's output is published with this ``mark``. Starting the job again skips the stages that bear
+    it, and builds them anew once an input or an argument has changed. A ``run_id`` makes the run accept
+    only what was written under that same id.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, tables: Sequence[str], **arguments: Any):
+    def __init__(self, spark: SparkSession, data_dir: str, tables: Sequence[str], run_id: str = "", **arguments: Any):
         # A broken input should stop the job now, and not hours later in the stage that reads it.
         for table in tables:
             read_table(spark, data_dir, table)
         inputs = [filesystem.fingerprint(spark, table_path(data_dir, table)) for table in sorted(tables)]
         identity = repr((__version__, inputs, sorted(arguments.items())))
-        self.key = hashlib.sha256(identity.encode()).hexdigest()[:16]
+        self.mark = {"made_from": hashlib.sha256(identity.encode()).hexdigest()[:16]}
+        if run_id:
+            self.mark["run_id"] = run_id
 
     def finished(self, output: Output) -> bool:
-        """Whether this run has already written ``output``."""
-        return output.properties().get("run") == self.key
+        """Whether ``output`` is already what this run would write."""
+        return self.mark.items() <= output.properties().items()
 
     def stage(self, table: Table, build: Callable[[], DataFrame], audit: Audit | None = None) -> DataFrame:
-        """The rows of ``table``, which is created or replaced from ``build()`` unless this run has done so."""
+        """The rows of ``table``, which is created or replaced from ``build()`` unless it is finished."""
         if self.finished(table):
             log.info("continuing from %s", table.path)
             return table.read()
         log.info("writing %s", table.path)
-        return table.replace(build(), audit=audit, run=self.key)
+        return table.replace(build(), audit=audit, **self.mark)
