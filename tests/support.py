@@ -8,6 +8,7 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -116,3 +117,11 @@ def plan_of(df: DataFrame) -> str:
 def failing(df: DataFrame) -> DataFrame:
     """Like ``df``, but the tasks that compute it fail, as if the cluster were lost during a write."""
     return df.where("raise_error('the cluster failed' || rand()) IS NULL")
+
+
+def t_tail(t: float, freedom: int) -> float:
+    """The two-sided tail of Student's t, by integrating its density with Simpson's rule."""
+    angles = np.linspace(math.atan(abs(t) / math.sqrt(freedom)), math.pi / 2, 200_001)
+    density = np.abs(np.cos(angles)) ** (freedom - 1)
+    area = (angles[1] - angles[0]) / 3 * (density[:-1:2] + 4 * density[1::2] + density[2::2]).sum()
+    return float(2 * area * math.exp(math.lgamma((freedom + 1) / 2) - math.lgamma(freedom / 2)) / math.sqrt(math.pi))

@@ -7,8 +7,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tests.examples import four_weeks
 from tests.support import assert_rows, frame, plan_of, rows_of
-from tests.test_promotions import four_weeks
 from tillmark.operators import alerts
 from tillmark.plans.alerts import documents, ingest
 from tillmark.sources.csv_files import write_csv

@@ -10,8 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, rows_of, run_sql
-from tests.test_functions import t_tail
+from tests.support import assert_rows, frame, rows_of, run_sql, t_tail
 from tillmark.operators import evaluation, profiling, quality, statistics
 from tillmark.plans.definitions import definition
 from tillmark.plans.promotions import analysis

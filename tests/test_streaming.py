@@ -86,3 +86,8 @@ def test_appended_batches_are_compacted_and_never_applied_twice(spark, tmp_path,
         batch.append(table, batch.rows)
     assert_rows(table.read(), spark.range(4))
     assert len(table.folders()) == 2
+
+
+def test_an_input_that_is_one_file_can_be_followed_too(spark, hostile_data, tmp_path):
+    table = jobs.follow_daily_sales(spark, hostile_data, out_dir=tmp_path)
+    assert_rows(table, weekly_sales(sales_with_promotions_lossless(spark, hostile_data)))

@@ -1,5 +1,6 @@
 """Loading, copying and rewriting tables, and the command line."""
 
+import re
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -16,6 +17,8 @@ from tillmark.sources.inputs import read_table
 from tillmark.sources.outputs import CsvExport, Table
 from tillmark.sources.workspace import Workspace
 
+JOB_LIST = Path(__file__).parents[1] / "JOBS.md"
+
 
 @pytest.fixture
 def ladder(spark):
@@ -160,4 +163,8 @@ def test_every_job_explains_itself(name, capsys):
     with pytest.raises(SystemExit) as ending:
         cli.main([name, "--help"])
     assert ending.value.code == 0 and cli.JOBS[name].__doc__.split()[0] in capsys.readouterr().out
-    assert f"| `{name}` |" in (Path(__file__).parents[1] / "JOBS.md").read_text()
+
+
+@pytest.mark.skipif(not JOB_LIST.exists(), reason="the documentation isn't part of this checkout")
+def test_the_documented_jobs_are_those_of_the_command_line():
+    assert set(re.findall(r"^\| `(\w+)` \|", JOB_LIST.read_text(), re.MULTILINE)) == set(cli.JOBS)

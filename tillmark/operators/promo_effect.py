@@ -3,6 +3,7 @@
 ``matched`` is always the result of ``promotions.match_sales``: one row per day, SKU and store.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -59,17 +60,21 @@ def combine(matched: DataFrame, coverage: DataFrame, alerts: DataFrame, correlat
     return join_lookup(matched, week_facts, SKU_WEEK, "left")
 
 
+def weekly_totals(rows: DataFrame, highest: Sequence[str] = ("promo_flag",)) -> DataFrame:
+    """Per SKU and week, the sums of amounts and returns, and the highest value of some other columns."""
+    return rows.groupBy(*SKU_WEEK).agg(
+        *(F.expr(f"sum({column}) AS {column}") for column in ("amount", "return_amount")),
+        *(F.expr(f"max({column}) AS {column}") for column in highest),
+    )
+
+
 def weekly_effect(combined: DataFrame) -> DataFrame:
     """Roll the combined table up per SKU and week, and class each week by promotion and alert.
 
     One promoted row makes the whole week's amount ``promo_sales``. ``alert_sales`` is null without an alert.
     """
-    shared = ["total_stores", "promoted_stores", "promo_store_ratio", "alert_flag", "promo_flag", "correlation"]
-    weeks = combined.groupBy(*SKU_WEEK).agg(
-        *(F.expr(f"sum({column}) AS {column}") for column in ("amount", "return_amount")),
-        *(F.expr(f"max({column}) AS {column}") for column in shared),
-    )
-    return weeks.selectExpr(
+    facts = ["total_stores", "promoted_stores", "promo_store_ratio", "alert_flag", "promo_flag", "correlation"]
+    return weekly_totals(combined, facts).selectExpr(
         "*",
         f"""CASE WHEN promo_flag = 1 THEN IF(alert_flag = 1, '{PROMO_AND_ALERT}', '{PROMO_ONLY}')
                  ELSE IF(alert_flag = 1, '{ALERT_ONLY}', '{NEITHER}') END AS week_class""",

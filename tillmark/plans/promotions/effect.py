@@ -134,7 +134,7 @@ def alerts_explained_by_promotions(
     matched = staged(MatchedSales(spark, data_dir, cutoff, out_dir).rows().select(*needed))
     alerts = unambiguous(compute_alerts(spark, data_dir, matched, as_of))
     coverage, correlations = promo_effect.weekly_coverage(matched), promo_effect.sku_correlation(matched)
-    combined = promo_effect.combine(matched, coverage, alerts, correlations)
+    combined = promo_effect.combine(promo_effect.weekly_totals(matched), coverage, alerts, correlations)
     return promo_effect.explained_alerts(promo_effect.weekly_effect(combined))
 
 

@@ -20,6 +20,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a file and not a folder."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
 def _matches(spark: SparkSession, pattern: str):
     system, location = _locate(spark, pattern)
     return system.globStatus(location) or []

@@ -6,16 +6,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillmark.sources import filesystem
 from tillmark.sources.inputs import SCHEMAS, STRICT_READING
 from tillmark.sources.outputs import Merge, Table
 
 BATCHES_PER_COMPACTION = 25
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the schema of an input table."""
+    if filesystem.is_file(spark, path):
+        # Spark streams a lone file only when a pattern names it.
+        parent, _, name = path.rpartition("/")
+        path = f"{parent}/{{{name}}}"
     reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.options(**STRICT_READING, maxFilesPerTrigger=files_per_batch).parquet(folder)
+    return reader.options(**STRICT_READING, maxFilesPerTrigger=files_per_batch).parquet(path)
 
 
 @dataclass(frozen=True)
