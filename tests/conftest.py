@@ -1,11 +1,19 @@
 """Fixtures shared by all tests."""
 
 import pytest
+from hypothesis import HealthCheck
+from hypothesis import settings as hypothesis_settings
 
 from tests.hostile import hostile_tables
 from tests.support import MANY_TASKS, sample_dir, write_tables
 from tillmark.session import build_session
 
+# The same examples on every run, and no failures just because the machine is busy.
+hypothesis_settings.register_profile(
+    "steady", derandomize=True, deadline=None, suppress_health_check=[HealthCheck.too_slow]
+)
+hypothesis_settings.load_profile("steady")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

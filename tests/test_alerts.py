@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -13,7 +14,7 @@ from tillmark.operators import alerts
 from tillmark.plans.alerts import documents, ingest
 from tillmark.sources.csv_files import write_csv
 from tillmark.sources.documents import live_store
-from tillmark.sources.payloads import to_json_text
+from tillmark.sources.payloads import read_literal, read_plain_literal, to_json_text
 from tillmark.sources.workspace import Workspace
 
 WEEK = date(2022, 3, 6)
@@ -41,6 +42,21 @@ def test_both_notations_of_a_value_decode_alike(value):
     assert json.loads(to_json_text(repr(value))) == value
 
 
+@pytest.mark.filterwarnings("ignore::SyntaxWarning")
+def test_the_fast_reader_accepts_nothing_that_the_full_one_reads_differently():
+    pieces = ["'", '"', "\\", "n", ",", " ", "\n", "\0", "None", "true", "1", "e", "-", "'a'", '"é"']
+    accepted = 0
+    for inside in (chosen for length in range(6) for chosen in product(pieces, repeat=length)):
+        text = f"[{''.join(inside)}]"
+        try:
+            quickly = read_plain_literal(text)
+        except ValueError:
+            continue
+        assert repr(quickly) == repr(read_literal(text)), text
+        accepted += 1
+    assert accepted > 3000
+
+
 def test_which_payloads_can_be_read(spark):
     expected = {
         None: "empty",

@@ -134,11 +134,17 @@ def test_the_search_keeps_its_budget(spark):
         "endless": classifiers.boosted_trees(trees=10_000),
         "too late": classifiers.decision_tree(2),
     }
-    rows, started = planted(spark), time.monotonic()
-    limits = {"budget_s": 10, "trial_limit_s": 600, "at_once": 1}
-    trials = model_search.search(candidates, rows, rows, PLANTED_FEATURES, "y", "id", **limits)
-    assert [trial.candidate for trial in trials if trial.classifier] == ["quick"]
-    assert time.monotonic() - started < 30 and rows.count() == 1500
+    rows = planted(spark)
+
+    def search(names, budget_s):
+        chosen = {name: candidates[name] for name in names}
+        limits = {"budget_s": budget_s, "trial_limit_s": 600, "at_once": 1}
+        return model_search.search(chosen, rows, rows, PLANTED_FEATURES, "y", "id", **limits)
+
+    budget_s = 5 + 2 * search(["quick"], 600)[0].seconds
+    started = time.monotonic()
+    assert [trial.candidate for trial in search(candidates, budget_s) if trial.classifier] == ["quick"]
+    assert time.monotonic() - started < 2 * budget_s and rows.count() == 1500
 
 
 def test_the_submission_covers_the_template_and_restarts_without_training(

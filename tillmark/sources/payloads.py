@@ -7,8 +7,10 @@ The text is parsed and never executed.
 import ast
 import json
 import math
+import re
 import sys
 import warnings
+from contextlib import suppress
 from typing import Any
 
 import pandas as pd
@@ -20,19 +22,15 @@ from pyspark.sql.types import StringType
 # These functions travel with the tasks, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A string with no escapes but those that Python and JSON share, and what may stand between such strings.
+_PLAIN_STRING = re.compile(r"""('(?:[^'\\]++|\\[\\bfnrt])*+'|"(?:[^"\\]++|\\[\\bfnrt])*+")""")
+_PLAIN_SYNTAX = re.compile(r"(?:[-+0-9.e,: {}\[\]\0]++|None|True|False)*+")
+
 
 def _refuse(what: str) -> None:
     raise ValueError(f"{what} is not a literal")
 
 
-def _read_literal(text: str) -> Any:
-    tree = ast.parse(text.strip(), mode="eval")
-    # literal_eval refuses every call but one: set().
-    if "(" in text and any(isinstance(node, ast.Call) for node in ast.walk(tree)):
-        _refuse("a call")
-    return ast.literal_eval(tree)
-
-
 def _as_json_value(value: Any) -> Any:
     """Keep huge numbers out of exponent form, and turn what JSON has no notation for into text."""
     if value is None or isinstance(value, str | int):
@@ -46,16 +44,37 @@ def _as_json_value(value: Any) -> Any:
     return f"{{{', '.join(sorted(map(repr, value)))}}}" if isinstance(value, set) else repr(value)
 
 
+def read_json(text: str) -> Any:
+    """Read strict JSON."""
+    return json.loads(text, parse_constant=_refuse, parse_float=lambda number: _as_json_value(float(number)))
+
+
+def read_literal(text: str) -> Any:
+    """Read any Python literal."""
+    tree = ast.parse(text.strip(), mode="eval")
+    # literal_eval refuses every call but one: set().
+    if "(" in text and any(isinstance(node, ast.Call) for node in ast.walk(tree)):
+        _refuse("a call")
+    return _as_json_value(ast.literal_eval(tree))
+
+
+def read_plain_literal(text: str) -> Any:
+    """Read, several times faster, a Python literal that differs from JSON only in its quotes and keywords."""
+    parts = _PLAIN_STRING.split(text)
+    outside = "\0".join(parts[::2])
+    if "\0" in text or not _PLAIN_SYNTAX.fullmatch(outside):
+        raise ValueError("not a plain literal")
+    parts[::2] = outside.replace("None", "null").lower().split("\0")
+    parts[1::2] = ['"' + string[1:-1].replace('"', '\\"') + '"' for string in parts[1::2]]
+    return read_json("".join(parts))
+
+
 def to_json_text(payload: str) -> str | None:
     """The payload as JSON, or None unless the whole text is one JSON value or Python literal."""
-    try:
-        try:
-            value = json.loads(payload, parse_constant=_refuse)
-        except ValueError:
-            value = _read_literal(payload)
-        return json.dumps(_as_json_value(value))
-    except (ValueError, TypeError, SyntaxError, OverflowError, RecursionError, MemoryError):
-        return None
+    for read in (read_json, read_plain_literal, read_literal):
+        with suppress(ValueError, TypeError, SyntaxError, OverflowError, RecursionError, MemoryError):
+            return json.dumps(read(payload))
+    return None
 
 
 def _to_json_texts(payloads: pd.Series) -> pd.Series:
