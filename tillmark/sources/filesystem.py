@@ -65,13 +65,20 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a new folder inside ``parent``. The new folder, and only that, goes when the process ends."""
-    system, location = _locate(spark, f"{parent}/{prefix}{uuid4().hex}")
-    if not system.mkdirs(location):
-        raise OSError(f"cannot create a folder in {parent}")
-    system.deleteOnExit(location)
-    return system.makeQualified(location).toString()
+class TemporaryFolder:
+    """A new folder inside ``parent``. The new folder, and only that, goes when the process ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._system, self._location = _locate(spark, f"{parent}/{prefix}{uuid4().hex}")
+        if not self._system.mkdirs(self._location):
+            raise OSError(f"cannot create a folder in {parent}")
+        self._system.deleteOnExit(self._location)
+        self.path = self._system.makeQualified(self._location).toString()
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

@@ -1,6 +1,8 @@
 """Shared scratch space for intermediate results, which outlives any one executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
@@ -10,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -17,14 +20,14 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return Path(tempfile.gettempdir()).as_uri()
 
 
 @cache
 def _own_folder(spark: SparkSession, parent: str) -> str:
-    return filesystem.create_temporary_folder(spark, parent, prefix="tillmark-")
+    return filesystem.TemporaryFolder(spark, parent, prefix="tillmark-").path
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -32,12 +35,33 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_own_folder(spark, shared_folder(spark))}/{uuid4().hex}"
 
 
+def _kept_at(df: DataFrame, path: str) -> DataFrame:
+    spark = df.sparkSession
+    # Nothing reads the shuffles behind a written table again, so Spark may free their disk at once.
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def staged(df: DataFrame) -> DataFrame:
     """Compute ``df`` now, keep it as Parquet in the shared folder, and continue from there.
 
     This cuts the lineage, spares a result with several readers from being computed again, and gives
     the optimizer its true size.
     """
-    path = scratch_path(df.sparkSession)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _kept_at(df, scratch_path(df.sparkSession))
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``staged`` for bulky tables that only this block reads. It writes to a new folder, which goes with the block."""
+    folder = filesystem.TemporaryFolder(spark, _own_folder(spark, shared_folder(spark)), prefix="brief-")
+    try:
+        yield lambda df: _kept_at(df, f"{folder.path}/{uuid4().hex}")
+    finally:
+        folder.remove()
