@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from tillmark.operators.frames import join_null_safe
 from tillmark.sources.scratch import staged
 
+_BROADCAST_BYTES = 64 << 20
+_BYTES_PER_NARROW_ROW = 64
+
 
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and nothing else, so that no result depends on a locale or a Unicode version."""
@@ -38,6 +41,12 @@ def unpacked(df: DataFrame, /, *results: str, **computed: Column) -> DataFrame:
     return df.select(*columns.values())
 
 
+def broadcast_if_small(stored: DataFrame, more_bytes: Column | int = 0) -> DataFrame:
+    """Mark a staged table of narrow rows for broadcast if it measures under a fixed bound. Else joins shuffle it."""
+    measured = stored.agg(F.sum(F.lit(_BYTES_PER_NARROW_ROW) + more_bytes)).first()[0] or 0
+    return F.broadcast(stored) if measured <= _BROADCAST_BYTES else stored
+
+
 def with_position(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add ``position``: each row's place in its group, gapless from 0. A group may span any number of tasks.
 

@@ -39,7 +39,8 @@ def _with_target(sources: DataFrame, volume: float, most_copies: float) -> DataF
     limit, per_weight = F.col("source_size") * float(most_copies), 0.0
     while True:
         full = F.col("weight") * per_weight > limit
-        left = F.sum("source_size") * float(volume) - F.sum(F.col("source_size") * full.cast("int")) * float(most_copies)
+        size_of_full = F.sum(F.col("source_size") * full.cast("int"))
+        left = F.sum("source_size") * float(volume) - size_of_full * float(most_copies)
         raised = sources.agg(F.try_divide(left, F.sum(F.when(~full, F.col("weight"))))).first()[0]
         if raised is None or raised <= per_weight * (1 + 1e-12):
             return sources.withColumn("target", F.least(F.col("weight") * per_weight, limit))
@@ -88,7 +89,9 @@ def with_copies(
     return unpacked(planned, "size", "source_size", "target", copies=certain + F.least(after - before, F.lit(1)))
 
 
-def mix(docs: DataFrame, weights: Weights, size: Column, *, source: str = "source", key: str = "doc_id", **options) -> DataFrame:
+def mix(
+    docs: DataFrame, weights: Weights, size: Column, *, source: str = "source", key: str = "doc_id", **options
+) -> DataFrame:
     """The mix itself: each row of ``docs``, unchanged, as often as ``with_copies`` takes it."""
     rows = packed(docs, source=F.col(source), id=F.col(key), size=size)
     planned = with_copies(rows, weights, F.col("size"), key="id", **options)

@@ -223,9 +223,8 @@ def jaccard_join(
             outlines = until_distinct(_outlines(texts, n, exact))
             documents = staged(first_per_key(outlines.drop("strips"), ["id"], ["version"]))
             equal = documents.where("size > 0").groupBy("digest", "size", "needed")
-            rows = staged(
-                equal.agg(F.min("id").alias("id"), F.min_by("version", "id").alias("version"), F.count("*").alias("copies"))
-            )
+            first = (F.min_by(column, "id").alias(column) for column in ("id", "version"))
+            rows = staged(equal.agg(*first, F.count("*").alias("copies")))
             of_rows = outlines.select("id", "version", "strips").join(rows, ["id", "version"], "left_semi")
             strips = until_blocked(of_rows.dropDuplicates(["id", "version"]))
         blocked = rows.join(_blocks_of_rows(strips), "id").where("shared >= needed")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.llm import logistic
-from tillmark.llm.frames import bounded_sample, one_label_per_id, packed, unpacked, utf8
+from tillmark.llm.frames import bounded_sample, broadcast_if_small, one_label_per_id, packed, unpacked, utf8
 from tillmark.llm.workers import Memo, per_worker
 from tillmark.operators.frames import spread
 from tillmark.sources.scratch import short_lived
@@ -111,7 +111,7 @@ def _trained(samples: list[bytes], windows: Counter) -> bytes:
     return b" ".join([content, *rest, b""])[:_DICTIONARY_BYTES]
 
 
-def train_dictionaries(toxic_texts: Iterable[bytes], ordinary_texts: Iterable[bytes], window_words: int) -> Dictionaries:
+def train_dictionaries(toxic_texts: list[bytes], ordinary_texts: list[bytes], window_words: int) -> Dictionaries:
     """Train both dictionaries on bounded samples of UTF-8 texts."""
     ordinary, ordinary_samples = Counter(), []
     for windows in _without_near_copies(ordinary_texts, window_words):
@@ -211,7 +211,7 @@ def train_toxicity(
     texts = docs.select(F.col(key).alias("id"), utf8(text).alias("text"))
     with short_lived(docs.sparkSession) as briefly:
         known = briefly(one_label_per_id(labels, key, label))
-        labelled = briefly(texts.join(known, "id"))
+        labelled = briefly(texts.join(broadcast_if_small(known), "id"))
 
         def sample(value: int, budget: int) -> list[bytes]:
             own = labelled.where((F.col("label") == value) & F.length("text").between(1, budget))
