@@ -7,12 +7,12 @@ Arguments are column names; NaN must have been turned into null before.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Special functions of Commons Math, which ships with Spark.
-_BETA = "'org.apache.commons.math3.special.Beta', 'regularizedBeta'"
-_ERFC = "'org.apache.commons.math3.special.Erf', 'erfc'"
+# Whole numbers are split into two digits of this base, whose products fit a decimal with room for many rows.
+_BASE = 10**9
 
-# Beyond this many degrees of freedom a corrected normal tail is closer than the beta function can get.
-_NEARLY_NORMAL = 1_000_000
+# The grid of the trapezoid rule for Student's t. Both its step and its reach leave errors of about 1e-13.
+_STEPS_PER_UNIT = 6
+_REACH = 31
 
 
 def _varies(column: str, partner: str) -> str:
@@ -39,28 +39,37 @@ def line_intercept(x: str, y: str) -> Column:
 
 
 def integer_variance(column: str) -> Column:
-    """Sample variance of whole numbers from exact sums, so that equal variances tie in a ranking.
+    """Sample variance of 64-bit whole numbers from exact sums, so that equal variances tie in a ranking."""
 
-    A group whose sum of squares doesn't fit 64 bits gets the ordinary floating-point variance.
-    """
-    square = f"try_multiply(BIGINT({column}), {column})"
-    n = f"CAST(count({column}) AS DECIMAL(18, 0))"
-    total = f"CAST(try_sum({column}) AS DECIMAL(19, 0))"
-    squares = f"CAST(IF(count({square}) = count({column}), try_sum({square}), NULL) AS DECIMAL(19, 0))"
-    exact = f"try_divide(DOUBLE({n} * {squares} - {total} * {total}), DOUBLE({n} * ({n} - 1)))"
-    return F.expr(f"coalesce({exact}, var_samp({column}))")
+    def exact(value: str) -> str:
+        return f"CAST({value} AS DECIMAL(38, 0))"
+
+    def co_moment(one: str, other: str) -> str:
+        return f"({n} * sum({one} * {other}) - sum({one}) * sum({other}))"
+
+    def carry(digit: str) -> str:
+        return exact(f"({digit} - pmod({digit}, {_BASE})) / {_BASE}")
+
+    n, high, low = map(exact, (f"count({column})", f"{column} div {_BASE}", f"{column} % {_BASE}"))
+    # The three digits of n * sum(x * x) - sum(x) * sum(x). After the carries none is negative, so nothing cancels.
+    last = co_moment(low, low)
+    middle = f"(2 * {co_moment(high, low)} + {carry(last)})"
+    first = f"DOUBLE({co_moment(high, high)} + {carry(middle)})"
+    spread = f"({first} * {_BASE} + pmod({middle}, {_BASE})) * {_BASE} + pmod({last}, {_BASE})"
+    return F.expr(f"try_divide({spread}, DOUBLE({n} * ({n} - 1)))")
 
 
 def two_sided_p_value(t: str, freedom: str) -> Column:
-    """Chance of a Student's t at least as far from 0 as ``t``, with ``freedom`` degrees of freedom."""
-    t2, nu = f"pow({t}, 2)", f"DOUBLE({freedom})"
-    return F.expr(f"""
-        CASE WHEN {t} IS NULL OR isnan({t}) THEN NULL
-             WHEN {nu} > {_NEARLY_NORMAL}
-               THEN DOUBLE(java_method({_ERFC}, abs({t}) * (1 - 0.25D / {nu}) / sqrt(2 + {t2} / {nu})))
-             WHEN {t2} < 1 THEN 1 - DOUBLE(java_method({_BETA}, {t2} / ({nu} + {t2}), 0.5D, {nu} / 2))
-             ELSE DOUBLE(java_method({_BETA}, {nu} / ({nu} + {t2}), {nu} / 2, 0.5D))
-        END""")
+    """Chance of a Student's t at least as far from 0 as ``t``, with ``freedom`` degrees of freedom.
+
+    This is Craig's integral for the tail, stretched over the whole line, where the trapezoid rule converges
+    exponentially. It needs no gamma function, and so is equally precise at any degrees of freedom.
+    """
+    nu, u = f"DOUBLE({freedom})", f"(_step / {_STEPS_PER_UNIT}D)"
+    height = f"exp(-{nu} / 2 * log1p(pow({t}, 2) * (1 + exp(2 * {u})) / {nu})) / cosh({u})"
+    steps = f"sequence(-{_REACH * _STEPS_PER_UNIT}, {_REACH * _STEPS_PER_UNIT})"
+    area = f"aggregate({steps}, 0D, (_area, _step) -> _area + {height}) / {_STEPS_PER_UNIT}"
+    return F.expr(f"IF({t} IS NULL OR isnan({t}), NULL, least({area} / pi(), 1D))")
 
 
 def matthews(tp: str = "tp", fp: str = "fp", fn: str = "fn", tn: str = "tn") -> Column:
