@@ -7,19 +7,31 @@ from pyspark.sql import functions as F
 
 from tillmark.operators.ranking import first_per_key
 
-# The calendar is cut into stretches of 2**4 days, which take turns among 32 slots.
+BOUNDS = ["first_day", "last_day"]
+
+# For joins, the calendar is cut into stretches of 2**4 days, which take turns among 32 slots.
 _STRETCH_BITS = 4
 _SLOTS = 32
 
 
-def resolve_overlaps(periods: DataFrame, keys: Sequence[str], preference: Sequence[Column]) -> DataFrame:
-    """Cut each key's periods into pieces that don't overlap, each with the columns of its preferred period.
+def _aligned_blocks(periods: DataFrame) -> DataFrame:
+    """Tile each period with blocks of 2**k days that start at a multiple of 2**k, at most two of each length."""
+    lengths = "explode(sequence(0, length(bin(datediff(last_day, first_day) + 1)) - 1))"
+    inside = {"_from": "-shiftright(-unix_date(first_day), _k)", "_to": "shiftright(unix_date(last_day) + 1, _k)"}
+    # A block at either end is needed when no longer one can take it in.
+    ends = "stack(2, IF(_from & 1 = 1, _from, NULL), IF(_to & 1 = 1, _to - 1, NULL))"
+    bounds = {"first_day": "shiftleft(_block, _k)", "last_day": "shiftleft(_block + 1, _k) - 1"}
+    return (
+        periods.withColumn("_k", F.expr(lengths))
+        .withColumns({name: F.expr(sql) for name, sql in inside.items()})
+        .withColumn("_block", F.expr(ends))
+        .where("_from < _to AND _block IS NOT NULL")
+        .withColumns({name: F.expr(f"date_from_unix_date({sql})") for name, sql in bounds.items()})
+        .select(*periods.columns)
+    )
 
-    Periods with equal bounds are reduced to one first. What a key then brings to a task is limited by
-    the calendar and not by its number of rows.
-    """
-    distinct = first_per_key(periods.where("first_day <= last_day"), [*keys, "first_day", "last_day"], preference)
 
+def _cut_at_all_bounds(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     same_key = Window.partitionBy(*keys)
     starts = F.collect_set("first_day").over(same_key)
     stops = F.collect_set(F.date_add("last_day", 1)).over(same_key)
@@ -27,15 +39,34 @@ def resolve_overlaps(periods: DataFrame, keys: Sequence[str], preference: Sequen
     pieces = F.expr("""
         explode(transform(slice(_cuts, 2, size(_cuts)),
                           (stop, i) -> named_struct('first_day', _cuts[i], 'last_day', date_sub(stop, 1))))""")
-    cut = (
-        distinct.withColumn("_cuts", F.array_union(starts, stops))
+    return (
+        blocks.withColumn("_cuts", F.array_union(starts, stops))
         .withColumn("_cuts", own_cuts)
         .withColumn("_piece", pieces)
-        .drop("_cuts", "first_day", "last_day")
+        .drop("_cuts", *BOUNDS)
         .select("*", "_piece.*")
         .drop("_piece")
     )
-    return first_per_key(cut, [*keys, "first_day"], preference)
+
+
+def _joined_up(pieces: DataFrame) -> DataFrame:
+    """Merge adjacent pieces that are equal in their other columns."""
+    others = pieces.drop(*BOUNDS).columns
+    days_so_far = F.sum(F.datediff("last_day", "first_day") + 1).over(Window.partitionBy(*others).orderBy("first_day"))
+    runs = pieces.withColumn("_run", F.unix_date("last_day") - days_so_far).groupBy(*others, "_run")
+    return runs.agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")).drop("_run")
+
+
+def resolve_overlaps(periods: DataFrame, keys: Sequence[str], preference: Sequence[Column]) -> DataFrame:
+    """Cut each key's periods into pieces that don't overlap, each with the columns of its preferred period.
+
+    Periods first compete for aligned blocks of days, as in a segment tree. That step is spread by block and
+    reduced before its shuffle, so a key may have any number of periods. What it leaves of a key, to be settled
+    in one task, is fewer than two blocks per day of the calendar. Rows are copied, so they should be narrow.
+    """
+    blocks = _aligned_blocks(periods.where("first_day <= last_day"))
+    pieces = _cut_at_all_bounds(first_per_key(blocks, [*keys, *BOUNDS], preference), keys)
+    return _joined_up(first_per_key(pieces, [*keys, "first_day"], preference))
 
 
 def join_periods(rows: DataFrame, periods: DataFrame, keys: Sequence[str], day: str) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import week_ending
-from tillmark.operators.frames import without_nan
-from tillmark.operators.periods import join_periods, resolve_overlaps
+from tillmark.operators.frames import join_null_safe, without_nan
+from tillmark.operators.periods import BOUNDS, join_periods, resolve_overlaps
 from tillmark.operators.products import with_descriptions
 from tillmark.operators.ranking import ascending, descending, first_per_key
 
@@ -39,6 +39,7 @@ PROMOTION_COLUMNS = [
     "deleted_date",
 ]
 MATCHED_COLUMNS = [*DAY_KEY, "week_end", "description", *SALE_COLUMNS, *PROMOTION_COLUMNS, "promo_flag"]
+PROMOTION_KEY = ["promo_id", *SHELF]
 
 
 def has_money() -> Column:
@@ -66,28 +67,57 @@ def not_deleted(promotions: DataFrame) -> DataFrame:
     return promotions.where("deleted IS NOT TRUE")
 
 
-def promotion_timeline(promotions: DataFrame, *, details: bool = False) -> DataFrame:
-    """Per SKU and store, the periods in which one promotion wins, from ``first_day`` to ``last_day``.
+def revised_promotions(promotions: DataFrame, changes: DataFrame) -> DataFrame:
+    """The promotions, with all rows of a changed key replaced by its change with the highest ``change_id``."""
+    newest = first_per_key(changes, PROMOTION_KEY, descending("change_id")).select(*promotions.columns)
+    return join_null_safe(promotions, newest.select(*PROMOTION_KEY), PROMOTION_KEY, "left_anti").unionByName(newest)
 
-    A promotion covers the days whose midnight lies between its planned begin and both of its ends, so
-    one that starts at 09:00 misses that day. The deepest markdown wins, then the lowest id, then the
-    other columns in name order. ``withdrawn`` marks periods that only deleted promotions cover.
 
-    The winner's ``promo_id`` and ``markdown_pct`` are kept, and with ``details`` all its columns.
+def with_covered_days(promotions: DataFrame) -> DataFrame:
+    """The promotions that can match a sale, with their ``first_day`` and ``last_day``.
+
+    A promotion covers the days whose midnight lies between its planned begin and both of its ends, so
+    one that starts at 09:00 misses that day.
     """
-    deciding = ["markdown_pct", "promo_id"]
-    others = sorted(set(PROMOTION_COLUMNS) - set(deciding)) if details else []
     complete = " AND ".join(f"{name} IS NOT NULL" for name in (*SHELF, "begin_ts", "end_ts", "effective_end_ts"))
-    periods = promotions.where(complete).selectExpr(
-        *SHELF,
+    return promotions.where(complete).selectExpr(
+        "*",
         "date_add(DATE(begin_ts - INTERVAL 1 MICROSECOND), 1) AS first_day",
         "DATE(least(end_ts, effective_end_ts)) AS last_day",
-        "deleted IS TRUE AS withdrawn",
-        *deciding,
-        *others,
     )
-    preference = ascending("withdrawn") + descending("markdown_pct") + ascending("promo_id", *others)
-    return resolve_overlaps(without_nan(periods), SHELF, preference)
+
+
+def covered_sales(sales: DataFrame, promotions: DataFrame) -> DataFrame:
+    """The sales that any of the promotions covers, each as often as before."""
+    periods = with_covered_days(promotions).select(*SHELF, *BOUNDS)
+    covered = resolve_overlaps(periods, SHELF, ascending("last_day")).withColumn("_covered", F.lit(True))
+    return join_periods(sales, covered, SHELF, "sale_date").where("_covered").drop("_covered")
+
+
+def promotion_timeline(promotions: DataFrame, *, details: bool = False) -> DataFrame:
+    """Per SKU and store, the periods in which one promotion wins, from ``first_day`` to ``last_day``.
+
+    The deepest markdown wins, then the lowest id, then the other columns in name order. ``withdrawn`` marks
+    periods that only deleted promotions cover.
+
+    The winner's ``promo_id`` and ``markdown_pct`` are kept, and with ``details`` all its columns.
+    """
+    periods = without_nan(with_covered_days(promotions)).withColumn("withdrawn", F.expr("deleted IS TRUE"))
+    deciding = ["withdrawn", "markdown_pct", "promo_id"]
+    preference = ascending("withdrawn") + descending("markdown_pct") + ascending("promo_id")
+    if not details:
+        return resolve_overlaps(periods.select(*SHELF, *BOUNDS, *deciding), SHELF, preference)
+
+    # The columns that sort before the first text fix the bounds, so texts only decide between equal periods.
+    # Overlaps are therefore resolved without them, and a winner's own bounds lead back to its whole row.
+    others = sorted(set(PROMOTION_COLUMNS) - set(deciding))
+    narrow = others[: others.index("long_desc")]
+    periods = periods.selectExpr("*", "first_day AS own_first_day", "last_day AS own_last_day")
+    origin = [*SHELF, "own_first_day", "own_last_day"]
+    outlines = periods.select(*origin, *BOUNDS, *deciding, *narrow)
+    winners = resolve_overlaps(outlines, SHELF, preference + ascending(*narrow)).select(*origin, *BOUNDS)
+    rows = first_per_key(periods.select(*origin, *deciding, *others), origin, preference + ascending(*others))
+    return winners.join(rows, origin).drop("own_first_day", "own_last_day")
 
 
 def described_timeline(promotions: DataFrame, products: DataFrame) -> DataFrame:
