@@ -5,18 +5,23 @@ Payloads are handled as variants. A variant prints its keys sorted and its numbe
 zeros, so equal alerts have the same JSON text whatever way they were written.
 """
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.operators.frames import join_lookup
 from tillmark.sources.documents import DOCUMENT_KEY, has_content
-from tillmark.sources.payloads import decode
+from tillmark.sources.payloads import with_body
 
 ENVELOPE = ["alert_week", "user_id", "notification_count"]
 ALERT_COLUMNS = [*ENVELOPE, "sku_id", "deviation_pct"]
 
-# As many columns as Spark's CSV reader takes.
-MOST_ALERT_KEYS = 20_480
+# 7 and 7.0 make the same record, but only 7 is an integer: the readable form wins.
+DISTINCT_ALERTS = """
+    SELECT alert_week, user_id, max(notification_count) AS notification_count, max(sku_id) AS sku_id,
+           max(deviation_pct) FILTER (WHERE abs(deviation_pct) < DOUBLE('Infinity')) AS deviation_pct, record
+    FROM {rows} GROUP BY record, alert_week, user_id"""
 
 
 def active_vendor_users(vendor_users: DataFrame, sales: DataFrame) -> DataFrame:
@@ -32,7 +37,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     'ok' documents get ``notification_count``, ``alert_count`` and ``alerts``. 'rejected' ones keep their
     text in ``rejected_payload``. The rest are 'empty'.
     """
-    decoded = documents.select("*", has_content().alias("filled"), decode("payload").alias("body"))
+    decoded = with_body(documents).withColumn("filled", has_content())
     parts = decoded.selectExpr(
         "*",
         "try_variant_get(body, '$.notification_count') AS stated_count",
@@ -73,18 +78,21 @@ def _typed(key: str, sql_type: str, *, numbers: str | None = None, text: str | N
     return f"CASE {' '.join(cases)} END AS {key}"
 
 
-def flatten(parsed: DataFrame) -> DataFrame:
-    """One row per distinct alert: the typed ``ALERT_COLUMNS``, and all its keys as JSON in ``record``.
+def listed_alerts(parsed: DataFrame, *, with_rejects: bool = False) -> DataFrame:
+    """One row per alert, repeats included: the typed ``ALERT_COLUMNS``, and all its keys as JSON in ``record``.
 
     An alert inherits week, user and count from its document unless it states its own. A value of the
-    wrong kind is null in its typed column and stays as it is in ``record``.
+    wrong kind is null in its typed column and stays as it is in ``record``. ``with_rejects`` adds a row
+    for each unreadable document, which is the only kind to have a value in the column ``rejected``.
     """
     envelope = ", ".join(f"'{key}', CAST({key} AS VARIANT)" for key in ENVELOPE)
-    alerts = (
-        parsed.selectExpr(f"map({envelope}) AS envelope", "alerts")
-        .selectExpr("envelope", "explode(alerts) AS alert")
-        .selectExpr("envelope", "CAST(alert AS MAP<STRING, VARIANT>) AS own")
-        .selectExpr("map_concat(map_filter(envelope, (key, _) -> own[key] IS NULL), own) AS fields")
+    rejected = f"IF(status = 'rejected', struct({', '.join(DOCUMENT_KEY)}, rejected_payload AS payload), NULL)"
+    entries = "nvl2(rejected, array(CAST(NULL AS VARIANT)), alerts)" if with_rejects else "alerts"
+    return (
+        parsed.selectExpr(f"{rejected} AS rejected", f"map({envelope}) AS envelope", "alerts")
+        .selectExpr("rejected", "envelope", f"explode({entries}) AS alert")
+        .selectExpr("rejected", "envelope", "CAST(alert AS MAP<STRING, VARIANT>) AS own")
+        .selectExpr("rejected", "map_concat(map_filter(envelope, (key, _) -> own[key] IS NULL), own) AS fields")
         .selectExpr(
             _typed("alert_week", "DATE", text=r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
             _typed("user_id", "STRING", text=""),
@@ -92,25 +100,25 @@ def flatten(parsed: DataFrame) -> DataFrame:
             _typed("sku_id", "BIGINT", numbers="BIGINT", text=r"^[0-9]+\z"),
             _typed("deviation_pct", "DOUBLE", numbers="BIGINT|DECIMAL|DOUBLE"),
             "to_json(to_variant_object(fields)) AS record",
+            "rejected",
         )
     )
-    # 7 and 7.0 make the same record, but only 7 is an integer: the readable form wins.
-    distinct = alerts.groupBy("record", "alert_week", "user_id").agg(
-        F.expr("max(notification_count) AS notification_count"),
-        F.expr("max(sku_id) AS sku_id"),
-        F.expr("max(deviation_pct) FILTER (WHERE abs(deviation_pct) < DOUBLE('Infinity')) AS deviation_pct"),
-    )
-    return distinct.select(*ALERT_COLUMNS, "record")
+
+
+def flatten(parsed: DataFrame) -> DataFrame:
+    """The ``listed_alerts``, those that are equal in every key and value counting once."""
+    return parsed.sparkSession.sql(DISTINCT_ALERTS, rows=listed_alerts(parsed))
 
 
 def one_column_per_key(alerts: DataFrame) -> DataFrame:
     """Flat alerts with a text column for every key that any of them has; nested values are JSON."""
-    seen = alerts.selectExpr("explode(json_object_keys(record))").distinct().limit(MOST_ALERT_KEYS + 1).collect()
-    if len(seen) > MOST_ALERT_KEYS:
-        raise ValueError(f"the alerts have more than {MOST_ALERT_KEYS} different keys")
+    seen = alerts.selectExpr("explode(json_object_keys(record))").distinct().collect()
     keys = ENVELOPE + sorted({row[0] for row in seen} - set(ENVELOPE))
     fields = alerts.selectExpr("from_json(record, 'map<string, string>') AS fields")
-    return fields.select(*(F.try_element_at("fields", F.lit(key)).alias(key) for key in keys))
+    # One lookup loop and one list of names keep the plan small, however many keys there are.
+    values = F.transform(F.from_json(F.lit(json.dumps(keys)), "array<string>"), lambda key: F.col("fields")[key])
+    in_order = fields.select(values.alias("values"))
+    return in_order.selectExpr(*(f"values[{place}] AS _{place}" for place in range(len(keys)))).toDF(*keys)
 
 
 def key_census(parsed: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ _UNUSED_TEXT = chr(0xFDD0) + chr(0xFFFF)
 
 def write_csv(df: DataFrame, folder: str) -> None:
     """Write one file per task into a new folder. Null is an empty field and empty text is ``""``."""
-    df.write.options(**_WRITING).csv(folder)
+    df.write.options(**_WRITING, maxColumns=len(df.columns) + 1).csv(folder)
 
 
 def read_csv(
@@ -56,7 +56,7 @@ def read_back(spark: SparkSession, folders: list[str], schema: StructType) -> Da
     names = schema.names
     if len({name.lower() for name in names}) < len(names):
         schema = StructType([StructField(f"_{index}", column.dataType) for index, column in enumerate(schema)])
-    reader = spark.read.options(**_READING, multiLine=True, nullValue=_UNUSED_TEXT)
+    reader = spark.read.options(**_READING, multiLine=True, nullValue=_UNUSED_TEXT, maxColumns=len(names) + 1)
     return reader.schema(schema).csv(folders).toDF(*names)
 
 

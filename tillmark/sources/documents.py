@@ -36,8 +36,8 @@ def exported_store(export: DataFrame) -> DocumentStore:
 
     def find(users: DataFrame, weeks: Sequence[date]) -> DataFrame:
         recent = export.where(F.col("alert_week").isin([week.isoformat() for week in weeks]) & has_content())
-        # Both steps partition by the document key, so payloads are shuffled once, without their copies.
-        return recent.dropDuplicates(DOCUMENT_KEY).join(document_keys(users, weeks), DOCUMENT_KEY, "left_semi")
+        # Dropping the other users' documents comes first: with few users it needs no shuffle at all.
+        return recent.join(users, "user_id", "left_semi").dropDuplicates(DOCUMENT_KEY).select(*export.columns)
 
     return find
 

@@ -1,7 +1,10 @@
 """Decoding of document payloads, which are JSON or the printed form of a Python dict.
 
-Spark can't read the second form, so Python rewrites each payload as JSON and does nothing more.
-The text is parsed and never executed.
+Spark reads ordinary JSON itself. It can't read the second form, so Python rewrites the remaining payloads
+as JSON and does nothing more. The text is parsed and never executed.
+
+Values that JSON has no notation for (tuples, sets, bytes, infinity) become lists that start with a tag. They
+keep their identity that way, and can't pass for text, a number or an alert.
 """
 
 import ast
@@ -15,7 +18,7 @@ from typing import Any
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -26,27 +29,44 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _PLAIN_STRING = re.compile(r"""('(?:[^'\\]++|\\[\\bfnrt])*+'|"(?:[^"\\]++|\\[\\bfnrt])*+")""")
 _PLAIN_SYNTAX = re.compile(r"(?:[-+0-9.e,: {}\[\]\0]++|None|True|False)*+")
 
+# Tags start with a code point that Unicode reserves as non-text.
+_TAG = chr(0xFDD0)
+_STRING_OR_HUGE_NUMBER = re.compile(r'"(?:[^"\\]++|\\.)*+"|(-?[0-9.]+e\+[0-9]+|-?Infinity)')
+# Numbers that can be written in several ways, which Spark would tell apart: very large, small or precise ones.
+_UNUSUAL_NUMBER = r"[:,\[]\s*+-?(?:[0-9.]{17}|[0-9.]++[eE]|0\.0000)"
+
 
 def _refuse(what: str) -> None:
     raise ValueError(f"{what} is not a literal")
 
 
 def _as_json_value(value: Any) -> Any:
-    """Keep huge numbers out of exponent form, and turn what JSON has no notation for into text."""
-    if value is None or isinstance(value, str | int):
+    if value is None or isinstance(value, str | int | float):
         return value
-    if isinstance(value, float) and math.isfinite(value):
-        return int(value) if abs(value) >= 1e16 else value
     if isinstance(value, dict):
         return {str(key): _as_json_value(item) for key, item in value.items()}
     if isinstance(value, list):
         return [_as_json_value(item) for item in value]
-    return f"{{{', '.join(sorted(map(repr, value)))}}}" if isinstance(value, set) else repr(value)
+    if isinstance(value, tuple | set):
+        by_value = (int(item) if isinstance(item, float) and item.is_integer() else item for item in value)
+        members = [_as_json_value(item) for item in by_value]
+    else:
+        members = [repr(value)]
+    return [_TAG + type(value).__name__, *(sorted(members, key=json.dumps) if isinstance(value, set) else members)]
+
+
+def _spelled_out(token: re.Match) -> str:
+    """Write a huge float in digits, so that it equals the same integer, yet so that it can't pass for a 64-bit one."""
+    if not token[1]:
+        return token[0]
+    if math.isinf(number := float(token[1])):
+        return json.dumps([_TAG + "float", repr(number)])
+    return f"{number:.1f}" if abs(number) <= 2**63 else f"{number:.0f}"
 
 
 def read_json(text: str) -> Any:
     """Read strict JSON."""
-    return json.loads(text, parse_constant=_refuse, parse_float=lambda number: _as_json_value(float(number)))
+    return json.loads(text, parse_constant=_refuse)
 
 
 def read_literal(text: str) -> Any:
@@ -73,7 +93,8 @@ def to_json_text(payload: str) -> str | None:
     """The payload as JSON, or None unless the whole text is one JSON value or Python literal."""
     for read in (read_json, read_plain_literal, read_literal):
         with suppress(ValueError, TypeError, SyntaxError, OverflowError, RecursionError, MemoryError):
-            return json.dumps(read(payload))
+            text = json.dumps(read(payload))
+            return _STRING_OR_HUGE_NUMBER.sub(_spelled_out, text) if "e+" in text or "Infinity" in text else text
     return None
 
 
@@ -84,8 +105,23 @@ def _to_json_texts(payloads: pd.Series) -> pd.Series:
     return pd.Series([converted.get(payload) for payload in payloads], dtype=object)
 
 
-def decode(payload: Column | str) -> Column:
-    """The payload as a variant, and null when it can't be read."""
+def read_in_spark(payload: Column) -> Column:
+    """The payload as a variant if it is an ordinary JSON object, and else null."""
+    # Spark's parser stops after the first value. A mark behind the payload shows that nothing else came between.
+    mark = F.xxhash64(payload)
+    marked = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), mark.cast("string"), F.lit("]")))
+
+    def body_if_whole(pair: Column) -> Column:
+        return F.when(F.try_variant_get(pair, "$[1]", "bigint") == mark, F.try_variant_get(pair, "$[0]", "variant"))
+
+    ordinary = payload.rlike(r'\A\s*+\{\s*+"') & ~payload.rlike(_UNUSUAL_NUMBER)
+    return F.when(ordinary, F.transform(F.array(marked), body_if_whole)[0])
+
+
+def with_body(documents: DataFrame) -> DataFrame:
+    """Add ``body``: the ``payload`` as a variant, and null when it can't be read."""
     # Marked non-deterministic only so that the optimizer doesn't repeat the call inside filters.
     to_json = F.pandas_udf(_to_json_texts, StringType()).asNondeterministic()
-    return F.try_parse_json(to_json(payload))
+    rewritten = to_json(F.when(F.col("body").isNull(), F.col("payload")))
+    ordinary = documents.withColumn("body", read_in_spark(F.col("payload")))
+    return ordinary.withColumn("body", F.coalesce("body", F.try_parse_json(rewritten)))
