@@ -16,7 +16,7 @@ from tillmark.plans.anomalies import attribution
 from tillmark.plans.assortment import pricing, snapshots
 from tillmark.plans.contacts import baseline, features, models, submission
 from tillmark.plans.hierarchies import reports as hierarchy_reports
-from tillmark.plans.promotions import analysis, daily_merge, effect, matching
+from tillmark.plans.promotions import analysis, daily_merge, effect, follow_up, matching
 from tillmark.plans.sales import reports as sales_reports
 from tillmark.plans.tables import inspection, scripts, transfers
 from tillmark.plans.territories import mapping
@@ -28,6 +28,7 @@ _JOB_MODULES = (
     effect,
     matching,
     daily_merge,
+    follow_up,
     analysis,
     ingest,
     documents,
@@ -83,7 +84,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder that holds the job's input")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY and (option := _option(parameter.annotation)):
-                required = parameter.default is parameter.empty
+                destination = parameter.name == "out_dir" and getattr(job, "stores_results", False)
+                required = destination or parameter.default is parameter.empty
                 command.add_argument(
                     "--" + parameter.name.replace("_", "-"),
                     required=required,

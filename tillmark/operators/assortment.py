@@ -8,10 +8,20 @@ from pyspark.sql import functions as F
 from tillmark.functions.dates import in_year, on_day
 from tillmark.operators.frames import join_null_safe
 from tillmark.operators.promotions import SHELF
-from tillmark.operators.ranking import ascending, descending, first_per_key, top_rows
+from tillmark.operators.ranking import ascending, descending, top_rows
 
 PRICE_COLUMNS = [*SHELF, "status", "price", "msrp", "run_ts", "updated_ts"]
 
+# The order leaves no tie open. Spark applies the limit on both sides of the shuffle.
+NEWEST_PRICES = """
+    SELECT * EXCEPT (place)
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY sku_id, store_id
+            ORDER BY updated_ts DESC, run_ts DESC, price DESC, msrp DESC, status NULLS LAST) AS place
+        FROM {rows})
+    WHERE place = 1"""
+
 
 def _in_effect(day: date) -> str:
     return f"begin_date <= DATE '{day}' AND end_date >= DATE '{day}'"
@@ -86,6 +96,5 @@ def order_to_stock(assortment: DataFrame, year: int) -> DataFrame:
 
 
 def newest_prices(assortment: DataFrame) -> DataFrame:
-    """Price and status of each SKU in each store from its last change. The order leaves no tie open."""
-    order = descending("updated_ts", "run_ts", "price", "msrp") + ascending("status")
-    return first_per_key(assortment.select(*PRICE_COLUMNS), SHELF, order)
+    """Price and status of each SKU in each store from its last change."""
+    return assortment.sparkSession.sql(NEWEST_PRICES, rows=assortment.select(*PRICE_COLUMNS))

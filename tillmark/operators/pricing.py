@@ -6,7 +6,7 @@ price is a whole number whose last digit is 4 to 9. A price of exactly 100 stays
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DataType, DecimalType
 
 from tillmark.functions.text import quoted
 
@@ -31,8 +31,15 @@ def _rungs(ladder: DataFrame) -> DataFrame:
 
 
 def _by_price_range(on_ladder: str, above_ladder: str) -> str:
-    return f"""CAST(CASE sign(_cents - {LADDER_TOP}) WHEN -1 THEN {on_ladder} WHEN 0 THEN _exact
-                                                     ELSE {above_ladder} END AS DECIMAL(20, 4))"""
+    return f"CASE sign(_cents - {LADDER_TOP}) WHEN -1 THEN {on_ladder} WHEN 0 THEN _exact ELSE {above_ladder} END"
+
+
+def _ending_type(price: DataType) -> DecimalType:
+    """Room for cents, for all decimals of a decimal price, and for rounding it up."""
+    if not isinstance(price, DecimalType):
+        return DecimalType(20, 4)
+    scale = max(2, price.scale)
+    return DecimalType(min(38, max(20, price.precision - price.scale + 1 + scale)), scale)
 
 
 def with_price_endings(
@@ -45,6 +52,8 @@ def with_price_endings(
     """
     if not (down or up):
         raise ValueError("ask for at least one direction of rounding")
+    if price not in df.columns:
+        raise ValueError(f"there is no column {price} among {df.columns}")
     is_decimal = isinstance(df.schema[price].dataType, DecimalType)
     exact = quoted(price) if is_decimal else f"try_cast({quoted(price)} AS DECIMAL(28, 12))"
     priced = df.selectExpr("*", f"{exact} AS _exact", f"round({exact}, 2) AS _cents")
@@ -62,4 +71,5 @@ def with_price_endings(
         lowest_in_decade = f"floor(ceil(_exact), -1) + {LOWEST_LAST_DIGIT}"
         whole = f"IF(ceil(_cents) % 10 < {LOWEST_LAST_DIGIT}, {lowest_in_decade}, ceil(_exact))"
         endings[up] = F.expr(_by_price_range("_rung", whole))
-    return priced.withColumns(endings).select(*map(quoted, dict.fromkeys([*df.columns, *endings])))
+    typed = {name: ending.cast(_ending_type(df.schema[price].dataType)) for name, ending in endings.items()}
+    return priced.withColumns(typed).select(*map(quoted, dict.fromkeys([*df.columns, *endings])))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.text import NOT_AVAILABLE
-from tillmark.operators.components import links_by_shared_value, with_component_facts
+from tillmark.operators.components import EDGES_PER_TASK, links_by_shared_value, with_component_facts
 from tillmark.operators.frames import join_lookup, join_null_safe
 from tillmark.operators.ranking import ascending, descending, first_per_key, latest_per_key
 
@@ -40,7 +40,7 @@ def newest_per_description(products: DataFrame) -> DataFrame:
     return latest_per_key(versions, ["description"], "created_date", F.count_distinct("sku_id").alias("sku_count"))
 
 
-def identity_groups(products: DataFrame) -> DataFrame:
+def identity_groups(products: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Group the SKUs that a chain of shared descriptions shows to be one renumbered product.
 
     A group is named by its lowest SKU. Its current SKU has the newest version, the lowest id on a tie.
@@ -55,4 +55,5 @@ def identity_groups(products: DataFrame) -> DataFrame:
         F.min("sku_id").alias("group_id"),
         F.count("*").alias("group_size"),
         F.expr("max_by(sku_id, struct(created_date, ~sku_id)) AS current_sku_id"),
+        edges_per_task=edges_per_task,
     ).drop("created_date")

@@ -13,6 +13,7 @@ from tillmark.functions.statistics import correlation
 from tillmark.operators.frames import join_lookup
 from tillmark.operators.promotions import DAY_KEY, SHELF, has_money, sales_after
 from tillmark.operators.quality import side_by_side
+from tillmark.operators.ranking import ascending, descending, first_per_key
 
 SKU_WEEK = ["sku_id", "week_end"]
 
@@ -97,6 +98,24 @@ def explained_alerts(weekly: DataFrame) -> DataFrame:
     )
 
 
+def attribute_alerts(alerts: DataFrame, matched: DataFrame) -> DataFrame:
+    """Per alerted SKU and week, its sales and the promotion that took most of them; the lowest id on a tie."""
+    key = ["alert_week", "sku_id"]
+    alerted = alerts.dropna(subset=key).groupBy(*key).agg(
+        F.count_distinct("user_id").alias("user_count"), F.max("deviation_pct").alias("deviation_pct")
+    )
+    sales = matched.withColumnRenamed("week_end", "alert_week")
+    totals = sales.groupBy(*key).agg(F.sum("amount").alias("amount"))
+    offers = sales.where("promo_id IS NOT NULL").groupBy(*key, "promo_id").agg(
+        F.min("promo_name").alias("promo_name"),
+        F.max("markdown_pct").alias("markdown_pct"),
+        F.count_distinct("store_id").alias("promo_stores"),
+        F.sum("amount").alias("promo_amount"),
+    )
+    leading = first_per_key(offers, key, descending("promo_amount") + ascending("promo_id"))
+    return alerted.join(totals, key, "left").join(leading, key, "left")
+
+
 def reconcile_stages(
     sales: DataFrame, cutoff: date, matched: DataFrame, combined: DataFrame, weekly: DataFrame
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.geo import has_position, polygons
-from tillmark.operators.components import links_by_shared_value, with_component_facts
+from tillmark.operators.components import EDGES_PER_TASK, links_by_shared_value, with_component_facts
 from tillmark.operators.hierarchies import office_nodes
 from tillmark.operators.nearest import nearest_site
 from tillmark.sources.scratch import staged
@@ -54,7 +54,7 @@ def border_segments(tracts: DataFrame) -> DataFrame:
     return ends.select("tract_id", "low.*", "high.*").toDF("tract_id", *SEGMENT)
 
 
-def contiguous_areas(tracts: DataFrame, stores: DataFrame) -> DataFrame:
+def contiguous_areas(tracts: DataFrame, stores: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Split each office's territory into areas whose tracts are joined by shared borders, not just corners.
 
     An area is named by its lowest tract. A tract without an office or a polygon is an area alone.
@@ -68,4 +68,5 @@ def contiguous_areas(tracts: DataFrame, stores: DataFrame) -> DataFrame:
         neighbours,
         F.min("tract_id").alias("area_id"),
         F.count("*").alias("area_tracts"),
+        edges_per_task=edges_per_task,
     )

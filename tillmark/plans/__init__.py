@@ -17,3 +17,9 @@ def job(function: Job) -> Job:
     """Mark a function as a job, which gives it a command in the command line."""
     function.is_job = True
     return function
+
+
+def storing_job(function: Job) -> Job:
+    """Mark a job that stores results. The command line refuses to run it without a place for them."""
+    function.stores_results = True
+    return job(function)

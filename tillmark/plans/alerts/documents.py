@@ -6,7 +6,7 @@ from tillmark.operators import alerts
 from tillmark.operators.alerts import ALERT_COLUMNS
 from tillmark.operators.frames import spread
 from tillmark.operators.quality import key_multiplicity
-from tillmark.plans import job
+from tillmark.plans import job, storing_job
 from tillmark.session import in_parallel
 from tillmark.sources.csv_files import read_csv
 from tillmark.sources.inputs import SCHEMAS, read_table
@@ -20,23 +20,30 @@ def parse(stored_documents: DataFrame) -> DataFrame:
     return alerts.parse_documents(spread(stored_documents, "payload"))
 
 
-def _read_parsed(spark: SparkSession, data_dir: str, documents_csv: str | None = None) -> DataFrame:
-    if documents_csv:
-        return parse(read_csv(spark, documents_csv, SCHEMAS["alert_documents"], keep_empty_text=True))
+def _read_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse(read_table(spark, data_dir, "alert_documents"))
 
 
-@job
+@storing_job
 def alert_flatten(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, documents_csv: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    documents_csv: str | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Turn alert documents, from the data folder or from a CSV file, into one row per distinct alert.
 
     Exports the alerts as CSV with a column for every key seen, and keeps unreadable documents in the
-    table ``flat_alert_rejects``.
+    table ``flat_alert_rejects``. Without ``line_breaks`` in its payloads, a large CSV file is read by many tasks.
     """
     workspace = Workspace(spark, out_dir)
-    parsed = staged(_read_parsed(spark, data_dir, documents_csv))
+    if documents_csv:
+        schema = SCHEMAS["alert_documents"]
+        parsed = staged(parse(read_csv(spark, documents_csv, schema, keep_empty_text=True, line_breaks=line_breaks)))
+    else:
+        parsed = staged(_read_parsed(spark, data_dir))
     flat, _ = in_parallel(
         spark,
         lambda: workspace.table("flat_alerts").replace(alerts.flatten(parsed)),

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +10,7 @@ from tillmark.functions.dates import trailing_weeks
 from tillmark.operators import alerts
 from tillmark.operators.alerts import ALERT_COLUMNS
 from tillmark.operators.quality import unmatched
-from tillmark.plans import job
+from tillmark.plans import job, storing_job
 from tillmark.plans.alerts.documents import parse
 from tillmark.plans.defaults import AS_OF, CUTOFF
 from tillmark.plans.promotions.matching import MatchedSales
@@ -19,75 +20,81 @@ from tillmark.sources.inputs import read_table
 from tillmark.sources.scratch import staged
 from tillmark.sources.workspace import Run, Workspace
 
-USER_INPUTS = ["daily_sales", "promotions", "vendor_users"]
-INGEST_INPUTS = [*USER_INPUTS, "alert_documents"]
+ALERT_TABLE = "alerts"
 
 
 def _users(spark: SparkSession, data_dir: str, matched: DataFrame) -> DataFrame:
     return alerts.active_vendor_users(read_table(spark, data_dir, "vendor_users"), matched)
 
 
-def _download(data_dir: str, users: DataFrame, as_of: date, store: DocumentStore | None = None) -> DataFrame:
-    store = store or exported_store(read_table(users.sparkSession, data_dir, "alert_documents"))
-    return store(users, trailing_weeks(as_of))
-
-
-def compute_alerts(spark: SparkSession, data_dir: str, matched: DataFrame, as_of: date) -> DataFrame:
-    """The rows of the alert table, for jobs that need them but none of the files on the way."""
-    documents = staged(_download(data_dir, _users(spark, data_dir, matched), as_of))
-    return staged(alerts.flatten(parse(documents)).drop("record"))
-
-
 @dataclass
 class AlertIngest:
-    """The stages from the vendors in ``matched`` sales to the alert table. Each reads the last one's files."""
+    """The stages from the vendors in the ``matched`` sales to the alert table. Each reads the last one's files.
 
-    data_dir: str
-    workspace: Workspace
-    run: Run
-    matched: DataFrame
+    With ``sales`` those rows stand for the matched sales, and ``loaded_through`` says if they end at a load.
+    """
+
+    matched: MatchedSales
     as_of: date
+    run_id: str = ""
     store: DocumentStore | None = None
+    sales: DataFrame | None = None
+    loaded_through: date | None = None
+
+    def __post_init__(self) -> None:
+        self.spark, self.data_dir, self.workspace = self.matched.spark, self.matched.data_dir, self.matched.workspace
+
+    @cached_property
+    def run(self) -> Run:
+        """What the stages are made from."""
+        scope = (self.matched.cutoff, self.matched.changes.revision(), self.loaded_through)
+        return Run(self.spark, self.data_dir, self._inputs(), self.run_id, as_of=self.as_of, sales=scope)
+
+    def check_inputs(self) -> None:
+        """Fail now on an input that a later stage couldn't read."""
+        for table in self._inputs():
+            read_table(self.spark, self.data_dir, table)
 
     def users(self) -> DataFrame:
         """The users whose alerts are wanted, exported as CSV."""
-        export = self.workspace.csv("active_vendor_users")
-        return self.run.stage(export, lambda: _users(self.workspace.spark, self.data_dir, self.matched))
+        return self.run.stage(self.workspace.csv("active_vendor_users"), self._users)
 
     def documents(self) -> DataFrame:
         """Their documents of the last 52 weeks, exported as CSV."""
-        export = self.workspace.csv("alert_documents")
-        return self.run.stage(export, lambda: _download(self.data_dir, self.users(), self.as_of, self.store))
+        return self.run.stage(self.workspace.csv("alert_documents"), lambda: self._download(self.users()))
 
     def alerts(self) -> DataFrame:
         """The table of distinct alerts. Unreadable documents go to the table ``rejected_documents``."""
-        table, rejects = self.workspace.table("alerts"), self.workspace.table("rejected_documents")
+        table, rejects = self.workspace.table(ALERT_TABLE), self.workspace.table("rejected_documents")
         if self.run.finished(table) and self.run.finished(rejects):
             return table.read()
         parsed = staged(parse(self.documents()))
         flat, _ = in_parallel(
-            self.workspace.spark,
+            self.spark,
             lambda: self.run.stage(table, lambda: alerts.flatten(parsed)),
             lambda: self.run.stage(rejects, lambda: alerts.rejected_documents(parsed)),
         )
         return flat
 
+    def rows(self, *, as_stored: bool = False) -> DataFrame:
+        """The alerts, for jobs that store nothing. The stored table is used if it is up to date, or ``as_stored``."""
+        table = self.workspace.table(ALERT_TABLE)
+        if as_stored or (table.exists() and self.run.finished(table)):
+            return table.read().select(*ALERT_COLUMNS)
+        return staged(alerts.flatten(parse(staged(self._download(self._users())))).select(*ALERT_COLUMNS))
 
-def _ingest(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None,
-    cutoff: date,
-    as_of: date,
-    run_id: str,
-    store: DocumentStore | None,
-) -> AlertIngest:
-    run = Run(spark, data_dir, USER_INPUTS if store else INGEST_INPUTS, run_id, cutoff=cutoff, as_of=as_of)
-    matched = MatchedSales(spark, data_dir, cutoff, out_dir).rows()
-    return AlertIngest(data_dir, Workspace(spark, out_dir), run, matched, as_of, store)
+    def _inputs(self) -> list[str]:
+        return ["daily_sales", "promotions", "vendor_users", *([] if self.store else ["alert_documents"])]
 
+    def _users(self) -> DataFrame:
+        return _users(self.spark, self.data_dir, self.sales or self.matched.rows())
 
-@job
+    def _download(self, users: DataFrame) -> DataFrame:
+        store = self.store or exported_store(read_table(self.spark, self.data_dir, "alert_documents"))
+        return store(users, trailing_weeks(self.as_of))
+
+
+@storing_job
 def active_vendor_users(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
@@ -96,7 +103,7 @@ def active_vendor_users(
     return Workspace(spark, out_dir).csv("active_vendor_users").replace(users)
 
 
-@job
+@storing_job
 def alert_document_download(
     spark: SparkSession,
     data_dir: str,
@@ -112,10 +119,10 @@ def alert_document_download(
     ``store`` is where to look; by default that is the export in the data folder. A missing or empty
     document gives no row, whereas a failed lookup fails the job and publishes nothing.
     """
-    return _ingest(spark, data_dir, out_dir, cutoff, as_of, run_id, store).documents()
+    return AlertIngest(MatchedSales(spark, data_dir, cutoff, out_dir), as_of, run_id, store).documents()
 
 
-@job
+@storing_job
 def alert_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -130,16 +137,26 @@ def alert_ingest(
 
     Started again with the same ``out_dir`` it continues from the finished stages.
     """
-    return _ingest(spark, data_dir, out_dir, cutoff, as_of, run_id, store).alerts().select(*ALERT_COLUMNS)
+    matched = MatchedSales(spark, data_dir, cutoff, out_dir)
+    return AlertIngest(matched, as_of, run_id, store).alerts().select(*ALERT_COLUMNS)
 
 
 @job
 def unambiguous_alerts(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutoff: date = CUTOFF, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    cutoff: date = CUTOFF,
+    as_of: date = AS_OF,
+    stored_alerts: bool = False,
 ) -> DataFrame:
-    """The ingested alerts without those of any SKU that was given conflicting deviations in some week."""
-    matched = MatchedSales(spark, data_dir, cutoff, out_dir).rows()
-    return alerts.unambiguous(compute_alerts(spark, data_dir, matched, as_of))
+    """The ingested alerts without those of any SKU that was given conflicting deviations in some week.
+
+    The alert table of ``out_dir`` is used if it is up to date, and with ``stored_alerts`` whatever it was made from.
+    """
+    ingest = AlertIngest(MatchedSales(spark, data_dir, cutoff, out_dir), as_of)
+    return alerts.unambiguous(ingest.rows(as_stored=stored_alerts))
 
 
 @job

@@ -5,14 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators import anomalies
-from tillmark.plans import job
+from tillmark.plans import job, storing_job
 from tillmark.plans.defaults import CUTOFF
 from tillmark.plans.promotions.matching import MatchedSales
 from tillmark.sources.inputs import read_table
 from tillmark.sources.workspace import Workspace
 
 
-@job
+@storing_job
 def store_anomaly_contribution(
     spark: SparkSession,
     data_dir: str,

@@ -4,29 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators.pricing import with_price_endings
 from tillmark.operators.quality import require_same
-from tillmark.plans import job
+from tillmark.plans import storing_job
 from tillmark.sources.inputs import read_table
 from tillmark.sources.outputs import Table
 from tillmark.sources.workspace import Run, Workspace
 
 
 def add_price_endings(
-    table: Table, price: str, ladder: DataFrame, *, down: bool = True, up: bool = True
+    table: Table, price: str, ladder: DataFrame, *, down: bool = True, up: bool = True, per_column: bool = False
 ) -> DataFrame:
     """Rewrite a table in place with ``price_down``, ``price_up`` or both, keeping all its other columns.
 
-    The table stays as it was until the new version is complete and has as many rows.
+    With ``per_column`` they are named ``rnd_down_<price>`` and ``rnd_up_<price>`` instead. The table stays as it
+    was until the new version is complete and has as many rows.
     """
     before = table.read()
-    after = with_price_endings(
-        before, price, ladder, down="price_down" if down else None, up="price_up" if up else None
-    )
+    low, high = (f"rnd_{direction}_{price}" if per_column else f"price_{direction}" for direction in ("down", "up"))
+    after = with_price_endings(before, price, ladder, down=low if down else None, up=high if up else None)
     return table.replace(
         after, audit=lambda written: require_same("rounding", before, written, "count(*)"), **table.properties()
     )
 
 
-@job
+@storing_job
 def price_endings(
     spark: SparkSession,
     data_dir: str,
@@ -42,3 +42,12 @@ def price_endings(
     priced = add_price_endings(working_copy, price, read_table(spark, data_dir, "price_ladder"), down=down, up=up)
     endings = [column for column, wanted in (("price_down", down), ("price_up", up)) if wanted]
     return priced.select("sku_id", "store_id", "run_ts", price, *endings)
+
+
+@storing_job
+def round_stored_prices(
+    spark: SparkSession, data_dir: str, *, out_dir: str, table: str, price: str, down: bool = True, up: bool = True
+) -> DataFrame:
+    """Add approved endings for a price column of any stored table, in place, beside those of its other columns."""
+    ladder = read_table(spark, data_dir, "price_ladder")
+    return add_price_endings(Workspace(spark, out_dir).stored(table), price, ladder, down=down, up=up, per_column=True)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillmark.operators import contacts, evaluation, quality, statistics, tracking
 from tillmark.operators.frames import spread
-from tillmark.plans import job
+from tillmark.plans import job, storing_job
 from tillmark.session import in_parallel
 from tillmark.sources.inputs import read_table
 from tillmark.sources.workspace import Workspace
@@ -75,13 +75,13 @@ def _export_features(spark: SparkSession, data_dir: str, out_dir: str | None, ki
     return features
 
 
-@job
+@storing_job
 def pair_features(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Build the 41 features of every player pair, and export the training and the scoring set as CSV."""
     return _export_features(spark, data_dir, out_dir, "pair")
 
 
-@job
+@storing_job
 def ground_features(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Build the 18 features of every ground row, and export the training and the scoring set as CSV."""
     return _export_features(spark, data_dir, out_dir, "ground")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators import hierarchies, products
+from tillmark.operators.components import EDGES_PER_TASK
 from tillmark.operators.frames import lookup, union_all
 from tillmark.plans import job
 from tillmark.sources.inputs import read_table
@@ -71,6 +72,6 @@ def newest_sku_per_description(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def sku_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def sku_identity_groups(spark: SparkSession, data_dir: str, *, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Group SKUs that are one product under several numbers, so that its history can be followed."""
-    return products.identity_groups(read_table(spark, data_dir, "products"))
+    return products.identity_groups(read_table(spark, data_dir, "products"), edges_per_task)

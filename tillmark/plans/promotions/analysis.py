@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillmark.operators import promo_effect, statistics
 from tillmark.operators.promotions import DAY_KEY
 from tillmark.operators.sales import stores_with_most_skus
-from tillmark.plans import job
+from tillmark.plans import job, storing_job
 from tillmark.plans.defaults import CUTOFF
 from tillmark.plans.promotions.matching import MatchedSales
 from tillmark.sources.scratch import staged
@@ -81,7 +81,7 @@ def _fit_markdowns(promoted: DataFrame, below: float) -> tuple[DataFrame, DataFr
     return lines, rows
 
 
-@job
+@storing_job
 def markdown_regression(
     spark: SparkSession,
     data_dir: str,

@@ -1,83 +1,149 @@
-"""Keeping the matched sales current by merging each day's load instead of rebuilding the table.
+"""Keeping the matched sales current by merging loads of sales and of promotion changes, instead of rebuilding.
 
-The table is partitioned by the month of the sale, so a load rewrites only the months that its rows,
-late ones included, belong to. Merging is idempotent, and each load is published together with its
-date. Stored rows keep their promotion: when past promotions are revised, build a new table.
+Merges work on the very table that the other promotion jobs read, and rewrite only the months that they touch.
+Each is idempotent, and is published together with the load date and the revision that the table has then reached.
+A load that has been merged is taken to be final: corrections arrive as restated rows in a later one.
 """
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillmark.operators import promotions
-from tillmark.operators.promotions import DAY_KEY
-from tillmark.plans import job
+from tillmark.operators.frames import join_lookup, join_null_safe, union_all
+from tillmark.operators.promotions import DAY_KEY, SHELF
+from tillmark.plans import storing_job
 from tillmark.plans.defaults import AS_OF, CUTOFF
-from tillmark.plans.promotions.matching import read_timeline
+from tillmark.plans.promotions.matching import MATCHED_TABLE, MatchedSales
 from tillmark.sources.inputs import read_table
-from tillmark.sources.outputs import by_month
-from tillmark.sources.workspace import Run, Workspace
+from tillmark.sources.scratch import staged
+from tillmark.sources.workspace import Run
 
-_ONE_DAY = timedelta(days=1)
+ONE_DAY = timedelta(days=1)
+FIRST_LOAD = AS_OF - 2 * ONE_DAY
 
 
-class MergedSales:
-    """The matched sales table of a workspace, as kept by daily merges."""
+def nightly_loads(first_load: date, as_of: date) -> list[date]:
+    """The dates to merge through, one night at a time. The last takes ``as_of`` and whatever has arrived since."""
+    return [first_load + day * ONE_DAY for day in range((as_of - first_load).days)] + [date.max]
+
+
+def _replace_days(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Drop the stored rows of all days in ``changes``. Those of its rows that are more than a key take their place."""
+    others = join_null_safe(stored, changes.select(*DAY_KEY), DAY_KEY, "left_anti")
+    return others.unionByName(changes.where("promo_flag IS NOT NULL"))
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None, cutoff: date):
-        workspace = Workspace(spark, out_dir)
-        self.table = workspace.table("sales_with_promotions_merged", by_month("sale_date"))
-        self.cutoff = cutoff
-        if (stored := self.table.properties().get("cutoff", str(cutoff))) != str(cutoff):
-            raise ValueError(f"{self.table.path} was built with the cutoff {stored}")
-        self.sales = read_table(spark, data_dir, "daily_sales")
-        self.timeline = Run(spark, data_dir, ["promotions", "products"], cutoff=cutoff).stage(
-            workspace.table("promotion_timeline"), lambda: read_timeline(spark, data_dir, cutoff, details=True)
-        )
 
-    def merge(self, load_date: date, *, and_later: bool = False) -> None:
-        """Merge the load of ``load_date`` and any earlier one that was missed; on a new table, all earlier ones."""
-        loaded = self.sales if and_later else self.sales.where(f"load_date <= DATE '{load_date}'")
-        if not self.table.exists():
-            self.table.replace(self._match(loaded), cutoff=str(self.cutoff), merged_through=str(load_date))
-            return
-        merged_through = date.fromisoformat(self.table.properties()["merged_through"])
-        loaded = loaded.where(f"load_date >= DATE '{min(load_date, merged_through + _ONE_DAY)}'")
-        self.table.upsert(
-            self._match(loaded), promotions.merge_matched, merged_through=str(max(load_date, merged_through))
+def follow_revisions(matched: MatchedSales) -> None:
+    """Match again the stored sales that the promotions changed since the last merge cover, or used to cover."""
+    stored, revision = matched.table.properties(), matched.changes.revision()
+    if stored["basis"] != matched.basis():
+        raise ValueError(
+            f"{matched.table.path} was built from other promotions, other products or another cutoff. "
+            "Rebuild it with sales_with_promotions, or deliver revised promotions as changes."
         )
+    if stored["revision"] == revision:
+        return
+    state = matched.state_after(matched.merged_through())
+    changed = matched.changes.changed_between(stored["revision"], revision)
+    changed = promotions.eligible_promotions(changed, matched.cutoff)
+    changed = staged(changed.select(*SHELF, "begin_ts", "end_ts", "effective_end_ts"))
+
+    # A sale that disappeared under a deleted promotion is not in the table, so sales come from their source.
+    earliest = changed.agg(F.min(F.to_date("begin_ts"))).first()[0] or date.max
+    history = matched.loads(date.min, matched.merged_through()).where(f"sale_date >= DATE '{earliest}'")
+    sales = staged(promotions.covered_sales(history, changed))
+    rivals = join_lookup(matched.offers(), changed.select(*SHELF).distinct(), SHELF, "left_semi")
+    changes = union_all([matched.match(sales, rivals), sales.select(*DAY_KEY).distinct()])
+    matched.workspace.stored(MATCHED_TABLE).upsert(changes, _replace_days, **state)
+
+
+def merge_loads(matched: MatchedSales, load_date: date) -> None:
+    """Merge the sales of ``load_date`` and any earlier load that was missed.
 
-    def _match(self, loaded: DataFrame) -> DataFrame:
-        return promotions.match_sales(promotions.valid_sales(loaded, self.cutoff), self.timeline)
+    A table that isn't laid out for merging yet is built once, from all loads up to that date.
+    """
+    if not (through := matched.merged_through()):
+        matched.store_for_merging(load_date)
+        return
+    follow_revisions(matched)
+    state = matched.state_after(max(load_date, through))
+    timeline = Run(matched.spark, matched.data_dir, [], basis=state["basis"], revision=state["revision"]).stage(
+        matched.workspace.table("promotion_timeline"), lambda: matched.timeline(matched.offers())
+    )
+    loaded = promotions.match_sales(matched.loads(min(load_date - ONE_DAY, through) + ONE_DAY, load_date), timeline)
+    matched.workspace.stored(MATCHED_TABLE).upsert(loaded, promotions.merge_matched, **state)
+
+
+def merge_changes(matched: MatchedSales, load: DataFrame) -> None:
+    """Merge a load of promotion changes. It is logged first, so whichever merge comes after a stop completes it."""
+    if not matched.merged_through():
+        matched.store_for_merging(date.max)
+    matched.changes.add(load)
+    follow_revisions(matched)
 
 
-@job
+@storing_job
 def merge_sales_load(
     spark: SparkSession, data_dir: str, *, out_dir: str, load_date: date, cutoff: date = CUTOFF
 ) -> DataFrame:
     """The nightly step: merge one day's load of sales into the stored matched sales, and return the table."""
-    merged = MergedSales(spark, data_dir, out_dir, cutoff)
-    merged.merge(load_date)
-    return merged.table.read()
+    matched = MatchedSales(spark, data_dir, cutoff, out_dir)
+    merge_loads(matched, load_date)
+    return matched.table.read()
 
 
-@job
+@storing_job
 def sales_promo_daily_merge(
     spark: SparkSession,
     data_dir: str,
     *,
     out_dir: str | None = None,
     cutoff: date = CUTOFF,
-    first_load: date = AS_OF - 2 * _ONE_DAY,
+    first_load: date = FIRST_LOAD,
     as_of: date = AS_OF,
 ) -> DataFrame:
     """Build the matched sales from the loads before ``first_load``, then catch up one day's load at a time.
 
     The last merge takes the load of ``as_of`` and whatever has arrived since.
     """
-    merged = MergedSales(spark, data_dir, out_dir, cutoff)
-    for day in range(-1, (as_of - first_load).days):
-        merged.merge(first_load + day * _ONE_DAY)
-    merged.merge(as_of, and_later=True)
+    matched = MatchedSales(spark, data_dir, cutoff, out_dir)
+    for load_date in (first_load - ONE_DAY, *nightly_loads(first_load, as_of)):
+        merge_loads(matched, load_date)
     columns = ["week_end", "vendor_id", "amount", "units", "promo_id", "markdown_pct", "promo_flag"]
-    return merged.table.read().select(*DAY_KEY, *columns)
+    return matched.table.read().select(*DAY_KEY, *columns)
+
+
+@storing_job
+def merge_promotion_changes(
+    spark: SparkSession, data_dir: str, *, out_dir: str, load_no: int, cutoff: date = CUTOFF
+) -> DataFrame:
+    """Apply one load of revised, deleted, restored and new promotions to the stored matched sales.
+
+    Of a promotion's changes for a SKU and store, that with the highest ``change_id`` counts, whenever it arrives.
+    A sale may gain, change or lose its promotion, and disappears while only deleted ones cover it.
+    """
+    matched = MatchedSales(spark, data_dir, cutoff, out_dir)
+    merge_changes(matched, read_table(spark, data_dir, "promotion_changes").where(F.col("load_no") == load_no))
+    return matched.table.read()
+
+
+@storing_job
+def sales_promo_revision_merge(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    cutoff: date = CUTOFF,
+    first_load_no: int = 1,
+    last_load_no: int = 3,
+) -> DataFrame:
+    """Store the matched sales, then catch up with the promotion changes one load at a time.
+
+    Loads with a number below the first or above the last are applied together with that one.
+    """
+    matched, changes = MatchedSales(spark, data_dir, cutoff, out_dir), read_table(spark, data_dir, "promotion_changes")
+    for load_no in range(first_load_no, last_load_no + 1):
+        merge_changes(matched, changes.where(f"least(greatest(load_no, {first_load_no}), {last_load_no}) = {load_no}"))
+    return matched.table.read()

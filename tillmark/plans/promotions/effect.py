@@ -1,6 +1,6 @@
 """Jobs that lay alerts over sales and promotions, to see which alerts a promotion explains."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,63 +8,68 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.operators import promo_effect
 from tillmark.operators.alerts import unambiguous
 from tillmark.operators.promotions import DAY_KEY
-from tillmark.operators.quality import require_same
-from tillmark.plans import job
-from tillmark.plans.alerts.ingest import INGEST_INPUTS, AlertIngest, compute_alerts
+from tillmark.plans import job, storing_job
+from tillmark.plans.alerts.ingest import ALERT_TABLE, AlertIngest
 from tillmark.plans.defaults import AS_OF, CUTOFF
-from tillmark.plans.promotions.matching import MatchedSales
+from tillmark.plans.promotions.daily_merge import merge_loads
+from tillmark.plans.promotions.matching import MATCHED_TABLE, MatchedSales
+from tillmark.plans.promotions.totals import Totals, stage_with_totals, totals_of
 from tillmark.session import in_parallel
+from tillmark.sources.documents import DocumentStore
 from tillmark.sources.inputs import read_table
 from tillmark.sources.scratch import staged
 from tillmark.sources.workspace import Run, Workspace
 
 CORRELATION_TABLE = "sku_promo_correlation"
+COMBINED_TABLE = "sales_promo_alerts"
+WEEKLY_TABLE = "promo_alert_effect"
 
-_TOTALS = ("sum(amount)", "sum(return_amount)")
-
-
-@dataclass
-class _Stages:
-    """The stored stages of the analysis. Each is checked against the one before, and only then published."""
-
-    spark: SparkSession
-    data_dir: str
-    out_dir: str | None
-    cutoff: date
-    as_of: date
-    run_id: str
-
-    def __post_init__(self) -> None:
-        self.workspace = Workspace(self.spark, self.out_dir)
-        inputs = [*INGEST_INPUTS, "products"]
-        self.run = Run(self.spark, self.data_dir, inputs, self.run_id, cutoff=self.cutoff, as_of=self.as_of)
-
-    def matched(self) -> DataFrame:
-        return MatchedSales(self.spark, self.data_dir, self.cutoff, self.workspace.path).store(self.run_id)
-
-    def combined(self, matched: DataFrame) -> DataFrame:
-        stage, table = self.run.stage, self.workspace.table
-        coverage, alerts, correlations = in_parallel(
-            self.spark,
-            lambda: stage(table("weekly_promo_coverage"), lambda: promo_effect.weekly_coverage(matched)),
-            AlertIngest(self.data_dir, self.workspace, self.run, matched, self.as_of).alerts,
-            lambda: stage(table(CORRELATION_TABLE), lambda: promo_effect.sku_correlation(matched)),
-        )
-        return stage(
-            table("sales_promo_alerts"),
-            lambda: promo_effect.combine(matched, coverage, unambiguous(alerts), correlations),
-            audit=lambda written: require_same("combining", matched, written, "count(*)", *_TOTALS),
-        )
-
-    def weekly(self, combined: DataFrame) -> DataFrame:
-        return self.run.stage(
-            self.workspace.table("promo_alert_effect"),
-            lambda: promo_effect.weekly_effect(combined),
-            audit=lambda written: require_same("the weekly roll-up", combined, written, *_TOTALS),
-        )
 
+def store_combined(workspace: Workspace, run_id: str = "", ingest: Callable[[], object] = lambda: None) -> DataFrame:
+    """Bring the coverage, correlation and combined tables in line with the stored matched sales and alerts.
 
-@job
+    ``ingest`` stores the alerts meanwhile, if they aren't there yet.
+    """
+    matched, alerts = workspace.table(MATCHED_TABLE), workspace.table(ALERT_TABLE)
+    rows, stage = matched.read(), Run.following(matched, run_id=run_id).stage
+    coverage, correlations, _ = in_parallel(
+        workspace.spark,
+        lambda: stage(workspace.table("weekly_promo_coverage"), lambda: promo_effect.weekly_coverage(rows)),
+        lambda: stage(workspace.table(CORRELATION_TABLE), lambda: promo_effect.sku_correlation(rows)),
+        ingest,
+    )
+    return stage_with_totals(
+        Run.following(matched, alerts, run_id=run_id),
+        workspace.table(COMBINED_TABLE),
+        lambda: promo_effect.combine(rows, coverage, unambiguous(alerts.read()), correlations),
+        expected=lambda: totals_of(matched),
+    )
+
+
+def store_weekly(workspace: Workspace, run_id: str = "") -> DataFrame:
+    """Bring the weekly table in line with the combined one."""
+    combined = workspace.table(COMBINED_TABLE)
+
+    def amounts() -> Totals:
+        return {name: total for name, total in totals_of(combined).items() if name != "row_count"}
+
+    run, table = Run.following(combined, run_id=run_id), workspace.table(WEEKLY_TABLE)
+    return stage_with_totals(run, table, lambda: promo_effect.weekly_effect(combined.read()), amounts)
+
+
+def _from_inputs(ingest: AlertIngest, *, stored_alerts: bool = False) -> DataFrame:
+    """Store all stages up to the combined table, which is returned."""
+    if not stored_alerts:
+        ingest.check_inputs()
+    if ingest.loaded_through is None:
+        ingest.matched.store(ingest.run_id)
+    else:
+        merge_loads(ingest.matched, ingest.loaded_through)
+    ingest.sales = ingest.matched.table.read()
+    return store_combined(ingest.workspace, ingest.run_id, *([] if stored_alerts else [ingest.alerts]))
+
+
+@storing_job
 def promo_alert_effect(
     spark: SparkSession,
     data_dir: str,
@@ -73,18 +78,26 @@ def promo_alert_effect(
     cutoff: date = CUTOFF,
     as_of: date = AS_OF,
     run_id: str = "",
+    loaded_through: date | None = None,
+    store: DocumentStore | None = None,
+    stored_alerts: bool = False,
 ) -> DataFrame:
     """From raw sales, promotions and alert documents to one row per SKU and week, classed by both.
 
     An alert in a promotion week is probably no anomaly, the more so when the SKU's sales correlate with
     promotions. Stores the matched sales, coverage, correlation, alert, combined and weekly tables. Started
     again with the same ``out_dir`` it continues from the finished ones; a new ``run_id`` rebuilds them all.
+
+    Alerts come from the export in the data folder, from a live ``store``, or with ``stored_alerts`` from the table
+    that an earlier download left in ``out_dir``. With ``loaded_through``, sales are merged up to that load only,
+    which readies the tables for nightly refreshes.
     """
-    stages = _Stages(spark, data_dir, out_dir, cutoff, as_of, run_id)
-    return stages.weekly(stages.combined(stages.matched()))
+    matched = MatchedSales(spark, data_dir, cutoff, out_dir)
+    _from_inputs(AlertIngest(matched, as_of, run_id, store, loaded_through=loaded_through), stored_alerts=stored_alerts)
+    return store_weekly(matched.workspace, run_id)
 
 
-@job
+@storing_job
 def sales_promo_alert_table(
     spark: SparkSession,
     data_dir: str,
@@ -98,13 +111,13 @@ def sales_promo_alert_table(
 
     The stored table has every column of the matched sales; the key figures are returned.
     """
-    stages = _Stages(spark, data_dir, out_dir, cutoff, as_of, run_id)
+    combined = _from_inputs(AlertIngest(MatchedSales(spark, data_dir, cutoff, out_dir), as_of, run_id))
     sale = ["week_end", "vendor_id", "amount", "return_amount", "promo_id", "promo_flag"]
     coverage = ["distinct_promos", "total_stores", "promoted_stores", "promo_store_ratio"]
-    return stages.combined(stages.matched()).select(*DAY_KEY, *sale, *coverage, "alert_flag", "correlation")
+    return combined.select(*DAY_KEY, *sale, *coverage, "alert_flag", "correlation")
 
 
-@job
+@storing_job
 def promo_stage_reconciliation(
     spark: SparkSession,
     data_dir: str,
@@ -118,27 +131,36 @@ def promo_stage_reconciliation(
 
     Given the ``out_dir`` and arguments of a finished analysis, this only reads its tables.
     """
-    stages = _Stages(spark, data_dir, out_dir, cutoff, as_of, run_id)
-    matched = stages.matched()
-    combined = stages.combined(matched)
-    sales = read_table(spark, data_dir, "daily_sales")
-    return promo_effect.reconcile_stages(sales, cutoff, matched, combined, stages.weekly(combined))
+    matched = MatchedSales(spark, data_dir, cutoff, out_dir)
+    combined = _from_inputs(AlertIngest(matched, as_of, run_id))
+    sales, weekly = read_table(spark, data_dir, "daily_sales"), store_weekly(matched.workspace, run_id)
+    return promo_effect.reconcile_stages(sales, cutoff, matched.table.read(), combined, weekly)
 
 
 @job
 def alerts_explained_by_promotions(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutoff: date = CUTOFF, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    cutoff: date = CUTOFF,
+    as_of: date = AS_OF,
+    stored_alerts: bool = False,
 ) -> DataFrame:
-    """Tell for each SKU what share of its alert weeks had a promotion, beside that share for all its weeks."""
+    """Tell for each SKU what share of its alert weeks had a promotion, beside that share for all its weeks.
+
+    The alert table of ``out_dir`` is used if it is up to date, and with ``stored_alerts`` whatever it was made from.
+    """
     needed = ["sku_id", "store_id", "week_end", "vendor_id", "amount", "return_amount", "promo_id", "promo_flag"]
-    matched = staged(MatchedSales(spark, data_dir, cutoff, out_dir).rows().select(*needed))
-    alerts = unambiguous(compute_alerts(spark, data_dir, matched, as_of))
+    source = MatchedSales(spark, data_dir, cutoff, out_dir)
+    matched = staged(source.rows().select(*needed))
+    alerts = unambiguous(AlertIngest(source, as_of, sales=matched).rows(as_stored=stored_alerts))
     coverage, correlations = promo_effect.weekly_coverage(matched), promo_effect.sku_correlation(matched)
     combined = promo_effect.combine(promo_effect.weekly_totals(matched), coverage, alerts, correlations)
     return promo_effect.explained_alerts(promo_effect.weekly_effect(combined))
 
 
-@job
+@storing_job
 def sku_promo_correlation(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:

@@ -1,19 +1,22 @@
 """Jobs that match sales to promotions."""
 
-from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillmark.operators import promotions
 from tillmark.operators.frames import join_lookup
 from tillmark.operators.products import with_descriptions
 from tillmark.operators.promotions import DAY_KEY
 from tillmark.operators.statistics import draw_keys
-from tillmark.plans import job
+from tillmark.plans import job, storing_job
 from tillmark.plans.defaults import CUTOFF
+from tillmark.plans.promotions.change_log import ChangeLog
+from tillmark.plans.promotions.totals import stage_with_totals
 from tillmark.sources.inputs import read_table
-from tillmark.sources.outputs import Table
+from tillmark.sources.outputs import by_month
 from tillmark.sources.scratch import staged
 from tillmark.sources.workspace import Run, Workspace
 
@@ -25,71 +28,99 @@ def read_sales(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
     return promotions.valid_sales(read_table(spark, data_dir, "daily_sales"), cutoff)
 
 
-def read_promotions(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
-    """The eligible promotions after the cutoff."""
-    return promotions.eligible_promotions(read_table(spark, data_dir, "promotions"), cutoff)
-
-
-def read_timeline(spark: SparkSession, data_dir: str, cutoff: date, *, details: bool = False) -> DataFrame:
-    """The timeline of winning promotions: their id and markdown, or with ``details`` everything."""
-    eligible = read_promotions(spark, data_dir, cutoff)
-    if details:
-        return promotions.described_timeline(eligible, read_table(spark, data_dir, "products"))
-    return promotions.promotion_timeline(eligible)
-
-
-@dataclass(frozen=True)
 class MatchedSales:
     """The matched sales of a data folder, in whichever form is cheapest for what a job needs.
 
-    They are read from the table in ``out_dir`` if that is up to date. Otherwise they are computed from the
-    inputs, without the promotions' long texts.
+    They are read from the table in ``out_dir`` if that is up to date, whether it was built at once or kept current
+    by merges. Otherwise they are computed from the inputs, without the promotions' long texts. Either way they
+    follow the promotion changes that ``out_dir`` has been given.
     """
 
-    spark: SparkSession
-    data_dir: str
-    cutoff: date
-    out_dir: str | None = None
+    def __init__(self, spark: SparkSession, data_dir: str, cutoff: date, out_dir: str | None = None):
+        self.spark, self.data_dir, self.cutoff = spark, data_dir, cutoff
+        self.workspace = Workspace(spark, out_dir)
+        self.table = self.workspace.table(MATCHED_TABLE)
+        self.changes = ChangeLog(self.workspace, data_dir)
 
     def store(self, run_id: str = "") -> DataFrame:
         """Bring the table, with all its columns, up to date and return it."""
-        return self._run(run_id).stage(
-            self._table(), lambda: promotions.match_sales(self._sales(), self._timeline(details=True))
-        )
+        run = self._run(run_id)
+        if self.merged_through() and not run.finished(self.table):
+            return self.store_for_merging(date.max, run_id)
+        return stage_with_totals(run, self.table, lambda: self.match(self._sales(), self.offers()))
+
+    def store_for_merging(self, through: date, run_id: str = "") -> DataFrame:
+        """Build the table from the loads up to a date. It is partitioned by month, so a merge rewrites little."""
+        state = self.state_after(through, run_id)
+        table = self.workspace.table(MATCHED_TABLE, by_month("sale_date"))
+        return table.replace(self.match(self.loads(date.min, through), self.offers()), **state)
+
+    def merged_through(self) -> date | None:
+        """The last load in the table, if merges keep it current."""
+        through = self.table.properties().get("merged_through")
+        return through and date.fromisoformat(through)
+
+    def state_after(self, through: date, run_id: str = "") -> dict[str, Any]:
+        """What to record with a table that holds the loads up to a date. It is up to date if no later one waits."""
+        mark = self._run(run_id).mark
+        newest = read_table(self.spark, self.data_dir, "daily_sales").agg(F.max("load_date")).first()[0] or date.min
+        return mark | {
+            "made_from": mark["made_from"] if newest <= through else None,
+            "merged_through": str(min(through, newest)),
+            "basis": self.basis(),
+            "revision": self.changes.revision(),
+        }
+
+    def basis(self) -> str:
+        """Identifies what must stay the same from one merge to the next."""
+        return Run(self.spark, self.data_dir, ["promotions", "products"], cutoff=self.cutoff).mark["made_from"]
+
+    def loads(self, first: date, last: date) -> DataFrame:
+        """The valid sales that arrived from one day to another."""
+        sales = read_table(self.spark, self.data_dir, "daily_sales")
+        return promotions.valid_sales(sales.where(f"load_date BETWEEN DATE '{first}' AND DATE '{last}'"), self.cutoff)
+
+    def offers(self) -> DataFrame:
+        """The eligible promotions, as last revised."""
+        return promotions.eligible_promotions(self.changes.promotions(self.changes.revision()), self.cutoff)
+
+    def timeline(self, offers: DataFrame) -> DataFrame:
+        """The winning periods among some promotions, with all columns."""
+        return promotions.described_timeline(offers, read_table(self.spark, self.data_dir, "products"))
+
+    def match(self, sales: DataFrame, offers: DataFrame) -> DataFrame:
+        """Rows of the table for some sales and the promotions of their SKUs and stores."""
+        return promotions.match_sales(sales, self.timeline(offers))
 
     def rows(self) -> DataFrame:
         """One row per day, SKU and store."""
-        return self._stored() or promotions.match_sales(self._sales(), self._timeline())
+        return self._stored() or promotions.match_sales(self._sales(), self._narrow_timeline())
 
     def promoted(self) -> DataFrame:
         """The promoted ones among ``rows``."""
         if stored := self._stored():
             return stored.where("promo_id IS NOT NULL")
-        return promotions.promoted_sales(self._sales(), self._timeline())
+        return promotions.promoted_sales(self._sales(), self._narrow_timeline())
 
     def keys(self) -> DataFrame:
         """Key, week and promotion of ``rows``, perhaps with repeats: enough for any distinct count."""
-        return self._stored() or promotions.attach_promotions(self._sales().select(*DAY_KEY), self._timeline())
+        return self._stored() or promotions.attach_promotions(self._sales().select(*DAY_KEY), self._narrow_timeline())
 
     def _stored(self) -> DataFrame | None:
-        if self.out_dir and self._table().exists() and self._run().finished(self._table()):
-            return self._table().read()
-        return None
-
-    def _table(self) -> Table:
-        return Workspace(self.spark, self.out_dir).table(MATCHED_TABLE)
+        return self.table.read() if self.table.exists() and self._run().finished(self.table) else None
 
     def _run(self, run_id: str = "") -> Run:
-        return Run(self.spark, self.data_dir, ["daily_sales", "promotions", "products"], run_id, cutoff=self.cutoff)
+        inputs = ["daily_sales", "promotions", "products"]
+        return Run(self.spark, self.data_dir, inputs, run_id, cutoff=self.cutoff, revision=self.changes.revision())
 
     def _sales(self) -> DataFrame:
         return read_sales(self.spark, self.data_dir, self.cutoff)
 
-    def _timeline(self, *, details: bool = False) -> DataFrame:
-        return read_timeline(self.spark, self.data_dir, self.cutoff, details=details)
+    def _narrow_timeline(self) -> DataFrame:
+        return promotions.promotion_timeline(self.offers())
 
 
-@job
+@storing_job
 def sales_with_promotions(
     spark: SparkSession,
     data_dir: str,
@@ -117,14 +148,14 @@ def sales_with_promotions_lossless(spark: SparkSession, data_dir: str, *, cutoff
     Second vendors, restated and repeated rows all stay, deleted promotions are ignored, and unpromoted
     rows get a description too.
     """
-    timeline = promotions.promotion_timeline(promotions.not_deleted(read_promotions(spark, data_dir, cutoff)))
+    timeline = promotions.promotion_timeline(promotions.not_deleted(MatchedSales(spark, data_dir, cutoff).offers()))
     attached = promotions.attach_promotions(read_sales(spark, data_dir, cutoff), timeline)
     described = with_descriptions(attached, read_table(spark, data_dir, "products"))
     sale = ["vendor_id", "week_end", "description", "amount", "units"]
     return described.select(*DAY_KEY, *sale, "promo_id", "markdown_pct", "promo_flag")
 
 
-@job
+@storing_job
 def promo_sample_extract(
     spark: SparkSession,
     data_dir: str,
@@ -138,10 +169,10 @@ def promo_sample_extract(
 
     The draw comes first, so only the drawn SKUs' sales are matched in full.
     """
-    drawn = staged(draw_keys(MatchedSales(spark, data_dir, cutoff, out_dir).keys(), "sku_id", skus, seed))
+    matched = MatchedSales(spark, data_dir, cutoff, out_dir)
+    drawn = staged(draw_keys(matched.keys(), "sku_id", skus, seed))
     sales = join_lookup(read_sales(spark, data_dir, cutoff), drawn, ["sku_id"], "left_semi")
-    offers = join_lookup(read_promotions(spark, data_dir, cutoff), drawn, ["sku_id"], "left_semi")
-    timeline = promotions.described_timeline(offers, read_table(spark, data_dir, "products"))
-    sample = join_lookup(promotions.match_sales(sales, timeline), drawn, ["sku_id"])
-    extract = Workspace(spark, out_dir).csv("promo_sample").replace(sample)
+    offers = join_lookup(matched.offers(), drawn, ["sku_id"], "left_semi")
+    sample = join_lookup(matched.match(sales, offers), drawn, ["sku_id"])
+    extract = matched.workspace.csv("promo_sample").replace(sample)
     return extract.select(*DAY_KEY, "draw_rank", "amount", "units", "promo_id", "markdown_pct")

@@ -1,4 +1,4 @@
-"""Jobs for getting to know a table."""
+"""Jobs for getting to know a table: one that is stored in ``out_dir`` under that name, or else an input table."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators import profiling, quality
 from tillmark.operators.ranking import descending
-from tillmark.plans import job
+from tillmark.plans import job, storing_job
 from tillmark.session import in_parallel
-from tillmark.sources.inputs import read_table
 from tillmark.sources.listings import list_files
 from tillmark.sources.workspace import Workspace
 
@@ -28,12 +27,13 @@ def quick_view(
     spark: SparkSession,
     data_dir: str,
     *,
+    out_dir: str | None = None,
     table: str = "daily_sales",
     highest_first: Sequence[str] = ("sale_date", "amount"),
     rows: int = EXAMPLE_ROWS,
 ) -> DataFrame:
     """Show a table's row count and its first rows; by default the latest day's largest sales."""
-    return profiling.quick_view(read_table(spark, data_dir, table), descending(*highest_first), rows)
+    return profiling.quick_view(Workspace(spark, out_dir).read(table, data_dir), descending(*highest_first), rows)
 
 
 @job
@@ -41,15 +41,16 @@ def control_totals(
     spark: SparkSession,
     data_dir: str,
     *,
+    out_dir: str | None = None,
     table: str = "daily_sales",
     distinct: Mapping[str, Sequence[str]] = SALES_DISTINCT_COUNTS,
     sums: Sequence[str] = ("amount", "return_amount", "units"),
 ) -> DataFrame:
     """Give a table's row count, distinct counts and sums, to compare before and after a change."""
-    return quality.control_totals(read_table(spark, data_dir, table), distinct, sums)
+    return quality.control_totals(Workspace(spark, out_dir).read(table, data_dir), distinct, sums)
 
 
-@job
+@storing_job
 def table_profile(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, table: str = "assortment"
 ) -> DataFrame:
@@ -57,7 +58,8 @@ def table_profile(
 
     The report consists of two CSV exports: the profile and a hundred example rows.
     """
-    rows, workspace = read_table(spark, data_dir, table), Workspace(spark, out_dir)
+    workspace = Workspace(spark, out_dir)
+    rows = workspace.read(table, data_dir)
     profile, _ = in_parallel(
         spark,
         lambda: workspace.csv(f"{table}_profile").replace(profiling.profile(rows)),
@@ -67,9 +69,11 @@ def table_profile(
 
 
 @job
-def approx_table_profile(spark: SparkSession, data_dir: str, *, table: str = "daily_sales") -> DataFrame:
+def approx_table_profile(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, table: str = "daily_sales"
+) -> DataFrame:
     """Profile a table too large for the exact profile: one scan, with distinct counts good to about 1%."""
-    return profiling.approx_profile(read_table(spark, data_dir, table))
+    return profiling.approx_profile(Workspace(spark, out_dir).read(table, data_dir))
 
 
 @job

@@ -1,4 +1,4 @@
-"""Jobs that run an analyst's own SQL over the input tables."""
+"""Jobs that run an analyst's own SQL over the input tables and the stored ones."""
 
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators.frames import union_all
-from tillmark.plans import job
+from tillmark.plans import job, storing_job
 from tillmark.plans.defaults import AS_OF, SEASON_END, SEASON_START, YEAR_START
 from tillmark.sources import catalog
 from tillmark.sources.workspace import Workspace
@@ -15,11 +15,11 @@ from tillmark.sources.workspace import Workspace
 SKU_TOTALS_SCRIPT = (
     f"""CREATE OR REPLACE TEMPORARY VIEW sold_this_year AS
         SELECT * FROM daily_sales WHERE sale_date >= DATE '{YEAR_START}' AND units > 0""",
-    """CREATE OR REPLACE TEMPORARY VIEW sku_store_totals AS
+    """CREATE OR REPLACE TEMPORARY TABLE sku_store_totals AS
        SELECT sku_id, store_id, sum(units) AS units, sum(amount) AS amount
        FROM sold_this_year GROUP BY sku_id, store_id""",
-    "CACHE LAZY TABLE sku_store_totals",
-    """SELECT sku_id, count(store_id) AS store_count, sum(units) AS units,
+    """CREATE OR REPLACE TABLE sku_totals AS
+       SELECT sku_id, count(store_id) AS store_count, sum(units) AS units,
               CAST(sum(amount) AS DECIMAL(28, 2)) AS amount
        FROM sku_store_totals GROUP BY sku_id""",
 )
@@ -36,7 +36,7 @@ def _period(first_day: date, last_day: date, min_units: int) -> dict[str, Any]:
     return {"first_day": first_day, "last_day": last_day, "min_units": min_units}
 
 
-@job
+@storing_job
 def sql_script_to_table(
     spark: SparkSession,
     data_dir: str,
@@ -49,14 +49,18 @@ def sql_script_to_table(
 ) -> DataFrame:
     """Run SQL statements in order, and keep the last one's result as a table that expires in seven hours.
 
-    The statements can name the input tables in ``reads``, and afterwards SQL can name ``table``. The
-    default script totals this year's sales per SKU, by way of a view and a table cached for the session.
+    The statements can name the stored or input tables in ``reads``. ``CREATE OR REPLACE TABLE name AS`` stores a
+    table in ``out_dir``, and with ``TEMPORARY`` keeps it for the session. A last statement that is a plain query is
+    stored as ``table``. The default script totals this year's sales per SKU.
     """
-    catalog.name_inputs(spark, data_dir, reads)
-    result = catalog.run_statements(spark, statements)
-    stored = Workspace(spark, out_dir).table(table)
-    catalog.keep_result(result, stored, catalog.TABLE_LIFETIME if expires else None)
-    return catalog.name_table(stored, table)
+    workspace = Workspace(spark, out_dir)
+
+    def keep(name: str, rows: DataFrame) -> DataFrame:
+        catalog.keep_result(rows, workspace.table(name), catalog.TABLE_LIFETIME if expires else None)
+        return catalog.name_table(workspace.table(name), name)
+
+    catalog.name_tables(workspace, data_dir, reads)
+    return catalog.run_statements(spark, statements, keep=keep, result_name=table)
 
 
 @job
@@ -64,6 +68,7 @@ def saved_query_call(
     spark: SparkSession,
     data_dir: str,
     *,
+    out_dir: str | None = None,
     name: str = "store_sales",
     sql: str = STORE_SALES_QUERY,
     arguments: Mapping[str, str] = STORE_SALES_ARGUMENTS,
@@ -72,11 +77,19 @@ def saved_query_call(
 ) -> DataFrame:
     """Save a query under a name with typed arguments, and stack the results of calling it, by ``call_no``.
 
-    The default query totals each store's sales rows in a period that reach a number of units.
+    The default query totals each store's sales rows in a period that reach a number of units. With ``out_dir`` it
+    is kept there for ``call_saved_query``, and may read that folder's tables.
     """
-    catalog.name_inputs(spark, data_dir, reads)
-    catalog.save_query(spark, name, sql, arguments)
+    catalog.store_query(Workspace(spark, out_dir), data_dir, name, sql, arguments, reads)
     return union_all(
         catalog.call_query(spark, name, **values).selectExpr(f"{number} AS call_no", "*")
         for number, values in enumerate(calls, start=1)
     )
+
+
+@job
+def call_saved_query(
+    spark: SparkSession, data_dir: str, *, out_dir: str, name: str, values: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """Call a query that an earlier run saved in ``out_dir``, on the tables as they are now."""
+    return catalog.call_stored_query(Workspace(spark, out_dir), data_dir, name, values or {})

@@ -9,10 +9,9 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators.frames import without_nan
-from tillmark.plans import job
+from tillmark.plans import storing_job
 from tillmark.plans.defaults import AS_OF
 from tillmark.sources.csv_files import clean_names, read_untidy_csv
-from tillmark.sources.inputs import read_table
 from tillmark.sources.outputs import CsvExport, Table
 from tillmark.sources.workspace import Workspace
 
@@ -41,7 +40,7 @@ def load_table(rows: DataFrame, table: Table, mode: LoadMode = "replace") -> Dat
     return table.read()
 
 
-@job
+@storing_job
 def load_csv(
     spark: SparkSession,
     data_dir: str,
@@ -83,7 +82,7 @@ def with_retries(task: Callable[[], DataFrame], retries: int, wait_s: float) ->
     return task()
 
 
-@job
+@storing_job
 def daily_copy_export(
     spark: SparkSession,
     data_dir: str,
@@ -99,10 +98,10 @@ def daily_copy_export(
     """Copy a table into the workspace, then export the copy as CSV, and return what the export holds.
 
     The run date only names the run, the default destination table and the folder inside ``export_dir``.
-    Started again for the same date, it skips what is finished.
+    Started again for the same date, it skips what is finished. The ``source`` may be a stored table too.
     """
     workspace, run = Workspace(spark, out_dir), f"{source}_{run_date:%Y%m%d}"
     table = workspace.table(destination or run)
     export = CsvExport(spark, f"{export_dir}/{run}") if export_dir else workspace.csv(run)
-    copy = with_retries(lambda: copy_table(read_table(spark, data_dir, source), table, run), retries, retry_wait_s)
+    copy = with_retries(lambda: copy_table(workspace.read(source, data_dir), table, run), retries, retry_wait_s)
     return with_retries(lambda: copy_table(copy, export, run), retries, retry_wait_s)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators import territories
+from tillmark.operators.components import EDGES_PER_TASK
 from tillmark.plans import job
 from tillmark.sources.inputs import read_table
 
@@ -24,6 +25,8 @@ def store_territories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def territory_contiguous_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+def territory_contiguous_areas(
+    spark: SparkSession, data_dir: str, *, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """Split each buying office's territory into connected areas, to find tracts cut off from the rest."""
-    return territories.contiguous_areas(*_read(spark, data_dir))
+    return territories.contiguous_areas(*_read(spark, data_dir), edges_per_task)

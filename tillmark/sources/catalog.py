@@ -1,31 +1,39 @@
 """Working by name: SQL scripts, views, saved queries and tables that expire."""
 
 import logging
+import re
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.functions.text import quoted
-from tillmark.sources.inputs import read_table, table_path
+from tillmark.sources.inputs import table_path
 from tillmark.sources.outputs import Table
+from tillmark.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 TABLE_LIFETIME = timedelta(hours=7)
 
+# Spark's own catalog has neither temporary tables nor a safe way to replace a table, so scripts get both from here.
+_TABLE_FROM_QUERY = re.compile(r"\s*CREATE\s+OR\s+REPLACE\s+(TEMP(?:ORARY)?\s+)?TABLE\s+(\w+)\s+AS\b", re.IGNORECASE)
+
+Keep = Callable[[str, DataFrame], DataFrame]
+
 
 def _dotted(name: str) -> str:
     return ".".join(map(quoted, name.split(".")))
 
 
-def name_inputs(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> None:
-    """Let the session's SQL read input tables by their names, as they are now and not as they were cached."""
+def name_tables(workspace: Workspace, data_dir: str | None, tables: Sequence[str]) -> None:
+    """Let the session's SQL read stored and input tables by name, as they are now and not as they were cached."""
     for table in tables:
-        spark.catalog.refreshByPath(table_path(data_dir, table))
-        read_table(spark, data_dir, table).createOrReplaceTempView(table)
+        if data_dir:
+            workspace.spark.catalog.refreshByPath(table_path(data_dir, table))
+        workspace.read(table, data_dir).createOrReplaceTempView(quoted(table))
 
 
 def name_table(table: Table, name: str) -> DataFrame:
@@ -42,13 +50,27 @@ def name_table(table: Table, name: str) -> DataFrame:
     return spark.table(_dotted(name))
 
 
+def _for_the_session(name: str, rows: DataFrame) -> DataFrame:
+    rows.sparkSession.catalog.dropTempView(name)
+    rows.createTempView(name)
+    return rows.sparkSession.table(name).cache()
+
+
 def run_statements(
-    spark: SparkSession, statements: str | Sequence[str], arguments: Mapping[str, Any] | None = None
+    spark: SparkSession,
+    statements: str | Sequence[str],
+    arguments: Mapping[str, Any] | None = None,
+    *,
+    keep: Keep | None = None,
+    result_name: str | None = None,
 ) -> DataFrame:
     """Run one SQL statement or several in order, stopping at the first failure.
 
     ``arguments`` fill ``:name`` markers. The last statement's result is returned without being
     computed; queries before it are run to the end, so that they can serve as assertions.
+
+    With ``keep``, ``CREATE OR REPLACE TABLE name AS query`` calls ``keep(name, rows)``, and its ``TEMPORARY`` form
+    caches the rows for the session. A last statement that creates no table is kept under ``result_name``.
     """
     statements = [statements] if isinstance(statements, str) else list(statements)
     if not statements:
@@ -56,8 +78,14 @@ def run_statements(
     for number, statement in enumerate(statements, start=1):
         started = time.monotonic()
         try:
-            result = spark.sql(statement, args=dict(arguments) if arguments else None)
-            if number < len(statements) and not result.isLocal():
+            creates = keep and _TABLE_FROM_QUERY.match(statement)
+            result = spark.sql(statement[creates.end() :] if creates else statement, args=dict(arguments or {}) or None)
+            if creates:
+                temporary, name = creates.groups()
+                result = (_for_the_session if temporary else keep)(name, result)
+            elif number == len(statements):
+                result = keep(result_name, result) if keep and result_name else result
+            elif not result.isLocal():
                 result.write.format("noop").mode("append").save()
         except Exception as failure:
             failure.add_note(f"in statement {number} of {len(statements)}")
@@ -96,3 +124,21 @@ def call_query(spark: SparkSession, name: str, /, **values: Any) -> DataFrame:
     """Call a saved query. Spark refuses a call with a missing or unknown argument."""
     passed = ", ".join(f"{quoted(argument)} => ?" for argument in values)
     return spark.sql(f"SELECT * FROM {quoted(name)}({passed})", args=list(values.values()))
+
+
+def store_query(
+    workspace: Workspace, data_dir: str | None, name: str, sql: str, arguments: Mapping[str, str], reads: Sequence[str]
+) -> None:
+    """Create or replace a named query in the workspace, where later processes find it. Faulty SQL is refused."""
+    name_tables(workspace, data_dir, reads)
+    save_query(workspace.spark, name, sql, arguments)
+    workspace.query(name).save(lambda folder: None, sql=sql, arguments=dict(arguments), reads=list(reads))
+
+
+def call_stored_query(workspace: Workspace, data_dir: str | None, name: str, values: Mapping[str, Any]) -> DataFrame:
+    """Call a query of the workspace by its name, on the current state of the tables that it reads."""
+    if not (stored := workspace.query(name).properties()):
+        raise FileNotFoundError(f"no query named {name} has been saved in {workspace.path}")
+    name_tables(workspace, data_dir, stored["reads"])
+    save_query(workspace.spark, name, stored["sql"], stored["arguments"])
+    return call_query(workspace.spark, name, **values)

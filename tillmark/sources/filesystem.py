@@ -1,5 +1,6 @@
 """Small metadata operations on any file system that Spark can reach. No table data passes through here."""
 
+from collections.abc import Iterator, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,20 +27,37 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isFile()
 
 
-def _matches(spark: SparkSession, pattern: str):
-    system, location = _locate(spark, pattern)
-    return system.globStatus(location) or []
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files in and below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted names of the files and folders that match a glob pattern."""
-    return [match.getPath().getName() for match in _matches(spark, pattern)]
+    system, location = _locate(spark, pattern)
+    return [match.getPath().getName() for match in system.globStatus(location) or []]
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path that sorts last among those that match a glob pattern."""
-    matches = _matches(spark, pattern)
-    return matches[-1].getPath().toString() if matches else None
+def all_files(spark: SparkSession, folder: str, containing: Sequence[str] = ()) -> Iterator[tuple[str, int, int]]:
+    """Name, bytes and modification time in milliseconds of every file below a folder whose name has all the strings."""
+    system, location = _locate(spark, folder)
+    pending = [location]
+    while pending:
+        entries = system.listStatusIterator(pending.pop())
+        while entries.hasNext():
+            if (entry := entries.next()).isDirectory():
+                pending.append(entry.getPath())
+                continue
+            name = entry.getPath().getName()
+            if all(text in name for text in containing):
+                yield name, entry.getLen(), entry.getModificationTime()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -81,11 +99,10 @@ class TemporaryFolder:
         self._system.cancelDeleteOnExit(self._location)
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """Text that changes when files are added under ``path``, or when it is rewritten."""
-    system, location = _locate(spark, path)
-    status, content = system.getFileStatus(location), system.getContentSummary(location)
-    return f"{status.getPath()} {status.getModificationTime()} {content.getFileCount()} {content.getLength()}"
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """Text that changes when a data file under the paths is added, removed or rewritten. No file is opened."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return str(listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").collect()[0][0])
 
 
 def stored_columns(scan: DataFrame) -> list[str] | None:

@@ -45,6 +45,7 @@ SCHEMAS = {
         acceleration double, sa double""",
     "contact_labels": "contact_id string, step int, entity_1 string, entity_2 string, contact int",
 }
+SCHEMAS["promotion_changes"] = f"change_id bigint, load_no int, {SCHEMAS['promotions']}"
 
 # An unreadable file must fail the job, even on a cluster that is set to skip such files.
 STRICT_READING = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}

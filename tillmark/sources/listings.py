@@ -1,11 +1,19 @@
 """Folders as tables of their files."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.text import size_text, utc_time_text
+from tillmark.sources import filesystem
+from tillmark.sources.scratch import staged
+
+_LISTING = pa.schema({"file_name": pa.string(), "size_bytes": pa.int64(), "modified_ms": pa.int64()})
+_FILES_AT_ONCE = 200_000
 
 
 def list_files(
@@ -18,16 +26,17 @@ def list_files(
 ) -> DataFrame:
     """List the files in and below a folder whose names contain all given strings, with size and time.
 
-    Case matters. No file is opened. As in any Spark scan, empty files and names that start with a dot
-    or an underscore are passed over.
+    Case matters. No file is opened. A Spark scan would pass over empty files and names that start with a dot
+    or an underscore, so the rows come from the file system's own listing, a bounded number at a time.
     """
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    files = listing.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("length").alias("size_bytes"),
-        size_text("length", metric=metric, decimals=decimals).alias("size_text"),
-        utc_time_text("modificationTime").alias("time_text"),
+    pages = [
+        staged(spark.createDataFrame(pa.table(dict(zip(_LISTING.names, zip(*page))), schema=_LISTING)))
+        for page in batched(filesystem.all_files(spark, folder, containing), _FILES_AT_ONCE)
+    ]
+    listing = reduce(DataFrame.union, pages) if pages else spark.createDataFrame(_LISTING.empty_table())
+    return listing.withColumn("modified", F.timestamp_millis("modified_ms")).select(
+        "file_name",
+        "size_bytes",
+        size_text("size_bytes", metric=metric, decimals=decimals).alias("size_text"),
+        utc_time_text("modified").alias("time_text"),
     )
-    for text in containing:
-        files = files.where(F.col("file_name").contains(text))
-    return files

@@ -11,6 +11,7 @@ Nothing is overwritten or deleted. Of two writers that race, the second one fail
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -25,7 +26,7 @@ from tillmark.sources import filesystem
 from tillmark.sources.csv_files import read_back, write_csv
 from tillmark.sources.inputs import STRICT_READING
 
-Audit = Callable[[DataFrame], None]
+Audit = Callable[[DataFrame], dict[str, Any] | None]
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 _PARTITION = "partition_no"
@@ -58,9 +59,16 @@ class Output:
         self.path = filesystem.absolute(spark, str(path))
 
     def current(self) -> Version:
-        """The version that was published last."""
-        note = filesystem.last_match(self.spark, f"{self.path}/_notes/*.json")
-        return Version(**json.loads(filesystem.read_text(self.spark, note))) if note else Version()
+        """The version that was published last. Notes are numbered without gaps, so bisection finds it."""
+
+        def unpublished(number: int) -> bool:
+            return not filesystem.exists(self.spark, self._note(number))
+
+        beyond = 1
+        while not unpublished(beyond):
+            beyond *= 2
+        last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=unpublished) - 1
+        return Version(**json.loads(filesystem.read_text(self.spark, self._note(last)))) if last else Version()
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -92,6 +100,9 @@ class Output:
         write(f"{self.path}/{folder}")
         self._publish(previous, [folder], properties)
 
+    def _note(self, number: int) -> str:
+        return f"{self.path}/_notes/{number:08d}.json"
+
     def _new_folder(self, previous: Version) -> str:
         return f"{previous.number + 1:08d}-{uuid4().hex[:8]}"
 
@@ -101,8 +112,7 @@ class Output:
 
     def _publish(self, previous: Version, folders: list[str], properties: dict[str, Any]) -> None:
         version = Version(previous.number + 1, folders, properties)
-        note = f"{self.path}/_notes/{version.number:08d}.json"
-        filesystem.create_text(self.spark, note, json.dumps(asdict(version), indent=1))
+        filesystem.create_text(self.spark, self._note(version.number), json.dumps(asdict(version), indent=1))
 
 
 class Table(Output):
@@ -128,20 +138,27 @@ class Table(Output):
         """Create or replace the table and return its rows. ``df`` may be computed from the table itself.
 
         ``audit`` is shown the written rows before anyone else; if it raises, the table stays as it was.
+        It may return a dict of more properties.
         """
         previous = self.current()
         folders = self._write(df, previous)
         written = self._load(folders, df.schema)
-        if audit:
-            audit(written)
+        if audit and isinstance(findings := audit(written), dict):
+            properties |= findings
         self._publish(previous, folders, properties | self._layout(df))
         return written
 
-    def append(self, df: DataFrame, **properties: Any) -> None:
-        """Add rows, all or none, creating the table if need be. Columns are matched by name."""
+    def append(
+        self, df: DataFrame, *, absorbing: Sequence[str] = (), merge: Merge = DataFrame.union, **properties: Any
+    ) -> None:
+        """Add rows, all or none, creating the table if need be. Columns are matched by name.
+
+        The current folders named in ``absorbing`` are replaced by ``merge(their rows, df)``.
+        """
         previous = self.current()
         df = self._conform(df, previous)
-        folders = previous.folders + self._write(df, previous)
+        rows = merge(self._load(absorbing, df.schema), df) if absorbing else df
+        folders = sorted(set(previous.folders) - set(absorbing)) + self._write(rows, previous)
         self._publish(previous, folders, previous.properties | properties | self._layout(df))
 
     def upsert(self, changes: DataFrame, merge: Merge, **properties: Any) -> None:
@@ -195,7 +212,7 @@ class Table(Output):
         numbered.write.partitionBy(_PARTITION).parquet(target)
         return self._partition_folders(folder)
 
-    def _load(self, folders: list[str], schema: StructType) -> DataFrame:
+    def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return self.spark.range(0).select().to(schema.toNullable())
         return self._read_files([f"{self.path}/{folder}" for folder in folders], schema)

@@ -59,7 +59,7 @@ def staged(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def short_lived(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A ``staged`` for bulky tables that only this block reads. It writes to a new folder, which goes with the block."""
+    """A ``staged`` for bulky tables that only this block reads. Their new folder goes with the block."""
     folder = filesystem.TemporaryFolder(spark, _own_folder(spark, shared_folder(spark)), prefix="brief-")
     try:
         yield lambda df: _kept_at(df, f"{folder.path}/{uuid4().hex}")

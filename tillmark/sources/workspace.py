@@ -27,6 +27,24 @@ class Workspace:
         """The Parquet table ``tables/<name>``."""
         return Table(self.spark, f"{self.path}/tables/{name}", partition)
 
+    def stored(self, name: str) -> Table:
+        """An existing table, partitioned as it was written."""
+        if not (properties := self.table(name).properties()):
+            raise FileNotFoundError(f"no table named {name} has been written in {self.path}")
+        return self.table(name, properties["partition"])
+
+    def read(self, name: str, data_dir: str | None = None) -> DataFrame:
+        """The current rows of the stored table of that name, or else of the input table in ``data_dir``.
+
+        A table that a feed keeps may hold rows that later ones supersede. Its property ``current_rows``
+        is then the SQL that picks from ``{rows}`` those that count.
+        """
+        if data_dir and not self.table(name).exists():
+            return read_table(self.spark, data_dir, name)
+        table = self.stored(name)
+        current_rows = table.properties().get("current_rows")
+        return self.spark.sql(current_rows, rows=table.read()) if current_rows else table.read()
+
     def csv(self, name: str) -> CsvExport:
         """The CSV files ``exports/<name>``."""
         return CsvExport(self.spark, f"{self.path}/exports/{name}")
@@ -35,6 +53,10 @@ class Workspace:
         """The saved model ``models/<name>``."""
         return Output(self.spark, f"{self.path}/models/{name}")
 
+    def query(self, name: str) -> Output:
+        """The saved query ``queries/<name>``."""
+        return Output(self.spark, f"{self.path}/queries/{name}")
+
 
 class Run:
     """What a job's stored results are made from: its input tables as they are now, and its arguments.
@@ -48,12 +70,17 @@ class Run:
         # A broken input should stop the job now, and not hours later in the stage that reads it.
         for table in tables:
             read_table(spark, data_dir, table)
-        inputs = [filesystem.fingerprint(spark, table_path(data_dir, table)) for table in sorted(tables)]
+        inputs = filesystem.fingerprint(spark, [table_path(data_dir, table) for table in tables]) if tables else None
         identity = repr((__version__, inputs, sorted(arguments.items())))
         self.mark = {"made_from": hashlib.sha256(identity.encode()).hexdigest()[:16]}
         if run_id:
             self.mark["run_id"] = run_id
 
+    @classmethod
+    def following(cls, *earlier: Output, run_id: str = "") -> "Run":
+        """A run that is made from stored results alone, in the versions that they have now."""
+        return cls(earlier[0].spark, "", [], run_id, versions=[output.current().folders for output in earlier])
+
     def finished(self, output: Output) -> bool:
         """Whether ``output`` is already what this run would write."""
         return self.mark.items() <= output.properties().items()

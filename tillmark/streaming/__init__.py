@@ -1,6 +1,6 @@
 """Jobs that keep a stored table current while rows arrive.
 
-The stored table is the only state. Each batch touches just the partitions that it changes, so no row is
-too late, nothing needs a watermark, and no state store grows without bound. A batch is published
-together with its number, which makes the replay of a batch after a restart do nothing.
+A batch costs about what it holds: it is appended, or touches just the partitions that it changes. No row is too
+late, so nothing needs a watermark. A batch is published together with its stream's id and its number, which makes
+the replay of a batch after a restart do nothing, and a stream that has lost its checkpoint fail.
 """

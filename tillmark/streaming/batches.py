@@ -1,7 +1,9 @@
 """Reading a folder as a stream, and applying each batch to stored tables exactly once."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,8 @@ from tillmark.sources import filesystem
 from tillmark.sources.inputs import SCHEMAS, STRICT_READING
 from tillmark.sources.outputs import Merge, Table
 
-BATCHES_PER_COMPACTION = 25
+BATCHES_PER_COMPACTION = 6
+_TRIFLING_BYTES = 64 << 10
 
 
 def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -23,34 +26,57 @@ def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int
     return reader.options(**STRICT_READING, maxFilesPerTrigger=files_per_batch).parquet(path)
 
 
+def _small_recent_folders(table: Table) -> list[str]:
+    """The folders for the next batch to absorb: enough of the latest writes, none of which dwarfs those after it.
+
+    A large write is thus left alone until half as much has come after it, and a row is rewritten only a few times.
+    """
+    writes = [(name, list(folders)) for name, folders in groupby(table.current().folders, lambda f: f.split("/")[0])]
+    if len(writes) + 1 < BATCHES_PER_COMPACTION:
+        return []
+    taken, total = [], 0
+    for name, folders in reversed(writes):
+        size = filesystem.size(table.spark, f"{table.path}/{name}")
+        if taken and size > max(2 * total, _TRIFLING_BYTES):
+            break
+        taken.append(folders)
+        total += size
+    return [folder for folders in taken for folder in folders] if len(taken) + 1 >= BATCHES_PER_COMPACTION else []
+
+
 @dataclass(frozen=True)
 class Batch:
-    """The rows of one batch, with writes that skip a table which already has them."""
+    """The rows of one batch of a ``stream``, with writes that skip a table which already has them."""
 
     rows: DataFrame
     number: int
+    stream: str
 
     def _is_new_to(self, table: Table) -> bool:
-        # Spark replays only the last batch, so the last number is all that a table has to remember.
-        return table.properties().get("batch") != self.number
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """``Table.append``, once. Now and then the small files of earlier batches are rewritten along with it."""
-        if (self.number + 1) % BATCHES_PER_COMPACTION == 0:
-            self.upsert(table, rows, lambda stored, arrived: stored.unionByName(arrived))
-        elif self._is_new_to(table):
-            table.append(rows, batch=self.number)
-
-    def append_new(self, table: Table, rows: DataFrame, key: list[str]) -> None:
-        """Append the rows whose key, which must determine their partition, the table doesn't have yet."""
-        if table.exists():
-            rows = rows.join(table.read(table.partitions_of(rows)), key, "left_anti")
-        self.append(table, rows)
+        stored = table.properties()
+        if stored.get("stream", self.stream) != self.stream:
+            raise RuntimeError(f"{table.path} was filled by another stream; restore its checkpoint or use a new table")
+        return self.number > stored.get("batch", -1)
+
+    def append(self, table: Table, rows: DataFrame, current_rows: str | None = None) -> None:
+        """``Table.append``, once. Now and then the small files of the batches before are rewritten along with it.
+
+        ``current_rows`` is SQL that leaves out the superseded ones among ``{rows}``. Readers apply it, and so does
+        each rewrite.
+        """
+
+        def fold(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+            both = arrived.unionByName(stored)
+            return both.sparkSession.sql(current_rows, rows=both) if current_rows else both
+
+        if self._is_new_to(table):
+            notes = {"stream": self.stream, "batch": self.number, "current_rows": current_rows}
+            table.append(rows, absorbing=_small_recent_folders(table), merge=fold, **notes)
 
     def upsert(self, table: Table, changes: DataFrame, merge: Merge) -> None:
         """``Table.upsert``, once."""
         if self._is_new_to(table):
-            table.upsert(changes, merge, batch=self.number)
+            table.upsert(changes, merge, stream=self.stream, batch=self.number)
 
 
 def start(stream: DataFrame, table: Table, apply: Callable[[Batch], None], interval: str | None) -> StreamingQuery:
@@ -59,5 +85,10 @@ def start(stream: DataFrame, table: Table, apply: Callable[[Batch], None], inter
     With an ``interval`` such as '1 minute' the query keeps running; without, it ends once it has caught up.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(lambda rows, number: apply(Batch(rows, number)))
-    return writer.option("checkpointLocation", f"{table.path}/_checkpoint").trigger(**trigger).start()
+    checkpoint = f"{table.path}/_checkpoint"
+
+    def on_batch(rows: DataFrame, number: int) -> None:
+        identity = json.loads(filesystem.read_text(table.spark, f"{checkpoint}/metadata"))
+        apply(Batch(rows, number, identity["id"]))
+
+    return stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(**trigger).start()

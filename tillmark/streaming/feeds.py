@@ -8,57 +8,61 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillmark.operators import alerts, promotions, tracking
-from tillmark.operators.assortment import newest_prices
+from tillmark.operators.assortment import NEWEST_PRICES, newest_prices
 from tillmark.operators.frames import join_lookup
-from tillmark.operators.promotions import SHELF
 from tillmark.operators.tracking import TRAJECTORY
 from tillmark.plans.defaults import CUTOFF
 from tillmark.session import in_parallel
-from tillmark.sources.documents import DOCUMENT_KEY
 from tillmark.sources.outputs import Table, by_hash, by_month
 from tillmark.sources.scratch import staged
 from tillmark.sources.workspace import Workspace
 from tillmark.streaming.batches import Batch, start
 
-# A table keeps the number of buckets that it was created with. A nightly run changes most prices, so many
-# buckets would spare nothing there. Samples come from the few games being played, so they spare nearly all.
-PRICE_BUCKETS = 8
+# A table keeps the number of buckets that it was created with. Samples come from the few games being played,
+# so a batch spares nearly all of them.
 GAME_BUCKETS = 4096
 
 
 class Feed(NamedTuple):
-    """A running query and the table that it keeps."""
+    """A running query and the name of the table that it keeps in a workspace."""
 
     query: StreamingQuery
-    table: Table
+    workspace: Workspace
+    name: str
+
+    @property
+    def table(self) -> Table:
+        """The table's files."""
+        return self.workspace.stored(self.name)
 
     def result(self) -> DataFrame:
-        """Wait for the query to end, and read the table."""
+        """Wait for the query to end, and read the table's current rows."""
         self.query.awaitTermination()
-        return self.table.read()
+        return self.workspace.read(self.name)
 
 
 def feed_alerts(documents: DataFrame, workspace: Workspace, *, interval: str | None = None) -> Feed:
     """Append the alerts of arriving documents to ``live_alerts``, each once however often it is delivered.
 
-    Unreadable documents are kept in ``live_alert_rejects``. Equal alerts have the same week, so a batch
-    is compared only with the stored alerts of its own months.
+    Unreadable documents are kept in ``live_alert_rejects``. Spark's state store remembers a digest of every
+    alert and reject, so a batch never reads the stored ones.
     """
     table = workspace.table("live_alerts", by_month("alert_week"))
     rejects = workspace.table("live_alert_rejects")
 
+    outcomes = alerts.listed_alerts(alerts.parse_documents(documents), with_rejects=True)
+    news = outcomes.withColumn("digest", F.expr("unhex(sha2(to_json(struct(*)), 256))")).dropDuplicates(["digest"])
+
     def apply(batch: Batch) -> None:
-        parsed = alerts.parse_documents(batch.rows).persist()
+        rows = batch.rows.persist()
         try:
-            in_parallel(
-                workspace.spark,
-                lambda: batch.append_new(table, alerts.flatten(parsed), ["record"]),
-                lambda: batch.append_new(rejects, alerts.rejected_documents(parsed), DOCUMENT_KEY),
-            )
+            listed = rows.where("rejected IS NULL").drop("rejected", "digest")
+            batch.append(table, listed, current_rows=alerts.DISTINCT_ALERTS)
+            batch.append(rejects, rows.where("rejected IS NOT NULL").select("rejected.*"))
         finally:
-            parsed.unpersist()
+            rows.unpersist()
 
-    return Feed(start(documents, table, apply, interval), table)
+    return Feed(start(news, table, apply, interval), workspace, "live_alerts")
 
 
 def feed_weekly_sales(
@@ -81,31 +85,28 @@ def feed_weekly_sales(
         attached = promotions.attach_promotions(promotions.valid_sales(batch.rows, cutoff), timeline)
         batch.upsert(table, promotions.weekly_sales(attached), add_up)
 
-    return Feed(start(sales, table, apply, interval), table)
+    return Feed(start(sales, table, apply, interval), workspace, "live_weekly_sales")
 
 
-def feed_prices(
-    assortment: DataFrame, workspace: Workspace, *, buckets: int = PRICE_BUCKETS, interval: str | None = None
-) -> Feed:
+def feed_prices(assortment: DataFrame, workspace: Workspace, *, interval: str | None = None) -> Feed:
     """Keep the newest price and status of every SKU and store in ``live_prices``.
 
-    A late, older row changes nothing. Rows without a key or an update time go to ``live_price_rejects``.
+    A batch's newest rows are appended, and the rows that they supersede are dropped when small files are merged;
+    until then ``Workspace.read`` leaves them out. A late, older row changes nothing.
+    Rows without a key or an update time go to ``live_price_rejects``.
     """
-    table = workspace.table("live_prices", by_hash(SHELF, buckets))
+    table = workspace.table("live_prices")
     rejects = workspace.table("live_price_rejects")
     usable = F.expr("sku_id IS NOT NULL AND store_id IS NOT NULL AND updated_ts IS NOT NULL")
 
-    def keep_newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return newest_prices(stored.unionByName(arrived))
-
     def apply(batch: Batch) -> None:
         in_parallel(
             workspace.spark,
-            lambda: batch.upsert(table, newest_prices(batch.rows.where(usable)), keep_newest),
+            lambda: batch.append(table, newest_prices(batch.rows.where(usable)), current_rows=NEWEST_PRICES),
             lambda: batch.append(rejects, batch.rows.where(~usable)),
         )
 
-    return Feed(start(assortment, table, apply, interval), table)
+    return Feed(start(assortment, table, apply, interval), workspace, "live_prices")
 
 
 def feed_motion_features(
@@ -128,4 +129,4 @@ def feed_motion_features(
         blank = (name if name in tracking.MOTION else f"DOUBLE(NULL) AS {name}" for name in tracking.MOTION_FEATURES)
         batch.upsert(table, batch.rows.selectExpr(*tracking.SAMPLE_KEY, *blank), recompute)
 
-    return Feed(start(samples, table, apply, interval), table)
+    return Feed(start(samples, table, apply, interval), workspace, "live_motion_features")

@@ -13,7 +13,7 @@ from tillmark.sources.inputs import read_table, table_path
 from tillmark.sources.workspace import Workspace
 from tillmark.streaming import feeds
 from tillmark.streaming.batches import read_stream
-from tillmark.streaming.feeds import GAME_BUCKETS, PRICE_BUCKETS
+from tillmark.streaming.feeds import GAME_BUCKETS
 
 
 def _follow(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -39,12 +39,10 @@ def follow_daily_sales(
 
 
 @job
-def follow_assortment(
-    spark: SparkSession, data_dir: str, *, out_dir: str, buckets: int = PRICE_BUCKETS, interval: str | None = None
-) -> DataFrame:
+def follow_assortment(spark: SparkSession, data_dir: str, *, out_dir: str, interval: str | None = None) -> DataFrame:
     """Keep the newest price and status of every SKU and store while assortment runs arrive."""
     runs = _follow(spark, data_dir, "assortment")
-    return feeds.feed_prices(runs, Workspace(spark, out_dir), buckets=buckets, interval=interval).result()
+    return feeds.feed_prices(runs, Workspace(spark, out_dir), interval=interval).result()
 
 
 @job
