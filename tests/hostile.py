@@ -99,6 +99,13 @@ def _promotions(dice):
     return dice.with_copies(rows + revised)
 
 
+def _promotion_changes(dice):
+    """Several changes per key, numbered without regard to the load that brings them."""
+    rows = _promotions(dice)[:150]
+    numbered = zip(dice.sample(range(1000), len(rows)), rows)
+    return dice.with_copies([{"change_id": id, "load_no": dice.randrange(5)} | row for id, row in numbered])
+
+
 def _assortment(dice):
     runs = [date(2021, 12, 31), date(2022, 1, 1), *_days("2022-12-12", 3), date(2022, 12, 13), date(2022, 12, 13)]
     edges = ["-0.5", "0", "0.004", "99.9949", "99.995", "100", "100.0049", "100.005", "109.999", "113.9951"]
@@ -253,4 +260,5 @@ def hostile_tables(seed):
         "tracts": _tracts(dice),
         "tracking": tracking,
         "contact_labels": labels,
+        "promotion_changes": _promotion_changes(dice),
     }

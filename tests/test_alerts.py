@@ -7,14 +7,15 @@ from itertools import product
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.examples import four_weeks
-from tests.support import assert_rows, frame, plan_of, rows_of
+from tests.support import assert_rows, frame, plan_of, rows_of, write_tables
 from tillmark.operators import alerts
 from tillmark.plans.alerts import documents, ingest
 from tillmark.sources.csv_files import write_csv
-from tillmark.sources.documents import live_store
-from tillmark.sources.payloads import read_literal, read_plain_literal, to_json_text
+from tillmark.sources.documents import exported_store, live_store
+from tillmark.sources.payloads import read_in_spark, read_literal, read_plain_literal, to_json_text
 from tillmark.sources.workspace import Workspace
 
 WEEK = date(2022, 3, 6)
@@ -72,6 +73,9 @@ def test_which_payloads_can_be_read(spark):
         holding()[:-1]: "rejected",
         holding() + " tail": "rejected",
         json.dumps(holding()): "rejected",
+        **{f'{{"notification_count": 1, "sales_alert": []}}{tail}': "rejected" for tail in (" x", "]", ",0]", ", {}")},
+        '{"notification_count": "?", "notification_count": 1, "sales_alert": []}': "ok",
+        holding("(1, 2)"): "rejected",
         holding("None"): "rejected",
         holding("'{}'"): "rejected",
         holding("[{}]"): "rejected",
@@ -113,7 +117,8 @@ def test_each_payload_passes_through_python_once(spark):
             {"'2020-02-29'": date(2020, 2, 29)},
             ["'2021-02-29'", "'2020-2-9'", "'2020-02-29 '", "20200229"],
         ),
-        ("user_id", {"' x'": " x", "''": ""}, ["7", "['x']"]),
+        ("sku_id", {str(10**16): 10**16}, ["1e15", "1e16", "-9.223372036854775808e18", "1e19", "(7,)"]),
+        ("user_id", {"' x'": " x", "''": ""}, ["7", "['x']", "(1, 2)", "b'x'", "1e999", "{'x'}", "1j"]),
         ("notification_count", {"0": 0}, ["'3'", "3.5", str(2**31)]),
     ],
 )
@@ -135,6 +140,38 @@ def test_alerts_are_equal_by_value_whatever_their_notation_or_document(spark):
     assert rows_of(flat, "user_id", "sku_id") == [("00", 1)] + [("01", 2)] * len(different)
 
 
+def test_values_that_json_lacks_keep_their_kind_and_compare_by_value(spark):
+    groups = [["(1, 2)", "(1.0, 2)"], ["'(1, 2)'"], ["[1, 2]"], ["{1, 2}", "{2.0, 1}"], ["b'x'"], ['"b\'x\'"']]
+    groups += [["1e999", "2e999"], ["-1e999"], ["'inf'"], ["1e20", str(10**20)], ["'1e+20 Infinity'"]]
+    payload = holding(*(f"{{'x': {text}}}" for group in groups for text in group))
+    assert alerts.flatten(parse(spark, [payload])).count() == len(groups)
+
+
+def test_spark_reads_ordinary_json_itself_and_as_python_would(spark):
+    ordinary = ["1", "-0", "-0.0", "1.50", "100.0", "0.0001", "123456789.123456", '"é\\u00e9\\n 1e5"', '[{"b": null}]']
+    unusual = ["1e2", "0.00001", "0.10000000000000001", "12345678901234567.0", "9" * 40]
+    payloads = [f'{{"notification_count": 1, "sales_alert": [{{"x": {text}}}]}}' for text in ordinary + unusual]
+    both = frame(spark, "payload string, rewritten string", [(text, to_json_text(text)) for text in payloads])
+    read = both.select(F.to_json(read_in_spark(F.col("payload"))), F.to_json(F.parse_json("rewritten"))).collect()
+    assert [ours for ours, _ in read] == [theirs for _, theirs in read[: len(ordinary)]] + [None] * len(unusual)
+
+
+def test_other_users_documents_are_dropped_before_payloads_are_shuffled(spark):
+    export = frame(spark, "alert_documents", [(str(WEEK), user, holding()) for user in "uuv"])
+    found = exported_store(export)(frame(spark, "user_id string", [("u",)]), [WEEK])
+    assert "LeftSemi" in plan_of(found).partition("Exchange hashpartitioning")[2]
+    assert_rows(found, [(str(WEEK), "u", holding())])
+
+
+def test_alerts_may_have_any_number_of_keys(spark, tmp_path):
+    wide = repr({"sku_id": 7} | {f"k{number:05d}": number for number in range(20_500)})
+    data_dir = write_tables(tmp_path / "in", alert_documents=[(str(WEEK), "u", holding(wide))])
+    assert_rows(documents.alert_flatten(spark, data_dir, out_dir=tmp_path), [(WEEK, "u", 1, 7, None)])
+    lines = (line for file in tmp_path.glob("exports/flat_alerts/*/*.csv") for line in file.read_text().splitlines())
+    header, row = (line.split(",") for line in dict.fromkeys(lines))
+    assert len(header) == 20_504 and dict(zip(header, row, strict=True))["k20499"] == "20499"
+
+
 def test_documents_from_csv_become_a_csv_with_a_column_per_key(spark, tmp_path):
     payloads = [holding("{'sku_id': 1, 'a.b': 'x,\\n\"y\"'}", "{'top': [{'z': 1, 'a': None}]}"), "{'cut"]
     write_csv(frame(spark, "alert_documents", zip([str(WEEK)] * 2, "uv", payloads)), str(tmp_path / "in"))

@@ -5,6 +5,7 @@ from itertools import groupby
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, rows_of, run_sql, write_tables
@@ -66,6 +67,32 @@ def test_the_order_of_the_rows_has_no_say_in_the_model(spark):
     assert_rows(one, other)
 
 
+def test_the_number_of_cores_has_no_say_in_the_model(spark, monkeypatch):
+    def importances(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        rows = spark.range(0, 110_000, 1, cores).selectExpr("id", "sin(id) AS a", "cos(id * 7) AS b", "id % 13 AS c")
+        rows = classifiers.pack(rows.withColumn("y", F.expr("INT(a + b + sin(id * 3) > 1)")), PLANTED_FEATURES)
+        return classifiers.train(classifiers.decision_tree(4), rows, PLANTED_FEATURES, "y", "id").importances()
+
+    assert importances(cores=2) == importances(cores=5)
+
+
+def test_predictions_are_about_as_rare_as_the_labels(spark, sample_data, tmp_path):
+    balance = submission.contact_prediction_balance(spark, sample_data, out_dir=tmp_path).toPandas()
+    balance = balance.set_index(["row_set", "kind", "contact"])
+    submitted = Workspace(spark, tmp_path).read("submission").toPandas()
+    held_out = models.contact_boosted_holdout(spark, sample_data).toPandas()
+    labelled = run_sql(sample_data, definition("contact_rows")).to_pandas().dropna(subset="contact")
+    sources = {"holdout": (held_out, "predicted", held_out), "template": (submitted, "contact", labelled)}
+    assert len(balance) == 8 and balance.index.is_unique
+    for (row_set, kind, contact), figures in balance.iterrows():
+        rows, column, truth = sources[row_set]
+        hits = rows[rows.kind == kind][column] == contact
+        label_share = (truth[truth.kind == kind].contact == contact).mean()
+        assert list(figures) == pytest.approx([len(hits), hits.sum(), hits.mean(), label_share])
+        assert label_share / 2 <= hits.mean() <= 2 * label_share
+
+
 @pytest.mark.parametrize(
     ("job", "model", "cutoff", "share_of_rule"),
     [(models.contact_tree_holdout, "tree", 0.5, 0.6), (models.contact_boosted_holdout, "boosted", 0.35, 0.75)],

@@ -56,4 +56,4 @@ def test_the_job_matches_its_definition(comparisons, name, setup):
 
 
 def test_every_definition_belongs_to_a_job_or_serves_one():
-    assert set(defined_names()) - set(JOBS) == {"decoded_documents", "document_alerts"}
+    assert set(defined_names()) - set(JOBS) == {"decoded_documents", "document_alerts", "revised_promotions"}

@@ -16,7 +16,8 @@ from tillmark.operators.promotions import valid_sales
 from tillmark.sources import catalog, csv_files, scratch
 from tillmark.sources.inputs import MissingColumnError, read_table, table_path
 from tillmark.sources.listings import list_files
-from tillmark.sources.outputs import CsvExport, Table, by_month
+from tillmark.sources.outputs import CsvExport, Output, Table, by_month
+from tillmark.sources.workspace import Run, Workspace
 
 
 def test_a_missing_column_stops_the_reading(spark, tmp_path):
@@ -161,6 +162,40 @@ def test_a_listing_needs_all_strings_in_the_bare_name(spark, tmp_path):
     assert "content" not in plan_of(listing)
 
 
+def test_a_listing_holds_empty_and_hidden_files_too(spark, tmp_path):
+    sizes = {"empty.txt": 0, "_marker.txt": 1, ".hidden.txt": 2, "plain.txt": 3}
+    for name, size in sizes.items():
+        (tmp_path / name).write_bytes(b"x" * size)
+    assert_rows(list_files(spark, str(tmp_path), containing=[".txt"]).select("file_name", "size_bytes"), sizes.items())
+    assert list_files(spark, str(tmp_path), containing=["absent"]).count() == 0
+
+
+def test_a_correction_of_the_same_size_inside_a_partition_is_noticed(spark, tmp_path):
+    folder = Path(table_path(tmp_path, "figures"), "day=1")
+    folder.mkdir(parents=True)
+    table, sizes = Workspace(spark, tmp_path).table("copy"), set()
+    for amount in (10, 99):
+        pd.DataFrame({"amount": [amount]}).to_parquet(folder / "part.parquet")
+        sizes.add((folder / "part.parquet").stat().st_size)
+        copy = Run(spark, str(tmp_path), ["figures"]).stage(table, lambda: read_table(spark, str(tmp_path), "figures"))
+        assert rows_of(copy, "amount") == [(amount,)]
+    assert len(sizes) == 1
+
+
+def test_short_lived_tables_go_with_their_block_and_others_stay(spark):
+    with scratch.short_lived(spark) as briefly:
+        passing = briefly(spark.range(3))
+        lasting, files = scratch.staged(passing), passing.inputFiles()
+    assert lasting.count() == 3 and not any(Path(urlparse(file).path).exists() for file in files)
+
+
+def test_the_last_of_any_number_of_versions_is_found(spark, tmp_path):
+    output = Output(spark, tmp_path)
+    for number in range(1, 19):
+        output.save(lambda folder: None)
+        assert output.current().number == number
+
+
 def test_statements_run_in_order_and_stop_at_the_first_failure(spark):
     script = ["CREATE OR REPLACE TEMP VIEW early AS SELECT 1 AS n", "SELECT n + :more FROM early"]
     assert_rows(catalog.run_statements(spark, script, {"more": 2}), [(3,)])

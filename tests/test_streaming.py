@@ -1,12 +1,14 @@
 """Each feed ends with what a batch job makes of all rows, whatever the batches and wherever it was stopped."""
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_rows, run_sql
+from tests.examples import promotion, sale
+from tests.support import arrow_table, assert_rows, money, rows_of, run_sql
 from tillmark.operators.assortment import newest_prices
 from tillmark.operators.promotions import weekly_sales
 from tillmark.operators.tracking import motion_features
@@ -82,7 +84,7 @@ def test_appended_batches_are_compacted_and_never_applied_twice(spark, tmp_path,
     monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 3)
     table = Workspace(spark, tmp_path).table("log")
     for number in (0, 1, 1, 2, 2, 3):
-        batch = batches.Batch(spark.range(number, number + 1), number)
+        batch = batches.Batch(spark.range(number, number + 1), number, "the stream")
         batch.append(table, batch.rows)
     assert_rows(table.read(), spark.range(4))
     assert len(table.folders()) == 2
@@ -91,3 +93,76 @@ def test_appended_batches_are_compacted_and_never_applied_twice(spark, tmp_path,
 def test_an_input_that_is_one_file_can_be_followed_too(spark, hostile_data, tmp_path):
     table = jobs.follow_daily_sales(spark, hostile_data, out_dir=tmp_path)
     assert_rows(table, weekly_sales(sales_with_promotions_lossless(spark, hostile_data)))
+
+
+def test_a_stream_that_lost_its_checkpoint_is_refused(spark, tmp_path):
+    table, rows = Workspace(spark, tmp_path).table("log"), spark.range(1)
+    for number in (0, 1, 0):
+        batches.Batch(rows, number, "the stream").append(table, rows)
+    with pytest.raises(RuntimeError, match="another stream"):
+        batches.Batch(rows, 0, "a fresh start").append(table, rows)
+    assert table.read().count() == 2
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Hand a job one more file of rows, and return the table that it then holds."""
+
+    def run(job, table, rows):
+        folder = Path(table_path(tmp_path, table))
+        folder.mkdir(exist_ok=True)
+        pq.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+        return job(spark, str(tmp_path), out_dir=tmp_path)
+
+    return run
+
+
+def price(sku, day, amount, **more):
+    return {"sku_id": sku, "store_id": 1, "updated_ts": day, "run_ts": day, "price": amount} | more
+
+
+def test_small_batches_of_prices_leave_a_large_table_alone(spark, tmp_path, deliver, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 3)
+    table = Workspace(spark, tmp_path).table("live_prices")
+    deliver(jobs.follow_assortment, "assortment", [price(sku, "2022-05-02", sku) for sku in range(50_000)])
+    (large,) = table.folders()
+    deliver(jobs.follow_assortment, "assortment", [price(sku, "2022-05-03", 1) for sku in range(100)])
+    deliver(jobs.follow_assortment, "assortment", [price(sku, "2022-05-01", 2) for sku in range(50, 150)])
+    ties = [price(0, "2022-05-03", 3), price(1, "2022-05-03", None), price(2, "2022-05-04", None)]
+    current = deliver(jobs.follow_assortment, "assortment", ties)
+
+    untouched, merged = table.folders()
+    assert untouched == large and spark.read.parquet(merged).count() == 150 and current.count() == 50_000
+    expected = [(0, money(3)), (1, money(1)), (120, money(120)), (2, None), (60, money(1))]
+    assert rows_of(current.where("sku_id IN (0, 1, 2, 60, 120)"), "sku_id", "price") == expected
+
+
+def test_a_batch_of_alerts_writes_only_its_news(spark, tmp_path, deliver):
+    def document(user, *alerts):
+        # A payload made up for the test.
+        return "2022-03-06", user, repr({"notification_count": 1, "sales_alert": list(alerts)})
+
+    first = document("u", {"sku_id": 7.0}, {"sku_id": 8})
+    deliver(jobs.follow_alert_documents, "alert_documents", [first])
+    forwarded = document("v", {"sku_id": 7, "user_id": "u"}, {"sku_id": 8, "user_id": "u"}, {"sku_id": 8})
+    current = deliver(jobs.follow_alert_documents, "alert_documents", [first, forwarded])
+    assert rows_of(current, "user_id", "sku_id") == [("u", 7), ("u", 8), ("v", 8)]
+    assert spark.read.parquet(Workspace(spark, tmp_path).stored("live_alerts").folders()[-1]).count() == 2
+
+
+def test_a_late_sale_is_added_to_its_own_week(tmp_path, deliver):
+    offers = [promotion(1, "2022-03-01", "2022-03-01"), promotion(2, "2022-03-01", "2022-03-01")]
+    pq.write_table(arrow_table("promotions", offers), table_path(tmp_path, "promotions"))
+    deliver(jobs.follow_daily_sales, "daily_sales", [sale("2022-03-01"), sale("2022-06-01")])
+    current = deliver(jobs.follow_daily_sales, "daily_sales", [sale("2022-03-01"), sale("2022-03-02", amount=5)])
+    assert_rows(current, [(1, date(2022, 3, 6), 3, 2, 25, 20), (1, date(2022, 6, 5), 1, 0, 10, 0)])
+
+
+def test_a_late_sample_changes_the_two_after_it(deliver):
+    def samples(speeds):
+        return [{"play": "1_1", "entity_id": "a", "step": step, "speed": speed} for step, speed in speeds.items()]
+
+    deliver(jobs.follow_tracking, "tracking", samples({1: 1.0, 3: 7.0, 4: 15.0}))
+    current = deliver(jobs.follow_tracking, "tracking", samples({2: 3.0, 3: 7.0}))
+    expected = [(1, 1.0, None, None), (2, 3.0, 2.0, None), (3, 7.0, 4.0, 2.0), (4, 15.0, 8.0, 4.0)]
+    assert_rows(current.select("step", "speed", "speed_d1", "speed_d2"), expected)

@@ -10,9 +10,9 @@ import pytest
 from tests.support import assert_rows, failing, frame, rows_of, write_tables
 from tillmark import cli
 from tillmark.operators.pricing import with_price_endings
-from tillmark.plans.assortment.pricing import add_price_endings
+from tillmark.plans.assortment.pricing import add_price_endings, round_stored_prices
 from tillmark.plans.sales.reports import net_gross_sales, parent_vendor_ranking, yoy_by_sku
-from tillmark.plans.tables import scripts, transfers
+from tillmark.plans.tables import inspection, scripts, transfers
 from tillmark.sources.inputs import read_table
 from tillmark.sources.outputs import CsvExport, Table
 from tillmark.sources.workspace import Workspace
@@ -61,6 +61,46 @@ def test_endings_are_added_in_place_and_replaced_by_a_rerun(spark, ladder, tmp_p
     assert_rows(table.read(), both)
 
 
+def test_each_price_column_of_a_stored_table_keeps_its_own_endings(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", price_ladder=[("1.00", "0.99"), ("2.50", "2.49")])
+    table = Workspace(spark, tmp_path).table("offers", "id % 2")
+    table.replace(frame(spark, "id int, a decimal(18,2), b decimal(18,2)", [(1, "1.00", "102.50"), (2, None, "100")]))
+
+    def run(price):
+        return round_stored_prices(spark.newSession(), data_dir, out_dir=tmp_path, table="offers", price=price)
+
+    for price in "aba":
+        rounded = run(price)
+    with pytest.raises(ValueError, match="no column c"):
+        run("c")
+    assert rounded.dtypes[3:] == [(f"rnd_{way}_{price}", "decimal(20,2)") for price in "ab" for way in ("down", "up")]
+    first = (1, 1, Decimal("102.5"), Decimal("0.99"), Decimal("2.49"), 99, 104)
+    assert_rows(table.read(partitions=[1]), [first])
+    assert_rows(table.read(), [first, (2, None, 100, None, None, 100, 100)])
+
+
+def test_a_new_session_inspects_queries_and_exports_a_stored_table_by_its_name(spark, tmp_path):
+    data_dir, place = str(tmp_path / "nothing"), {"out_dir": tmp_path}
+    table = Workspace(spark, tmp_path).table("numbers")
+    table.replace(spark.range(2))
+    query = {"name": "above", "sql": "SELECT id FROM numbers WHERE id > low", "arguments": {"low": "INT"}}
+    scripts.saved_query_call(spark.newSession(), data_dir, reads=["numbers"], calls=[{"low": 0}], **query, **place)
+    table.replace(spark.range(4))
+
+    later, named = spark.newSession(), place | {"table": "numbers"}
+    assert_rows(scripts.call_saved_query(later, data_dir, name="above", values={"low": 1}, **place), [(2,), (3,)])
+    assert rows_of(inspection.quick_view(later, data_dir, highest_first=["id"], rows=1, **named), "id") == [(3,)]
+    assert_rows(inspection.control_totals(later, data_dir, distinct={}, sums=["id"], **named), [(4, 6)])
+    assert rows_of(inspection.table_profile(later, data_dir, **named), "column_name") == [("id",)]
+    assert_rows(transfers.daily_copy_export(later, data_dir, source="numbers", **place), spark.range(4))
+    script = {"statements": ["SELECT max(id) AS top FROM numbers"], "reads": ["numbers"], "table": "top"}
+    assert_rows(scripts.sql_script_to_table(later, data_dir, **script, **place), [(3,)])
+    with pytest.raises(FileNotFoundError, match="below"):
+        scripts.call_saved_query(later, data_dir, name="below", **place)
+    with pytest.raises(Exception, match="letters"):
+        inspection.quick_view(later, data_dir, table="letters", **place)
+
+
 def test_loads_replace_append_or_refuse(spark, tmp_path):
     (tmp_path / "in.csv").write_text("the id,cut %\n1,NaN\n2,2.5\n")
 
@@ -158,6 +198,13 @@ def test_the_command_line_takes_lists_and_json(spark, hostile_data, capsys):
     assert "|28|3|" in capsys.readouterr().out.replace(" ", "")
 
 
+@pytest.mark.parametrize("name", ["daily_copy_export", "promo_alert_effect", "contact_submission"])
+def test_the_command_line_demands_a_destination_for_stored_results(name, capsys):
+    with pytest.raises(SystemExit):
+        cli.main([name, "anywhere"])
+    assert "required: --out-dir" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("name", cli.JOBS)
 def test_every_job_explains_itself(name, capsys):
     with pytest.raises(SystemExit) as ending:
