@@ -5,8 +5,6 @@ Payloads are handled as variants. A variant prints its keys sorted and its numbe
 zeros, so equal alerts have the same JSON text whatever way they were written.
 """
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,15 +108,15 @@ def flatten(parsed: DataFrame) -> DataFrame:
     return parsed.sparkSession.sql(DISTINCT_ALERTS, rows=listed_alerts(parsed))
 
 
-def one_column_per_key(alerts: DataFrame) -> DataFrame:
-    """Flat alerts with a text column for every key that any of them has; nested values are JSON."""
+def keys_seen(alerts: DataFrame) -> list[str]:
+    """Every key that any flat alert has: those of the envelope, then the others in order."""
     seen = alerts.selectExpr("explode(json_object_keys(record))").distinct().collect()
-    keys = ENVELOPE + sorted({row[0] for row in seen} - set(ENVELOPE))
-    fields = alerts.selectExpr("from_json(record, 'map<string, string>') AS fields")
-    # One lookup loop and one list of names keep the plan small, however many keys there are.
-    values = F.transform(F.from_json(F.lit(json.dumps(keys)), "array<string>"), lambda key: F.col("fields")[key])
-    in_order = fields.select(values.alias("values"))
-    return in_order.selectExpr(*(f"values[{place}] AS _{place}" for place in range(len(keys)))).toDF(*keys)
+    return ENVELOPE + sorted({row[0] for row in seen} - set(ENVELOPE))
+
+
+def fields_as_text(alerts: DataFrame) -> DataFrame:
+    """Each flat alert as a map from its keys to text; nested values are JSON."""
+    return alerts.selectExpr("from_json(record, 'map<string, string>') AS fields")
 
 
 def key_census(parsed: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def alert_flatten(
         lambda: workspace.table("flat_alerts").replace(alerts.flatten(parsed)),
         lambda: workspace.table("flat_alert_rejects").replace(alerts.rejected_documents(parsed)),
     )
-    workspace.csv("flat_alerts").replace(alerts.one_column_per_key(flat))
+    workspace.csv("flat_alerts").replace_from_maps(alerts.fields_as_text(flat), alerts.keys_seen(flat))
     return flat.select(*ALERT_COLUMNS)
 
 

@@ -1,12 +1,15 @@
 """CSV with a header, in the dialect of spreadsheets and pandas: quotes are doubled, nothing is trimmed."""
 
+import json
 import re
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tillmark.sources import filesystem
 from tillmark.sources.inputs import STRICT_READING
 
 _DIALECT = {
@@ -29,7 +32,34 @@ _UNUSED_TEXT = chr(0xFDD0) + chr(0xFFFF)
 
 def write_csv(df: DataFrame, folder: str) -> None:
     """Write one file per task into a new folder. Null is an empty field and empty text is ``""``."""
-    df.write.options(**_WRITING, maxColumns=len(df.columns) + 1).csv(folder)
+    df.write.options(**_WRITING).csv(folder)
+
+
+def _line(texts: Column) -> Column:
+    def field(text: Column) -> Column:
+        in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(r'[",\r\n]|\A\z'), in_quotes).otherwise(text)
+
+    return F.array_join(F.transform(texts, field), ",", null_replacement="")
+
+
+def write_maps_as_csv(df: DataFrame, names: Sequence[str], folder: str) -> None:
+    """Write what ``write_csv`` would for a column of maps of text, spread out into one column per name.
+
+    ``names`` must hold all keys. Lines are put together from the maps, so the plan stays small however many there are.
+    """
+    listed = F.from_json(F.lit(json.dumps(list(names))), "array<string>")
+    # The result keeps the order of the first map's keys.
+    in_order = F.map_zip_with(F.map_from_arrays(listed, listed), df[0], lambda name, _, value: value)
+    header, line = _line(listed), _line(F.map_values(in_order))
+    # The low 33 bits of this id count a task's rows.
+    starts_file = F.monotonically_increasing_id() % 2**33 == 0
+    if df.isEmpty():
+        lines = df.sparkSession.range(1, numPartitions=1).select(header)
+    else:
+        lines = df.select(F.concat_ws("\n", F.when(starts_file, header), line))
+    lines.toDF("line").write.option("maxRecordsPerFile", 0).text(folder)
+    filesystem.change_endings(df.sparkSession, folder, ".txt", ".csv")
 
 
 def read_csv(
@@ -57,7 +87,8 @@ def read_back(spark: SparkSession, folders: list[str], schema: StructType) -> Da
     if len({name.lower() for name in names}) < len(names):
         schema = StructType([StructField(f"_{index}", column.dataType) for index, column in enumerate(schema)])
     reader = spark.read.options(**_READING, multiLine=True, nullValue=_UNUSED_TEXT, maxColumns=len(names) + 1)
-    return reader.schema(schema).csv(folders).toDF(*names)
+    rows = reader.schema(schema).csv(folders)
+    return rows if schema.names == names else rows.toDF(*names)
 
 
 def clean_names(names: Sequence[str]) -> list[str]:

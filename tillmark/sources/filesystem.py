@@ -45,6 +45,15 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().getName() for match in system.globStatus(location) or []]
 
 
+def change_endings(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that were just written to a folder another ending."""
+    system, location = _locate(spark, folder)
+    for entry in system.listStatus(location):
+        if (name := entry.getPath().getName()).endswith(old):
+            if not system.rename(entry.getPath(), location.suffix(f"/{name.removesuffix(old)}{new}")):
+                raise OSError(f"cannot rename {name} in {folder}")
+
+
 def all_files(spark: SparkSession, folder: str, containing: Sequence[str] = ()) -> Iterator[tuple[str, int, int]]:
     """Name, bytes and modification time in milliseconds of every file below a folder whose name has all the strings."""
     system, location = _locate(spark, folder)

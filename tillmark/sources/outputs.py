@@ -19,11 +19,11 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillmark.functions.text import quoted
 from tillmark.sources import filesystem
-from tillmark.sources.csv_files import read_back, write_csv
+from tillmark.sources.csv_files import read_back, write_csv, write_maps_as_csv
 from tillmark.sources.inputs import STRICT_READING
 
 Audit = Callable[[DataFrame], dict[str, Any] | None]
@@ -230,6 +230,11 @@ class CsvExport(Table):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
 
+    def replace_from_maps(self, maps: DataFrame, names: Sequence[str]) -> None:
+        """Create or replace the export from a column of maps, with a text column for each of any number of names."""
+        schema = StructType([StructField(name, StringType()) for name in names]).jsonValue()
+        self.save(lambda folder: write_maps_as_csv(maps, names, folder), schema=schema, partition=None)
+
     def _write_files(self, df: DataFrame, folder: str) -> None:
         write_csv(df, folder)
 
