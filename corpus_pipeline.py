@@ -6,13 +6,17 @@ speaks against them, and count as no words in the mix. Rows that share a ``doc_i
 near duplicates. Texts are always judged whole, and no documents give no documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.llm import queries
 from tillmark.llm.decontamination import drop_contaminated
 from tillmark.llm.mixing import mix, word_count
 from tillmark.llm.ngram_jaccard import drop_near_duplicates
+from tillmark.llm.sharding import write_shards
 from tillmark.llm.toxicity import drop_toxic
+from tillmark.session import build_session
 from tillmark.sources.inputs import read_table
 from tillmark.sources.scratch import staged
 
@@ -57,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("out_folder", help="a new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(build_session(), options.data_dir), options.out_folder)

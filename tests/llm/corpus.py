@@ -2,7 +2,6 @@
 
 import random
 from collections.abc import Hashable, Iterable
-from importlib.resources import files
 from pathlib import Path
 
 import duckdb
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support import arrow_table, frame
+from tillmark.llm.queries import definition
 from tillmark.sources.inputs import table_path
 
 SCHEMAS = {
@@ -83,4 +83,4 @@ def run_definition(data_dir: str, name: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.read_parquet(table_path(data_dir, table)).create_view(table)
-        return connection.sql((files("tillmark.llm") / f"{name}.sql").read_text()).to_arrow_table()
+        return connection.sql(definition(name)).to_arrow_table()

@@ -3,11 +3,10 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING, SCHEMAS, documents, prose, with_clashes
 from tests.support import assert_rows, frame, rows_of, sample_dir
-from tillmark.llm import quality, queries
+from tillmark.llm import queries
 from tillmark.llm.quality import quality_scores
 from tillmark.llm.toxicity import drop_toxic, train_toxicity, with_toxicity
 from tillmark.sources.inputs import read_table
@@ -50,7 +49,7 @@ def test_rows_that_are_not_toxic_stay_as_they_are(spark, toxicity_model):
 def test_without_toxic_examples_nothing_is_toxic(spark):
     docs = documents(spark, ["blorch wuxx", "other words"])
     model = train_toxicity(docs, frame(spark, "doc_id bigint, toxic int", [(0, None), (1, 0)]))
-    assert all(flagged == 0 and score < 0.5 for flagged, score in rows_of(with_toxicity(docs, model), "n_flagged", "score"))
+    assert with_toxicity(docs, model).where("n_flagged = 0 AND score < 0.5").count() == 2
 
 
 @pytest.mark.parametrize(
@@ -82,7 +81,8 @@ def test_co_training_teaches_the_content_view_a_kind_of_junk_that_nobody_labelle
 
     def mean_scores(exchanges):
         scores = rows_of(quality_scores(docs, labels, exchanges=exchanges), "doc_id", "content_score", "score")
-        assert all((score >= 0.5) == (kinds[n] == "good") for n, _, score in scores if exchanges or kinds[n] != "tagged")
+        wrong = {kinds[n] for n, _, score in scores if (score >= 0.5) != (kinds[n] == "good")}
+        assert wrong <= (set() if exchanges else {"tagged"})
         return sum(content for n, content, _ in scores if kinds[n] == "tagged") / kinds.count("tagged")
 
     assert mean_scores(exchanges=2) < 0.1 < 0.5 < mean_scores(exchanges=0)
@@ -92,9 +92,3 @@ def test_without_labels_every_odd_row_has_even_odds_of_quality(spark):
     rows = [{"doc_id": 1}, {"doc_id": 1}, {"text": ""}, {"doc_id": 2, "text": "long " * 200_000, "lang": "en"}]
     scored = quality_scores(with_clashes(frame(spark, SCHEMAS["documents"], rows)), frame(spark, SCHEMAS["labels"]))
     assert_rows(scored, [(row.get("doc_id"), 0.5, 0.5, 0.5) for row in rows])
-
-
-def test_the_sample_for_fitting_keeps_to_its_bound(spark):
-    rows = spark.range(20_000).withColumn("kind", F.col("id") < 50)
-    drawn = dict(rows_of(quality.bounded_sample(rows, ["kind"], F.lit(1), 1000, seed=0).groupBy("kind").count()))
-    assert drawn[True] == 50 and 900 < drawn[False] < 1100

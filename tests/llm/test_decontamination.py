@@ -39,7 +39,8 @@ def test_hits_equal_brute_force_with_one_automaton_or_several(spark, automaton_b
     items = [(10, long_item, short_item), (9, long_item[:150], None), (9, "x x", ""), (None, "no id", "?!")]
     parts = long_item.split()
     texts = [None, "", "...", long_item, long_item, ", ".join(parts[3:16]), " ".join(parts[3:15]), "x x x y x", "No-ID"]
-    texts += ["OÙ est 42", "où\tEST_42", "où est 420", f"{prose(chance, 57)} {short_item}", f"{prose(chance, 58)} où est 42"]
+    texts += ["OÙ est 42", "où\tEST_42", "où est 420"]
+    texts += [f"{prose(chance, 57)} {short_item}", f"{prose(chance, 58)} où est 42"]
     texts += [f"{prose(chance, 40_000)} {long_item}"]
     judged = with_contamination(
         documents(spark, texts), frame(spark, ITEMS, items), fields=FIELDS, automaton_bytes=automaton_bytes

@@ -44,8 +44,8 @@ def test_with_ample_bands_the_result_is_exact_and_uses_no_python(spark, many_tas
     chance.shuffle(lines)
     texts = ["\n".join(lines[first : first + 7]) for first in range(0, len(lines), 7)]
 
-    plans, start_writing = [], DataFrameWriter.__init__
-    monkeypatch.setattr(DataFrameWriter, "__init__", lambda new, df: start_writing(new, df) or plans.append(plan_of(df)))
+    plans, start = [], DataFrameWriter.__init__
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda new, df: start(new, df) or plans.append(plan_of(df)))
     cleaned = drop_repeated_lines(documents(spark, texts), bands=16, band_size=2, slice_shingles=500)
     assert_rows(cleaned.select("doc_id", "text"), enumerate(brute_force(texts)))
     assert not [plan for plan in [*plans, plan_of(cleaned)] if "Python" in plan or "Arrow" in plan or "Pandas" in plan]

@@ -57,7 +57,8 @@ def test_components_and_link_counts_are_exact(spark, many_tasks, n, threshold, s
 
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     texts = ["a b c d e f g h i j", "a b c d e f g h i", "k l m n o p q r s", "k l m n o p q r"]
-    assert rows_of(jaccard_join(documents(spark, texts), n=1, threshold=0.9), "component_id") == [(0,), (0,), (2,), (3,)]
+    found = jaccard_join(documents(spark, texts), n=1, threshold=0.9)
+    assert rows_of(found, "component_id") == [(0,), (0,), (2,), (3,)]
 
 
 @settings(max_examples=300)

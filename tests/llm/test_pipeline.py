@@ -17,7 +17,9 @@ RESULTS = {
         "doc_id:bigint,n_words:bigint,n_hit:bigint,n_items:bigint,items_sha256:string,contaminated:boolean"
     ),
     queries.url_verdicts: "page_id:bigint,host:string,path:string,rule:string,verdict:string",
-    queries.document_shards: "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int",
+    queries.document_shards: (
+        "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int"
+    ),
     queries.documents_without_repeated_lines: "doc_id:bigint,n_lines:bigint,n_removed:bigint,text:string",
     queries.near_duplicate_embeddings: "vec_id:bigint,n_links:bigint,component_id:bigint,kept:boolean",
     queries.document_toxicity: "doc_id:bigint,held_out:boolean,score:double,predicted:int",

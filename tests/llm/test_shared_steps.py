@@ -4,11 +4,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import smallest_of_component
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, rows_of
 from tillmark.llm import logistic
-from tillmark.llm.frames import one_label_per_id, with_position
+from tillmark.llm.frames import bounded_sample, one_label_per_id, with_position
 from tillmark.llm.union_find import smallest_connected
 
 
@@ -39,3 +40,9 @@ def test_a_logistic_fit_recovers_the_odds_from_counts_and_stays_finite():
     assert np.exp(odds.of_rows(features[1:3])) == pytest.approx([1 / 9, 4], rel=0.01)
     assert 0 < logistic.fit(features[1:3], np.array([0, 1]), np.array([1e9, 1e9])).slopes[0] < 100
     assert logistic.fit(np.zeros((0, 1)), np.zeros(0)) == logistic.LogOdds(0.0, (0.0,))
+
+
+def test_a_sample_keeps_to_its_bound_and_takes_a_small_stratum_whole(spark):
+    rows = spark.range(20_000).withColumn("kind", F.col("id") < 50)
+    drawn = dict(rows_of(bounded_sample(rows, ["kind"], F.lit(1), 1000, seed=0).groupBy("kind").count()))
+    assert drawn[True] == 50 and 900 < drawn[False] < 1100

@@ -4,6 +4,8 @@ The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, q
 (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label).
 """
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,11 @@ CONTEXT_TOKENS = 1024
 MIX = {"weights": (5, 2, 1), "volume": 1.5, "most_copies": 2}
 
 
+def definition(name: str) -> str:
+    """The SQL, in DuckDB's dialect, that states the result of the query of that name. Not every query has one."""
+    return (files(__package__) / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def held_out() -> Column:
     """The third of the documents whose labels no model learns from."""
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
