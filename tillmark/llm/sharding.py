@@ -1,8 +1,9 @@
 """Shards of near equal bytes that each hold similar documents, from a k-d tree over their metadata.
 
 All cells of a level are split at once, each along its widest dimension at the weighted median. The medians are
-found by narrowing histograms over all rows, so building the tree shuffles only partial counts and collects one
-row per cell. A hash of the row breaks ties, which lets a cut pass through a hot source or a group of copies.
+found by narrowing histograms over all rows, so building the tree moves only partial counts, whose number doesn't
+grow with the rows. A hash of the row breaks ties, which lets a cut pass through a hot source or a group of copies.
+The documents themselves are shuffled once, in pieces of equal bytes, to be numbered.
 """
 
 import json
@@ -10,20 +11,24 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tillmark.llm.frames import packed, unpacked, with_position
+from tillmark.llm.frames import broadcast_if_small, packed, uniform, unpacked
 from tillmark.sources.scratch import staged
 
 # A sort key is a coordinate of 30 bits, then a tie-breaking hash of 32.
 _STEPS = 2**30 - 2
 _TIE_BITS = 32
 _ABOVE_ALL = 2**62
-_BINS = 4096
+_BINS_PER_LEVEL = 32_768
+_FEWEST_BINS_PER_CELL = 8
+_PIECE_BYTES = 32 << 20
+_PIECES_PER_TASK = 16
 # The tree travels with the plan, at some 40 bytes a shard.
-MOST_SHARDS = 1 << 21
+MOST_SHARDS = 1 << 20
 
 
 @dataclass
@@ -76,17 +81,17 @@ def _median_bins(points: DataFrame, cells: Sequence[_Cell], wanted: Sequence[int
     """Per cell the bin of its open range in which the bytes counted from ``low`` reach ``wanted``."""
     keyed = points.select("cell", "size", _sort_key(cells).alias("key"))
     low, high = _of_cell([cell.low for cell in cells]), _of_cell([cell.high for cell in cells])
-    width = _of_cell([max(0, cell.high - cell.low) // _BINS + 1 for cell in cells])
-    bins = (
+    bins = max(_FEWEST_BINS_PER_CELL, _BINS_PER_LEVEL // max(8, len(cells)))
+    width = _of_cell([max(0, cell.high - cell.low) // bins + 1 for cell in cells])
+    histogram = (
         keyed.where(F.col("key").between(low, high))
-        .groupBy("cell", F.call_function("div", F.col("key") - low, width))
+        .groupBy("cell", F.call_function("div", F.col("key") - low, width).alias("bin"))
         .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.sum("size").alias("bytes"))
     )
-    in_order = Window.partitionBy("cell").orderBy("low")
-    counted = bins.withColumn("before", F.sum("bytes").over(in_order) - F.col("bytes"))
-    reached = counted.where(F.col("before") <= _of_cell([max(0, amount) for amount in wanted]))
-    last = (F.max_by(column, "low").alias(column) for column in ("low", "high", "bytes", "before"))
-    return reached.groupBy("cell").agg(*last).collect()
+    counted = histogram.toArrow().to_pandas().sort_values(["cell", "bin"])
+    counted["before"] = counted.groupby("cell")["bytes"].cumsum() - counted["bytes"]
+    reached = counted[counted["before"] <= np.maximum(wanted, 0)[counted["cell"]]]
+    return list(reached.groupby("cell").tail(1).itertuples())
 
 
 def _split(points: DataFrame, cells: list[_Cell], dimensions: int, shard_bytes: float, tolerance: float) -> None:
@@ -127,6 +132,16 @@ def _raw_point(docs: DataFrame, dimensions: Sequence[Column | str]) -> Column:
     return F.array(*(F.when(F.abs(value) < math.inf, value) for value in coordinates))
 
 
+def _with_slots(rows: DataFrame, points: DataFrame, pieces: int) -> DataFrame:
+    """Number each shard's rows in the order of a hash. That order falls into ``pieces``, which count on their own."""
+    shuffled = uniform("tie")
+    rows, points = (df.withColumn("piece", F.floor(shuffled * pieces)) for df in (rows, points))
+    rows_before = F.sum("count").over(Window.partitionBy("shard").orderBy("piece")) - F.col("count")
+    starts = staged(points.groupBy("shard", "piece").count().select("shard", "piece", rows_before.alias("start")))
+    place = F.row_number().over(Window.partitionBy("shard", "piece").orderBy(shuffled))
+    return rows.join(broadcast_if_small(starts), ["shard", "piece"]).withColumn("slot", F.col("start") + place - 1)
+
+
 def with_shards(
     docs: DataFrame,
     dimensions: Sequence[Column | str],
@@ -165,8 +180,10 @@ def with_shards(
         rows, points = _descended(rows, cells), _descended(points, cells)
         cells = [half for cell in cells for half in cell.halves()]
 
-    placed = rows.select("row", "tie", _of_cell([cell.first_shard for cell in cells]).cast("int").alias("shard"))
-    return unpacked(with_position(placed, ["shard"], [F.xxhash64("tie")]), "shard", slot=F.col("position"))
+    shard = _of_cell([cell.first_shard for cell in cells]).cast("int").alias("shard")
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = math.ceil(max(root.bytes / _PIECE_BYTES, _PIECES_PER_TASK * tasks) / shards)
+    return unpacked(_with_slots(rows.select("row", "tie", shard), points.select("tie", shard), pieces), "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
