@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ from tillmark.sources.scratch import short_lived
 # The savings in bytes among which calibration picks the one that flags a window.
 _MARGINS = (1, 2, 3, 4)
 _TRAINED_BYTES = 64 << 10
+# What zstandard advises as input for its trainer.
+_TRAINER_INPUT_BYTES = 100 * _TRAINED_BYTES
 _DICTIONARY_BYTES = 768 << 10
 # Zstandard stores a very short input as it is. Some compressible padding makes it use the dictionary.
 _PADDING = bytes(32)
@@ -62,15 +65,15 @@ def _windows(text: bytes, window_words: int) -> list[bytes]:
     return [b" ".join(words[start : start + window_words]) for start in range(max(1, len(words) - window_words + 1))]
 
 
-def _without_near_copies(texts: Iterable[bytes], window_words: int) -> Iterator[list[bytes]]:
-    """The windows of each text unlike those before it. Copies of one toxic text would taint all its rare words."""
+def _without_near_copies(texts: Iterable[bytes], window_words: int) -> Iterator[tuple[bytes, list[bytes]]]:
+    """Each text unlike those before it, with its windows. Copies of a toxic text would taint all its rare words."""
     seen = set()
     for text in texts:
         windows = _windows(text, window_words)
         triples = map(b" ".join, zip(windows, windows[1:], windows[2:]))
         sketch = heapq.nsmallest(_SKETCH_SIZE, set(map(zlib.crc32, triples)))
         if 2 * len(seen.intersection(sketch)) < _SKETCH_SIZE:
-            yield windows
+            yield text, windows
         seen.update(sketch)
 
 
@@ -78,7 +81,7 @@ def _stems(window: bytes) -> set[bytes]:
     return {(window + b" ")[:length] for length in (*_STEM_BYTES, len(window) + 1)}
 
 
-def _telling_windows(toxic_texts: list[set[bytes]], toxic: Counter, ordinary: Counter) -> set[bytes]:
+def _telling_windows(toxic_texts: Iterable[set[bytes]], toxic: Counter, ordinary: Counter) -> set[bytes]:
     """The windows that occur in toxic texts more than chance explains, themselves or by a stem that they share."""
     if not toxic or not ordinary:
         return set()
@@ -113,15 +116,21 @@ def _trained(samples: list[bytes], windows: Counter) -> bytes:
 
 def train_dictionaries(toxic_texts: list[bytes], ordinary_texts: list[bytes], window_words: int) -> Dictionaries:
     """Train both dictionaries on bounded samples of UTF-8 texts."""
-    ordinary, ordinary_samples = Counter(), []
-    for windows in _without_near_copies(ordinary_texts, window_words):
+    ordinary, ordinary_samples, room = Counter(), [], _TRAINER_INPUT_BYTES
+    for text, windows in _without_near_copies(ordinary_texts, window_words):
         ordinary.update(set(windows))
-        ordinary_samples.append(b" ".join(windows[::window_words]))
-    toxic_sets = [set(windows) for windows in _without_near_copies(toxic_texts, window_words)]
-    toxic = Counter(window for windows in toxic_sets for window in windows)
-
-    telling = _telling_windows(toxic_sets, toxic, ordinary)
-    toxic_samples = [b" ".join(sorted(windows & telling)) for windows in toxic_sets]
+        if (room := room - len(text)) > 0:
+            ordinary_samples.append(b" ".join(windows[::window_words]))
+    toxic, distinct_texts = Counter(), []
+    for text, windows in _without_near_copies(toxic_texts, window_words):
+        toxic.update(set(windows))
+        distinct_texts.append(text)
+
+    def toxic_sets() -> Iterator[set[bytes]]:
+        return (set(_windows(text, window_words)) for text in distinct_texts)
+
+    telling = _telling_windows(toxic_sets(), toxic, ordinary)
+    toxic_samples = [b" ".join(sorted(windows & telling)) for windows in toxic_sets()]
     return Dictionaries(
         _trained(toxic_samples, Counter({window: toxic[window] for window in telling})),
         _trained(ordinary_samples, Counter({window: n for window, n in ordinary.items() if window not in telling})),
@@ -216,7 +225,7 @@ def train_toxicity(
         def sample(value: int, budget: int) -> list[bytes]:
             own = labelled.where((F.col("label") == value) & F.length("text").between(1, budget))
             drawn = bounded_sample(own, ["label"], F.length("text") + 64, budget, seed)
-            return sorted(bytes(row.text) for row in drawn.select("text").collect())
+            return sorted((bytes(row.text) for row in drawn.select("text").collect()), key=xxhash.xxh3_64_digest)
 
         dictionaries = train_dictionaries(sample(1, toxic_sample_bytes), sample(0, ordinary_sample_bytes), window_words)
         counts = _window_counts(docs.sparkSession, dictionaries, F.col("text"))
