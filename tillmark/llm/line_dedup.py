@@ -67,10 +67,12 @@ def _pivots(signatures: DataFrame) -> DataFrame:
     return join_lookup(members, pivots, ["band"]).where("line_id <> pivot").select("line_id", "pivot").distinct()
 
 
-def _shingle_set(wide: str, shingle: int) -> Column:
-    """The hashes of the distinct character shingles of a line in UTF-32. A shorter line is one shingle."""
-    starts = f"sequence(1, greatest(1, length({wide}) - {4 * shingle - 1}), 4)"
-    return F.expr(f"array_distinct(transform({starts}, start -> xxhash64(substring({wide}, start, {4 * shingle}))))")
+def _shingle_set(line: str, shingle: int) -> Column:
+    """The hashes of a line's distinct character shingles. A shorter line is one shingle."""
+    starts = f"sequence(1, greatest(1, length(wide) - {4 * shingle - 1}), 4)"
+    hashes = f"transform({starts}, start -> xxhash64(substring(wide, start, {4 * shingle})))"
+    # As a lambda's argument the line is at hand for every shingle; as a column it would be copied each time.
+    return F.expr(f"array_distinct(transform(array(encode({line}, 'UTF-32')), wide -> {hashes})[0])")
 
 
 def _similar(one_size: str, other_size: str, differences: str, threshold: Fraction) -> str:
@@ -86,8 +88,7 @@ def _against_pivots(pairs: DataFrame, lines: DataFrame, shingle: int, threshold:
     texts = staged(texts.groupBy("line").agg(F.first("line_id").alias("line_id")))
     both = pairs.join(texts, "line_id").join(texts.selectExpr("line_id AS pivot", "line AS pivot_line"), "pivot")
 
-    wide = both.selectExpr("line_id", "pivot", "encode(line, 'UTF-32') AS own", "encode(pivot_line, 'UTF-32') AS other")
-    sets = wide.withColumns({name: _shingle_set(name, shingle) for name in ("own", "other")})
+    sets = both.withColumns({"own": _shingle_set("line", shingle), "other": _shingle_set("pivot_line", shingle)})
     compared = sets.selectExpr(
         "line_id",
         "pivot",
