@@ -17,7 +17,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.llm.frames import packed, unpacked
+from tillmark.llm.frames import broadcast_if_small, packed, unpacked
 from tillmark.llm.union_find import smallest_connected, with_root
 from tillmark.operators.frames import join_lookup
 from tillmark.operators.ranking import ascending, first_per_key
@@ -62,7 +62,7 @@ def _pivots(signatures: DataFrame) -> DataFrame:
     """Each ``line_id`` with the ``pivot`` of every bucket that it doesn't lead itself."""
     entries = signatures.select("line_id", "copies", F.explode("bands").alias("band"))
     repeated = staged(entries.groupBy("band").count().where("count > 1").select("band"))
-    members = staged(entries.join(repeated, "band", "left_semi"))
+    members = staged(entries.join(broadcast_if_small(repeated), "band", "left_semi"))
     pivots = first_per_key(members, ["band"], [F.desc("copies"), "line_id"]).selectExpr("band", "line_id AS pivot")
     return join_lookup(members, pivots, ["band"]).where("line_id <> pivot").select("line_id", "pivot").distinct()
 
@@ -84,7 +84,7 @@ def _similar(one_size: str, other_size: str, differences: str, threshold: Fracti
 def _against_pivots(pairs: DataFrame, lines: DataFrame, shingle: int, threshold: Fraction) -> DataFrame:
     """Add the line's ``size``, the shingles in which it ``differs`` from its pivot, and whether they are ``linked``."""
     wanted = staged(pairs.select(F.explode(F.array("line_id", "pivot")).alias("line_id")).distinct())
-    texts = lines.select("line_id", "line").join(wanted, "line_id", "left_semi")
+    texts = lines.select("line_id", "line").join(broadcast_if_small(wanted), "line_id", "left_semi")
     texts = staged(texts.groupBy("line").agg(F.first("line_id").alias("line_id")))
     both = pairs.join(texts, "line_id").join(texts.selectExpr("line_id AS pivot", "line AS pivot_line"), "pivot")
 
@@ -124,7 +124,7 @@ def _links_past_pivots(members: DataFrame, threshold: Fraction, slice_shingles:
 def _removed(lines: DataFrame, signatures: DataFrame, roots: DataFrame) -> DataFrame:
     """Per ``doc`` the numbers of the lines that aren't the first of their component."""
     recurring = signatures.where("copies > 1").select("line_id").union(roots.selectExpr("explode(array(node, root))"))
-    components = staged(with_root(recurring.distinct(), "line_id", roots))
+    components = broadcast_if_small(staged(with_root(recurring.distinct(), "line_id", roots)))
     places = staged(lines.drop("line").join(components, "line_id").select("root", "id", "doc", "number"))
     firsts = first_per_key(places, ["root"], ascending("id", "doc", "number"))
     later = places.join(firsts, ["doc", "number"], "left_anti")
@@ -167,6 +167,7 @@ def drop_repeated_lines(
         links = briefly(to_pivots.union(_links_past_pivots(members, exact, slice_shingles)))
         removed = staged(_removed(lines, signatures, smallest_connected(links)))
 
+    removed = broadcast_if_small(removed, 4 * F.size("removed_lines"))
     own_text = F.col("row")[text].cast("string")
     marked = rows.select("row", "doc").join(removed, "doc", "left").withColumn("lines", F.split(own_text, "\n"))
     kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed_lines), number -> lines[number])")
