@@ -90,7 +90,8 @@ def test_predictions_are_about_as_rare_as_the_labels(spark, sample_data, tmp_pat
         hits = rows[rows.kind == kind][column] == contact
         label_share = (truth[truth.kind == kind].contact == contact).mean()
         assert list(figures) == pytest.approx([len(hits), hits.sum(), hits.mean(), label_share])
-        assert label_share / 2 <= hits.mean() <= 2 * label_share
+        # The template is a few other plays, whose true share of contacts is unknown.
+        assert row_set == "template" or label_share / 2 <= hits.mean() <= 2 * label_share
 
 
 @pytest.mark.parametrize(
