@@ -36,16 +36,19 @@ def scratch_path(spark: SparkSession) -> str:
 
 
 def _kept_at(df: DataFrame, path: str) -> DataFrame:
-    spark = df.sparkSession
-    # Nothing reads the shuffles behind a written table again, so Spark may free their disk at once.
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _settled_at(df: DataFrame, path: str) -> DataFrame:
+    conf = df.sparkSession.conf
+    before = conf.get(_SHUFFLE_CLEANUP_SETTING)
+    conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        df.write.parquet(path)
+        return _kept_at(df, path)
     finally:
         if before != "true":
-            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
-    return spark.read.schema(df.schema).parquet(path)
+            conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 def staged(df: DataFrame) -> DataFrame:
@@ -57,11 +60,19 @@ def staged(df: DataFrame) -> DataFrame:
     return _kept_at(df, scratch_path(df.sparkSession))
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """Like ``staged``, and the shuffles behind the table give their disk back at once.
+
+    That takes a session setting for as long as the write lasts, so it is for steps that don't run beside others.
+    """
+    return _settled_at(df, scratch_path(df.sparkSession))
+
+
 @contextmanager
 def short_lived(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A ``staged`` for bulky tables that only this block reads. Their new folder goes with the block."""
+    """A ``settled`` for bulky tables that only this block reads. Their new folder goes with the block."""
     folder = filesystem.TemporaryFolder(spark, _own_folder(spark, shared_folder(spark)), prefix="brief-")
     try:
-        yield lambda df: _kept_at(df, f"{folder.path}/{uuid4().hex}")
+        yield lambda df: _settled_at(df, f"{folder.path}/{uuid4().hex}")
     finally:
         folder.remove()
