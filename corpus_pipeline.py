@@ -18,7 +18,7 @@ from tillmark.llm.sharding import write_shards
 from tillmark.llm.toxicity import drop_toxic
 from tillmark.session import build_session
 from tillmark.sources.inputs import read_table
-from tillmark.sources.scratch import staged
+from tillmark.sources.scratch import settled
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder, writing each result to the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+        docs = settled(stage(spark, docs, sf_dir))
     return docs
 
 

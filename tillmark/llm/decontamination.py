@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillmark.llm.frames import lower_ascii, packed, unpacked, utf8
 from tillmark.llm.workers import per_worker
 from tillmark.operators.frames import spread
-from tillmark.sources.scratch import staged
+from tillmark.sources.scratch import settled
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII. The same rule, for Spark and for bytes.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -124,7 +124,7 @@ def with_contamination(
     Every row gives one row, repeats included, and long texts are scanned whole. A null or empty text or field
     has no words. An item without an id hits words but isn't listed. An empty benchmark hits nothing.
     """
-    windows = staged(_windows(benchmark, item, fields, window_words))
+    windows = settled(_windows(benchmark, item, fields, window_words))
     total_bytes = windows.agg(F.sum(F.octet_length("pattern"))).first()[0] or 1
     automata = math.ceil(total_bytes / automaton_bytes)
 
@@ -133,7 +133,7 @@ def with_contamination(
         share = windows.where(F.pmod(F.xxhash64("pattern", "item"), F.lit(automata)) == number)
         found = _scanned(share, F.col("row")[text], F.col("found"))
         # Behind a generator the scan runs once, however many filters and columns use its result.
-        rows = (staged(rows) if number else rows).select("row", F.explode(F.array(found)).alias("found"))
+        rows = (settled(rows) if number else rows).select("row", F.explode(F.array(found)).alias("found"))
 
     hits = F.expr("aggregate(found.spans, 0L, (total, span) -> total + span.end_word - span.first_word)")
     contaminated = F.expr(f"n_hit > 0 AND 100 * n_hit >= {hit_percent} * n_words")

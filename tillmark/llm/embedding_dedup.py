@@ -22,7 +22,7 @@ from tillmark.llm.tiles import LINKS, links_within_blocks, summed_up, with_link_
 from tillmark.llm.union_find import smallest_connected, with_root
 from tillmark.operators.frames import join_lookup, union_all
 from tillmark.operators.ranking import first_per_key
-from tillmark.sources.scratch import short_lived, staged
+from tillmark.sources.scratch import settled, short_lived
 
 _BITS = 63
 _STRETCH_WINDOWS = 32
@@ -68,7 +68,7 @@ def _bit_strings(passes: range, seed: int) -> Column:
 def _window_links(vectors: DataFrame, passes: range, threshold: float, window: int, seed: int) -> DataFrame:
     """The links that some passes find. The sorted order is cut into stretches that overlap by one window."""
     length = _STRETCH_WINDOWS * window
-    codes = staged(vectors.select("id", "space", F.posexplode(_bit_strings(passes, seed)).alias("pass", "code")))
+    codes = settled(vectors.select("id", "space", F.posexplode(_bit_strings(passes, seed)).alias("pass", "code")))
     places = with_position(codes, ["pass", "space"], ["code", "id"]).drop("space", "code")
     stretches = F.expr(f"explode(sequence(greatest(position - {window}, 0) div {length}, position div {length}))")
 
@@ -129,7 +129,7 @@ def embedding_duplicates(
     digest = F.struct(*(F.xxhash64(F.lit(half), "label", "vector").alias(half) for half in ("high", "low")))
     rows = rows.where("id IS NOT NULL").withColumn("digest", F.when(usable, digest))
 
-    members = staged(first_per_key(rows.select("id", "digest"), ["id"], [F.asc_nulls_last("digest")]))
+    members = settled(first_per_key(rows.select("id", "digest"), ["id"], [F.asc_nulls_last("digest")]))
     equal = members.dropna().groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     distinct = rows.join(equal, ["id", "digest"]).dropDuplicates(["id", "digest"])
     distinct = distinct.withColumn("space", F.concat_ws(" ", F.size("vector"), F.col("label").cast("string")))
@@ -144,7 +144,7 @@ def embedding_duplicates(
         ]
         roots = smallest_connected(union_all(found))
         counted = with_link_counts(vectors, _links_within_components(vectors, roots, threshold, slice_rows))
-        solved = staged(with_root(counted, "id", roots).select("digest", "root", "n_links"))
+        solved = settled(with_root(counted, "id", roots).select("digest", "root", "n_links"))
 
     component = F.coalesce("root", "id")
     return join_lookup(members, solved, ["digest"], "left").select(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.operators.frames import join_null_safe
-from tillmark.sources.scratch import staged
+from tillmark.sources.scratch import settled
 
 _BROADCAST_BYTES = 64 << 20
 _BYTES_PER_NARROW_ROW = 64
@@ -42,7 +42,7 @@ def unpacked(df: DataFrame, /, *results: str, **computed: Column) -> DataFrame:
 
 
 def broadcast_if_small(stored: DataFrame, more_bytes: Column | int = 0) -> DataFrame:
-    """Mark a staged table of narrow rows for broadcast if it measures under a fixed bound. Else joins shuffle it."""
+    """Mark a written table of narrow rows for broadcast if it measures under a fixed bound. Else joins shuffle it."""
     measured = stored.agg(F.sum(F.lit(_BYTES_PER_NARROW_ROW) + more_bytes)).first()[0] or 0
     return F.broadcast(stored) if measured <= _BROADCAST_BYTES else stored
 
@@ -53,10 +53,10 @@ def with_position(df: DataFrame, by: Sequence[str], order: Sequence[Column | str
     Rows are numbered within the ranges of a global sort. Only the ranges' row counts meet in a window.
     """
     numbered = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    ranges = staged(df.orderBy(*by, *order).withColumns(numbered))
+    ranges = settled(df.orderBy(*by, *order).withColumns(numbered))
     runs = ranges.groupBy(*by, "_range").agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
     rows_before = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_range")) - F.col("_rows")
-    shifts = staged(runs.select(*by, "_range", (rows_before - F.col("_first")).alias("_shift")))
+    shifts = settled(runs.select(*by, "_range", (rows_before - F.col("_first")).alias("_shift")))
     shifted = join_null_safe(ranges, shifts, [*by, "_range"])
     return shifted.withColumn("position", F.expr("_serial + _shift")).drop("_range", "_serial", "_shift")
 
@@ -71,5 +71,5 @@ def one_label_per_id(labels: DataFrame, key: str, label: str) -> DataFrame:
 def bounded_sample(df: DataFrame, strata: Sequence[str], cost: Column, budget: int, seed: int) -> DataFrame:
     """A repeatable sample by ``id`` in which each of a few ``strata`` costs about ``budget``, or is whole if less."""
     rates = df.groupBy(*strata).agg(F.try_divide(F.lit(budget), F.sum(cost)).alias("_rate"))
-    drawn = df.join(staged(rates), list(strata)).where(uniform(F.lit(seed), "id") < F.col("_rate"))
+    drawn = df.join(settled(rates), list(strata)).where(uniform(F.lit(seed), "id") < F.col("_rate"))
     return drawn.drop("_rate").distinct()

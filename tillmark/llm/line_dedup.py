@@ -21,7 +21,7 @@ from tillmark.llm.frames import broadcast_if_small, packed, unpacked
 from tillmark.llm.union_find import smallest_connected, with_root
 from tillmark.operators.frames import join_lookup
 from tillmark.operators.ranking import ascending, first_per_key
-from tillmark.sources.scratch import short_lived, staged
+from tillmark.sources.scratch import settled, short_lived
 
 # A bin's minimum takes the low bits of a number, and its place in another bin's order of borrowing the high ones.
 _HASH_BITS = 44
@@ -61,8 +61,8 @@ def _signatures(lines: DataFrame, shingle: int, bands: int, band_size: int) -> D
 def _pivots(signatures: DataFrame) -> DataFrame:
     """Each ``line_id`` with the ``pivot`` of every bucket that it doesn't lead itself."""
     entries = signatures.select("line_id", "copies", F.explode("bands").alias("band"))
-    repeated = staged(entries.groupBy("band").count().where("count > 1").select("band"))
-    members = staged(entries.join(broadcast_if_small(repeated), "band", "left_semi"))
+    repeated = settled(entries.groupBy("band").count().where("count > 1").select("band"))
+    members = settled(entries.join(broadcast_if_small(repeated), "band", "left_semi"))
     pivots = first_per_key(members, ["band"], [F.desc("copies"), "line_id"]).selectExpr("band", "line_id AS pivot")
     return join_lookup(members, pivots, ["band"]).where("line_id <> pivot").select("line_id", "pivot").distinct()
 
@@ -83,9 +83,9 @@ def _similar(one_size: str, other_size: str, differences: str, threshold: Fracti
 
 def _against_pivots(pairs: DataFrame, lines: DataFrame, shingle: int, threshold: Fraction) -> DataFrame:
     """Add the line's ``size``, the shingles in which it ``differs`` from its pivot, and whether they are ``linked``."""
-    wanted = staged(pairs.select(F.explode(F.array("line_id", "pivot")).alias("line_id")).distinct())
+    wanted = settled(pairs.select(F.explode(F.array("line_id", "pivot")).alias("line_id")).distinct())
     texts = lines.select("line_id", "line").join(broadcast_if_small(wanted), "line_id", "left_semi")
-    texts = staged(texts.groupBy("line").agg(F.first("line_id").alias("line_id")))
+    texts = settled(texts.groupBy("line").agg(F.first("line_id").alias("line_id")))
     both = pairs.join(texts, "line_id").join(texts.selectExpr("line_id AS pivot", "line AS pivot_line"), "pivot")
 
     sets = both.withColumns({"own": _shingle_set("line", shingle), "other": _shingle_set("pivot_line", shingle)})
@@ -124,8 +124,8 @@ def _links_past_pivots(members: DataFrame, threshold: Fraction, slice_shingles:
 def _removed(lines: DataFrame, signatures: DataFrame, roots: DataFrame) -> DataFrame:
     """Per ``doc`` the numbers of the lines that aren't the first of their component."""
     recurring = signatures.where("copies > 1").select("line_id").union(roots.selectExpr("explode(array(node, root))"))
-    components = broadcast_if_small(staged(with_root(recurring.distinct(), "line_id", roots)))
-    places = staged(lines.drop("line").join(components, "line_id").select("root", "id", "doc", "number"))
+    components = broadcast_if_small(settled(with_root(recurring.distinct(), "line_id", roots)))
+    places = settled(lines.drop("line").join(components, "line_id").select("root", "id", "doc", "number"))
     firsts = first_per_key(places, ["root"], ascending("id", "doc", "number"))
     later = places.join(firsts, ["doc", "number"], "left_anti")
     return later.groupBy("doc").agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))
@@ -165,7 +165,7 @@ def drop_repeated_lines(
         members = briefly(_against_pivots(briefly(_pivots(signatures)), lines, shingle, exact))
         to_pivots = members.where("linked").select("line_id", "pivot")
         links = briefly(to_pivots.union(_links_past_pivots(members, exact, slice_shingles)))
-        removed = staged(_removed(lines, signatures, smallest_connected(links)))
+        removed = settled(_removed(lines, signatures, smallest_connected(links)))
 
     removed = broadcast_if_small(removed, 4 * F.size("removed_lines"))
     own_text = F.col("row")[text].cast("string")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillmark.llm.frames import packed, uniform, unpacked, with_position
 from tillmark.operators.frames import join_null_safe, literal_rows
-from tillmark.sources.scratch import staged
+from tillmark.sources.scratch import settled
 
 # Weights by source, or a pattern that repeats over the sources in the order of their code points, null last.
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -80,7 +80,7 @@ def with_copies(
     )
     rows = with_position(rows, ["source"], ["size", "luck"])
     sources = _with_weight(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
-    planned = join_null_safe(rows, _with_target(staged(sources), volume, most_copies), ["source"])
+    planned = join_null_safe(rows, _with_target(settled(sources), volume, most_copies), ["source"])
 
     # With equal terms, the sum of the expected copies before a row is its position times one of them.
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))

@@ -30,7 +30,7 @@ from tillmark.llm.tiles import links_within_blocks, with_link_counts
 from tillmark.llm.union_find import smallest_connected, with_root
 from tillmark.operators.frames import join_lookup, spread
 from tillmark.operators.ranking import first_per_key
-from tillmark.sources.scratch import short_lived, staged
+from tillmark.sources.scratch import settled, short_lived
 
 # What a task holds at a time: text being split, entries of a tile's side, and columns of a dense panel.
 _BYTES_AT_ONCE = 4 << 20
@@ -131,8 +131,8 @@ def _blocks_of_rows(strips: DataFrame) -> DataFrame:
     give few blocks.
     """
     entries = strips.select("id", F.explode("strips").alias("strip"))
-    repeated = staged(entries.groupBy("strip").count().where("count > 1").select("strip"))
-    shared = staged(entries.join(repeated, "strip", "left_semi"))
+    repeated = settled(entries.groupBy("strip").count().where("count > 1").select("strip"))
+    shared = settled(entries.join(repeated, "strip", "left_semi"))
     named = join_lookup(shared, shared.groupBy("strip").agg(F.min("id").alias("block")), ["strip"])
     return named.groupBy("id").agg(F.count("*").alias("shared"), F.collect_set("block").alias("blocks"))
 
@@ -152,7 +152,7 @@ def _able_to_link(rows: DataFrame, threshold: Fraction) -> DataFrame:
     columns = entries.groupBy("gram").agg(F.min("id").alias("id"), F.count("*").alias("entries"))
     lone = columns.where("entries = 1").groupBy("id").agg(F.count("*").alias("lone"))
     too_few = F.expr(f"(size - lone) * {threshold.denominator} < size * {threshold.numerator}")
-    return rows.join(staged(lone.join(rows, "id").where(too_few).select("id")), "id", "left_anti")
+    return rows.join(settled(lone.join(rows, "id").where(too_few).select("id")), "id", "left_anti")
 
 
 def _product(matrix: pa.ChunkedArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -221,17 +221,17 @@ def jaccard_join(
     with short_lived(spark) as until_blocked:
         with short_lived(spark) as until_distinct:
             outlines = until_distinct(_outlines(texts, n, exact))
-            documents = staged(first_per_key(outlines.drop("strips"), ["id"], ["version"]))
+            documents = settled(first_per_key(outlines.drop("strips"), ["id"], ["version"]))
             equal = documents.where("size > 0").groupBy("digest", "size", "needed")
             first = (F.min_by(column, "id").alias(column) for column in ("id", "version"))
-            rows = staged(equal.agg(*first, F.count("*").alias("copies")))
+            rows = settled(equal.agg(*first, F.count("*").alias("copies")))
             of_rows = outlines.select("id", "version", "strips").join(rows, ["id", "version"], "left_semi")
             strips = until_blocked(of_rows.dropDuplicates(["id", "version"]))
         blocked = rows.join(_blocks_of_rows(strips), "id").where("shared >= needed")
-        blocked = staged(blocked.select("id", "version", "copies", "size", "blocks"))
+        blocked = settled(blocked.select("id", "version", "copies", "size", "blocks"))
     with short_lived(spark) as until_multiplied:
         matrix = until_multiplied(_with_grams(blocked, texts, n))
-        links = staged(_links(_able_to_link(matrix, exact), exact, slice_rows))
+        links = settled(_links(_able_to_link(matrix, exact), exact, slice_rows))
 
     solved = with_root(with_link_counts(rows, links), "id", smallest_connected(links.select("id", "linked_to")))
     return join_lookup(documents, solved.select("digest", "root", "n_links"), ["digest"], "left").select(
@@ -253,5 +253,5 @@ def drop_near_duplicates(
     stand_in_key = F.shiftrightunsigned(F.xxhash64(text), 2) + 2**62
     rows = packed(docs, id=F.coalesce(F.col(key).cast("bigint"), stand_in_key), text=F.col(text))
     components = jaccard_join(rows, n=n, threshold=threshold, key="id")
-    kept = rows.join(staged(components.where("id <> component_id").select("id")), "id", "left_anti")
+    kept = rows.join(settled(components.where("id <> component_id").select("id")), "id", "left_anti")
     return unpacked(first_per_key(kept, ["id"], [F.xxhash64(F.col("row")[text])]))

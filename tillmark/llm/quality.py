@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillmark.llm import logistic
 from tillmark.llm.frames import bounded_sample, one_label_per_id, uniform, utf8
 from tillmark.operators.frames import join_lookup, spread
-from tillmark.sources.scratch import short_lived, staged
+from tillmark.sources.scratch import settled, short_lived
 
 _WORD_BUCKETS = 64
 _CATEGORY_BUCKETS = 64
@@ -173,4 +173,4 @@ def quality_scores(
             offers = _pseudo_labelled(scored(), confidence, min(pseudo_labels, len(truth)), seed + exchange)
             for row in sorted(offers):
                 received[row.pupil][row.id] = row
-        return staged(scored().select(F.col("id").alias(key), "content_score", "metadata_score", "score"))
+        return settled(scored().select(F.col("id").alias(key), "content_score", "metadata_score", "score"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tillmark.llm.frames import broadcast_if_small, packed, uniform, unpacked
-from tillmark.sources.scratch import staged
+from tillmark.sources.scratch import settled
 
 # A sort key is a coordinate of 30 bits, then a tie-breaking hash of 32.
 _STEPS = 2**30 - 2
@@ -137,7 +137,7 @@ def _with_slots(rows: DataFrame, points: DataFrame, pieces: int) -> DataFrame:
     shuffled = uniform("tie")
     rows, points = (df.withColumn("piece", F.floor(shuffled * pieces)) for df in (rows, points))
     rows_before = F.sum("count").over(Window.partitionBy("shard").orderBy("piece")) - F.col("count")
-    starts = staged(points.groupBy("shard", "piece").count().select("shard", "piece", rows_before.alias("start")))
+    starts = settled(points.groupBy("shard", "piece").count().select("shard", "piece", rows_before.alias("start")))
     place = F.row_number().over(Window.partitionBy("shard", "piece").orderBy(shuffled))
     return rows.join(broadcast_if_small(starts), ["shard", "piece"]).withColumn("slot", F.col("start") + place - 1)
 
@@ -164,7 +164,7 @@ def with_shards(
     """
     weight = F.greatest(size.cast("bigint"), F.lit(0))
     rows = packed(docs, size=weight, tie=F.xxhash64(key, weight), point=_raw_point(docs, dimensions), cell=F.lit(0))
-    points = staged(rows.drop("row"))
+    points = settled(rows.drop("row"))
     if not (extents := _extents(points, len(dimensions))):
         return unpacked(rows, shard=F.lit(0), slot=F.lit(0).cast("bigint"))
     (root,) = extents
@@ -175,7 +175,7 @@ def with_shards(
 
     cells = [_Cell(0, shards, 0)]
     while cells[0].shards > 1:
-        points = staged(points)
+        points = settled(points)
         _split(points, cells, len(dimensions), root.bytes / shards, tolerance)
         rows, points = _descended(rows, cells), _descended(points, cells)
         cells = [half for cell in cells for half in cell.halves()]

@@ -23,7 +23,7 @@ from tillmark.llm.frames import packed, unpacked, utf8
 from tillmark.llm.workers import Memo, per_worker
 from tillmark.operators.frames import join_lookup, spread
 from tillmark.sources.outputs import Table
-from tillmark.sources.scratch import scratch_path, staged
+from tillmark.sources.scratch import scratch_path, settled
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _SPACE_BEFORE_WORD = re.compile(r" (?=[^\W_])")
@@ -107,7 +107,7 @@ def with_token_counts(
         return cache.read().where(F.col("tokenizer_digest") == tokenizer_digest).select("text_digest", "n_tokens")
 
     wanted = rows.groupBy("text_digest").agg(F.min("holder").alias("holder"))
-    missing = staged(wanted.join(cached(), "text_digest", "left_anti") if cache.exists() else wanted)
+    missing = settled(wanted.join(cached(), "text_digest", "left_anti") if cache.exists() else wanted)
     if not (cache.exists() and missing.isEmpty()):
         texts = spread(rows.drop("row")).join(missing, ["text_digest", "holder"], "left_semi")
         cache.append(_encoded(texts, library, content).withColumn("tokenizer_digest", F.lit(tokenizer_digest)))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.operators.frames import join_lookup
-from tillmark.sources.scratch import staged
+from tillmark.sources.scratch import settled
 
 
 def _followed(df: DataFrame, column: str, parents: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def _followed(df: DataFrame, column: str, parents: DataFrame) -> DataFrame:
 
 def _compressed(parents: DataFrame) -> DataFrame:
     while True:
-        parents = staged(_followed(_followed(parents, "root", parents), "root", parents))
+        parents = settled(_followed(_followed(parents, "root", parents), "root", parents))
         if parents.where("moved").isEmpty():
             return parents
 
@@ -36,9 +36,9 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     while not links.isEmpty():
         hooks = links.groupBy(F.greatest("one", "other").alias("node"))
         parents = _compressed(hooks.agg(F.min(F.least("one", "other")).alias("root")))
-        roots = parents if roots is None else staged(_followed(roots, "root", parents).unionByName(parents))
+        roots = parents if roots is None else settled(_followed(roots, "root", parents).unionByName(parents))
         renamed = _followed(_followed(links, "one", parents), "other", parents)
-        links = staged(renamed.select("one", "other").where("one <> other"))
+        links = settled(renamed.select("one", "other").where("one <> other"))
     return links.toDF("node", "root") if roots is None else roots.select("node", "root")
 
 

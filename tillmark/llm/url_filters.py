@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillmark.llm.frames import lower_ascii, packed, unpacked
 from tillmark.operators.frames import join_lookup
-from tillmark.sources.scratch import staged
+from tillmark.sources.scratch import settled
 
 _IDENTIFIER = r"(?i)\b(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,}+)\b"
 _MARKUP = r"(?is)<(?:(script|style)\b.*?(?:</\1\s*>|\z)|!--.*?(?:-->|\z)|[^<>]*+>)"
@@ -135,10 +135,10 @@ def with_url_verdicts(
 
     by_label = rows.groupBy("host", "shape", "junk").agg(F.count("*").alias("urls"))
     counted = by_label.withColumns({"labelled": F.expr("nvl2(junk, urls, 0)"), "junk": F.expr("nvl(junk, 0) * urls")})
-    shapes = staged(_totals(counted, ["host", "shape"]).withColumn("template", F.lit("")))
+    shapes = settled(_totals(counted, ["host", "shape"]).withColumn("template", F.lit("")))
     for level in range(shapes.agg(F.max(F.size("shape"))).first()[0] or 0):
-        shapes = staged(_one_level_down(shapes, level, fewest_urls, significance))
-    templates = staged(_with_purity(shapes, prior, smoothing))
+        shapes = settled(_one_level_down(shapes, level, fewest_urls, significance))
+    templates = settled(_with_purity(shapes, prior, smoothing))
 
     judged = join_lookup(rows.drop("junk"), templates, ["host", "shape"]).withColumn("rule", _longest_rule(rules))
     by_template = F.when(F.col("junk_purity") >= reject_from, "block").otherwise("allow")
