@@ -2,7 +2,7 @@
 
 Merges work on the very table that the other promotion jobs read, and rewrite only the months that they touch.
 Each is idempotent, and is published together with the load date and the revision that the table has then reached.
-A load that has been merged is taken to be final: corrections arrive as restated rows in a later one.
+Older loads are taken to be final: corrections arrive as restated rows in a later one.
 """
 
 from datetime import date, timedelta
@@ -72,7 +72,8 @@ def merge_loads(matched: MatchedSales, load_date: date) -> None:
     timeline = Run(matched.spark, matched.data_dir, [], basis=state["basis"], revision=state["revision"]).stage(
         matched.workspace.table("promotion_timeline"), lambda: matched.timeline(matched.offers())
     )
-    loaded = promotions.match_sales(matched.loads(min(load_date - ONE_DAY, through) + ONE_DAY, load_date), timeline)
+    # The last merged load is taken again, in case it was still arriving then.
+    loaded = promotions.match_sales(matched.loads(min(load_date, through), load_date), timeline)
     matched.workspace.stored(MATCHED_TABLE).upsert(loaded, promotions.merge_matched, **state)
 
 
