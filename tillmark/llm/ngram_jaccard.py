@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.llm.frames import packed, unpacked
+from tillmark.llm.frames import broadcast_if_small, packed, unpacked
 from tillmark.llm.tiles import links_within_blocks, with_link_counts
 from tillmark.llm.union_find import smallest_connected, with_root
 from tillmark.operators.frames import join_lookup, spread
@@ -142,7 +142,8 @@ def _with_grams(rows: DataFrame, texts: DataFrame, n: int) -> DataFrame:
     def grams(batch: pa.Array) -> pa.Array:
         return _list_array(list(_gram_sets(batch, n)))
 
-    found = texts.join(rows, ["id", "version"]).dropDuplicates(["id", "version"])
+    wanted = broadcast_if_small(rows, 8 * F.size("blocks"))
+    found = texts.join(wanted, ["id", "version"]).dropDuplicates(["id", "version"])
     return found.withColumn("grams", grams("text")).drop("text", "version")
 
 
