@@ -1,8 +1,8 @@
 """Removing lines that recur across a corpus, exactly or nearly. Everything runs in Spark's own functions.
 
 1. Equal lines are merged, and each distinct line gets a MinHash signature of its shingles. It takes one hash per
-   shingle: the hashes are dealt into bins, and an empty bin borrows another's minimum (Shrivastava, "Optimal
-   densification for fast and accurate minwise hashing", ICML 2017).
+   shingle: the hashes are dealt into bins, and an empty bin borrows a neighbour's minimum (Shrivastava and Li,
+   "Densifying one permutation hashing via rotation for fast near neighbor search", ICML 2014).
 2. Lines that agree on a band of the signature share a bucket, whose most frequent line is its pivot.
 3. Every line is verified against its pivots by exact Jaccard similarity. One that falls short is verified against
    all other lines of that pivot, in bounded slices, so no connection within a bucket is lost.
@@ -11,7 +11,6 @@
 Lines and shingles are compared by their 64-bit hashes.
 """
 
-import random
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -23,9 +22,9 @@ from tillmark.operators.frames import join_lookup
 from tillmark.operators.ranking import ascending, first_per_key
 from tillmark.sources.scratch import settled, short_lived
 
-# A bin's minimum takes the low bits of a number, and its place in another bin's order of borrowing the high ones.
+# A bin's minimum takes the low bits of a number, and the bin itself the high ones.
 _HASH_BITS = 44
-_ORDER_BITS = 16
+_BIN_BITS = 16
 
 
 def _lines(rows: DataFrame) -> DataFrame:
@@ -44,18 +43,18 @@ def _signatures(lines: DataFrame, shingle: int, bands: int, band_size: int) -> D
     distinct = lines.groupBy("line_id").agg(F.count("*").alias("copies"), F.first("line").cast("binary").alias("bytes"))
     starts = distinct.withColumn("start", F.expr(f"explode(sequence(1, greatest(1, length(bytes) - {shingle - 1})))"))
     hashes = starts.withColumn("hash", F.expr(f"xxhash64(substring(bytes, start, {shingle}))"))
-    minima = hashes.groupBy("line_id", "copies", F.expr(f"shiftright((hash & 65535) * {bins}, 16)").alias("bin")).agg(
-        F.min(F.shiftrightunsigned("hash", 64 - _HASH_BITS)).alias("minimum")
-    )
-
-    # Each bin comes first in an order of its own, and takes the minimum of the first bin in it that has one.
-    strides = random.Random(0).sample(range(1, 2**_ORDER_BITS, 2), bins)
-    filled = [
-        F.expr(f"min(shiftleft(((bin - {own}) * {stride}) & {2**_ORDER_BITS - 1}, {_HASH_BITS}) | minimum)")
-        for own, stride in enumerate(strides)
-    ]
+    # Every key costs time per shingle, so the number of copies rides along above the bin.
+    bin_mask = 2**_BIN_BITS - 1
+    slot = F.expr(f"shiftleft(copies, {_BIN_BITS}) | shiftright((hash & {bin_mask}) * {bins}, {_BIN_BITS})")
+    lowest = F.min(F.shiftrightunsigned("hash", 64 - _HASH_BITS))
+    minima = hashes.groupBy("line_id", slot.alias("slot")).agg(lowest.alias("minimum"))
+    labelled = minima.withColumn("offer", F.expr(f"shiftleft(slot & {bin_mask}, {_HASH_BITS}) | minimum"))
+
+    # A bin takes the offer of the nearest bin that has one, by exclusive or. A band's bins lie far apart.
+    filled = [F.expr(f"min(offer ^ {own << _HASH_BITS}L)") for own in range(bins)]
     digests = (F.xxhash64(F.lit(band), *filled[band::bands]) for band in range(bands))
-    return minima.groupBy("line_id", "copies").agg(F.array(*digests).alias("bands"))
+    copies = F.shiftright(F.max("slot"), _BIN_BITS)
+    return labelled.groupBy("line_id").agg(copies.alias("copies"), F.array(*digests).alias("bands"))
 
 
 def _pivots(signatures: DataFrame) -> DataFrame:
