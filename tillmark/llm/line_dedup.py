@@ -30,7 +30,7 @@ _BIN_BITS = 16
 def _lines(rows: DataFrame) -> DataFrame:
     """The lines that aren't blank, each with its ``number`` in its ``doc`` and its hash as ``line_id``."""
     lines = rows.select("id", "doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    return lines.where(F.btrim("line", F.lit(" \t\r")) != "").withColumn("line_id", F.xxhash64("line"))
+    return lines.where(F.ltrim("line", F.lit(" \t\r")) != "").withColumn("line_id", F.xxhash64("line"))
 
 
 def _signatures(lines: DataFrame, shingle: int, bands: int, band_size: int) -> DataFrame:
@@ -80,11 +80,17 @@ def _similar(one_size: str, other_size: str, differences: str, threshold: Fracti
     return f"({differences}) * {below + above}L <= ({one_size} + {other_size}) * {below - above}L"
 
 
-def _against_pivots(pairs: DataFrame, lines: DataFrame, shingle: int, threshold: Fraction) -> DataFrame:
+def _suspects(lines: DataFrame, signatures: DataFrame, pairs: DataFrame) -> DataFrame:
+    """All occurrences of the lines that have copies or share a bucket. Only the latter keep their text."""
+    paired = pairs.selectExpr("explode(array(line_id, pivot)) AS line_id", "true AS paired")
+    listed = paired.union(signatures.where("copies > 1").select("line_id", F.lit(False)))
+    wanted = broadcast_if_small(settled(listed.groupBy("line_id").agg(F.max("paired").alias("paired"))))
+    return lines.join(wanted, "line_id").withColumn("line", F.when(F.col("paired"), F.col("line"))).drop("paired")
+
+
+def _against_pivots(pairs: DataFrame, suspects: DataFrame, shingle: int, threshold: Fraction) -> DataFrame:
     """Add the line's ``size``, the shingles in which it ``differs`` from its pivot, and whether they are ``linked``."""
-    wanted = settled(pairs.select(F.explode(F.array("line_id", "pivot")).alias("line_id")).distinct())
-    texts = lines.select("line_id", "line").join(broadcast_if_small(wanted), "line_id", "left_semi")
-    texts = settled(texts.groupBy("line").agg(F.first("line_id").alias("line_id")))
+    texts = settled(suspects.select("line_id", "line").dropna().distinct())
     both = pairs.join(texts, "line_id").join(texts.selectExpr("line_id AS pivot", "line AS pivot_line"), "pivot")
 
     sets = both.withColumns({"own": _shingle_set("line", shingle), "other": _shingle_set("pivot_line", shingle)})
@@ -120,11 +126,9 @@ def _links_past_pivots(members: DataFrame, threshold: Fraction, slice_shingles:
     return join_lookup(short, sliced, ["pivot", "slice"]).selectExpr("line_id", f"explode({named}) AS partner")
 
 
-def _removed(lines: DataFrame, signatures: DataFrame, roots: DataFrame) -> DataFrame:
+def _removed(suspects: DataFrame, roots: DataFrame) -> DataFrame:
     """Per ``doc`` the numbers of the lines that aren't the first of their component."""
-    recurring = signatures.where("copies > 1").select("line_id").union(roots.selectExpr("explode(array(node, root))"))
-    components = broadcast_if_small(settled(with_root(recurring.distinct(), "line_id", roots)))
-    places = settled(lines.drop("line").join(components, "line_id").select("root", "id", "doc", "number"))
+    places = settled(with_root(suspects, "line_id", roots).select("root", "id", "doc", "number"))
     firsts = first_per_key(places, ["root"], ascending("id", "doc", "number"))
     later = places.join(firsts, ["doc", "number"], "left_anti")
     return later.groupBy("doc").agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))
@@ -161,10 +165,12 @@ def drop_repeated_lines(
 
     with short_lived(docs.sparkSession) as briefly:
         signatures = briefly(_signatures(lines, shingle, bands, band_size))
-        members = briefly(_against_pivots(briefly(_pivots(signatures)), lines, shingle, exact))
+        pairs = briefly(_pivots(signatures))
+        suspects = briefly(_suspects(lines, signatures, pairs))
+        members = briefly(_against_pivots(pairs, suspects, shingle, exact))
         to_pivots = members.where("linked").select("line_id", "pivot")
         links = briefly(to_pivots.union(_links_past_pivots(members, exact, slice_shingles)))
-        removed = settled(_removed(lines, signatures, smallest_connected(links)))
+        removed = settled(_removed(suspects, smallest_connected(links)))
 
     removed = broadcast_if_small(removed, 4 * F.size("removed_lines"))
     own_text = F.col("row")[text].cast("string")
