@@ -11,9 +11,11 @@
 Lines and shingles are compared by their 64-bit hashes.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.llm.frames import broadcast_if_small, packed, unpacked
@@ -25,6 +27,18 @@ from tillmark.sources.scratch import settled, short_lived
 # A bin's minimum takes the low bits of a number, and the bin itself the high ones.
 _HASH_BITS = 44
 _BIN_BITS = 16
+_FRONT_MAP_SETTING = "spark.sql.codegen.aggregate.map.twolevel.enabled"
+
+
+@contextmanager
+def _without_front_map(spark: SparkSession) -> Iterator[None]:
+    """An aggregate tries a small map before its main one. With a group per line and bin, that is full at once."""
+    before = spark.conf.get(_FRONT_MAP_SETTING)
+    spark.conf.set(_FRONT_MAP_SETTING, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FRONT_MAP_SETTING, before)
 
 
 def _lines(rows: DataFrame) -> DataFrame:
@@ -164,7 +178,8 @@ def drop_repeated_lines(
     lines = _lines(rows)
 
     with short_lived(docs.sparkSession) as briefly:
-        signatures = briefly(_signatures(lines, shingle, bands, band_size))
+        with _without_front_map(docs.sparkSession):
+            signatures = briefly(_signatures(lines, shingle, bands, band_size))
         pairs = briefly(_pivots(signatures))
         suspects = briefly(_suspects(lines, signatures, pairs))
         members = briefly(_against_pivots(pairs, suspects, shingle, exact))
