@@ -55,19 +55,28 @@ class _Cell:
         ]
 
 
-def _of_cell(values: Sequence[int]) -> Column:
-    """The value that belongs to a row's ``cell``, from a single array literal."""
-    return F.from_json(F.lit(json.dumps(values)), "array<bigint>")[F.col("cell")]
+def _of_cell(values: Sequence[int], number: Column | None = None) -> Column:
+    """The value that belongs to the cell of that ``number``, by default a row's own, from a single array literal."""
+    return F.from_json(F.lit(json.dumps(values)), "array<bigint>")[F.col("cell") if number is None else number]
 
 
-def _sort_key(cells: Sequence[_Cell]) -> Column:
-    coordinate = F.col("point")[_of_cell([cell.dimension for cell in cells]).cast("int")]
+def _sort_key(cells: Sequence[_Cell], number: Column | None = None) -> Column:
+    coordinate = F.col("point")[_of_cell([cell.dimension for cell in cells], number).cast("int")]
     return F.shiftleft(coordinate, _TIE_BITS) + F.shiftrightunsigned("tie", 64 - _TIE_BITS)
 
 
-def _descended(rows: DataFrame, cells: Sequence[_Cell]) -> DataFrame:
-    goes_right = _sort_key(cells) >= _of_cell([cell.cut for cell in cells])
-    return rows.withColumn("cell", 2 * F.col("cell") + goes_right.cast("int"))
+def _side(cells: Sequence[_Cell], number: Column | None = None) -> Column:
+    """0 for a row below its cell's cut, else 1."""
+    return (_sort_key(cells, number) >= _of_cell([cell.cut for cell in cells], number)).cast("int")
+
+
+def _leaf(tree: Sequence[_Cell]) -> Column:
+    """Where a row ends up below a tree that is listed level by level.
+
+    This is one loop. The optimizer could fold a chain of steps into an expression of exponential size.
+    """
+    levels = F.array_repeat(F.lit(0), len(tree).bit_length())
+    return F.aggregate(levels, F.lit(0), lambda number, _: 2 * number + 1 + _side(tree, number)) - len(tree)
 
 
 def _extents(points: DataFrame, dimensions: int) -> list:
@@ -139,7 +148,8 @@ def _with_slots(rows: DataFrame, points: DataFrame, pieces: int) -> DataFrame:
     rows_before = F.sum("count").over(Window.partitionBy("shard").orderBy("piece")) - F.col("count")
     starts = settled(points.groupBy("shard", "piece").count().select("shard", "piece", rows_before.alias("start")))
     place = F.row_number().over(Window.partitionBy("shard", "piece").orderBy(shuffled))
-    return rows.join(broadcast_if_small(starts), ["shard", "piece"]).withColumn("slot", F.col("start") + place - 1)
+    started = rows.join(broadcast_if_small(starts), ["shard", "piece"], "left")
+    return started.withColumn("slot", F.col("start") + place - 1)
 
 
 def with_shards(
@@ -173,12 +183,13 @@ def with_shards(
         raise ValueError(f"the number of shards must be from 1 to {MOST_SHARDS}, not {shards}")
     rows, points = (df.withColumn("point", _on_grid(root.lowest, root.highest)) for df in (rows, points))
 
-    cells = [_Cell(0, shards, 0)]
+    tree, cells = [], [_Cell(0, shards, 0)]
     while cells[0].shards > 1:
         points = settled(points)
         _split(points, cells, len(dimensions), root.bytes / shards, tolerance)
-        rows, points = _descended(rows, cells), _descended(points, cells)
-        cells = [half for cell in cells for half in cell.halves()]
+        points = points.withColumn("cell", 2 * F.col("cell") + _side(cells))
+        tree, cells = tree + cells, [half for cell in cells for half in cell.halves()]
+    rows = rows.withColumn("cell", _leaf(tree))
 
     shard = _of_cell([cell.first_shard for cell in cells]).cast("int").alias("shard")
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
