@@ -11,11 +11,9 @@
 Lines and shingles are compared by their 64-bit hashes.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.llm.frames import broadcast_if_small, packed, unpacked
@@ -24,21 +22,11 @@ from tillmark.operators.frames import join_lookup
 from tillmark.operators.ranking import ascending, first_per_key
 from tillmark.sources.scratch import settled, short_lived
 
-# A bin's minimum takes the low bits of a number, and the bin itself the high ones.
+# A shingle's hash takes the low bits of a number, and its bin the high ones.
 _HASH_BITS = 44
 _BIN_BITS = 16
-_FRONT_MAP_SETTING = "spark.sql.codegen.aggregate.map.twolevel.enabled"
-
-
-@contextmanager
-def _without_front_map(spark: SparkSession) -> Iterator[None]:
-    """An aggregate tries a small map before its main one. With a group per line and bin, that is full at once."""
-    before = spark.conf.get(_FRONT_MAP_SETTING)
-    spark.conf.set(_FRONT_MAP_SETTING, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(_FRONT_MAP_SETTING, before)
+# Shingles reach the aggregate in runs of this many to a row, which spares it most of its lookups.
+_RUN = 16
 
 
 def _lines(rows: DataFrame) -> DataFrame:
@@ -47,28 +35,34 @@ def _lines(rows: DataFrame) -> DataFrame:
     return lines.where(F.ltrim("line", F.lit(" \t\r")) != "").withColumn("line_id", F.xxhash64("line"))
 
 
+def _offer(shingle_hash: str, bins: int) -> Column:
+    """A shingle's hash below the number of the bin that it falls in."""
+    own_bin = f"shiftright(({shingle_hash} & {2**_BIN_BITS - 1}) * {bins}, {_BIN_BITS})"
+    return F.expr(f"shiftleft({own_bin}, {_HASH_BITS}) | shiftrightunsigned({shingle_hash}, {64 - _HASH_BITS})")
+
+
 def _signatures(lines: DataFrame, shingle: int, bands: int, band_size: int) -> DataFrame:
     """Per distinct line its ``copies`` and the digests of its ``bands``.
 
     Shingles are cut from the UTF-8 bytes here, which Spark can address directly; verification counts characters.
-    All aggregates have the line among their keys, so they run behind one shuffle.
+    Both aggregates have the line as their key, so they run behind one shuffle.
     """
     bins = bands * band_size
     distinct = lines.groupBy("line_id").agg(F.count("*").alias("copies"), F.first("line").cast("binary").alias("bytes"))
-    starts = distinct.withColumn("start", F.expr(f"explode(sequence(1, greatest(1, length(bytes) - {shingle - 1})))"))
-    hashes = starts.withColumn("hash", F.expr(f"xxhash64(substring(bytes, start, {shingle}))"))
-    # Every key costs time per shingle, so the number of copies rides along above the bin.
-    bin_mask = 2**_BIN_BITS - 1
-    slot = F.expr(f"shiftleft(copies, {_BIN_BITS}) | shiftright((hash & {bin_mask}) * {bins}, {_BIN_BITS})")
-    lowest = F.min(F.shiftrightunsigned("hash", 64 - _HASH_BITS))
-    minima = hashes.groupBy("line_id", slot.alias("slot")).agg(lowest.alias("minimum"))
-    labelled = minima.withColumn("offer", F.expr(f"shiftleft(slot & {bin_mask}, {_HASH_BITS}) | minimum"))
-
-    # A bin takes the offer of the nearest bin that has one, by exclusive or. A band's bins lie far apart.
-    filled = [F.expr(f"min(offer ^ {own << _HASH_BITS}L)") for own in range(bins)]
+    measured = distinct.withColumn("last", F.expr(f"greatest(1, length(bytes) - {shingle - 1})"))
+    runs = measured.withColumn("start", F.expr(f"explode(sequence(1, last, {_RUN}))"))
+    # A line's final run is filled up with its last shingle, which changes no minimum.
+    hashes = {
+        f"shingle_{place}": F.expr(f"xxhash64(substring(bytes, least(start + {place}, last), {shingle}))")
+        for place in range(_RUN)
+    }
+    offers = runs.withColumns(hashes).withColumns({name: _offer(name, bins) for name in hashes})
+
+    # A bin takes the lowest offer of the nearest bin that has any, by exclusive or. A band's bins lie far apart.
+    distances = (", ".join(f"{name} ^ {own << _HASH_BITS}L" for name in hashes) for own in range(bins))
+    filled = [F.expr(f"min(least({of_run}))") for of_run in distances]
     digests = (F.xxhash64(F.lit(band), *filled[band::bands]) for band in range(bands))
-    copies = F.shiftright(F.max("slot"), _BIN_BITS)
-    return labelled.groupBy("line_id").agg(copies.alias("copies"), F.array(*digests).alias("bands"))
+    return offers.groupBy("line_id").agg(F.max("copies").alias("copies"), F.array(*digests).alias("bands"))
 
 
 def _pivots(signatures: DataFrame) -> DataFrame:
@@ -178,8 +172,7 @@ def drop_repeated_lines(
     lines = _lines(rows)
 
     with short_lived(docs.sparkSession) as briefly:
-        with _without_front_map(docs.sparkSession):
-            signatures = briefly(_signatures(lines, shingle, bands, band_size))
+        signatures = briefly(_signatures(lines, shingle, bands, band_size))
         pairs = briefly(_pivots(signatures))
         suspects = briefly(_suspects(lines, signatures, pairs))
         members = briefly(_against_pivots(pairs, suspects, shingle, exact))
