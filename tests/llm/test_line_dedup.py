@@ -61,6 +61,13 @@ def test_the_default_bands_find_nearly_all_close_pairs_and_no_others(spark):
     assert len(unequal) > 300 and sum(removed[n] == [1] for n in unequal) >= 0.98 * len(unequal)
 
 
+def test_lines_with_equal_shingle_sets_agree_on_every_bin_whatever_their_length(spark):
+    cycle = "abcdefghijklmnopqrstuvwxyz0123456789"
+    lines = [(cycle * 5)[turn % len(cycle) :][: len(cycle) + 7 + turn // 3] for turn in range(200)]
+    cleaned = drop_repeated_lines(documents(spark, lines), threshold=1.0, bands=1, band_size=32)
+    assert_rows(cleaned.where("text <> ''").select("doc_id", "text"), [(0, lines[0])])
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [(None, "a\nb"), (4, "b\n\nb\n"), (4, "b\n\nb\n"), (5, "b"), (6, None), (7, "")]
     cleaned = drop_repeated_lines(with_clashes(frame(spark, "doc_id bigint, text string", rows)))
