@@ -26,7 +26,7 @@ from tillmark.sources.scratch import settled, short_lived
 _HASH_BITS = 44
 _BIN_BITS = 16
 # Shingles reach the aggregate in runs of this many to a row, which spares it most of its lookups.
-_RUN = 16
+_RUN = 32
 
 
 def _lines(rows: DataFrame) -> DataFrame:
@@ -74,12 +74,12 @@ def _pivots(signatures: DataFrame) -> DataFrame:
     return join_lookup(members, pivots, ["band"]).where("line_id <> pivot").select("line_id", "pivot").distinct()
 
 
-def _shingle_set(line: str, shingle: int) -> Column:
-    """The hashes of a line's distinct character shingles. A shorter line is one shingle."""
+def _shingles(line: str, shingle: int) -> Column:
+    """The hashes of a line's character shingles, repeats included. A shorter line is one shingle."""
     starts = f"sequence(1, greatest(1, length(wide) - {4 * shingle - 1}), 4)"
     hashes = f"transform({starts}, start -> xxhash64(substring(wide, start, {4 * shingle})))"
     # As a lambda's argument the line is at hand for every shingle; as a column it would be copied each time.
-    return F.expr(f"array_distinct(transform(array(encode({line}, 'UTF-32')), wide -> {hashes})[0])")
+    return F.expr(f"transform(array(encode({line}, 'UTF-32')), wide -> {hashes})[0]")
 
 
 def _similar(one_size: str, other_size: str, differences: str, threshold: Fraction) -> str:
@@ -99,15 +99,19 @@ def _suspects(lines: DataFrame, signatures: DataFrame, pairs: DataFrame) -> Data
 def _against_pivots(pairs: DataFrame, suspects: DataFrame, shingle: int, threshold: Fraction) -> DataFrame:
     """Add the line's ``size``, the shingles in which it ``differs`` from its pivot, and whether they are ``linked``."""
     texts = settled(suspects.select("line_id", "line").dropna().distinct())
-    both = pairs.join(texts, "line_id").join(texts.selectExpr("line_id AS pivot", "line AS pivot_line"), "pivot")
-
-    sets = both.withColumns({"own": _shingle_set("line", shingle), "other": _shingle_set("pivot_line", shingle)})
-    compared = sets.selectExpr(
+    # A pivot's set is made once, however many lines are held against it.
+    pivots = texts.toDF("pivot", "line").join(pairs.select("pivot").distinct(), "pivot", "left_semi")
+    pivot_sets = pivots.select("pivot", F.array_distinct(_shingles("line", shingle)).alias("other"))
+    both = join_lookup(pairs.join(texts, "line_id"), pivot_sets, ["pivot"])
+
+    sets = both.withColumn("own", _shingles("line", shingle))
+    changes = sets.withColumns({"gained": F.array_except("own", "other"), "lost": F.array_except("other", "own")})
+    compared = changes.selectExpr(
         "line_id",
         "pivot",
-        "size(own) AS size",
+        "size(other) + size(gained) - size(lost) AS size",
         "size(other) AS pivot_size",
-        "concat(array_except(own, other), array_except(other, own)) AS differs",
+        "concat(gained, lost) AS differs",
     )
     return compared.withColumn("linked", F.expr(_similar("size", "pivot_size", "size(differs)", threshold)))
 
