@@ -21,6 +21,7 @@ from tillmark.llm.sharding import with_shards
 from tillmark.llm.token_counts import with_token_counts
 from tillmark.llm.url_filters import Rule, looks_like_junk, with_url_verdicts
 from tillmark.sources.inputs import read_table
+from tillmark.sources.scratch import settled
 
 URL_RULES = (
     Rule("allow", "com", "/"),
@@ -144,5 +145,7 @@ def document_token_counts(spark: SparkSession, data_dir: str, *, cache_dir: str
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words the training mix takes from each document."""
     docs = read_table(spark, data_dir, "documents")
-    planned = with_copies(docs.select("doc_id", "source", word_count("text").alias("size")), size=F.col("size"), **MIX)
+    # The sizes are written first, since a global sort reads its input twice.
+    sizes = settled(docs.select("doc_id", "source", word_count("text").alias("size")))
+    planned = with_copies(sizes, size=F.col("size"), **MIX)
     return planned.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "copies")
