@@ -86,7 +86,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page's URL: by a rule, or else by how much junk its path template holds."""
     pages = read_table(spark, data_dir, "pages")
-    urls = pages.select("page_id", "url", looks_like_junk(F.col("html")).alias("junk"))
+    # The labels are written first, so that each page's markup is stripped only once.
+    urls = settled(pages.select("page_id", "url", looks_like_junk(F.col("html")).alias("junk")))
     judged = with_url_verdicts(urls, F.col("junk"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "junk_purity")
 
