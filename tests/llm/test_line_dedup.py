@@ -1,6 +1,7 @@
 """Line deduplication against comparing every pair of lines."""
 
 import random
+import string
 from itertools import combinations
 
 from pyspark.sql import DataFrameWriter
@@ -61,6 +62,18 @@ def test_the_default_bands_find_nearly_all_close_pairs_and_no_others(spark):
     assert len(unequal) > 300 and sum(removed[n] == [1] for n in unequal) >= 0.98 * len(unequal)
 
 
+def share_missed(spark, pairs):
+    assert all(similar(shingles(one), shingles(other)) for one, other in pairs)
+    cleaned = drop_repeated_lines(documents(spark, map("\n".join, pairs)))
+    return cleaned.where("size(removed_lines) = 0").count() / len(pairs)
+
+
+def test_the_default_bands_keep_their_recall_on_short_lines(spark):
+    chance = random.Random(10)
+    lines = ["".join(chance.choices(string.ascii_letters, k=length)) for length in range(12, 41) for _ in range(200)]
+    assert share_missed(spark, [(line, line[: -(len(shingles(line)) // 5)]) for line in lines]) <= 0.015
+
+
 def test_lines_with_equal_shingle_sets_agree_on_every_bin_whatever_their_length(spark):
     cycle = "abcdefghijklmnopqrstuvwxyz0123456789"
     lines = [(cycle * 5)[turn % len(cycle) :][: len(cycle) + 7 + turn // 3] for turn in range(200)]

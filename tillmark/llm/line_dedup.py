@@ -1,8 +1,7 @@
 """Removing lines that recur across a corpus, exactly or nearly. Everything runs in Spark's own functions.
 
-1. Equal lines are merged, and each distinct line gets a MinHash signature of its shingles. It takes one hash per
-   shingle: the hashes are dealt into bins, and an empty bin borrows a neighbour's minimum (Shrivastava and Li,
-   "Densifying one permutation hashing via rotation for fast near neighbor search", ICML 2014).
+1. Equal lines are merged, and each distinct line gets a MinHash signature of its shingles. Every row of the
+   signature ranks all shingles in an order of its own, so a short line is found as surely as a long one.
 2. Lines that agree on a band of the signature share a bucket, whose most frequent line is its pivot.
 3. Every line is verified against its pivots by exact Jaccard similarity. One that falls short is verified against
    all other lines of that pivot, in bounded slices, so no connection within a bucket is lost.
@@ -22,11 +21,10 @@ from tillmark.operators.frames import join_lookup
 from tillmark.operators.ranking import ascending, first_per_key
 from tillmark.sources.scratch import settled, short_lived
 
-# A shingle's hash takes the low bits of a number, and its bin the high ones.
-_HASH_BITS = 44
-_BIN_BITS = 16
+# A hash ranks the shingles for as many signature rows as it has bytes, each byte leading once.
+_ROWS_PER_HASH = 8
 # Shingles reach the aggregate in runs of this many to a row, which spares it most of its lookups.
-_RUN = 32
+_RUN = 16
 
 
 def _lines(rows: DataFrame) -> DataFrame:
@@ -35,10 +33,10 @@ def _lines(rows: DataFrame) -> DataFrame:
     return lines.where(F.ltrim("line", F.lit(" \t\r")) != "").withColumn("line_id", F.xxhash64("line"))
 
 
-def _offer(shingle_hash: str, bins: int) -> Column:
-    """A shingle's hash below the number of the bin that it falls in."""
-    own_bin = f"shiftright(({shingle_hash} & {2**_BIN_BITS - 1}) * {bins}, {_BIN_BITS})"
-    return F.expr(f"shiftleft({own_bin}, {_HASH_BITS}) | shiftrightunsigned({shingle_hash}, {64 - _HASH_BITS})")
+def _rank(shingle: str, row: int) -> str:
+    """SQL for a shingle's rank in one row of the signature: one of its hashes, rotated by whole bytes."""
+    draw, byte = divmod(row, _ROWS_PER_HASH)
+    return f"shiftleft({shingle}_{draw}, {8 * byte}) | shiftrightunsigned({shingle}_{draw}, {-8 * byte % 64})"
 
 
 def _signatures(lines: DataFrame, shingle: int, bands: int, band_size: int) -> DataFrame:
@@ -47,7 +45,7 @@ def _signatures(lines: DataFrame, shingle: int, bands: int, band_size: int) -> D
     Shingles are cut from the UTF-8 bytes here, which Spark can address directly; verification counts characters.
     Both aggregates have the line as their key, so they run behind one shuffle.
     """
-    bins = bands * band_size
+    rows = range(bands * band_size)
     distinct = lines.groupBy("line_id").agg(F.count("*").alias("copies"), F.first("line").cast("binary").alias("bytes"))
     measured = distinct.withColumn("last", F.expr(f"greatest(1, length(bytes) - {shingle - 1})"))
     runs = measured.withColumn("start", F.expr(f"explode(sequence(1, last, {_RUN}))"))
@@ -56,13 +54,14 @@ def _signatures(lines: DataFrame, shingle: int, bands: int, band_size: int) -> D
         f"shingle_{place}": F.expr(f"xxhash64(substring(bytes, least(start + {place}, last), {shingle}))")
         for place in range(_RUN)
     }
-    offers = runs.withColumns(hashes).withColumns({name: _offer(name, bins) for name in hashes})
-
-    # A bin takes the lowest offer of the nearest bin that has any, by exclusive or. A band's bins lie far apart.
-    distances = (", ".join(f"{name} ^ {own << _HASH_BITS}L" for name in hashes) for own in range(bins))
-    filled = [F.expr(f"min(least({of_run}))") for of_run in distances]
-    digests = (F.xxhash64(F.lit(band), *filled[band::bands]) for band in range(bands))
-    return offers.groupBy("line_id").agg(F.max("copies").alias("copies"), F.array(*digests).alias("bands"))
+    draws = range(len(rows[::_ROWS_PER_HASH]))
+    drawn = {f"{name}_{draw}": F.expr(f"xxhash64({name} ^ {draw}L)") for name in hashes for draw in draws}
+    hashed = runs.withColumns(hashes).withColumns(drawn)
+
+    ranks = (", ".join(_rank(name, row) for name in hashes) for row in rows)
+    minima = [F.expr(f"min(least({of_run}))") for of_run in ranks]
+    digests = (F.xxhash64(F.lit(band), *minima[band::bands]) for band in range(bands))
+    return hashed.groupBy("line_id").agg(F.max("copies").alias("copies"), F.array(*digests).alias("bands"))
 
 
 def _pivots(signatures: DataFrame) -> DataFrame:
