@@ -74,6 +74,13 @@ def test_the_default_bands_keep_their_recall_on_short_lines(spark):
     assert share_missed(spark, [(line, line[: -(len(shingles(line)) // 5)]) for line in lines]) <= 0.015
 
 
+def test_the_default_bands_keep_their_recall_on_characters_of_several_bytes(spark):
+    chance = random.Random(11)
+    lines = ["".join(chance.choices(string.ascii_letters, k=60)) for _ in range(2000)]
+    endings = ["".join(chr(chance.randint(0x4E00, 0x9FFF)) for _ in range(12)) for _ in lines]
+    assert share_missed(spark, [(line, line + ending) for line, ending in zip(lines, endings)]) <= 0.015
+
+
 def test_lines_with_equal_shingle_sets_agree_on_every_bin_whatever_their_length(spark):
     cycle = "abcdefghijklmnopqrstuvwxyz0123456789"
     lines = [(cycle * 5)[turn % len(cycle) :][: len(cycle) + 7 + turn // 3] for turn in range(200)]

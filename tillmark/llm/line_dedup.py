@@ -42,16 +42,17 @@ def _rank(shingle: str, row: int) -> str:
 def _signatures(lines: DataFrame, shingle: int, bands: int, band_size: int) -> DataFrame:
     """Per distinct line its ``copies`` and the digests of its ``bands``.
 
-    Shingles are cut from the UTF-8 bytes here, which Spark can address directly; verification counts characters.
+    Shingles are cut from the UTF-32 form, four bytes to a character, so they are the ones that verification counts.
     Both aggregates have the line as their key, so they run behind one shuffle.
     """
     rows = range(bands * band_size)
-    distinct = lines.groupBy("line_id").agg(F.count("*").alias("copies"), F.first("line").cast("binary").alias("bytes"))
-    measured = distinct.withColumn("last", F.expr(f"greatest(1, length(bytes) - {shingle - 1})"))
-    runs = measured.withColumn("start", F.expr(f"explode(sequence(1, last, {_RUN}))"))
+    wide = F.encode(F.first("line"), "UTF-32")
+    distinct = lines.groupBy("line_id").agg(F.count("*").alias("copies"), wide.alias("wide"))
+    measured = distinct.withColumn("last", F.expr(f"greatest(1, length(wide) - {4 * shingle - 1})"))
+    runs = measured.withColumn("start", F.expr(f"explode(sequence(1, last, {4 * _RUN}))"))
     # A line's final run is filled up with its last shingle, which changes no minimum.
     hashes = {
-        f"shingle_{place}": F.expr(f"xxhash64(substring(bytes, least(start + {place}, last), {shingle}))")
+        f"shingle_{place}": F.expr(f"xxhash64(substring(wide, least(start + {4 * place}, last), {4 * shingle}))")
         for place in range(_RUN)
     }
     draws = range(len(rows[::_ROWS_PER_HASH]))
