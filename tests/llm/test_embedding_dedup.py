@@ -46,6 +46,17 @@ def test_lone_pairs_at_the_threshold_are_found_with_the_promised_recall(spark):
     assert passes_for(10**9, 0.98, 64, 0.999) > passes_for(4000, 0.98, 64, 0.999) > passes_for(10**9, 1, 64, 0.999)
 
 
+def test_lone_pairs_are_found_among_vectors_that_share_a_direction(spark):
+    chance = np.random.default_rng(10)
+    dense = turned(chance, np.ones((2500, 64)), 0.95**0.5)
+    vectors = np.vstack([dense, turned(chance, dense, 0.981)])
+    found = embedding_duplicates(as_table(spark, vectors, np.zeros(len(vectors), int)))
+    roots = dict(rows_of(found, "vec_id", "component_id"))
+    exact = smallest_of_component(range(len(vectors)), np.argwhere(vectors @ vectors.T >= 0.98).tolist())
+    assert all(exact[vec_id] == exact[root] for vec_id, root in roots.items())
+    assert sum(roots[n] == roots[n + 2500] for n in range(2500)) >= 0.995 * 2500
+
+
 def test_unusable_vectors_and_null_labels_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     rows = [(n, vector, 1) for n, vector in enumerate(unusable)]

@@ -4,6 +4,10 @@ A pass gives every vector a string of bits, one per random hyperplane, and sorts
 vectors share long prefixes, so each is compared with a bounded window of its successors. The verified pairs of all
 passes are united into components (Charikar, "Similarity estimation techniques from rounding algorithms", STOC 2002).
 
+Where vectors share a direction, more of them share a prefix than a window holds. The prefix length, and with it the
+number of passes, therefore follows from measured runs, and a run that is still too long is compared in tiles. Two
+linked vectors that share a prefix in any pass thus end in one component, however the others lie.
+
 A group of near copies can be larger than any window. Its links are therefore counted afterwards, exactly, by a
 tiled product within each component.
 """
@@ -28,14 +32,23 @@ _BITS = 63
 _STRETCH_WINDOWS = 32
 # Every pass moves a copy of the vectors, so only this many share a shuffle.
 _PASSES_AT_ONCE = 4
+# Prefix lengths are tried this many bits apart.
+_PREFIX_STEP = 4
+# Comparing a vector with this many others in tiles costs about as much as taking it through one pass.
+_PARTNERS_PER_PASS = 512
+
 
+def _shortest_prefix(vectors: int, window: int) -> int:
+    """The bits that no more than half a window of spread-out vectors is expected to share."""
+    return max(1, math.ceil(math.log2(max(1, 2 * vectors) / window)))
 
-def passes_for(vectors: int, threshold: float, window: int, recall: float) -> int:
-    """The passes it takes to find a pair at the threshold with the probability ``recall``, among spread-out vectors.
 
-    A pair meets in a pass if it agrees on a prefix that no more than half a window of vectors is expected to share.
+def passes_for(vectors: int, threshold: float, window: int, recall: float, prefix: int | None = None) -> int:
+    """The passes it takes for a pair at the threshold to share a ``prefix`` once, with the probability ``recall``.
+
+    By default the prefix is as long as spread-out vectors need.
     """
-    prefix = max(1.0, math.log2(max(1, 2 * vectors) / window))
+    prefix = prefix or _shortest_prefix(vectors, window)
     meets = (1 - math.acos(threshold) / math.pi) ** prefix
     return 1 if meets >= recall else math.ceil(math.log1p(-recall) / math.log1p(-meets))
 
@@ -65,10 +78,23 @@ def _bit_strings(passes: range, seed: int) -> Column:
     return bit_strings("vector")
 
 
-def _window_links(vectors: DataFrame, passes: range, threshold: float, window: int, seed: int) -> DataFrame:
+def _codes(vectors: DataFrame, passes: range, seed: int) -> DataFrame:
+    coded = vectors.select("id", "space", F.posexplode(_bit_strings(passes, seed)).alias("pass", "code"))
+    return coded.withColumn("pass", F.col("pass") + passes.start)
+
+
+def _cheapest_prefix(trial: DataFrame, passes: dict[int, int], window: int) -> int:
+    """Of the prefix lengths in ``passes``, the one whose passes and tiles cost least, going by the ``trial`` codes."""
+    tried = trial.withColumn("bits", F.explode(F.lit(list(passes))))
+    runs = tried.groupBy("bits", "pass", "space", F.expr(f"shiftright(code, {_BITS} - bits)")).count()
+    work = F.expr(f"sum(count * (1 + if(count > {window + 1}, 1 + count / {_PARTNERS_PER_PASS}, 0)))")
+    per_pass = dict(runs.groupBy("bits").agg(work).collect())
+    return min(passes, key=lambda bits: passes[bits] * per_pass.get(bits, 0))
+
+
+def _window_links(vectors: DataFrame, codes: DataFrame, threshold: float, window: int) -> DataFrame:
     """The links that some passes find. The sorted order is cut into stretches that overlap by one window."""
     length = _STRETCH_WINDOWS * window
-    codes = settled(vectors.select("id", "space", F.posexplode(_bit_strings(passes, seed)).alias("pass", "code")))
     places = with_position(codes, ["pass", "space"], ["code", "id"]).drop("space", "code")
     stretches = F.expr(f"explode(sequence(greatest(position - {window}, 0) div {length}, position div {length}))")
 
@@ -86,13 +112,33 @@ def _window_links(vectors: DataFrame, passes: range, threshold: float, window: i
     return found.select("id", "linked_to").distinct()
 
 
-def _links_within_components(vectors: DataFrame, roots: DataFrame, threshold: float, slice_rows: int) -> DataFrame:
+def _overlong_runs(codes: DataFrame, roots: DataFrame, prefix: int, window: int) -> DataFrame:
+    """``id`` and ``block``, so that vectors of different components share a block if they share an overlong run.
+
+    A run's largest component needs no comparing with itself. It is cut into parts that each meet all the rest, so
+    the work on a large group of near copies grows only with its size.
+    """
+    entries = codes.select("id", F.xxhash64("pass", "space", F.shiftright("code", _BITS - prefix)).alias("run"))
+    overlong = entries.groupBy("run").count().where(F.col("count") > window + 1)
+    members = settled(with_root(join_lookup(entries, overlong, ["run"], "left_semi"), "id", roots))
+
+    components = members.groupBy("run", "root").count()
+    runs = components.groupBy("run").agg(
+        F.expr("max(struct(count, root)).root AS largest"),
+        F.expr("sum(count) - max(count) AS rest"),
+        F.expr(f"ceil(max(count) / greatest(sum(count) - max(count), {window})) AS parts"),
+    )
+    parts = F.expr("explode(if(root = largest, array(pmod(hash(id), parts)), sequence(0, parts - 1)))")
+    dealt = join_lookup(members, runs.where("rest > 0"), ["run"]).withColumn("part", parts)
+    return dealt.select("id", F.xxhash64("run", "part").alias("block"))
+
+
+def _exact_links(vectors: DataFrame, blocks: DataFrame, threshold: float, slice_rows: int) -> DataFrame:
     def compare(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         units = _unit_rows(tile["vector"])
         return units[left] @ units[right].T >= threshold
 
-    members = roots.union(roots.select("root", "root").distinct()).toDF("id", "block")
-    members = members.join(vectors.select("id", "copies", "vector"), "id")
+    members = blocks.join(vectors.select("id", "copies", "vector"), "id")
     return links_within_blocks(members, F.count("*") / slice_rows, compare)
 
 
@@ -112,8 +158,8 @@ def embedding_duplicates(
 
     Returns one row per vector: its integer ``key``, ``n_links`` (other vectors linked directly), ``component_id``
     (the smallest key reachable by links) and ``kept``, which is true for that smallest one. With ``within``, only
-    rows with the same non-null value of that column are compared. The number of passes grows with the data so
-    as to keep the ``recall`` of a lone pair at the threshold. ``slice_rows`` has no effect on the result.
+    rows with the same non-null value of that column are compared. The number of passes grows with the data's size
+    and density, to keep the ``recall`` of a lone pair at the threshold. ``slice_rows`` has no effect on the result.
 
     * A vector that is null, empty, zero, or has a null or non-finite component links with nothing.
     * Vectors of different lengths aren't compared. Equal vectors always link.
@@ -137,13 +183,25 @@ def embedding_duplicates(
     with short_lived(embeddings.sparkSession) as briefly:
         vectors = briefly(distinct.drop("label"))
         largest = vectors.groupBy("space").count().agg(F.max("count")).first()[0] or 0
-        passes = range(passes_for(largest, threshold, window, recall))
-        found = [
-            briefly(_window_links(vectors, passes[first : first + _PASSES_AT_ONCE], threshold, window, seed))
+        lengths = range(_shortest_prefix(largest, window), _BITS + 1, _PREFIX_STEP)
+        needed = {bits: passes_for(largest, threshold, window, recall, bits) for bits in lengths}
+        # The trial has hyperplanes of its own, so the choice says nothing about which pairs the passes part.
+        prefix = _cheapest_prefix(_codes(vectors, range(_PASSES_AT_ONCE), seed + 1), needed, window)
+        passes = range(needed[prefix])
+        coded = [
+            briefly(_codes(vectors, passes[first : first + _PASSES_AT_ONCE], seed))
             for first in passes[::_PASSES_AT_ONCE]
         ]
+        found = [briefly(_window_links(vectors, codes, threshold, window)) for codes in coded]
         roots = smallest_connected(union_all(found))
-        counted = with_link_counts(vectors, _links_within_components(vectors, roots, threshold, slice_rows))
+
+        crowded = (briefly(_overlong_runs(codes, roots, prefix, window)) for codes in coded)
+        tiled = (_exact_links(vectors, blocks, threshold, slice_rows) for blocks in crowded if not blocks.isEmpty())
+        if further := [briefly(links.select("id", "linked_to").distinct()) for links in tiled]:
+            roots = smallest_connected(union_all([roots.toDF("id", "linked_to"), *further]))
+
+        components = roots.union(roots.select("root", "root").distinct()).toDF("id", "block")
+        counted = with_link_counts(vectors, _exact_links(vectors, components, threshold, slice_rows))
         solved = settled(with_root(counted, "id", roots).select("digest", "root", "n_links"))
 
     component = F.coalesce("root", "id")
