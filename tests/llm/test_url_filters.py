@@ -55,6 +55,15 @@ def test_templates_generalise_merge_and_reject_by_purity(spark, many_tasks):
     assert found[f"{shop}/tag/unseen/777"].junk_purity == pytest.approx((40 + 4 * of_host) / (40 + 4))
 
 
+def test_branches_are_told_apart_however_deep_they_part(spark):
+    stem, onward = "/a" * 7, "/b" * 300
+    branches = {f"{stem}/ads": True, f"{stem}/site{onward}/ads": True, f"{stem}/site{onward}/docs": False}
+    rows = [(f"https://example.org{path}/x/{n}", spam, path) for path, spam in branches.items() for n in range(30)]
+    judged = with_url_verdicts(frame(spark, PAGES, [row[:2] for row in rows]), F.col("spam"))
+    expected = [(url, f"{path}/**", "block" if spam else "allow") for url, spam, path in rows]
+    assert_rows(judged.select("url", "template", "verdict"), expected)
+
+
 def test_the_weak_label_looks_at_visible_text_only(spark):
     words = "word " * 30
     pages = [

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.llm.frames import lower_ascii, packed, unpacked
-from tillmark.operators.frames import join_lookup
+from tillmark.operators.frames import join_lookup, union_all
 from tillmark.sources.scratch import settled
 
 _IDENTIFIER = r"(?i)\b(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,}+)\b"
@@ -66,22 +66,19 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return chosen
 
 
-def _shape(path: Column, depth: int) -> Column:
-    """A path's segments with placeholders. Those below ``depth`` are one last segment, ``**``."""
+def _shape(path: Column) -> Column:
+    """A path's segments with placeholders."""
     general = F.regexp_replace(F.regexp_replace(path, _IDENTIFIER, "{id}"), "[0-9]+", "{n}")
-    shortened = F.regexp_replace(general, f"(?s)^((?:/++[^/]++){{{depth}}})/++.+", "$1/**")
-    return F.regexp_extract_all(shortened, F.lit("[^/]+"), 0)
+    return F.regexp_extract_all(general, F.lit("[^/]+"), 0)
 
 
 def _totals(df: DataFrame, by: Sequence[str], prefix: str = "") -> DataFrame:
     return df.groupBy(*by).agg(*(F.sum(count).alias(prefix + count) for count in _COUNTS))
 
 
-def _one_level_down(shapes: DataFrame, level: int, fewest_urls: int, significance: float) -> DataFrame:
-    """Extend every shape's ``template`` by its next segment, or by the wildcard that this merges into."""
-    node = ["host", "template"]
-    shapes = shapes.withColumn("segment", F.coalesce(F.get("shape", level), F.lit("")))
-    branches = _totals(shapes.where("segment <> ''"), [*node, "segment"])
+def _edges(steps: DataFrame, node: Sequence[str], fewest_urls: int, significance: float) -> DataFrame:
+    """For each ``segment`` below a node its ``edge``: itself, or the wildcard that it merges into."""
+    branches = _totals(steps, [*node, "segment"])
     compared = join_lookup(branches, _totals(branches, node, "all_"), node)
 
     # The z-score of a two-proportion test between a branch and its siblings.
@@ -89,12 +86,52 @@ def _one_level_down(shapes: DataFrame, level: int, fewest_urls: int, significanc
     variance = F.col("labelled") * share * (1 - share) * (1 - F.try_divide("labelled", "all_labelled"))
     z = F.try_divide(F.abs(F.col("junk") - F.col("labelled") * share), F.sqrt(variance))
     apart = (F.col("urls") >= fewest_urls) & ((z >= significance) | (F.col("urls") == F.col("all_urls")))
-    edges = compared.select(*node, "segment", F.when(apart, F.col("segment")).otherwise("*").alias("edge"))
+    return compared.select(*node, "segment", F.when(apart, F.col("segment")).otherwise("*").alias("edge"))
 
+
+def _one_level_down(shapes: DataFrame, level: int, fewest_urls: int, significance: float) -> DataFrame:
+    """Extend every shape's ``template`` by its next segment, or by the wildcard that this merges into."""
+    node = ["host", "template"]
+    shapes = shapes.withColumn("segment", F.coalesce(F.get("shape", level), F.lit("")))
+    edges = _edges(shapes.where("segment <> ''"), node, fewest_urls, significance)
     extended = join_lookup(shapes, edges, [*node, "segment"], "left")
     return extended.withColumn("template", F.concat_ws("/", "template", "edge")).drop("segment", "edge")
 
 
+def _past_next_fork(shapes: DataFrame, fewest_urls: int, significance: float) -> DataFrame:
+    """Extend every ``template`` from its ``level`` through the first one at which its node has several edges.
+
+    Until then the shapes stay together, so all those levels are judged at once, however long the paths are.
+    """
+    shapes = shapes.withColumns({"id": F.xxhash64("host", "shape"), "node": F.xxhash64("host", "template", "level")})
+    steps = shapes.select("id", "node", "level", *_COUNTS, F.posexplode("shape").alias("place", "segment"))
+    steps = steps.where("place >= level")
+    edges = settled(_edges(steps, ["node", "place"], fewest_urls, significance))
+    forked = edges.groupBy("node", "place").agg(F.expr("min(edge) <> max(edge) AS forks")).where("forks")
+    forks = forked.groupBy("node").agg(F.min("place").alias("fork"))
+    taken = join_lookup(edges, forks, ["node"], "left").where("fork IS NULL OR place <= fork")
+
+    walked = join_lookup(steps, taken, ["node", "place", "segment"])
+    ways = walked.groupBy("id").agg(F.expr("sort_array(collect_list(struct(place, edge))).edge AS way"))
+    further = {"template": F.concat_ws("/", "template", "way"), "level": F.col("level") + F.size("way")}
+    return shapes.join(ways, "id").withColumns(further).drop("id", "node", "way")
+
+
+def _down_to_leaves(shapes: DataFrame, level: int, fewest_urls: int, significance: float) -> DataFrame:
+    """Go on from ``level`` wherever a node has enough URLs and both labels below it. Others end in ``**``."""
+    node, finished = ["host", "template", "level"], []
+    splits = F.expr(f"urls >= {fewest_urls} AND junk > 0 AND junk < labelled AS splits")
+    shapes = shapes.withColumn("level", F.lit(level))
+    while True:
+        finished.append(shapes.where("size(shape) <= level"))
+        longer = shapes.where("size(shape) > level")
+        longer = settled(join_lookup(longer, _totals(longer, node).select(*node, splits), node))
+        finished.append(longer.where("NOT splits").withColumn("template", F.concat("template", F.lit("/**"))))
+        if (undecided := longer.where("splits").drop("splits")).isEmpty():
+            return union_all(finished).drop("level", "splits")
+        shapes = settled(_past_next_fork(undecided, fewest_urls, significance))
+
+
 def _with_purity(shapes: DataFrame, prior: float, smoothing: float) -> DataFrame:
     leaves = join_lookup(_totals(shapes, ["host", "template"]), _totals(shapes, ["host"], "host_"), ["host"])
     of_host = (F.col("host_junk") + smoothing * prior) / (F.col("host_labelled") + smoothing)
@@ -124,20 +161,24 @@ def with_url_verdicts(
     labelled pages plus ``smoothing`` pages like its host's, whose share is smoothed towards ``prior`` likewise.
 
     A branch keeps its name if it has ``fewest_urls`` and either no sibling or a share of junk ``significance``
-    standard errors from theirs. The tree tells ``depth`` segments apart.
+    standard errors from theirs. The first ``depth`` segments always get an edge each. Below them the tree goes on,
+    to any depth, wherever a node has ``fewest_urls`` and both labels under it; the rest becomes one ``**``.
 
     A null URL, or one without ``://``, has an empty host and path and is judged like any other. Repeated rows
     each count and each get a result. A host without labels has the purity ``prior``. No rows give no rows.
     """
     address = F.col(url)
     rows = packed(pages, host=host_of(address), path=path_of(address), junk=junk.cast("int"))
-    rows = rows.withColumn("shape", _shape(F.col("path"), depth))
+    rows = rows.withColumn("shape", _shape(F.col("path")))
 
     by_label = rows.groupBy("host", "shape", "junk").agg(F.count("*").alias("urls"))
     counted = by_label.withColumns({"labelled": F.expr("nvl2(junk, urls, 0)"), "junk": F.expr("nvl(junk, 0) * urls")})
     shapes = settled(_totals(counted, ["host", "shape"]).withColumn("template", F.lit("")))
-    for level in range(shapes.agg(F.max(F.size("shape"))).first()[0] or 0):
+    longest = shapes.agg(F.max(F.size("shape"))).first()[0] or 0
+    for level in range(min(longest, depth)):
         shapes = settled(_one_level_down(shapes, level, fewest_urls, significance))
+    if longest > depth:
+        shapes = _down_to_leaves(shapes, depth, fewest_urls, significance)
     templates = settled(_with_purity(shapes, prior, smoothing))
 
     judged = join_lookup(rows.drop("junk"), templates, ["host", "shape"]).withColumn("rule", _longest_rule(rules))
