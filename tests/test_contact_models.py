@@ -6,6 +6,7 @@ from itertools import groupby
 import numpy as np
 import pytest
 from pyspark import SparkContext
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, rows_of, run_sql, write_tables
@@ -58,6 +59,14 @@ def test_every_classifier_learns_a_planted_rule_and_survives_saving(spark, tmp_p
     assert_rows(classifiers.Classifier.load(saved).score(rows), classifier.score(rows))
 
 
+@pytest.mark.parametrize("make", [classifiers.random_forest, classifiers.logistic_regression])
+def test_classifiers_score_in_a_session_that_has_observed_totals(spark, make):
+    rows, observation = planted(spark), Observation()
+    assert rows.observe(observation, F.count("*").alias("rows")).count() == observation.get["rows"]
+    classifier = classifiers.train(make(), rows, PLANTED_FEATURES, "y", "id")
+    assert model_search.mcc_and_accuracy(classifier, rows, "y")[0] > 0.9
+
+
 def test_the_order_of_the_rows_has_no_say_in_the_model(spark):
     rows = planted(spark).withColumn("y", F.expr("INT(y = 1 OR id % 11 = 0)"))
     one, other = (
