@@ -1,5 +1,6 @@
 """Contact models are judged on held-out rows against the simple rules that they must keep up with."""
 
+import gzip
 import time
 from itertools import groupby
 
@@ -223,6 +224,14 @@ def test_training_and_scoring_sets_are_exported_apart(spark, hostile_data, tmp_p
     assert_rows(workspace.csv("ground_scoring_set").read(), built.where("contact IS NULL").drop("contact"))
 
 
+def test_pair_features_are_exported_as_gzipped_csv_with_every_value(spark, hostile_data, tmp_path):
+    built, workspace = features.pair_features(spark, hostile_data, out_dir=tmp_path), Workspace(spark, tmp_path)
+    files = list(tmp_path.glob("exports/pair_*_set/*/part-*"))
+    assert files and all(gzip.decompress(file.read_bytes()).startswith(b"contact_id,") for file in files)
+    assert_rows(workspace.csv("pair_training_set").read(), built.where("contact IS NOT NULL"))
+    assert_rows(workspace.csv("pair_scoring_set").read(), built.where("contact IS NULL").drop("contact"))
+
+
 def test_features_that_multiply_rows_are_refused(spark, hostile_data, monkeypatch):
     monkeypatch.setattr(tracking, "distinct_samples", lambda samples, columns: samples)
     with pytest.raises(CheckFailed, match="attaching players"):

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.operators import contacts, evaluation, quality, statistics, tracking
+from tillmark.operators.classifiers import blocks_for
 from tillmark.operators.frames import spread
 from tillmark.plans import job, storing_job
 from tillmark.session import in_parallel
@@ -61,29 +62,30 @@ def untracked_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _export_features(spark: SparkSession, data_dir: str, out_dir: str | None, kind: str) -> DataFrame:
     workspace, rows = Workspace(spark, out_dir), contact_rows(spark, data_dir)
+    of_kind = rows.where(F.col("kind") == kind)
+    blocks = max(blocks_for(of_kind), spark.sparkContext.defaultParallelism)
     features = workspace.table(f"{kind}_features").replace(
-        FEATURE_BUILDERS[kind](rows, tracking_lag_features(spark, data_dir)),
-        audit=lambda written: quality.require_same(
-            "attaching players", rows.where(F.col("kind") == kind), written, "count(*)"
-        ),
+        FEATURE_BUILDERS[kind](rows, tracking_lag_features(spark, data_dir), blocks),
+        audit=lambda written: quality.require_same("attaching players", of_kind, written, "count(*)"),
     )
+    training, scoring = (workspace.csv(f"{kind}_{use}_set", compression="gzip") for use in ("training", "scoring"))
     in_parallel(
         spark,
-        lambda: workspace.csv(f"{kind}_training_set").replace(features.where("contact IS NOT NULL")),
-        lambda: workspace.csv(f"{kind}_scoring_set").replace(features.where("contact IS NULL").drop("contact")),
+        lambda: training.replace(features.where("contact IS NOT NULL")),
+        lambda: scoring.replace(features.where("contact IS NULL").drop("contact")),
     )
     return features
 
 
 @storing_job
 def pair_features(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Build the 41 features of every player pair, and export the training and the scoring set as CSV."""
+    """Build the 41 features of every player pair, and export the training and the scoring set as gzipped CSV."""
     return _export_features(spark, data_dir, out_dir, "pair")
 
 
 @storing_job
 def ground_features(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Build the 18 features of every ground row, and export the training and the scoring set as CSV."""
+    """Build the 18 features of every ground row, and export the training and the scoring set as gzipped CSV."""
     return _export_features(spark, data_dir, out_dir, "ground")
 
 

@@ -30,9 +30,9 @@ _READING = {**_DIALECT, **STRICT_READING, "mode": "FAILFAST", "charToEscapeQuote
 _UNUSED_TEXT = chr(0xFDD0) + chr(0xFFFF)
 
 
-def write_csv(df: DataFrame, folder: str) -> None:
+def write_csv(df: DataFrame, folder: str, compression: str | None = None) -> None:
     """Write one file per task into a new folder. Null is an empty field and empty text is ``""``."""
-    df.write.options(**_WRITING).csv(folder)
+    df.write.options(**_WRITING).csv(folder, compression=compression)
 
 
 def _line(texts: Column) -> Column:

@@ -228,8 +228,9 @@ class Table(Output):
 class CsvExport(Table):
     """A table kept as CSV files with headers, for tools outside Spark. Values survive unchanged."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compression: str | None = None):
         super().__init__(spark, path)
+        self.compression = compression
 
     def replace_from_maps(self, maps: DataFrame, names: Sequence[str]) -> None:
         """Create or replace the export from a column of maps, with a text column for each of any number of names."""
@@ -237,7 +238,7 @@ class CsvExport(Table):
         self.save(lambda folder: write_maps_as_csv(maps, names, folder), schema=schema, partition=None)
 
     def _write_files(self, df: DataFrame, folder: str) -> None:
-        write_csv(df, folder)
+        write_csv(df, folder, self.compression)
 
     def _read_files(self, folders: list[str], schema: StructType) -> DataFrame:
         return read_back(self.spark, folders, schema)

@@ -45,9 +45,9 @@ class Workspace:
         current_rows = table.properties().get("current_rows")
         return self.spark.sql(current_rows, rows=table.read()) if current_rows else table.read()
 
-    def csv(self, name: str) -> CsvExport:
-        """The CSV files ``exports/<name>``."""
-        return CsvExport(self.spark, f"{self.path}/exports/{name}")
+    def csv(self, name: str, compression: str | None = None) -> CsvExport:
+        """The CSV files ``exports/<name>``. Only writing them needs their ``compression``, such as 'gzip'."""
+        return CsvExport(self.spark, f"{self.path}/exports/{name}", compression)
 
     def model(self, name: str) -> Output:
         """The saved model ``models/<name>``."""
