@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 
 from tillmark.functions.text import quoted
 
+# Up to this many rows of a number or two are sent to every executor, to spare a large table a shuffle.
+FEW_ROWS = 2_000_000
+
 
 def literal_rows(spark: SparkSession, schema: str, rows: Iterable[Sequence[Any]]) -> DataFrame:
     """A few fixed rows. Passed as Arrow, they become part of the plan and need no Python worker."""
@@ -40,6 +43,22 @@ def join_lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     return join_null_safe(facts, table.dropna(subset=list(keys)), keys, how)
 
 
+def broadcast_if_few(narrow: DataFrame) -> DataFrame:
+    """Mark a table of a number or two per row for a broadcast, unless it has more than ``FEW_ROWS``."""
+    return F.broadcast(narrow) if narrow.count() <= FEW_ROWS else narrow
+
+
+def split_by_keys(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling ``df``, part the rows that may share ``keys`` with ``other`` from rows that surely don't.
+
+    Null matches null, and the keys must have the same types. If ``other`` has more than ``FEW_ROWS``, all rows may.
+    """
+    if df.isEmpty() or other.count() > FEW_ROWS:
+        return df, df.limit(0)
+    hashes, listed = F.broadcast(other.select(F.xxhash64(*keys).alias("_hash"))), F.xxhash64(*keys) == F.col("_hash")
+    return df.join(hashes, listed, "left_semi"), df.join(hashes, listed, "left_anti")
+
+
 def lookup(df: DataFrame, columns: Sequence[str], /, **wanted: Any) -> DataFrame:
     """``columns`` of all rows that have the wanted values, repeats included."""
     for column, value in wanted.items():

@@ -61,6 +61,12 @@ def combine(matched: DataFrame, coverage: DataFrame, alerts: DataFrame, correlat
     return join_lookup(matched, week_facts, SKU_WEEK, "left")
 
 
+def with_new_correlations(rows: DataFrame, correlations: DataFrame) -> DataFrame:
+    """Rows of the combined or the weekly table, with the ``correlation`` that their SKU has now."""
+    renewed = rows.drop("correlation").join(correlations.select("sku_id", "correlation"), "sku_id", "left")
+    return renewed.select(*rows.columns)
+
+
 def weekly_totals(rows: DataFrame, highest: Sequence[str] = ("promo_flag",)) -> DataFrame:
     """Per SKU and week, the sums of amounts and returns, and the highest value of some other columns."""
     return rows.groupBy(*SKU_WEEK).agg(

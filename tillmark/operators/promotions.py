@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import week_ending
-from tillmark.operators.frames import join_null_safe, without_nan
+from tillmark.operators.frames import join_null_safe, split_by_keys, without_nan
 from tillmark.operators.periods import BOUNDS, join_periods, resolve_overlaps
 from tillmark.operators.products import with_descriptions
 from tillmark.operators.ranking import ascending, descending, first_per_key
@@ -162,7 +162,8 @@ def promoted_sales(sales: DataFrame, timeline: DataFrame) -> DataFrame:
 
 def merge_matched(stored: DataFrame, loaded: DataFrame) -> DataFrame:
     """Combine two sets of matched sales into what matching all their rows at once would have given."""
-    return one_per_day(stored.unionByName(loaded))
+    contested, others = split_by_keys(stored, loaded, DAY_KEY)
+    return one_per_day(contested.unionByName(loaded)).unionByName(others)
 
 
 def weekly_sales(attached: DataFrame) -> DataFrame:

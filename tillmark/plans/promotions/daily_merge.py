@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.operators import promotions
-from tillmark.operators.frames import join_lookup, join_null_safe, union_all
+from tillmark.operators.frames import join_lookup, join_null_safe, split_by_keys, union_all
 from tillmark.operators.promotions import DAY_KEY, SHELF
 from tillmark.plans import storing_job
 from tillmark.plans.defaults import AS_OF, CUTOFF
 from tillmark.plans.promotions.matching import MATCHED_TABLE, MatchedSales
 from tillmark.sources.inputs import read_table
 from tillmark.sources.scratch import staged
-from tillmark.sources.workspace import Run
 
 ONE_DAY = timedelta(days=1)
 FIRST_LOAD = AS_OF - 2 * ONE_DAY
@@ -69,12 +68,10 @@ def merge_loads(matched: MatchedSales, load_date: date) -> None:
         return
     follow_revisions(matched)
     state = matched.state_after(max(load_date, through))
-    timeline = Run(matched.spark, matched.data_dir, [], basis=state["basis"], revision=state["revision"]).stage(
-        matched.workspace.table("promotion_timeline"), lambda: matched.timeline(matched.offers())
-    )
     # The last merged load is taken again, in case it was still arriving then.
-    loaded = promotions.match_sales(matched.loads(min(load_date, through), load_date), timeline)
-    matched.workspace.stored(MATCHED_TABLE).upsert(loaded, promotions.merge_matched, **state)
+    sales = matched.loads(min(load_date, through), load_date)
+    timeline, _ = split_by_keys(matched.stored_timeline(state), sales, SHELF)
+    matched.monthly.upsert(promotions.match_sales(sales, timeline), promotions.merge_matched, **state)
 
 
 def merge_changes(matched: MatchedSales, load: DataFrame) -> None:

@@ -3,20 +3,24 @@
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillmark.operators import promo_effect
 from tillmark.operators.alerts import unambiguous
+from tillmark.operators.frames import broadcast_if_few
 from tillmark.operators.promotions import DAY_KEY
 from tillmark.plans import job, storing_job
 from tillmark.plans.alerts.ingest import ALERT_TABLE, AlertIngest
 from tillmark.plans.defaults import AS_OF, CUTOFF
 from tillmark.plans.promotions.daily_merge import merge_loads
 from tillmark.plans.promotions.matching import MATCHED_TABLE, MatchedSales
+from tillmark.plans.promotions.origins import Origin, origin_of, outdated_weeks
 from tillmark.plans.promotions.totals import Totals, stage_with_totals, totals_of
 from tillmark.session import in_parallel
 from tillmark.sources.documents import DocumentStore
 from tillmark.sources.inputs import read_table
+from tillmark.sources.outputs import Table
 from tillmark.sources.scratch import staged
 from tillmark.sources.workspace import Run, Workspace
 
@@ -25,6 +29,21 @@ COMBINED_TABLE = "sales_promo_alerts"
 WEEKLY_TABLE = "promo_alert_effect"
 
 
+def _renewed(
+    table: Table, origin: Origin | None, derive: Callable[[Column], DataFrame], correlations: DataFrame | None = None
+) -> DataFrame:
+    """All rows that ``table`` is to hold. ``derive`` gives those of the weeks that meet a condition.
+
+    Weeks whose sales are unchanged are taken over from the table, with new ``correlations`` if it has any.
+    """
+    if (outdated := outdated_weeks(table, origin)) is None:
+        return derive(F.lit(True))
+    kept = table.read().where(~outdated)
+    if correlations is not None:
+        kept = promo_effect.with_new_correlations(kept, broadcast_if_few(correlations))
+    return derive(outdated).unionByName(kept)
+
+
 def store_combined(workspace: Workspace, run_id: str = "", ingest: Callable[[], object] = lambda: None) -> DataFrame:
     """Bring the coverage, correlation and combined tables in line with the stored matched sales and alerts.
 
@@ -32,29 +51,46 @@ def store_combined(workspace: Workspace, run_id: str = "", ingest: Callable[[],
     """
     matched, alerts = workspace.table(MATCHED_TABLE), workspace.table(ALERT_TABLE)
     rows, stage = matched.read(), Run.following(matched, run_id=run_id).stage
+
+    def store_coverage() -> DataFrame:
+        table, origin = workspace.table("weekly_promo_coverage"), origin_of(matched, run_id=run_id)
+        covered = _renewed(table, origin, lambda weeks: promo_effect.weekly_coverage(rows.where(weeks)))
+        return stage(table, lambda: covered, origin=origin)
+
     coverage, correlations, _ = in_parallel(
         workspace.spark,
-        lambda: stage(workspace.table("weekly_promo_coverage"), lambda: promo_effect.weekly_coverage(rows)),
+        store_coverage,
         lambda: stage(workspace.table(CORRELATION_TABLE), lambda: promo_effect.sku_correlation(rows)),
         ingest,
     )
+
+    def combine(weeks: Column) -> DataFrame:
+        alerted, per_sku = unambiguous(alerts.read()), broadcast_if_few(correlations)
+        return promo_effect.combine(rows.where(weeks), coverage.where(weeks), alerted, per_sku)
+
+    combined, origin = workspace.table(COMBINED_TABLE), origin_of(matched, alerts, run_id=run_id)
     return stage_with_totals(
         Run.following(matched, alerts, run_id=run_id),
-        workspace.table(COMBINED_TABLE),
-        lambda: promo_effect.combine(rows, coverage, unambiguous(alerts.read()), correlations),
+        combined,
+        lambda: _renewed(combined, origin, combine, correlations),
         expected=lambda: totals_of(matched),
+        origin=origin,
     )
 
 
 def store_weekly(workspace: Workspace, run_id: str = "") -> DataFrame:
     """Bring the weekly table in line with the combined one."""
-    combined = workspace.table(COMBINED_TABLE)
+    combined, table = workspace.table(COMBINED_TABLE), workspace.table(WEEKLY_TABLE)
+    origin = combined.properties().get("origin")
 
     def amounts() -> Totals:
         return {name: total for name, total in totals_of(combined).items() if name != "row_count"}
 
-    run, table = Run.following(combined, run_id=run_id), workspace.table(WEEKLY_TABLE)
-    return stage_with_totals(run, table, lambda: promo_effect.weekly_effect(combined.read()), amounts)
+    def build() -> DataFrame:
+        rows, correlations = combined.read(), workspace.table(CORRELATION_TABLE).read()
+        return _renewed(table, origin, lambda weeks: promo_effect.weekly_effect(rows.where(weeks)), correlations)
+
+    return stage_with_totals(Run.following(combined, run_id=run_id), table, build, amounts, origin=origin)
 
 
 def _from_inputs(ingest: AlertIngest, *, stored_alerts: bool = False) -> DataFrame:

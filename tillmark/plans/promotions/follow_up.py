@@ -37,7 +37,8 @@ def refresh_promo_effect(
     """The nightly job: carry one day's load of sales through to the weekly table, using the stored alerts.
 
     The load is merged into the matched sales; history isn't matched again and no document is read. The later
-    tables are derived anew, since one late sale moves its SKU's correlation in every week.
+    tables are derived anew for the months that the load touches. Their other weeks only take the new correlations,
+    since one late sale moves its SKU's correlation in every week.
     """
     matched = MatchedSales(spark, data_dir, cutoff, out_dir)
     merge_loads(matched, load_date)

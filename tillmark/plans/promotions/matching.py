@@ -16,7 +16,7 @@ from tillmark.plans.defaults import CUTOFF
 from tillmark.plans.promotions.change_log import ChangeLog
 from tillmark.plans.promotions.totals import stage_with_totals
 from tillmark.sources.inputs import read_table
-from tillmark.sources.outputs import by_month
+from tillmark.sources.outputs import Table, by_month
 from tillmark.sources.scratch import staged
 from tillmark.sources.workspace import Run, Workspace
 
@@ -40,6 +40,7 @@ class MatchedSales:
         self.spark, self.data_dir, self.cutoff = spark, data_dir, cutoff
         self.workspace = Workspace(spark, out_dir)
         self.table = self.workspace.table(MATCHED_TABLE)
+        self.monthly = Table(spark, self.table.path, by_month("sale_date"), rebalance=False)
         self.changes = ChangeLog(self.workspace, data_dir)
 
     def store(self, run_id: str = "") -> DataFrame:
@@ -52,8 +53,13 @@ class MatchedSales:
     def store_for_merging(self, through: date, run_id: str = "") -> DataFrame:
         """Build the table from the loads up to a date. It is partitioned by month, so a merge rewrites little."""
         state = self.state_after(through, run_id)
-        table = self.workspace.table(MATCHED_TABLE, by_month("sale_date"))
-        return table.replace(self.match(self.loads(date.min, through), self.offers()), **state)
+        timeline = self.stored_timeline(state, run_id)
+        return self.monthly.replace(promotions.match_sales(self.loads(date.min, through), timeline), **state)
+
+    def stored_timeline(self, state: dict[str, Any], run_id: str = "") -> DataFrame:
+        """The timeline of all promotions in a ``state_after``, kept from the first build for the merges after it."""
+        run = Run(self.spark, self.data_dir, [], run_id, basis=state["basis"], revision=state["revision"])
+        return run.stage(self.workspace.table("promotion_timeline"), lambda: self.timeline(self.offers()))
 
     def merged_through(self) -> date | None:
         """The last load in the table, if merges keep it current."""

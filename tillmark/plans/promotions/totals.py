@@ -1,6 +1,7 @@
 """Totals that are recorded with a stored stage, so that the next one can be checked without reading it again."""
 
 from collections.abc import Callable, Mapping
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ def totals_of(table: Table) -> Totals:
 
 
 def stage_with_totals(
-    run: Run, table: Table, build: Callable[[], DataFrame], expected: Callable[[], Totals] = dict
+    run: Run, table: Table, build: Callable[[], DataFrame], expected: Callable[[], Totals] = dict, **properties: Any
 ) -> DataFrame:
     """``Run.stage``, taking the totals during the write and publishing only if they are the ``expected`` ones."""
     observation = Observation()
@@ -40,4 +41,4 @@ def stage_with_totals(
                 raise CheckFailed(f"writing {table.path} changed the {name} from {before} to {totals[name]}")
         return {"totals": totals}
 
-    return run.stage(table, lambda: build().observe(observation, *_aggregates()), audit)
+    return run.stage(table, lambda: build().observe(observation, *_aggregates()), audit, **properties)

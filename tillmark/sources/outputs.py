@@ -43,6 +43,11 @@ def by_hash(columns: Sequence[str], buckets: int) -> str:
     return f"pmod(xxhash64({', '.join(columns)}), {buckets})"
 
 
+def partition_of(folder: str) -> int:
+    """The partition that a folder of a partitioned table holds."""
+    return int(folder.rpartition(f"/{_PARTITION}=")[2])
+
+
 @dataclass(frozen=True)
 class Version:
     """One published state of a result. Number 0 stands for a result that was never written."""
@@ -120,12 +125,13 @@ class Table(Output):
     """A Parquet table. Every write takes keyword properties, which are published together with its rows.
 
     ``partition`` is a SQL expression that gives each row a whole number, such as its month or a hash
-    bucket. An upsert then rewrites only the partitions that it changes.
+    bucket. An upsert then rewrites only the partitions that it changes. Without ``rebalance`` a write saves a shuffle,
+    and each task leaves a file in every partition that it has rows for, which suits a few large partitions.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition: str | None = None, *, rebalance: bool = True):
         super().__init__(spark, path)
-        self.partition = partition
+        self.partition, self.rebalance = partition, rebalance
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes don't change what this returns."""
@@ -208,8 +214,10 @@ class Table(Output):
         if not self.partition:
             self._write_files(df, target)
             return [folder]
-        # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-        numbered = df.withColumn(_PARTITION, self._partition_number()).hint("rebalance", _PARTITION)
+        numbered = df.withColumn(_PARTITION, self._partition_number())
+        if self.rebalance:
+            # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
+            numbered = numbered.hint("rebalance", _PARTITION)
         numbered.write.partitionBy(_PARTITION).parquet(target, compression=_CODEC)
         return self._partition_folders(folder)
 

@@ -85,10 +85,12 @@ class Run:
         """Whether ``output`` is already what this run would write."""
         return self.mark.items() <= output.properties().items()
 
-    def stage(self, table: Table, build: Callable[[], DataFrame], audit: Audit | None = None) -> DataFrame:
+    def stage(
+        self, table: Table, build: Callable[[], DataFrame], audit: Audit | None = None, **properties: Any
+    ) -> DataFrame:
         """The rows of ``table``, which is created or replaced from ``build()`` unless it is finished."""
         if self.finished(table):
             log.info("continuing from %s", table.path)
             return table.read()
         log.info("writing %s", table.path)
-        return table.replace(build(), audit=audit, **self.mark)
+        return table.replace(build(), audit=audit, **self.mark, **properties)
