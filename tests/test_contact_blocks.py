@@ -8,7 +8,7 @@ from pyspark.ml import Estimator
 
 from tests.support import assert_rows, frame, plan_of, run_sql, write_tables
 from tillmark.operators import classifiers, contacts
-from tillmark.plans.contacts import models
+from tillmark.plans.contacts import models, submission
 from tillmark.plans.definitions import definition
 from tillmark.sources.inputs import file_per_task
 
@@ -70,3 +70,8 @@ def test_each_file_is_one_partition_however_the_session_splits_them(spark, tmp_p
 def test_the_candidates_of_a_search_share_the_stored_rows(spark, plays, fitted_rows):
     assert models.contact_model_search(spark, plays).where("place IS NOT NULL").count() == 6
     assert len(fitted_rows) == 6 and len(set(fitted_rows)) == 1
+
+
+def test_the_submission_trains_twice_on_the_same_blocks(spark, plays, fitted_rows):
+    assert submission.contact_submission(spark, plays).where("contact IS NOT NULL").count() == 120
+    assert sorted(fitted_rows) == sorted([*training_rows(plays), 360, 360])
