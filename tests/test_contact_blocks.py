@@ -75,3 +75,8 @@ def test_the_candidates_of_a_search_share_the_stored_rows(spark, plays, fitted_r
 def test_the_submission_trains_twice_on_the_same_blocks(spark, plays, fitted_rows):
     assert submission.contact_submission(spark, plays).where("contact IS NOT NULL").count() == 120
     assert sorted(fitted_rows) == sorted([*training_rows(plays), 360, 360])
+
+
+def test_the_balance_counts_all_predictions_of_models_trained_on_blocks(spark, plays, fitted_rows):
+    balance = submission.contact_prediction_balance(spark, plays).groupBy("row_set").sum("predicted_rows")
+    assert_rows(balance, [("holdout", 720 - sum(training_rows(plays))), ("template", 120)])
