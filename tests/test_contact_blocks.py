@@ -80,3 +80,8 @@ def test_the_submission_trains_twice_on_the_same_blocks(spark, plays, fitted_row
 def test_the_balance_counts_all_predictions_of_models_trained_on_blocks(spark, plays, fitted_rows):
     balance = submission.contact_prediction_balance(spark, plays).groupBy("row_set").sum("predicted_rows")
     assert_rows(balance, [("holdout", 720 - sum(training_rows(plays))), ("template", 120)])
+
+
+def test_importances_come_from_two_models_on_the_same_blocks(spark, plays, fitted_rows):
+    assert models.contact_feature_importance(spark, plays).count() == 118
+    assert sorted(fitted_rows) == sorted(2 * training_rows(plays))
