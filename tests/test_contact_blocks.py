@@ -85,3 +85,14 @@ def test_the_balance_counts_all_predictions_of_models_trained_on_blocks(spark, p
 def test_importances_come_from_two_models_on_the_same_blocks(spark, plays, fitted_rows):
     assert models.contact_feature_importance(spark, plays).count() == 118
     assert sorted(fitted_rows) == sorted(2 * training_rows(plays))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        models.contact_model_misses,
+    ],
+)
+def test_a_holdout_job_trains_on_all_training_rows_where_they_lie(spark, plays, fitted_rows, job):
+    job(spark, plays)
+    assert sorted(fitted_rows) == training_rows(plays)
