@@ -93,6 +93,7 @@ def test_importances_come_from_two_models_on_the_same_blocks(spark, plays, fitte
         models.contact_model_misses,
         models.contact_boosted_holdout,
         models.contact_model_gain,
+        models.contact_tree_holdout,
     ],
 )
 def test_a_holdout_job_trains_on_all_training_rows_where_they_lie(spark, plays, fitted_rows, job):
