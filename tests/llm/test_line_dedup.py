@@ -1,6 +1,7 @@
 """Line deduplication against comparing every pair of lines."""
 
 import random
+import re
 import string
 from itertools import combinations
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.llm.corpus import CLASHING, documents, edited, prose, smallest_of_component, with_clashes
 from tests.support import assert_rows, frame, plan_of, rows_of
-from tillmark.llm.line_dedup import drop_repeated_lines
+from tillmark.llm.line_dedup import _signatures, drop_repeated_lines
 
 
 def shingles(line):
@@ -94,3 +95,10 @@ def test_odd_rows_have_defined_results(spark):
     assert cleaned.columns == ["doc_id", "text", *CLASHING, "n_lines", "removed_lines"]
     expected = [(None, "a", 2, [1]), *[(4, "b\n\n", 4, [2])] * 2, (5, "", 1, [0]), (6, None, 0, []), (7, "", 0, [])]
     assert_rows(cleaned.select("doc_id", "text", "n_lines", "removed_lines"), expected)
+
+
+def test_the_code_for_signatures_passes_few_enough_arguments_to_be_optimized(spark, configure, capsys):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    _signatures(spark.range(3).selectExpr("id AS line_id", "string(id) AS line"), 8, 8, 4).explain("codegen")
+    methods = re.findall(r"private void \w+\((.*?)\)", capsys.readouterr().out)
+    assert 0 < max(arguments.count(",") for arguments in methods) < 40

@@ -24,7 +24,7 @@ from tillmark.sources.scratch import settled, short_lived
 # A hash ranks the shingles for as many signature rows as it has bytes, each byte leading once.
 _ROWS_PER_HASH = 8
 # Shingles reach the aggregate in runs of this many to a row, which spares it most of its lookups.
-_RUN = 16
+_RUN = 32
 
 
 def _lines(rows: DataFrame) -> DataFrame:
@@ -36,11 +36,12 @@ def _lines(rows: DataFrame) -> DataFrame:
 def _rank(shingle: str, row: int) -> str:
     """SQL for a shingle's rank in one row of the signature: one of its hashes, rotated by whole bytes."""
     draw, byte = divmod(row, _ROWS_PER_HASH)
-    return f"shiftleft({shingle}_{draw}, {8 * byte}) | shiftrightunsigned({shingle}_{draw}, {-8 * byte % 64})"
+    drawn = f"xxhash64({shingle} ^ {draw}L)"
+    return f"shiftleft({drawn}, {8 * byte}) | shiftrightunsigned({drawn}, {64 - 8 * byte})" if byte else drawn
 
 
 def _signatures(lines: DataFrame, shingle: int, bands: int, band_size: int) -> DataFrame:
-    """Per distinct line its ``copies`` and the digests of its ``bands``.
+    """Per distinct line its ``copies``, followed by a column for the digest of each band.
 
     Shingles are cut from the UTF-32 form, four bytes to a character, so they are the ones that verification counts.
     Both aggregates have the line as their key, so they run behind one shuffle.
@@ -55,19 +56,19 @@ def _signatures(lines: DataFrame, shingle: int, bands: int, band_size: int) -> D
         f"shingle_{place}": F.expr(f"xxhash64(substring(wide, least(start + {4 * place}, last), {4 * shingle}))")
         for place in range(_RUN)
     }
-    draws = range(len(rows[::_ROWS_PER_HASH]))
-    drawn = {f"{name}_{draw}": F.expr(f"xxhash64({name} ^ {draw}L)") for name in hashes for draw in draws}
-    hashed = runs.withColumns(hashes).withColumns(drawn)
+    hashed = runs.withColumns(hashes)
 
+    # Spark computes a hash once for all rows that share it. As columns, the hashes would be too many to run fast.
     ranks = (", ".join(_rank(name, row) for name in hashes) for row in rows)
     minima = [F.expr(f"min(least({of_run}))") for of_run in ranks]
-    digests = (F.xxhash64(F.lit(band), *minima[band::bands]) for band in range(bands))
-    return hashed.groupBy("line_id").agg(F.max("copies").alias("copies"), F.array(*digests).alias("bands"))
+    digests = (F.xxhash64(F.lit(band), *minima[band::bands]).alias(f"band_{band}") for band in range(bands))
+    return hashed.groupBy("line_id").agg(F.max("copies").alias("copies"), *digests)
 
 
 def _pivots(signatures: DataFrame) -> DataFrame:
     """Each ``line_id`` with the ``pivot`` of every bucket that it doesn't lead itself."""
-    entries = signatures.select("line_id", "copies", F.explode("bands").alias("band"))
+    bands = F.array(*signatures.drop("line_id", "copies").columns)
+    entries = signatures.select("line_id", "copies", F.explode(bands).alias("band"))
     repeated = settled(entries.groupBy("band").count().where("count > 1").select("band"))
     members = settled(entries.join(broadcast_if_small(repeated), "band", "left_semi"))
     pivots = first_per_key(members, ["band"], [F.desc("copies"), "line_id"]).selectExpr("band", "line_id AS pivot")
@@ -97,23 +98,23 @@ def _suspects(lines: DataFrame, signatures: DataFrame, pairs: DataFrame) -> Data
 
 
 def _against_pivots(pairs: DataFrame, suspects: DataFrame, shingle: int, threshold: Fraction) -> DataFrame:
-    """Add the line's ``size``, the shingles in which it ``differs`` from its pivot, and whether they are ``linked``."""
+    """Add the line's ``size``, the shingles ``gained`` and ``lost`` against its pivot, and whether they are ``linked``.
+
+    A pivot's only line meets no other, so its differences are counted but not listed.
+    """
     texts = settled(suspects.select("line_id", "line").dropna().distinct())
-    # A pivot's set is made once, however many lines are held against it.
-    pivots = texts.toDF("pivot", "line").join(pairs.select("pivot").distinct(), "pivot", "left_semi")
-    pivot_sets = pivots.select("pivot", F.array_distinct(_shingles("line", shingle)).alias("other"))
-    both = join_lookup(pairs.join(texts, "line_id"), pivot_sets, ["pivot"])
+    pivots = texts.toDF("pivot", "text").join(pairs.groupBy("pivot").agg(F.expr("count(*) > 1 AS shared")), "pivot")
+    # A pivot's set is made once: before the shuffle if many lines need it, and else after, as the text is smaller.
+    shared, pivot_set = F.col("shared"), F.array_distinct(_shingles("text", shingle))
+    offered = pivots.withColumns({"other": F.when(shared, pivot_set), "text": F.when(~shared, F.col("text"))})
+    both = join_lookup(pairs.join(texts, "line_id"), offered, ["pivot"])
 
-    sets = both.withColumn("own", _shingles("line", shingle))
+    sets = both.withColumns({"own": _shingles("line", shingle), "other": F.coalesce("other", pivot_set)})
     changes = sets.withColumns({"gained": F.array_except("own", "other"), "lost": F.array_except("other", "own")})
-    compared = changes.selectExpr(
-        "line_id",
-        "pivot",
-        "size(other) + size(gained) - size(lost) AS size",
-        "size(other) AS pivot_size",
-        "concat(gained, lost) AS differs",
-    )
-    return compared.withColumn("linked", F.expr(_similar("size", "pivot_size", "size(differs)", threshold)))
+    size = "size(other) + size(gained) - size(lost)"
+    linked = _similar(size, "size(other)", "size(gained) + size(lost)", threshold)
+    listed = (f"if(shared, {name}, NULL) AS {name}" for name in ("gained", "lost"))
+    return changes.selectExpr("line_id", "pivot", f"{size} AS size", *listed, f"{linked} AS linked")
 
 
 def _links_past_pivots(members: DataFrame, threshold: Fraction, slice_shingles: int) -> DataFrame:
@@ -121,21 +122,30 @@ def _links_past_pivots(members: DataFrame, threshold: Fraction, slice_shingles:
 
     Two lines differ exactly where one of them differs from the pivot and the other doesn't, so the short lists of
     differences give their exact similarity. The lines that reached the pivot are one component, and one link does.
+
+    Few gained shingles occur in any other line. Their number bounds what two lines can have in common, so most pairs
+    are ruled out by counts, and only the rest have their lists intersected.
     """
-    slices = F.ceil(F.sum(F.least(F.size("differs") + 8, F.lit(slice_shingles))) / slice_shingles)
-    groups = members.groupBy("pivot").agg(slices.alias("slices"), F.expr("count(*) > 1 AND NOT every(linked) AS open"))
+    members = members.dropna(subset="lost").withColumn("changes", F.size("gained") + F.size("lost"))
+    slices = F.ceil(F.sum(F.least(F.col("changes") + 8, F.lit(slice_shingles))) / slice_shingles)
+    groups = members.groupBy("pivot").agg(slices.alias("slices"), F.expr("NOT every(linked) AS open"))
     unsettled = join_lookup(members, groups.where("open").drop("open"), ["pivot"])
     sliced = unsettled.groupBy("pivot", F.expr("pmod(xxhash64(line_id), slices)").alias("slice")).agg(
-        F.collect_list(F.struct("line_id", "size", "differs", "linked")).alias("others")
+        F.collect_list(F.struct("line_id", "size", "changes", "gained", "lost", "linked")).alias("others")
     )
     short = unsettled.where("NOT linked").withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
 
-    at_least = "greatest(abs(size - other.size), abs(size(differs) - size(other.differs)))"
-    exactly = "size(differs) + size(other.differs) - 2 * size(array_intersect(differs, other.differs))"
-    tests = " AND ".join(_similar("size", "other.size", count, threshold) for count in (at_least, exactly))
-    partners = f"filter(others, other -> (other.linked OR other.line_id < line_id) AND {tests})"
+    def similar_with(common: str) -> str:
+        return _similar("size", "other.size", f"changes + other.changes - 2 * ({common})", threshold)
+
+    met = join_lookup(short, sliced, ["pivot", "slice"])
+    met = met.withColumn("others", F.expr("filter(others, other -> other.linked OR other.line_id < line_id)"))
+    met = met.withColumn("recurring", F.expr("array_intersect(flatten(others.gained), gained)"))
+    at_most = "least(size(lost), size(other.lost)) + least(size(recurring), size(other.gained))"
+    exactly = "size(array_intersect(lost, other.lost)) + size(array_intersect(other.gained, recurring))"
+    partners = f"filter(others, other -> {similar_with(at_most)} AND {similar_with(exactly)})"
     named = f"array_distinct(transform({partners}, other -> if(other.linked, pivot, other.line_id)))"
-    return join_lookup(short, sliced, ["pivot", "slice"]).selectExpr("line_id", f"explode({named}) AS partner")
+    return met.selectExpr("line_id", f"explode({named}) AS partner")
 
 
 def _removed(suspects: DataFrame, roots: DataFrame) -> DataFrame:
