@@ -42,6 +42,19 @@ def fitted_rows(monkeypatch):
     return counts
 
 
+@pytest.fixture
+def offered_samples(monkeypatch):
+    """Lists the samples that were given to each call of ``attach_players``, which shuffles them."""
+    offered, attach = [], contacts.attach_players
+
+    def noted(rows, samples, *more):
+        offered.append(samples)
+        return attach(rows, samples, *more)
+
+    monkeypatch.setattr(contacts, "attach_players", noted)
+    return offered
+
+
 def training_rows(data_dir):
     sql = f"SELECT count(*) AS n FROM ({definition('contact_holdout_split')}) WHERE split = 'train' GROUP BY kind"
     return sorted(run_sql(data_dir, sql)["n"].to_pylist())
@@ -99,3 +112,8 @@ def test_importances_come_from_two_models_on_the_same_blocks(spark, plays, fitte
 def test_a_holdout_job_trains_on_all_training_rows_where_they_lie(spark, plays, fitted_rows, job):
     job(spark, plays)
     assert sorted(fitted_rows) == training_rows(plays)
+
+
+def test_labels_and_template_each_shuffle_only_the_samples_of_their_plays(spark, plays, fitted_rows, offered_samples):
+    submission.contact_prediction_balance(spark, plays)
+    assert sorted(samples.count() for samples in offered_samples) == [60, 60, 360, 360]
