@@ -8,7 +8,7 @@ from pyspark.ml import Estimator
 
 from tests.support import assert_rows, frame, plan_of, run_sql, write_tables
 from tillmark.operators import classifiers, contacts
-from tillmark.plans.contacts import models, submission
+from tillmark.plans.contacts import features, models, submission
 from tillmark.plans.definitions import definition
 from tillmark.sources.inputs import file_per_task
 
@@ -117,3 +117,11 @@ def test_a_holdout_job_trains_on_all_training_rows_where_they_lie(spark, plays,
 def test_labels_and_template_each_shuffle_only_the_samples_of_their_plays(spark, plays, fitted_rows, offered_samples):
     submission.contact_prediction_balance(spark, plays)
     assert sorted(samples.count() for samples in offered_samples) == [60, 60, 360, 360]
+
+
+@pytest.mark.parametrize("kind", contacts.FEATURES)
+def test_changes_of_motion_are_derived_after_the_shuffle(spark, plays, kind):
+    lagged = features.tracking_lag_features(spark, plays)
+    history = lagged.drop(*(name for name in lagged.columns if name.endswith(("_d1", "_d2"))))
+    built = features.FEATURE_BUILDERS[kind](features.contact_rows(spark, plays), history, 3)
+    assert_rows(built, run_sql(plays, definition(f"{kind}_features")))

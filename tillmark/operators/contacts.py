@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 from tillmark.functions.numbers import drawn
 from tillmark.operators.frames import cast_columns, join_lookup, union_all
 from tillmark.operators.quality import unmatched
-from tillmark.operators.tracking import MOTION_FEATURES, POSITION, POSITION_HISTORY, SAMPLE_KEY, distinct_samples
+from tillmark.operators.tracking import (
+    MOTION,
+    MOTION_FEATURES,
+    MOTION_HISTORY,
+    POSITION,
+    POSITION_HISTORY,
+    SAMPLE_KEY,
+    changes,
+    distinct_samples,
+)
 
 GROUND = "G"
 DISTANCE_FEATURES = ["dist", "dist_lag1", "dist_lag2", "dist_d1", "dist_d2"]
@@ -104,19 +113,25 @@ def _distance(lag: str = "") -> str:
     return f"sqrt({dx} * {dx} + {dy} * {dy}) AS dist{lag}"
 
 
+def _motion(prefix: str = "") -> list[str]:
+    """SQL for a player's motion features. They are derived after the shuffle, where lags compress and changes don't."""
+    return [column for measure in MOTION for column in (prefix + measure, *changes(prefix + measure))]
+
+
 def pair_features(rows: DataFrame, lagged: DataFrame, blocks: int | None = None) -> DataFrame:
     """The 41 features of each pair: both players' motion, and their distance now and twice before."""
-    pairs = attach_players(rows.where("kind = 'pair'"), lagged, POSITION_HISTORY + MOTION_FEATURES, (1, 2), blocks)
+    pairs = attach_players(rows.where("kind = 'pair'"), lagged, POSITION_HISTORY + MOTION_HISTORY, (1, 2), blocks)
     distances = [_distance(lag) for lag in ("", "_lag1", "_lag2")]
-    return pairs.selectExpr("contact_id", "contact", *PLAYER_FEATURES, *distances).selectExpr(
+    return pairs.selectExpr("contact_id", "contact", *_motion("p1_"), *_motion("p2_"), *distances).selectExpr(
         "*", "dist - dist_lag1 AS dist_d1", "dist_lag1 - dist_lag2 AS dist_d2"
     )
 
 
 def ground_features(rows: DataFrame, lagged: DataFrame, blocks: int | None = None) -> DataFrame:
     """The 18 motion features of the player in each ground row."""
-    players = attach_players(rows.where("kind = 'ground'"), lagged, MOTION_FEATURES, (1,), blocks)
-    return players.selectExpr("contact_id", "contact", *(f"p1_{name} AS {name}" for name in MOTION_FEATURES))
+    players = attach_players(rows.where("kind = 'ground'"), lagged, MOTION_HISTORY, (1,), blocks)
+    history = players.selectExpr("contact_id", "contact", *(f"p1_{name} AS {name}" for name in MOTION_HISTORY))
+    return history.selectExpr("contact_id", "contact", *_motion())
 
 
 def untracked_players(rows: DataFrame, tracking: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ SAMPLE_KEY = [*TRAJECTORY, "step"]
 POSITION = ["x", "y"]
 MOTION = ["speed", "distance", "direction", "orientation", "acceleration", "sa"]
 POSITION_HISTORY = [f"{axis}{lag}" for axis in POSITION for lag in ("", "_lag1", "_lag2")]
+MOTION_HISTORY = [f"{measure}{lag}" for measure in MOTION for lag in ("", "_lag1", "_lag2")]
 MOTION_FEATURES = [f"{measure}{change}" for measure in MOTION for change in ("", "_d1", "_d2")]
 
 
@@ -20,6 +21,11 @@ def distinct_samples(tracking: DataFrame, columns: list[str]) -> DataFrame:
     return without_nan(tracking.select(*SAMPLE_KEY, *columns)).dropDuplicates(SAMPLE_KEY)
 
 
+def changes(measure: str) -> list[str]:
+    """SQL for a measure's last change, ``_d1``, and the one before, ``_d2``, from its lags."""
+    return [f"{measure} - {measure}_lag1 AS {measure}_d1", f"{measure}_lag1 - {measure}_lag2 AS {measure}_d2"]
+
+
 def lag_features(tracking: DataFrame, measures: list[str] = POSITION + MOTION) -> DataFrame:
     """Each sample with its measures in the two samples before it, however many steps back those lie.
 
@@ -31,7 +37,7 @@ def lag_features(tracking: DataFrame, measures: list[str] = POSITION + MOTION) -
     for m in measures:
         columns += [m, f"{m}_lag1", f"{m}_lag2"]
         if m in MOTION:
-            columns += [f"{m} - {m}_lag1 AS {m}_d1", f"{m}_lag1 - {m}_lag2 AS {m}_d2"]
+            columns += changes(m)
     return lagged.selectExpr(*SAMPLE_KEY, *columns)
 
 
