@@ -125,3 +125,11 @@ def test_changes_of_motion_are_derived_after_the_shuffle(spark, plays, kind):
     history = lagged.drop(*(name for name in lagged.columns if name.endswith(("_d1", "_d2"))))
     built = features.FEATURE_BUILDERS[kind](features.contact_rows(spark, plays), history, 3)
     assert_rows(built, run_sql(plays, definition(f"{kind}_features")))
+
+
+def test_misses_shuffle_only_the_samples_of_their_moments(spark, plays, offered_samples, monkeypatch):
+    scores = [("1_0_0_1_2", "pair", 1, 0.5), ("1_1_0_1_2", "pair", 1, 0.6), ("1_2_0_1_G", "ground", 0, 0.1)]
+    scored = frame(spark, "contact_id string, kind string, contact int, probability double", scores)
+    monkeypatch.setattr(models, "_holdout_scores", lambda *arguments: scored)
+    assert_rows(models.contact_model_misses(spark, plays).select("contact_id", "probability"), [("1_0_0_1_2", 0.5)])
+    assert_rows(offered_samples[0].select("play", "step", "entity_id"), [("1_0", 0, player) for player in "123"])
