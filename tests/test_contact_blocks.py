@@ -133,3 +133,9 @@ def test_misses_shuffle_only_the_samples_of_their_moments(spark, plays, offered_
     monkeypatch.setattr(models, "_holdout_scores", lambda *arguments: scored)
     assert_rows(models.contact_model_misses(spark, plays).select("contact_id", "probability"), [("1_0_0_1_2", 0.5)])
     assert_rows(offered_samples[0].select("play", "step", "entity_id"), [("1_0", 0, player) for player in "123"])
+
+
+def test_a_holdout_keeps_no_changes_of_motion_with_its_samples(spark, plays, fitted_rows, offered_samples):
+    models.contact_boosted_holdout(spark, plays)
+    assert len(offered_samples) == 2
+    assert not [name for samples in offered_samples for name in samples.columns if name.endswith(("_d1", "_d2"))]
