@@ -141,7 +141,7 @@ def test_a_holdout_keeps_no_changes_of_motion_with_its_samples(spark, plays, fit
     assert not [name for samples in offered_samples for name in samples.columns if name.endswith(("_d1", "_d2"))]
 
 
-@pytest.mark.parametrize("job", [models.contact_model_gain])
+@pytest.mark.parametrize("job", [models.contact_model_gain, models.contact_tree_holdout])
 def test_a_holdout_job_shuffles_no_samples_of_unlabelled_plays(spark, plays, fitted_rows, offered_samples, job):
     job(spark, plays)
     assert [samples.count() for samples in offered_samples] == [360, 360]
